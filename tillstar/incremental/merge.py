@@ -1,0 +1,42 @@
+"""The two ways in which a batch meets the stored rows of its keys: the better one wins, or they add up."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.columns import ColumnOrName
+from tillstar.operators.dedup import first_per_key
+from tillstar.operators.joins import stack
+from tillstar.sources.keyed_table import KeyedTable
+
+
+def winners(table: KeyedTable, rows: DataFrame, precedence: Sequence[ColumnOrName]) -> DataFrame:
+    """For each key, the row that comes first in ``precedence``, unless the stored row is at least as good."""
+    stored = table.rows_matching(rows).withColumn("_arrived", F.lit(False))
+    contest = stack([stored, rows.withColumn("_arrived", F.lit(True))])
+    return first_per_key(contest, table.key, [*precedence, "_arrived"]).where("_arrived").drop("_arrived")
+
+
+def accumulated(table: KeyedTable, partial: DataFrame, combine: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """The stored totals of the keys in ``partial``, with its figures folded in by each column's aggregate."""
+    both = stack([table.rows_matching(partial), partial])
+    return both.groupBy(*table.key).agg(*[aggregate(name).alias(name) for name, aggregate in combine.items()])
+
+
+def split_at(feed: DataFrame, column: str, cutoffs: Sequence) -> dict[int, DataFrame]:
+    """Cut a feed into batches numbered from 1. Each cutoff opens a batch, and every row is in exactly one."""
+    batches, rest = {}, feed
+    for number, cutoff in enumerate(cutoffs, 1):
+        batches[number], rest = rest.where(F.col(column) < cutoff), rest.where(F.col(column) >= cutoff)
+    return {**batches, len(cutoffs) + 1: rest}
+
+
+def split_by_update_id(feed: DataFrame, batches: int) -> dict[str, DataFrame]:
+    """Cut a change feed into equal ranges of ids. A batch is named for its range, so a longer feed gets new ones."""
+    low, high = feed.agg(F.min("update_id"), F.max("update_id")).first()
+    if low is None:
+        return {}
+    width = (high - low) // batches + 1
+    ranges = [(start, min(start + width - 1, high)) for start in range(low, high + 1, width)]
+    return {f"ids_{start}_{end}": feed.where(F.col("update_id").between(start, end)) for start, end in ranges}
