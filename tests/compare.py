@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -41,6 +43,12 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_rows(result, rows_of(expected))
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    return plan.getvalue()
+
+
 def _sorted(rows: Iterable[Sequence]) -> list[Sequence]:
     """By the exact values first, so that noise in the doubles cannot change the order."""
 

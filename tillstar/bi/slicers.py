@@ -29,7 +29,8 @@ def slicer_cube(model: Star) -> DataFrame:
         F.sum("units").alias("units"),
         distinct_items().alias("orders"),
     )
-    cube = side_by_side([sums, _customer_counts(model)], ["level", *SLICERS])
+    total_without_sales = sums.limit(0).agg(F.lit("").alias("level"))
+    cube = side_by_side([sums, _customer_counts(model), total_without_sales], ["level", *SLICERS])
     shown = measure_columns("revenue", "units", "orders", "customers")
     return cube.select(F.col("level").alias("sliced_by"), *SLICERS, *shown)
 

@@ -1,12 +1,14 @@
-WITH texts AS (
-    FROM (SELECT COLUMNS('_id$|_band$|category$|_key$|^city$|tier$|^age_group$|^channel$|^status$') FROM wide)
+-- The blank row keeps all columns in the result when there are no sales.
+WITH padded AS (FROM wide UNION ALL BY NAME SELECT NULL AS order_id),
+texts AS (
+    FROM (SELECT COLUMNS('_id$|_band$|category$|_key$|^city$|tier$|^age_group$|^channel$|^status$') FROM padded)
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
 ),
 numbers AS (
     FROM (
         SELECT (order_date - DATE '1970-01-01')::DOUBLE AS order_date,
                COLUMNS('^(qty|unit_price|total_amount|tier_rank|discount_pct|is_.*|order_(year|month|quarter|week))$')::DOUBLE
-        FROM wide
+        FROM padded
     ) UNPIVOT INCLUDE NULLS (number FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name, count(text) AS non_null_count, count(DISTINCT text) AS unique_count FROM texts GROUP BY ALL

@@ -56,7 +56,7 @@ def run_full_refresh(
         return read_warehouse(spark, warehouse).joined(ORDERS)
 
     def kpi() -> DataFrame:
-        run_kpi_report(spark, warehouse, f"{target}/kpi", year, year - 1)
+        run_kpi_report(spark, warehouse, f"{target}/kpi", year)
         return valid_only(read_warehouse(spark, warehouse)).joined(ORDERS)
 
     outcomes = []

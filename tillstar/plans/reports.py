@@ -67,12 +67,12 @@ def run_eda_report(spark: SparkSession, warehouse: str, output: str) -> DataFram
 
 
 def run_kpi_report(
-    spark: SparkSession, warehouse: str, output: str, year: int = CURRENT_YEAR, prior_year: int = CURRENT_YEAR - 1
+    spark: SparkSession, warehouse: str, output: str, year: int = CURRENT_YEAR, prior_year: int | None = None
 ) -> DataFrame:
     """Write the whole KPI report to ``output/kpi_report``. Returns its five headline lines."""
     valid = valid_only(read_warehouse(spark, warehouse)).joined(ORDERS, PRODUCTS)
     with materialized(valid.select(*INPUT_COLUMNS)) as stored:
-        report = replace_table(kpi_dashboard(stored, year, prior_year), f"{output}/kpi_report")
+        report = replace_table(kpi_dashboard(stored, year, prior_year or year - 1), f"{output}/kpi_report")
     return report.where(F.col("metric").isin(*HEADLINES)).select("metric", "value", "prior_value", "yoy_pct", "display")
 
 

@@ -18,7 +18,14 @@ from tillstar.sources.schemas import SCHEMAS, TEXT, schema_of
 from tillstar.sources.scratch import materialize, settle
 from tillstar.star import TABLES, Star
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # The default here is the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # Spark reads an empty field as this text and then turns the text into null. Left at its default, the

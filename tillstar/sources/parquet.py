@@ -3,15 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillstar.sources.files import exists
+from tillstar.sources.files import exists, read_record, write_record
 from tillstar.sources.schemas import SCHEMAS
 from tillstar.star import Star
 
+_COLUMNS_RECORD = "_columns.json"
+
+
+def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A Parquet file or folder that holds rows of the export or feed ``table``."""
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
 
 def read_export(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """The export or feed ``source/<table>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
+    return read_declared(spark, f"{source}/{table}.parquet", table)
 
 
 def read_raw_star(spark: SparkSession, source: str) -> Star:
@@ -20,18 +27,22 @@ def read_raw_star(spark: SparkSession, source: str) -> Star:
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
-    """Store rows in place of the table at ``path``, and return the stored table."""
+    """Store rows in place of the table at ``path``, and return the stored table.
+
+    Its columns are recorded last. That marks the table as finished, and describes it even if it is empty.
+    """
     writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
     writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    write_record(rows.sparkSession, f"{path}/{_COLUMNS_RECORD}", rows.schema.jsonValue())
+    return _read_with(rows.sparkSession, path, rows.schema)
 
 
-def require_finished(spark: SparkSession, path: str) -> str:
-    """The path of a stored table, once it is certain that its last write ran to the end."""
-    if not exists(spark, f"{path}/_SUCCESS"):
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A table that :func:`replace_table` wrote. One whose write was cut short is refused."""
+    if not exists(spark, f"{path}/{_COLUMNS_RECORD}"):
         raise FileNotFoundError(f"{path} holds no finished table; run the job that loads it")
-    return path
+    return _read_with(spark, path, StructType.fromJson(read_record(spark, f"{path}/{_COLUMNS_RECORD}")))
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(require_finished(spark, path))
+def _read_with(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
