@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -44,9 +42,7 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as plan:
-        result.explain("formatted")
-    return plan.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def _sorted(rows: Iterable[Sequence]) -> list[Sequence]:

@@ -20,7 +20,6 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -64,16 +63,25 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
 
 
 @pytest.fixture
-def stop_before_commit(monkeypatch) -> Callable[[int], None]:
-    """Arrange for the n-th batch from now to die after writing its rows and before recording them."""
+def tiny_splits(spark) -> Iterator[None]:
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch) -> Callable[..., None]:
+    """Arrange for the n-th batch from now to die after writing its rows, just before or after recording them."""
 
-    def arrange(nth: int) -> None:
+    def arrange(nth: int, recorded: bool = False) -> None:
         attempts = count(1)
 
         def write_or_die(*arguments) -> None:
-            if next(attempts) == nth:
+            dies = next(attempts) == nth
+            if recorded or not dies:
+                write_record(*arguments)
+            if dies:
                 raise OSError("stopped for the test")
-            write_record(*arguments)
 
         monkeypatch.setattr(keyed_table, "write_record", write_or_die)
 

@@ -104,7 +104,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         changes = numbered(changes, "update_id")
         return changes + rng.sample(changes, len(changes) // 5)
 
-    days = [f"{year}-{month:02}-{day:02}" for year in (2022, 2023, 2024) for month in (1, 3, 4, 9, 10, 12) for day in (1, 30)]
+    months = [f"{year}-{month:02}" for year in (2022, 2023, 2024) for month in (1, 3, 4, 9, 10, 12)]
+    days = [f"{month}-{day:02}" for month in months for day in (1, 30)]
     days += [None, None, "1970-01-01", "2021-12-31", "2024-02-29", "2024-11-02", "2025-01-01", "2025-03-04"]
     amounts = [None, 0, -0.5, -1, -250.5, 0.01, 10.5, 99.5, 100, 100, 100, 250.25, 310.75, 480, 640.1, 999.99]
     amounts += [1000, 1000.01, 1500.5, 5000, 20000, 50000, 50000.01, 1234567.89]
@@ -140,7 +141,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "fact_sales": numbered(sales),
         "dim_orders": numbered([any_header(pick(ids("O", 680, hot="O8")), received_at=instant()) for _ in range(1400)]),
         "dim_customers": numbered([any_customer(pick(ids("C", 56))) for _ in range(130)]),
-        "dim_products": numbered([product(pick(ids("P", 32)), pick(categories), pick(sub_categories)) for _ in range(80)]),
+        "dim_products": numbered(
+            [product(pick(ids("P", 32)), pick(categories), pick(sub_categories)) for _ in range(80)]
+        ),
         "dim_date": calendar(),
         "order_updates": with_repeats(
             [any_header(pick(changed_orders), changed_at=instant(), is_deleted=rng.random() < 0.3) for _ in range(700)]

@@ -3,10 +3,12 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.samples import customer, frame, sale
 from tillstar.functions.parsing import MISSING_TOKENS
+from tillstar.sources import csv
 from tillstar.sources.csv import read_csv, write_csv
 from tillstar.sources.schemas import SALE_COLUMNS, SCHEMAS
 
@@ -33,7 +35,8 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
 def test_extreme_numbers_dates_and_instants_survive(spark, tmp_path):
     in_the_repeated_hour = datetime(2024, 11, 3, 9, 30, 0, 123456, tzinfo=UTC)
     rows = [
-        sale("A", day="0001-01-01", amount="9999999999999999.99", qty=-(2**31), price=0, received_at=in_the_repeated_hour),
+        sale("A", day="0001-01-01", amount="9999999999999999.99", qty=-(2**31), price=0),
+        sale("A", received_at=in_the_repeated_hour),
         sale("B", day="9999-12-31", amount=-0.01, qty=2**31 - 1, price=None, line_no=2**63 - 1),
         sale(None, None, None, None, None, None, None),
     ]
@@ -44,7 +47,8 @@ def test_extreme_numbers_dates_and_instants_survive(spark, tmp_path):
 
 def test_a_plain_export_is_bound_by_name_and_numbered_in_file_order(spark, tmp_path):
     header = "\N{BOM}qty,note,order_id,customer_id,product_id,order_date,unit_price,total_amount\r\n"
-    files = [header + "".join(f"{qty}.0,x,O,C,P,2024-01-31,1.5,3\r\n" for qty in span) for span in (range(3), range(3, 90))]
+    lines = [f"{qty}.0,x,O,C,P,2024-01-31,1.5,3\r\n" for qty in range(90)]
+    files = [header + "".join(lines[:3]), header + "".join(lines[3:])]
     table = read_sales(spark, tmp_path, *files).orderBy("line_no")
     assert table.columns == SCHEMAS["fact_sales"].names
     assert [row[1:] for row in rows_of(table)] == [
@@ -52,7 +56,9 @@ def test_a_plain_export_is_bound_by_name_and_numbered_in_file_order(spark, tmp_p
     ]
 
 
-@pytest.mark.parametrize("line", ["O,C,P,2024-02-30,1,1,1", "O,C,P,2024,1,1,1", "O,C,P,,two,1,1", "O,C,P,,1,1,NaN", "O,C,P"])
+@pytest.mark.parametrize(
+    "line", ["O,C,P,2024-02-30,1,1,1", "O,C,P,2024,1,1,1", "O,C,P,,two,1,1", "O,C,P,,1,1,NaN", "O,C,P"]
+)
 def test_strict_reading_fails_on_a_malformed_line(spark, tmp_path, line):
     with pytest.raises(Exception, match="(?i)malformed"):
         read_sales(spark, tmp_path, f"{HEADER}\n{line}\n").collect()
@@ -69,3 +75,21 @@ def test_missing_files_and_columns_are_named(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/absent", SCHEMAS["fact_sales"])
     with pytest.raises(ValueError, match="total_amount"):
         read_sales(spark, tmp_path, HEADER.replace("total_amount", "amount"))
+
+
+@pytest.mark.parametrize(("order_id", "is_split"), [('"a ""b"""', True), ('"a\nb"', False)])
+def test_a_large_file_is_split_if_records_are_lines(spark, tmp_path, monkeypatch, tiny_splits, order_id, is_split):
+    monkeypatch.setattr(csv, "LARGE_FILE_BYTES", 1000)
+    lines = "".join(f'{number},{order_id},"",,2024-01-31,{number},1,1\n' for number in range(500))
+    table = read_sales(spark, tmp_path, f"line_no,{HEADER}\n{lines}")
+    assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    expected = [(order_id[1:-1].replace('""', '"'), "", None, number) for number in range(500)]
+    assert_rows(table.select("order_id", "customer_id", "product_id", "qty"), expected)
+
+
+def test_only_an_earlier_export_is_replaced(spark, tmp_path):
+    (tmp_path / "by_hand.csv").write_text("precious")
+    for path in (tmp_path, tmp_path / "by_hand.csv"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "by_hand.csv").read_text() == "precious"

@@ -46,7 +46,8 @@ def test_rolling_active_customers(spark, folder):
     found = rows_of(queries.approx_rolling_active_customers(spark, folder))
     assert len({row[0] for row in found}) == len(found) == 1096
     for column, width in enumerate((30, 90, 365), 1):
-        truths = [len(set().union(*[buyers.get(row[0] - timedelta(back), []) for back in range(width)])) for row in found]
+        windows = ([buyers.get(row[0] - timedelta(back), []) for back in range(width)] for row in found)
+        truths = [len(set().union(*days)) for days in windows]
         assert_close_counts([row[column] for row in found], truths)
 
 

@@ -21,7 +21,8 @@ def assert_maps(spark, expression, schema: str, cases: dict) -> None:
 
 def test_strip_removes_every_kind_of_outer_white_space(spark):
     cases = {f"{space}a{space}b{space * 2}": f"a{space}b" for space in text.WHITE_SPACE}
-    assert_maps(spark, text.strip("x"), "x string", {**cases, None: None, " \t": "", "à": "à", "\N{ZWSP}a": "\N{ZWSP}a"})
+    cases |= {None: None, " \t": "", "à": "à", "\N{ZWSP}a": "\N{ZWSP}a"}
+    assert_maps(spark, text.strip("x"), "x string", cases)
 
 
 def test_title_case_follows_runs_of_letters(spark):
@@ -35,7 +36,7 @@ def test_rounded_ratio_is_exact(spark, mode):
     pairs = [(Decimal(rng.randint(-9999, 9999)) / 100, rng.choice([-8, -2, 2, 3, 4, 8, 40])) for _ in range(300)]
     a_hair_from_a_tie = [(Decimal(10**15) * Decimal("1.005") + Decimal(off) / 100, 10**15) for off in (-1, 0, 1)]
     with localcontext(prec=60):
-        cases = {(top, bottom): (top / bottom).quantize(Decimal("0.01"), mode) for top, bottom in pairs + a_hair_from_a_tie}
+        cases = {(a, b): (a / b).quantize(Decimal("0.01"), mode) for a, b in pairs + a_hair_from_a_tie}
     cases |= {(Decimal(1), 0): None, (None, 1): None, (Decimal(1), None): None}
     assert_maps(spark, numbers.rounded_ratio("a", "b", mode == ROUND_HALF_EVEN), "a decimal(28,2), b bigint", cases)
 
@@ -81,4 +82,5 @@ def test_days_turn_at_midnight_utc(spark):
 
 def test_month_index_leads_back_to_the_month(spark):
     days = [date(1970, 1, 31), date(2023, 12, 31), date(2024, 2, 29)]
-    assert apply(spark, dates.month_start(dates.month_index(F.col("x"))), "x date", days) == [d.replace(day=1) for d in days]
+    there_and_back = dates.month_start(dates.month_index(F.col("x")))
+    assert apply(spark, there_and_back, "x date", days) == [day.replace(day=1) for day in days]

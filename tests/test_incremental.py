@@ -43,8 +43,8 @@ def test_a_keyed_table_acts_like_a_dictionary_while_its_parts_are_folded(spark,
     assert_rows(reopened.rows_matching(asked), [(None, 7)])
 
 
-def test_the_fact_load_resumes_and_ends_like_a_full_load(spark, awkward, tmp_path, stop_before_commit):
-    stop_before_commit(2)
+def test_the_fact_load_resumes_and_ends_like_a_full_load(spark, awkward, tmp_path, stop_at_commit):
+    stop_at_commit(2)
     with pytest.raises(OSError):
         queries.incremental_fact_load(spark, awkward, str(tmp_path))
     for _ in range(2):
@@ -53,9 +53,9 @@ def test_the_fact_load_resumes_and_ends_like_a_full_load(spark, awkward, tmp_pat
     assert_rows(KeyedTable.open(spark, str(tmp_path)).read().drop("line_no"), read_clean_star(spark, awkward).sales)
 
 
-def test_orders_end_the_same_however_changes_are_batched(spark, awkward, tmp_path, stop_before_commit):
+def test_orders_end_the_same_however_changes_are_batched(spark, awkward, tmp_path, stop_at_commit):
     arguments = (read_raw_star(spark, awkward).orders, shuffled_batches(spark, "order_updates"), str(tmp_path))
-    stop_before_commit(3)
+    stop_at_commit(3)
     with pytest.raises(OSError):
         upsert_orders(*arguments)
     assert_matches_sql(upsert_orders(*arguments), awkward, statement("incremental", "order_status_upsert"))
@@ -64,13 +64,13 @@ def test_orders_end_the_same_however_changes_are_batched(spark, awkward, tmp_pat
 def test_a_late_older_change_does_not_revive_a_deleted_order(spark, tmp_path):
     deletion = header("O1", update_id=1, changed_at=NOON, is_deleted=True)
     older = header("O1", update_id=2, changed_at=NOON - timedelta(1), is_deleted=False)
-    feed = {name: frame(spark, "order_updates", [change]) for name, change in {"first": deletion, "late": older}.items()}
+    feed = {"first": frame(spark, "order_updates", [deletion]), "late": frame(spark, "order_updates", [older])}
     assert upsert_orders(frame(spark, "dim_orders", [header("O1")]), feed, str(tmp_path)).isEmpty()
 
 
-def test_history_ends_the_same_however_changes_are_batched(spark, awkward, tmp_path, stop_before_commit):
+def test_history_ends_the_same_however_changes_are_batched(spark, awkward, tmp_path, stop_at_commit):
     arguments = (read_raw_star(spark, awkward).customers, shuffled_batches(spark, "customer_updates"), str(tmp_path))
-    stop_before_commit(3)
+    stop_at_commit(3)
     with pytest.raises(OSError):
         build_tier_history(*arguments)
     assert_matches_sql(build_tier_history(*arguments), awkward, statement("incremental", "customer_tier_history"))

@@ -21,7 +21,7 @@ from tillstar.plans.full_refresh import StageFailed, run_full_refresh
 from tillstar.plans.reports import ANALYSES, run_analysis_export
 from tillstar.sources.csv import write_csv_star
 from tillstar.sources.parquet import read_raw_star, read_stored
-from tillstar.sources.warehouse import read_warehouse, sales_up_to
+from tillstar.sources.warehouse import read_warehouse, sales_up_to, store_warehouse
 from tillstar.star import TABLES
 from tillstar.statements import statement, with_shared_tables
 
@@ -59,10 +59,8 @@ def target(refresh) -> str:
 
 def test_each_stage_reports_the_sales_behind_it(awkward, refresh):
     behind = {"etl": "sales", "elt": "enriched", "eda": "wide", "kpi": "wide WHERE is_valid"}
-    totals = {
-        stage: rows_of(run_sql(awkward, with_shared_tables(f"SELECT count(*), sum(total_amount)::DOUBLE FROM {rows}")))[0]
-        for stage, rows in behind.items()
-    }
+    control = "SELECT count(*), sum(total_amount)::DOUBLE FROM "
+    totals = {stage: rows_of(run_sql(awkward, with_shared_tables(control + rows)))[0] for stage, rows in behind.items()}
     assert_rows(refresh[1], [(number, stage, "completed", *totals[stage]) for number, stage in enumerate(behind, 1)])
 
 
@@ -90,7 +88,8 @@ def test_stored_reports(spark, awkward, target, output, package, name):
 
 
 def test_the_kpi_report_carries_the_figures_of_every_kpi(spark, awkward, target):
-    report = {(line.metric, line.label): line.value for line in read_stored(spark, f"{target}/kpi/kpi_report").collect()}
+    lines = read_stored(spark, f"{target}/kpi/kpi_report").collect()
+    report = {(line.metric, line.label): line.value for line in lines}
     for name in ("kpi_discount_leakage", "kpi_order_rates", "kpi_new_vs_returning", "kpi_customer_lifetime"):
         (figures,) = run_sql(awkward, statement("kpis", name)).to_pylist()
         assert {metric: report[metric, None] for metric in figures} == pytest.approx(figures)
@@ -109,7 +108,8 @@ def test_all_sixteen_analyses_are_written(spark, awkward, target, tmp_path):
 
 def test_lookups_can_skip_stored_data(spark, target):
     sales = read_warehouse(spark, f"{target}/warehouse").sales
-    assert "order_month" in plan_of(sales_up_to(sales, date(2024, 4, 1), 7)).split("PartitionFilters")[1].splitlines()[0]
+    one_week = plan_of(sales_up_to(sales, date(2024, 4, 1), 7))
+    assert "order_month" in one_week.split("PartitionFilters")[1].splitlines()[0]
     assert "EqualTo(customer_id,C1)" in plan_of(sales.where("customer_id = 'C1'"))
     files = f"{target}/warehouse/fact_sales/*/*/*.parquet"
     filtered = f"SELECT DISTINCT path_in_schema FROM parquet_metadata('{files}') WHERE bloom_filter_offset IS NOT NULL"
@@ -126,13 +126,22 @@ def test_a_malformed_export_leaves_the_warehouse_as_it_was(spark, exports, targe
     assert sorted(Path(target).rglob("*")) == before
 
 
+def test_tables_from_different_loads_are_refused(spark, awkward, target, tmp_path):
+    folder = str(shutil.copytree(f"{target}/warehouse", tmp_path / "warehouse"))
+    store_warehouse(read_clean_star(spark, awkward), folder, ["dim_products"])
+    with pytest.raises(RuntimeError, match="different loads"):
+        read_warehouse(spark, folder)
+
+
 def test_the_load_accounts_for_every_row_and_logs_its_findings(spark, awkward, exports, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "tillstar"):
         controls = {row[0]: row[1:5] for row in rows_of(run_etl(spark, exports, str(tmp_path)))}
     audit = dict(rows_of(run_sql(awkward, statement("cleaning", "dq_audit"))))
-    assert controls["fact_sales"] == tuple(map(audit.get, ["rows_read", "dropped_null_id", "duplicates_removed", "rows_kept"]))
+    checks = ["rows_read", "dropped_null_id", "duplicates_removed", "rows_kept"]
+    assert controls["fact_sales"] == tuple(audit[check] for check in checks)
     assert controls["dim_orders"] == (1400, 0, 0, 1400)
-    for finding in (f"'qty': {audit['null_qty']}", f"{audit['non_positive_amount']} sales have a non-positive", "Quality report"):
+    non_positive = f"{audit['non_positive_amount']} sales have a non-positive"
+    for finding in (f"'qty': {audit['null_qty']}", non_positive, "Quality report"):
         assert finding in caplog.text
 
 
@@ -155,8 +164,8 @@ def test_the_bi_refresh_sets_aside_what_breaks_many_to_one(spark, awkward, expor
 def test_views_and_tables_can_be_queried_by_name_in_a_new_session(spark, awkward, target, tmp_path):
     stores = ["--warehouse", f"{target}/warehouse", "--landing", f"{target}/landing"]
     query = "SELECT * FROM mart_monthly_revenue WHERE EXISTS (SELECT * FROM fact_sales)"
-    cli.main(["sql", query, *stores, "--save", str(tmp_path)], spark.newSession())
-    assert_matches_sql(read_stored(spark, str(tmp_path)), awkward, statement("marts", "mart_monthly_revenue"))
+    cli.main(["sql", query, *stores, "--save", f"{tmp_path}/answer"], spark.newSession())
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/answer"), awkward, statement("marts", "mart_monthly_revenue"))
 
 
 def test_any_query_runs_by_name(spark, awkward, capsys):

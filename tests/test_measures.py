@@ -43,7 +43,8 @@ def by_definition(rows: list[dict], filters: dict, ranks: bool) -> list:
     revenue, gross = total(own), total(own, "gross")
     orders, buyers = len(distinct(own, "order_id")), distinct(own, "customer_id")
     leakage = None if gross is None else gross - revenue
-    months = {month_of(day["date"]) for day in chosen(MONTHS, {name: filters[name] for name in TIME if name in filters})}
+    time_filters = {name: filters[name] for name in TIME if name in filters}
+    months = {month_of(day["date"]) for day in chosen(MONTHS, time_filters)}
     last = max(months)
     year_to_date = range(last - last % 12, last + 1)
 
@@ -62,7 +63,9 @@ def by_definition(rows: list[dict], filters: dict, ranks: bool) -> list:
     rivals = defaultdict(list)
     for row in chosen(rows, filters, "sub_category"):
         rivals[row["sub_category"]] += [row] * (row["net"] is not None)
-    rank = None if revenue is None or not ranks else 1 + sum(total(rival) > revenue for rival in rivals.values() if rival)
+    rank = None
+    if ranks and revenue is not None:
+        rank = 1 + sum(total(rival) > revenue for rival in rivals.values() if rival)
     values = {
         "revenue": divide(revenue, 1),
         "orders": orders,

@@ -163,7 +163,8 @@ def test_recommendations_beat_the_best_sellers(spark, medium_tables, sales):
     history, later = sales[sales.day < MID_YEAR], sales[sales.day >= MID_YEAR]
     offers = queries.cross_sell_recommendations(spark, medium_tables).toPandas()
     assert_sound_offers(offers, history)
-    popular = history.groupby("product_id").customer_id.nunique().sort_values(ascending=False, kind="stable").index.tolist()
+    buyers = history.groupby("product_id").customer_id.nunique()
+    popular = buyers.sort_values(ascending=False, kind="stable").index.tolist()
     owned = history.groupby("customer_id").product_id.agg(set)
     best_sellers = owned.map(lambda mine: [each for each in popular[: len(mine) + 5] if each not in mine][:5])
 

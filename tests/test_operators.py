@@ -10,7 +10,7 @@ from tests.compare import assert_rows, plan_of, rows_of
 from tillstar.operators.dedup import first_per_key
 from tillstar.operators.grids import fill_grid
 from tillstar.operators.histogram import histogram
-from tillstar.operators.joins import Side, attach, balanced_join
+from tillstar.operators.joins import Side, attach, salted_join
 from tillstar.operators.quantiles import distribution, quantiles
 from tillstar.operators.ranks import tile_scores
 from tillstar.operators.sequences import state_as_of, with_neighbours
@@ -23,6 +23,10 @@ def keyed(spark, keys: list, row_id: str):
     return literal_table(spark, [(key, number) for number, key in enumerate(keys)], f"key string, {row_id} int")
 
 
+def side(rows) -> Side:
+    return Side(rows, hot_keys(rows, "key"), rows.columns[1])
+
+
 def test_first_per_key_limits_each_task_before_the_shuffle(spark):
     first = first_per_key(keyed(spark, ["a", None, "a", None, "b"], "line_no"), ["key"])
     below_shuffle = plan_of(first).split("Exchange")[1]
@@ -40,7 +44,7 @@ def test_hot_keys_are_those_that_overfill_a_partition(spark, as_if_large):
 def test_salted_join_equals_plain_join(spark, as_if_large, how):
     left = keyed(spark, ["both"] * 30 + ["left"] * 30 + [None] * 30 + ["orphan"] * 30 + ["right", "cold", "x"], "a")
     right = keyed(spark, ["both"] * 30 + ["right"] * 30 + [None] * 30 + ["left", "left", "cold", "y"], "b")
-    joined = balanced_join(Side(left, "a"), Side(right, "b"), "key", how)
+    joined = salted_join(side(left), side(right), "key", how)
     assert "_left_salt" in plan_of(joined) and "_right_salt" in plan_of(joined)
     assert_rows(joined, left.join(right, "key", how))
 
@@ -49,7 +53,7 @@ def test_salted_join_equals_plain_join(spark, as_if_large, how):
 def test_salted_join_spreads_a_hot_key_over_the_tasks(spark, as_if_large, crowded):
     even = [str(number) for number in range(2000)]
     keys = {"left": even, "right": even, crowded: even + ["0"] * 2000}
-    joined = balanced_join(Side(keyed(spark, keys["left"], "a"), "a"), Side(keyed(spark, keys["right"], "b"), "b"), "key")
+    joined = salted_join(side(keyed(spark, keys["left"], "a")), side(keyed(spark, keys["right"], "b")), "key")
     loads = [rows for _, rows in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 4000 and max(loads) < 1000
 
@@ -70,7 +74,8 @@ def test_quantiles_equal_numpy(spark, as_if_large):
     rows = [(name, Decimal(cents) / 100) for name, values in groups.items() for cents in values] + [("none", None)]
     fractions = {"least": 0, "low": 0.25, "middle": 0.5, "high": 0.999, "most": 1}
     found = quantiles(distribution(literal_table(spark, rows, "g string, x decimal(18,2)"), "x", ["g"]), fractions)
-    expected = [(name, *(np.quantile(values, list(fractions.values())) / 100).tolist()) for name, values in groups.items()]
+    in_cents = {name: np.quantile(values, list(fractions.values())) for name, values in groups.items()}
+    expected = [(name, *(cents / 100).tolist()) for name, cents in in_cents.items()]
     assert_rows([(name, *map(float, figures)) for name, *figures in rows_of(found)], expected)
 
 
@@ -94,7 +99,7 @@ def test_neighbours_carry_across_stretches(spark):
     rows = [(key, time, rng.choice([None, 1, 2])) for key in "ab" for time in [None, *rng.sample(range(100), 30)]]
     table = literal_table(spark, rows, "key string, time int, x int")
     in_pieces = with_neighbours(table, ["key"], "time", "x", stretch=F.floor(F.col("time") / 7))
-    assert sorted(map(repr, rows_of(in_pieces))) == sorted(map(repr, rows_of(with_neighbours(table, ["key"], "time", "x"))))
+    assert_rows(in_pieces, with_neighbours(table, ["key"], "time", "x"))
 
 
 def test_state_as_of_takes_the_latest_state_even_if_it_is_null(spark):

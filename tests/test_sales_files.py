@@ -67,7 +67,8 @@ def parse_by_hand(lines: list[tuple]) -> list[tuple]:
         elif fields is None or len(fields) != len(names):
             problems = ["shape"]
         else:
-            given = {name: text for name, text in zip(names, fields) if text not in ("", "NA", "N/A", "NULL", "null", "NaN", "nan")}
+            missing = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
+            given = {name: text for name, text in zip(names, fields) if text not in missing}
             values = [type_by_hand(column, given[column]) if column in given else None for column in SALE_COLUMNS]
             problems = [column for column, value in zip(SALE_COLUMNS, values) if column in given and value is None]
         rows.append((line_no, file_name, *values, problems[0] if problems else None))
@@ -77,8 +78,10 @@ def parse_by_hand(lines: list[tuple]) -> list[tuple]:
 def odd_files() -> dict[str, list[str]]:
     """Made-up files, corrupted on purpose in every way that a line or header can be."""
     rng = random.Random(4)
-    odd = ["", " ", "NA", '"null"', " NA", "nan", '""', '"a,b"', '"a""b"', '""""', 'a"b', '"a"b', '"open', ' "a"', "é😀", "\\"]
-    odd += ["+3", "-0.9", "2.999", " 7 ", "\t7", "7\n", "1e3", ".5", "5.", "٣", '"1,299.00"', "1.005", "-1.005", "1.00499999"]
+    odd = ["", " ", "NA", '"null"', " NA", "nan", '""', '"a,b"', '"a""b"', '""""']
+    odd += ['a"b', '"a"b', '"open', ' "a"', "é😀", "\\"]
+    odd += ["+3", "-0.9", "2.999", " 7 ", "\t7", "7\n", "1e3", ".5", "5.", "٣", '"1,299.00"']
+    odd += ["1.005", "-1.005", "1.00499999"]
     odd += ["2147483647.9", "2147483648", "-2147483648", "9999999999999999.994", "9999999999999999.995"]
     odd += ["0" * 60 + "1", "9" * 12_000, "0." + "5" * 12_000, '"' + 'x""' * 9_000 + '"']
     odd += ["2024-02-29", "2025-02-29", " 2025-01-05 ", "2025-1-5", "0000-01-01", "2025-01-05 10:00", "1582-10-10"]
@@ -86,7 +89,8 @@ def odd_files() -> dict[str, list[str]]:
     changed = [",".join([*fields[:place], value, *fields[place + 1 :]]) for value in odd for place in (0, 3, 4, 6)]
     mixed = [",".join(rng.choices(odd[:35], k=7)) for _ in range(200)]
     return {
-        "plain": ["", HEADER, GOOD, GOOD, "", HEADER, " ", ",,,,,,", f"{GOOD},", GOOD.replace(",", ";"), *changed, *mixed],
+        "plain": ["", HEADER, GOOD, GOOD, "", HEADER, " ", ",,,,,,", f"{GOOD},", GOOD.replace(",", ";")],
+        "odd values": [HEADER, *changed, *mixed],
         "reordered": [f'"note",{",".join(reversed(SALE_COLUMNS))},note', f'x,{",".join(reversed(fields))},"y,z"', GOOD],
         "misnamed": [HEADER.replace("qty", " qty"), GOOD],
         "doubled": [f"{HEADER},qty", f"{GOOD},1"],
@@ -96,7 +100,8 @@ def odd_files() -> dict[str, list[str]]:
 
 
 def as_lines(spark, files: dict[str, list[str]]):
-    return frame(spark, "sales_file_lines", [{"file_name": name, "line_text": text} for name in files for text in files[name]])
+    lines = [{"file_name": name, "line_text": text} for name in files for text in files[name]]
+    return frame(spark, "sales_file_lines", lines)
 
 
 def test_odd_lines_parse_as_they_do_by_hand(spark, as_if_large):
@@ -120,14 +125,10 @@ def test_strict_mode_fails_before_it_writes(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/sales").count() == 1
 
 
-def test_lines_keep_their_order_when_a_file_is_split_over_tasks(spark, tmp_path):
+def test_lines_keep_their_order_when_a_file_is_split_over_tasks(spark, tmp_path, tiny_splits):
     files = {"a": [f"a{number}" for number in range(3000)], "b": ["b0", "", "b2"]}
     for name, lines in files.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "sales.csv").write_text("\n".join(lines))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
-        read = read_file_lines(spark, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    read = read_file_lines(spark, str(tmp_path))
     assert [text for _, _, text in sorted(rows_of(read))] == files["a"] + files["b"]

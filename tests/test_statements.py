@@ -7,33 +7,42 @@ import pytest
 
 import tillstar
 from tests.compare import assert_matches_sql, plan_of
+from tillstar.concurrency import for_each
 from tillstar.statements import statement
 
-STATED = [
-    (path.parent.parent.name, path.stem)
-    for path in sorted(Path(tillstar.__file__).parent.glob("*/sql/*.sql"))
-    if path.stem != "shared_tables"
-]
+LIBRARY = Path(tillstar.__file__).parent
+PACKAGES = sorted(folder.parent.name for folder in LIBRARY.glob("*/sql"))
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "percentile(", "ntile(")
 
 
-def check(spark, package: str, name: str, folder: str) -> None:
-    result = getattr(import_module(f"tillstar.{package}.queries"), name)(spark, folder)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE if operator in plan]
-    assert_matches_sql(result, folder, statement(package, name))
+def check_all(spark, package: str, folder: str) -> None:
+    """Run a package's queries side by side, since on small tables each mostly waits."""
+    queries = import_module(f"tillstar.{package}.queries")
 
+    def complaint(name: str) -> str | None:
+        result = getattr(queries, name)(spark, folder)
+        try:
+            plan = plan_of(result)
+            assert not [operator for operator in UNSCALABLE if operator in plan]
+            assert_matches_sql(result, folder, statement(package, name))
+        except AssertionError as difference:
+            return str(difference)
+        return None
 
-@pytest.mark.parametrize(("package", "name"), STATED)
-def test_on_realistic_tables(spark, small_tables, package, name):
-    check(spark, package, name, small_tables)
+    names = sorted({path.stem for path in (LIBRARY / package / "sql").iterdir()} - {"shared_tables"})
+    assert for_each(spark, names, complaint) == dict.fromkeys(names)
 
 
-@pytest.mark.parametrize(("package", "name"), STATED)
-def test_on_awkward_and_skewed_tables(spark, awkward, as_if_large, package, name):
-    check(spark, package, name, awkward)
+@pytest.mark.parametrize("package", PACKAGES)
+def test_on_realistic_tables(spark, small_tables, package):
+    check_all(spark, package, small_tables)
 
 
-@pytest.mark.parametrize(("package", "name"), STATED)
-def test_without_sales(spark, no_sales, package, name):
-    check(spark, package, name, no_sales)
+@pytest.mark.parametrize("package", PACKAGES)
+def test_on_awkward_and_skewed_tables(spark, awkward, as_if_large, package):
+    check_all(spark, package, awkward)
+
+
+@pytest.mark.parametrize("package", PACKAGES)
+def test_without_sales(spark, no_sales, package):
+    check_all(spark, package, no_sales)

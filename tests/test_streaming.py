@@ -49,10 +49,10 @@ def arrive(spark, folder: Path, table: str, *files: list[dict]):
     return read_feed(spark, str(folder), table, files_per_batch=1)
 
 
-@pytest.fixture
-def stopped_and_resumed(spark, tmp_path, stop_before_commit):
+@pytest.fixture(params=[False, True], ids=["batch unrecorded", "batch recorded"])
+def stopped_and_resumed(spark, tmp_path, stop_at_commit, request):
     def run(job, stop_at: int = 2):
-        stop_before_commit(stop_at)
+        stop_at_commit(stop_at, recorded=request.param)
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             job(arrive(spark, tmp_path / "feed", "fact_sales", LINES[0::3], LINES[1::3]), f"{tmp_path}/target")
         return job(arrive(spark, tmp_path / "feed", "fact_sales", LINES[2::3]), f"{tmp_path}/target")
@@ -95,7 +95,7 @@ def test_monthly_revenue(spark, stopped_and_resumed):
     assert_rows(stopped_and_resumed(lambda feed, target: keep_monthly_revenue(feed, orders, target)), expected)
 
 
-@pytest.mark.parametrize("stop_at", [3, 4], ids=["before both tables", "between its two tables"])
+@pytest.mark.parametrize("stop_at", [3, 4], ids=["in its first table", "in its second table"])
 def test_customer_lifetime(stopped_and_resumed, stop_at):
     expected = []
     for name, lines in grouped(filter(is_valid, filter(has_ids, LINES)), lambda line: line["customer_id"]).items():
@@ -134,7 +134,8 @@ def test_order_matching(spark, tmp_path, monkeypatch):
 
     def run(sales_files: list, header_files: list):
         sales_feed = arrive(spark, tmp_path / "sales", "fact_sales", *sales_files)
-        keep_order_matches(sales_feed, arrive(spark, tmp_path / "orders", "dim_orders", *header_files), f"{tmp_path}/target")
+        orders_feed = arrive(spark, tmp_path / "orders", "dim_orders", *header_files)
+        keep_order_matches(sales_feed, orders_feed, f"{tmp_path}/target")
         matches = close_order_matches(read_declared(spark, f"{tmp_path}/sales", "fact_sales"), f"{tmp_path}/target")
         return matches.select("sale_line_no", "order_line_no", "matched")
 

@@ -37,7 +37,11 @@ def raw(spark) -> Star:
             sale("O6", "C9", "P9", "2024-07-04", amount=50000, qty=5, price=10000),
             sale("O7", "C1", "P1", "2023-03-01", amount=1900, price=2000),
         ],
-        "dim_customers": [customer("C1", "navi-mumbai", " Gold "), customer("C2", tier="silver"), customer("C3", tier="Diamond")],
+        "dim_customers": [
+            customer("C1", "navi-mumbai", " Gold "),
+            customer("C2", tier="silver"),
+            customer("C3", tier="Diamond"),
+        ],
         "dim_products": [product("P1", "Electronics", "Laptops"), product("P2", "Clothing", "Footwear")],
         "dim_orders": [
             header("O1"),
@@ -129,7 +133,8 @@ def test_headlines_against_a_year_without_sales(valid):
 
 def test_the_dashboard_shows_every_metric(valid):
     lines = {(line.metric, line.label): line for line in kpi_dashboard(valid).collect()}
-    assert list(dict.fromkeys(metric for metric, _ in lines)) == [name for section in LAYOUT.values() for name in section]
+    in_reading_order = [metric for section in LAYOUT.values() for metric in section]
+    assert list(dict.fromkeys(metric for metric, _ in lines)) == in_reading_order
     assert lines["discount_leakage", None].display == "₹24,000"
     assert lines["median_ltv", None].display == "₹35,000"
     assert lines["channel_revenue_pct", "Web"].display == "52.8%"

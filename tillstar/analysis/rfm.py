@@ -37,7 +37,11 @@ def rfm_segments(star: Star, as_of: date = AS_OF) -> DataFrame:
     scored = customers.withColumns(tile_scores(customers, measures, "customer_id"))
     total = F.expr("r_score + f_score + m_score")
     return scored.withColumns(
-        {"monetary": double(whole("monetary")), "total_rfm_score": total, "rfm_segment": segment(total, F.col("r_score"))}
+        {
+            "monetary": double(whole("monetary")),
+            "total_rfm_score": total,
+            "rfm_segment": segment(total, F.col("r_score")),
+        }
     )
 
 

@@ -1,4 +1,6 @@
-WITH categories AS (SELECT category, sum(total_amount) AS amount FROM sales JOIN products USING (product_id) GROUP BY ALL),
+WITH categories AS (
+    SELECT category, sum(total_amount) AS amount FROM sales JOIN products USING (product_id) GROUP BY ALL
+),
 running AS (
     SELECT *, nullif(sum(amount) OVER (), 0) AS total,
            sum(amount) OVER (ORDER BY amount DESC NULLS LAST, category NULLS FIRST) AS so_far

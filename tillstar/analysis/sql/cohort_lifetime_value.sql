@@ -3,7 +3,9 @@ WITH counted AS (
            date_diff('month', cohort, order_date) AS age
     FROM sales WHERE is_valid AND order_date <= DATE '2024-12-31'
 ),
-grid AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size, unnest(range(12)) AS age FROM counted GROUP BY cohort),
+grid AS (
+    SELECT cohort, count(DISTINCT customer_id) AS cohort_size, unnest(range(12)) AS age FROM counted GROUP BY cohort
+),
 cells AS (
     SELECT cohort, age, cohort_size, count(DISTINCT customer_id) AS active, coalesce(sum(total_amount), 0) AS amount
     FROM grid LEFT JOIN counted USING (cohort, age)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.bi.context import Context
-from tillstar.bi.figures import customer_flow, line_revenue
+from tillstar.bi.figures import customer_flow, customer_visits, line_revenue, totals_by_levels
 from tillstar.bi.measures import measure_columns
 from tillstar.functions.numbers import double
 from tillstar.operators.joins import side_by_side
-from tillstar.operators.rollups import by_levels, collapse_to_cells, distinct_items
+from tillstar.sources.scratch import materialize
 from tillstar.star import CALENDAR, CUSTOMERS, ORDERS, Star
 
 BREAKDOWNS = ("tier", "city", "age_group")
@@ -19,22 +19,32 @@ def customer_retention(model: Star) -> DataFrame:
 
     Within a channel, a buyer is new the first time that they use that channel.
     """
-    levels = F.expr("stack(2, 'all', CAST(NULL AS string), 'channel', channel) AS (level, channel)")
-    rows = model.joined(ORDERS, CALENDAR).select(levels, "order_id", "customer_id", "order_date", "year", "month_start")
-    context = Context(["level", "channel", "month_start"], dated=True)
-    orders = rows.where(context.selects()).groupBy(*context.by).agg(F.count_distinct("order_id").alias("orders"))
-    return side_by_side([orders, customer_flow(rows, model.calendar, context)], context.by).select(
+    rows = model.joined(ORDERS, CALENDAR)
+    rows = materialize(rows.select("channel", "month_start", "year", "order_date", "order_id", "customer_id"))
+    per_channel = Context(["channel", "month_start"], dated=True)
+    context = Context(["level", *per_channel.by], dated=True)
+
+    # An order has one channel, so its counts add up across channels.
+    orders = rows.where(context.selects()).groupBy(*per_channel.by).agg(F.count_distinct("order_id").alias("orders"))
+    orders = _at_both_levels(orders).groupBy(*context.by).agg(F.sum("orders").alias("orders"))
+    visits = _at_both_levels(customer_visits(rows, per_channel).repartition("buyer"))
+    visits = visits.groupBy("buyer", "selected", *context.by)
+    visits = visits.agg(F.min("earliest").alias("earliest"), F.sum("orders").alias("orders"))
+    return side_by_side([orders, customer_flow(visits, model.calendar, context)], context.by).select(
         *context.by,
         *measure_columns("customers", "orders", "new_customers", "returning_customers"),
         *measure_columns("retention_rate", "repeat_rate", "orders_per_customer"),
     )
 
 
+def _at_both_levels(per_channel: DataFrame) -> DataFrame:
+    levelled = per_channel.withColumn("level", F.explode(F.lit(["all", "channel"])))
+    return levelled.withColumn("channel", F.when(F.col("level") == "channel", F.col("channel")))
+
+
 def customer_breakdowns(model: Star) -> DataFrame:
     """Revenue, orders and order value by each of the :data:`BREAKDOWNS`. Unknown customers have a null label."""
-    cells = collapse_to_cells(model.joined(CUSTOMERS, ORDERS), BREAKDOWNS, "order_id", {"revenue": line_revenue()})
-    levels = {name: [name] for name in BREAKDOWNS}
-    report = by_levels(cells, levels, F.sum("revenue").alias("revenue"), distinct_items().alias("orders"))
+    report = totals_by_levels(model.joined(CUSTOMERS, ORDERS), {name: [name] for name in BREAKDOWNS})
     return report.select(
         F.col("level").alias("breakdown"),
         F.coalesce(*BREAKDOWNS).alias("label"),

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.bi.context import GRAINS, Context
-from tillstar.bi.figures import line_revenue, revenue_over_time
+from tillstar.bi.figures import line_revenue, revenue_over_time, totals_by_levels
 from tillstar.bi.measures import measure_columns
 from tillstar.functions.dates import month_name
 from tillstar.functions.numbers import double, growth, or_zero, ratio
 from tillstar.operators.grids import fill_grid, ticks_of
 from tillstar.operators.joins import side_by_side
-from tillstar.operators.rollups import by_levels, collapse_to_cells, distinct_items
+from tillstar.operators.rollups import by_levels
 from tillstar.star import CALENDAR, ORDERS, PRODUCTS, Star
 
 
@@ -71,11 +71,7 @@ def time_intelligence(model: Star) -> DataFrame:
 def time_drill(model: Star) -> DataFrame:
     """The base measures per year, quarter and month. Distinct counts are taken afresh at each level."""
     period = GRAINS["month"]
-    rows = model.joined(ORDERS, CALENDAR).where("year IS NOT NULL")
-    cells = collapse_to_cells(rows, period, "order_id", {"revenue": line_revenue(), "units": F.col("qty")})
-    sums = by_levels(
-        cells, GRAINS, F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), distinct_items().alias("orders")
-    )
+    sums = totals_by_levels(model.joined(ORDERS, CALENDAR).where("year IS NOT NULL"), GRAINS)
     visits = model.joined(CALENDAR, how="inner").select("customer_id", *period).distinct()
     buyers = by_levels(visits, GRAINS, F.count_distinct("customer_id").alias("customers"))
     return side_by_side([sums, buyers], ["level", *period]).select(

@@ -14,6 +14,7 @@ from tillstar.functions.dates import month_index
 from tillstar.functions.numbers import or_zero
 from tillstar.functions.rules import CANCELLED, DELIVERED, RETURNED, discounted_amount, list_amount
 from tillstar.operators.joins import attach
+from tillstar.operators.rollups import Levels, by_levels, collapse_to_cells, distinct_items, level_columns
 
 # Each count of orders with the status that it covers.
 STATUS_COUNTS = {"delivered": DELIVERED, "cancelled": CANCELLED, "returned": RETURNED}
@@ -37,11 +38,19 @@ def totals(rows: DataFrame, context: Context) -> DataFrame:
     )
 
 
+def totals_by_levels(rows: DataFrame, levels: Levels) -> DataFrame:
+    """Revenue, units and distinct orders at several levels, from one pass over the rows."""
+    sums = {"revenue": line_revenue(), "units": F.col("qty")}
+    cells = collapse_to_cells(rows, level_columns(levels), "order_id", sums)
+    return by_levels(cells, levels, *[F.sum(name).alias(name) for name in sums], distinct_items().alias("orders"))
+
+
 def orders_by_status(rows: DataFrame, context: Context) -> DataFrame:
     """The :data:`STATUS_COUNTS` of each group."""
     statuses = rows.where(context.selects()).groupBy(*context.by, "status")
     statuses = statuses.agg(F.count_distinct("order_id").alias("orders"))
-    return statuses.groupBy(*context.by).agg(*[orders_with(status).alias(name) for name, status in STATUS_COUNTS.items()])
+    counts = [orders_with(status).alias(name) for name, status in STATUS_COUNTS.items()]
+    return statuses.groupBy(*context.by).agg(*counts)
 
 
 def orders_with(status: str) -> Column:
@@ -90,23 +99,25 @@ def revenue_over_time(rows: DataFrame, calendar: DataFrame, context: Context) ->
     return monthly.join(feeds, "source").groupBy(*context.by).agg(*sums)
 
 
-def customer_flow(rows: DataFrame, calendar: DataFrame, context: Context) -> DataFrame:
-    """Each group's buyers, those who are new, and those with more than one order in the group.
+def customer_visits(rows: DataFrame, context: Context) -> DataFrame:
+    """Each buyer's orders and earliest day per group, also in the periods that are not ``selected``."""
+    known = rows.where(context.timeless.selects() & F.col("customer_id").isNotNull())
+    visits = known.groupBy(*context.by, F.col("customer_id").alias("buyer"), context.period.selects().alias("selected"))
+    return visits.agg(F.min("order_date").alias("earliest"), F.count_distinct("order_id").alias("orders"))
+
+
+def customer_flow(visits: DataFrame, calendar: DataFrame, context: Context) -> DataFrame:
+    """From :func:`customer_visits`: each group's buyers, the new ones, and those with several orders in it.
 
     A buyer is new if they bought nothing before the period, not even before the calendar begins, under
     the same grouping and slicers apart from time.
     """
     period, timeless = context.period, context.timeless
-    known = rows.where(timeless.selects() & F.col("customer_id").isNotNull())
-    visits = known.groupBy(*context.by, F.col("customer_id").alias("buyer"), period.selects().alias("selected"))
-    visits = visits.agg(
-        F.min("order_date").alias("earliest"), (F.min("order_id") != F.max("order_id")).alias("repeats")
-    )
     # A buyer has one row per period by now, whatever the number of their sales.
     first_ever = F.min("earliest").over(Window.partitionBy(*timeless.by, "buyer"))
     visits = visits.withColumn("first_month", month_index(first_ever)).where("selected")
     cohorts = visits.groupBy(*context.by, "first_month")
-    cohorts = cohorts.agg(F.count("*").alias("buyers"), F.count_if("repeats").alias("repeaters"))
+    cohorts = cohorts.agg(F.count("*").alias("buyers"), F.count_if(F.col("orders") > 1).alias("repeaters"))
 
     starts = _periods(calendar, period).select(*period.by, F.array_min("months").alias("period_start"))
     newcomers = F.when(F.col("first_month") < F.col("period_start"), 0).otherwise(F.col("buyers"))

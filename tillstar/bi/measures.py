@@ -96,7 +96,8 @@ def evaluate(
         over_time = figures.revenue_over_time(rows, model.calendar, context)
         report = side_by_side([report, over_time.drop("revenue")], context.by)
     if needed & {"new_customers", "repeat_customers"}:
-        report = attach(report, figures.customer_flow(rows, model.calendar, context).drop("customers"), context.by)
+        flow = figures.customer_flow(figures.customer_visits(rows, context), model.calendar, context)
+        report = attach(report, flow.drop("customers"), context.by)
     if "sub_category_rank" in needed:
         report = attach(report, figures.sub_category_ranks(rows, context), context.by)
     if needed.intersection(figures.STATUS_COUNTS):

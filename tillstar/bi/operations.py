@@ -51,8 +51,11 @@ def discount_analysis(model: Star) -> DataFrame:
 
 def discount_waterfall(model: Star) -> DataFrame:
     """The three bars that lead from gross to net revenue. The discount is a step down, so it is negative."""
-    steps = "stack(3, 1, 'gross_revenue', gross_revenue, 2, 'discount', -discount_leakage, 3, 'net_revenue', net_revenue)"
-    return discount_analysis(model).where("level = 'total'").selectExpr(f"{steps} AS (step_no, step, amount)")
+    steps = """
+        stack(3, 1, 'gross_revenue', gross_revenue, 2, 'discount', -discount_leakage, 3, 'net_revenue', net_revenue)
+        AS (step_no, step, amount)
+    """
+    return discount_analysis(model).where("level = 'total'").selectExpr(steps)
 
 
 def _orders(model: Star) -> DataFrame:

@@ -1,17 +1,19 @@
 """The base measures for every setting of the dashboard's slicers, so that a click is a lookup."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.bi.figures import line_revenue
+from tillstar.bi.figures import totals_by_levels
 from tillstar.bi.measures import measure_columns
 from tillstar.operators.joins import side_by_side
-from tillstar.operators.rollups import all_subsets, by_levels, collapse_to_cells, distinct_items
+from tillstar.operators.rollups import all_subsets, by_levels
 from tillstar.star import CALENDAR, CUSTOMERS, ORDERS, PRODUCTS, Star
 
 SALE_SLICERS = ("year", "quarter", "category")
-CUSTOMER_SLICERS = ("city", "tier")
-SLICERS = (*SALE_SLICERS, *CUSTOMER_SLICERS)
+SLICERS = (*SALE_SLICERS, "city", "tier")
+LEVELS = all_subsets(SLICERS)
 
 
 def slicer_cube(model: Star) -> DataFrame:
@@ -20,15 +22,7 @@ def slicer_cube(model: Star) -> DataFrame:
     ``sliced_by`` names the subset. A plain cube with two distinct counts would expand every fact row
     96 times; here the fact is reduced before it is expanded, in the way that suits each count.
     """
-    rows = model.joined(PRODUCTS, CALENDAR, CUSTOMERS, ORDERS)
-    cells = collapse_to_cells(rows, SLICERS, "order_id", {"revenue": line_revenue(), "units": F.col("qty")})
-    sums = by_levels(
-        cells,
-        all_subsets(SLICERS),
-        F.sum("revenue").alias("revenue"),
-        F.sum("units").alias("units"),
-        distinct_items().alias("orders"),
-    )
+    sums = totals_by_levels(model.joined(PRODUCTS, CALENDAR, CUSTOMERS, ORDERS), LEVELS)
     total_without_sales = sums.limit(0).agg(F.lit("").alias("level"))
     cube = side_by_side([sums, _customer_counts(model), total_without_sales], ["level", *SLICERS])
     shown = measure_columns("revenue", "units", "orders", "customers")
@@ -36,12 +30,34 @@ def slicer_cube(model: Star) -> DataFrame:
 
 
 def _customer_counts(model: Star) -> DataFrame:
-    """A customer has one city and one tier, so distinct counts add up along those two slicers."""
+    """Distinct customers as plain sums, by counting each only at their first visit to a group.
+
+    A customer has one city and one tier, so only the :data:`SALE_SLICERS` can tell their visits apart.
+    """
     visits = model.joined(PRODUCTS, CALENDAR).select("customer_id", *SALE_SLICERS).distinct()
     visits = visits.where("customer_id IS NOT NULL").join(model.customers, "customer_id", "left")
-    by_sale = {name: [*subset, *CUSTOMER_SLICERS] for name, subset in all_subsets(SALE_SLICERS).items()}
-    counts = by_levels(visits, by_sale, F.count_distinct("customer_id").alias("customers"))
+    flags = _first_visit_flags()
+    cells = visits.withColumns(flags).groupBy(*SLICERS).agg(*[F.count_if(flag).alias(flag) for flag in flags])
+    cube = by_levels(cells, LEVELS, *[F.sum(flag).alias(flag) for flag in flags])
+    cases = " ".join(f"WHEN '{level}' THEN {_flag_name(slicers)}" for level, slicers in LEVELS.items())
+    return cube.selectExpr("level", *SLICERS, f"CASE level {cases} END AS customers")
 
-    by_customer = {name: ["sale_level", *SALE_SLICERS, *subset] for name, subset in all_subsets(CUSTOMER_SLICERS).items()}
-    counts = by_levels(counts.withColumnRenamed("level", "sale_level"), by_customer, F.sum("customers").alias("customers"))
-    return counts.withColumn("level", F.expr("trim(BOTH ',' FROM sale_level || ',' || level)")).drop("sale_level")
+
+def _first_visit_flags() -> dict[str, Column]:
+    """For each subset of the sale slicers, whether a visit is the customer's first with those values.
+
+    Every subset of three columns begins one of their three rotations, so three sorts are enough.
+    """
+    flags = {}
+    for turn in range(len(SALE_SLICERS)):
+        rotation = SALE_SLICERS[turn:] + SALE_SLICERS[:turn]
+        in_order = Window.partitionBy("customer_id").orderBy(*rotation)
+        is_first = flags[_flag_name(())] = F.row_number().over(in_order) == 1
+        for length, slicer in enumerate(rotation, 1):
+            is_first = is_first | ~F.lag(slicer).over(in_order).eqNullSafe(F.col(slicer))
+            flags[_flag_name(rotation[:length])] = is_first
+    return flags
+
+
+def _flag_name(slicers: Sequence[str]) -> str:
+    return "_".join(["first", *[slicer for slicer in SALE_SLICERS if slicer in slicers]])

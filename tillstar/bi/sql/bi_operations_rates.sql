@@ -12,4 +12,5 @@ SELECT cell.level, cell.channel, cell.status, cell.orders,
        wider.cancelled / nullif(cell.orders, 0) AS cancellation_rate,
        wider.returned / nullif(cell.orders, 0) AS return_rate
 FROM cells cell
-JOIN cells wider ON wider.level = replace(cell.level, 'status', 'channel') AND wider.channel IS NOT DISTINCT FROM cell.channel
+JOIN cells wider ON wider.level = replace(cell.level, 'status', 'channel')
+    AND wider.channel IS NOT DISTINCT FROM cell.channel

@@ -1,7 +1,10 @@
-WITH monthly AS (SELECT category, month_start AS sold, sum(net) AS net FROM model_rows WHERE year IS NOT NULL GROUP BY ALL),
+WITH monthly AS (
+    SELECT category, month_start AS sold, sum(net) AS net FROM model_rows WHERE year IS NOT NULL GROUP BY ALL
+),
+all_months AS (SELECT list(DISTINCT date_trunc('month', date)::DATE) FROM dim_date),
 seen_from AS (
     SELECT *, date_diff('month', sold, month_start) AS ago
-    FROM (SELECT *, unnest((SELECT list(DISTINCT date_trunc('month', date)::DATE) FROM dim_date)) AS month_start FROM monthly)
+    FROM (SELECT *, unnest((FROM all_months)) AS month_start FROM monthly)
 )
 SELECT category, month_start, monthname(month_start) AS month_name,
        (sum(net) FILTER (ago = 0))::DOUBLE AS revenue,

@@ -1,6 +1,6 @@
 """Quality reports. They describe the data and never block a load."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,13 @@ from tillstar.operators.joins import side_by_side, stack
 from tillstar.sources.schemas import SALE_COLUMNS
 
 
+def null_checks(columns: Iterable[str]) -> dict[str, Column]:
+    """Aggregates over an export: its rows, and the nulls in each column."""
+    return {"rows_read": F.count("*")} | {f"null_{name}": F.count_if(F.isnull(name)) for name in columns}
+
+
 def raw_sales_checks() -> dict[str, Column]:
-    """Aggregates over the raw fact: what was read, and what is missing from it."""
-    nulls = {f"null_{name}": F.count_if(F.isnull(name)) for name in SALE_COLUMNS}
-    return {"rows_read": F.count("*"), **nulls, "dropped_null_id": F.count_if(~rules.has_ids())}
+    return null_checks(SALE_COLUMNS) | {"dropped_null_id": F.count_if(~rules.has_ids())}
 
 
 def cleaning_audit(raw_sales: DataFrame, sales: DataFrame) -> DataFrame:

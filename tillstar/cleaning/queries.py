@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.cleaning import calendar, quality, tables
+from tillstar.cleaning import calendar, diagnosis, quality, tables
 from tillstar.cleaning.tables import read_clean_star
 from tillstar.sources.parquet import read_raw_star
 
@@ -57,3 +57,13 @@ def dq_summary(spark: SparkSession, source: str) -> DataFrame:
 def band_distribution(spark: SparkSession, source: str) -> DataFrame:
     """How many cleaned sales fall in each revenue band."""
     return quality.band_distribution(read_clean_star(spark, source).sales)
+
+
+def duplicate_diagnosis(spark: SparkSession, source: str) -> DataFrame:
+    """What kinds of line are lost by keeping one per order, and how much revenue goes with them."""
+    return diagnosis.duplicate_diagnosis(read_raw_star(spark, source).sales)
+
+
+def label_variants(spark: SparkSession, source: str) -> DataFrame:
+    """The misspelt labels in the dimensions, each beside its usual spelling."""
+    return diagnosis.label_variants(read_raw_star(spark, source))

@@ -47,7 +47,8 @@ customer_states AS (
     QUALIFY row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY update_id DESC) = 1
 ),
 customers AS (
-    SELECT customer_id, city, tier, age_group, list_position(['Bronze', 'Silver', 'Gold', 'Platinum'], tier) AS tier_rank
+    SELECT customer_id, city, tier, age_group,
+           list_position(['Bronze', 'Silver', 'Gold', 'Platinum'], tier) AS tier_rank
     FROM tidy_customer_rows
     WHERE changed_at IS NULL
 ),

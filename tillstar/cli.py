@@ -25,7 +25,7 @@ from tillstar.plans.full_refresh import run_full_refresh
 from tillstar.plans.reports import run_analysis_export, run_eda_report, run_kpi_report
 from tillstar.session import build_session
 from tillstar.sources.csv import write_csv
-from tillstar.sources.parquet import read_declared, replace_table
+from tillstar.sources.parquet import read_declared
 from tillstar.sources.sales_files import ingest_sales_lines, read_file_lines
 from tillstar.sources.warehouse import read_warehouse
 from tillstar.star import CUSTOMERS, ORDERS, SALES, TABLES
@@ -52,9 +52,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if not save:
         result.show(rows, truncate=60)
     elif save.endswith(".csv"):
-        write_csv(result, save)
+        write_csv(result, save, mode="error")
     else:
-        replace_table(result, save)
+        result.write.parquet(save)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -68,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(location)
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument("--rows", type=int, default=50, help="how many result rows to print")
-        command.add_argument("--save", metavar="PATH", help="store the result instead: as CSV if PATH ends in .csv")
+        command.add_argument("--save", metavar="PATH", help="store the result at a new path, as CSV if it ends in .csv")
         return command
 
     loads = [
@@ -149,8 +149,9 @@ def _query(spark: SparkSession, name: str, source: str) -> DataFrame:
 def _sql(spark: SparkSession, statement: str, warehouse: str | None, landing: str | None) -> DataFrame:
     """Run Spark SQL over the five warehouse tables, the raw_, stg_ and mart_ views, or both."""
     if warehouse:
+        star = read_warehouse(spark, warehouse)
         for name in TABLES:
-            read_warehouse(spark, warehouse).table(name).createOrReplaceTempView(name)
+            star.table(name).createOrReplaceTempView(name)
     if landing:
         register_views(read_landed(spark, landing))
     return spark.sql(statement)

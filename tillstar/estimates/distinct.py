@@ -50,11 +50,11 @@ def rolling_active_customers(
     Time is cut into blocks as wide as the window. Any window is then the end of one block plus the start
     of the next, and both are running unions: a day costs a few merges, however wide the window is.
     """
-    sweeps = F.inline(
-        F.array(*[F.struct(F.lit(width).alias("width"), F.lit(way).alias("way")) for width in widths for way in (1, -1)])
-    )
+    forwards, backwards = 1, -1
+    sweeps = [(width, way) for width in widths for way in (forwards, backwards)]
+    sweeps = F.inline(F.array(*[F.expr(f"struct({width} AS width, {way} AS way)") for width, way in sweeps]))
     sketches = summaries.select(sweeps, F.unix_date("day").alias("at"), "customers")
-    window_edge = F.unix_date("date") - F.when(F.col("way") == 1, 0).otherwise(F.col("width") - 1)
+    window_edge = F.unix_date("date") - F.when(F.col("way") == forwards, 0).otherwise(F.col("width") - 1)
     questions = calendar.select(sweeps, "date").withColumn("at", window_edge)
 
     timeline = stack([sketches, questions]).withColumn("block", F.floor(F.col("at") / F.col("width")))

@@ -1,6 +1,6 @@
 """The tables behind the charts. A chart leaves out rows that lack one of its labels."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from tillstar.functions.rules import TIERS
 from tillstar.operators.grids import fill_grid
 from tillstar.operators.histogram import histogram
 from tillstar.operators.joins import stack
+from tillstar.periods import REPORT_YEARS
 from tillstar.sources.scratch import materialize
 
 # Each chart's label and series, as SQL over the wide table. A chart with one series calls it ''.
@@ -53,11 +54,43 @@ def chart_data(wide: DataFrame, charts: Sequence[str] = tuple(CHARTS)) -> DataFr
     )
 
 
+def monthly_trend(wide: DataFrame) -> DataFrame:
+    """Revenue for each month that had sales."""
+    months = chart_data(wide, ["monthly_trend"])
+    return months.select(F.col("label").cast("date").alias("month_start"), "revenue").orderBy("month_start")
+
+
+def category_summary(wide: DataFrame) -> DataFrame:
+    """Each category's revenue, orders and share of the orders, from the highest revenue down."""
+    categories = chart_data(wide, ["category"]).orderBy(F.desc("revenue"))
+    return categories.select(F.col("label").alias("category"), "revenue", "orders", "order_share_pct")
+
+
+def age_group_summary(wide: DataFrame) -> DataFrame:
+    """Each age group's revenue, orders and mean order value, from the highest revenue down."""
+    groups = chart_data(wide, ["age_group"]).orderBy(F.desc("revenue"))
+    return groups.select(F.col("label").alias("age_group"), "revenue", "orders", "avg_order")
+
+
+def channel_status_matrix(wide: DataFrame) -> DataFrame:
+    """Orders for every channel and status. Statuses are free text, so they stay rows instead of columns."""
+    return chart_data(wide, ["channel_status"]).selectExpr("label AS channel", "series AS status", "orders")
+
+
+def category_year_matrix(wide: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+    """Revenue with a row per category and a column per year, 0 where there is none."""
+    return _revenue_matrix(wide, "category", "order_year", {f"rev_{year}": year for year in years})
+
+
 def city_tier_matrix(wide: DataFrame) -> DataFrame:
     """Revenue with a row per city and a column per known tier, 0 where there is none."""
-    revenue = {tier.lower(): F.sum(F.when(F.col("tier") == tier, F.col("total_amount"))) for tier in TIERS}
-    cities = wide.dropna(subset=["city", "tier"]).groupBy("city")
-    return cities.agg(*[double(or_zero(amount)).alias(name) for name, amount in revenue.items()])
+    return _revenue_matrix(wide, "city", "tier", {tier.lower(): tier for tier in TIERS})
+
+
+def _revenue_matrix(wide: DataFrame, down: str, across: str, columns: Mapping[str, object]) -> DataFrame:
+    cells = {name: F.sum(F.when(F.col(across) == value, F.col("total_amount"))) for name, value in columns.items()}
+    lines = wide.dropna(subset=[down, across]).groupBy(down)
+    return lines.agg(*[double(or_zero(revenue)).alias(name) for name, revenue in cells.items()])
 
 
 def amount_histograms(wide: DataFrame, bins: int = 60) -> DataFrame:

@@ -1,5 +1,7 @@
 """Unusual order amounts by the interquartile rule, with exact quartiles. An amount on a fence is inside."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +72,9 @@ def trim_until_stable(wide: DataFrame, by: str = "category", reach: float = FENC
         by, F.col("first_position").alias("start"), (F.col("group_size") - 1).alias("end")
     )
     unsettled, settled, passes = settle(whole_groups), [], 0
+    trim_once = _trimmer(amounts, by, reach)
     while True:
-        trimmed = settle(_trim_once(amounts, unsettled, by, reach))
+        trimmed = settle(trim_once(unsettled))
         settled.append(trimmed.where("NOT shrank").withColumn("rounds", F.lit(passes)))
         unsettled = trimmed.where("shrank").select(by, "start", "end")
         if unsettled.isEmpty():
@@ -81,17 +84,26 @@ def trim_until_stable(wide: DataFrame, by: str = "category", reach: float = FENC
     return decimals_as_doubles(stack(settled).select(by, *columns))
 
 
-def _trim_once(amounts: DataFrame, stretches: DataFrame, by: str, reach: float) -> DataFrame:
+def _trimmer(amounts: DataFrame, by: str, reach: float) -> Callable[[DataFrame], DataFrame]:
+    """One pass, as a function from each group's stretch to the part of it that lies inside its own fences."""
     in_stretch = F.expr("first_position BETWEEN start AND end")
-    quartiles = [value_at(spot(QUARTILES[name], F.col("start"), F.col("end"))).alias(name) for name in ("q1", "q3")]
-    fences = amounts.join(stretches, by).where(in_stretch).groupBy(by, "start", "end").agg(*quartiles)
-    kept = amounts.join(settle(with_fences(fences, reach)), by).where(in_stretch & inside_fences())
+    stays = in_stretch & inside_fences()
+    spots = {f"{name}_at": spot(QUARTILES[name], F.col("start"), F.col("end")) for name in ("q1", "q3")}
+    near_a_spot = " OR ".join(f"bigint({name}) BETWEEN first_position - 1 AND last_position" for name in spots)
+    quartiles = [value_at(F.col(f"{name}_at")).alias(name) for name in ("q1", "q3")]
     size = F.sum("weight")
-    return kept.groupBy(by, "lower_fence", "upper_fence").agg(
+    outcome = [
         F.min("first_position").alias("start"),
         F.max("last_position").alias("end"),
         (size <= F.max(F.col("end") - F.col("start"))).alias("shrank"),
         size.alias("kept_rows"),
         (F.max("group_size") - size).alias("removed_rows"),
         ratio(F.sum(F.col("value") * F.col("weight")), size).alias("kept_mean"),
-    )
+    ]
+
+    def trim_once(stretches: DataFrame) -> DataFrame:
+        nearby = amounts.join(stretches.withColumns(spots), by).where(in_stretch).where(near_a_spot)
+        fences = settle(with_fences(nearby.groupBy(by, "start", "end").agg(*quartiles), reach))
+        return amounts.join(fences, by).where(stays).groupBy(by, "lower_fence", "upper_fence").agg(*outcome)
+
+    return trim_once

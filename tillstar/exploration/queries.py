@@ -25,6 +25,31 @@ def amount_histograms(spark: SparkSession, source: str) -> DataFrame:
     return charts.amount_histograms(read_clean_star(spark, source).joined(ORDERS))
 
 
+def monthly_trend(spark: SparkSession, source: str) -> DataFrame:
+    """The line of monthly revenue."""
+    return charts.monthly_trend(read_clean_star(spark, source).joined(ORDERS))
+
+
+def category_summary(spark: SparkSession, source: str) -> DataFrame:
+    """The bars of category revenue and the pie of their orders."""
+    return charts.category_summary(read_clean_star(spark, source).joined(ORDERS, PRODUCTS))
+
+
+def age_group_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue, orders and order value by age group."""
+    return charts.age_group_summary(read_clean_star(spark, source).joined(ORDERS, CUSTOMERS))
+
+
+def channel_status_matrix(spark: SparkSession, source: str) -> DataFrame:
+    """The stacked bars of order status per channel."""
+    return charts.channel_status_matrix(read_clean_star(spark, source).joined(ORDERS, how="inner"))
+
+
+def category_year_matrix(spark: SparkSession, source: str) -> DataFrame:
+    """The grouped bars of category revenue per reporting year."""
+    return charts.category_year_matrix(read_clean_star(spark, source).joined(ORDERS, PRODUCTS))
+
+
 def city_tier_matrix(spark: SparkSession, source: str) -> DataFrame:
     """The heat map of revenue by city and loyalty tier."""
     return charts.city_tier_matrix(read_clean_star(spark, source).joined(ORDERS, CUSTOMERS))

@@ -7,7 +7,8 @@ ranges AS (
     FROM scaled GROUP BY scale
 ),
 bins AS (
-    SELECT scale, bin_no, low + (high - low) * (bin_no - 1) / 60 AS lower_edge, low + (high - low) * bin_no / 60 AS upper_edge
+    SELECT scale, bin_no, low + (high - low) * (bin_no - 1) / 60 AS lower_edge,
+           low + (high - low) * bin_no / 60 AS upper_edge
     FROM (SELECT *, unnest(range(1, 61))::INT AS bin_no FROM ranges)
 )
 SELECT bins.*, count(x) AS row_count

@@ -7,7 +7,7 @@ texts AS (
 numbers AS (
     FROM (
         SELECT (order_date - DATE '1970-01-01')::DOUBLE AS order_date,
-               COLUMNS('^(qty|unit_price|total_amount|tier_rank|discount_pct|is_.*|order_(year|month|quarter|week))$')::DOUBLE
+               COLUMNS('^qty$|^is_|_(price|amount|rank|pct|year|month|quarter|week)$')::DOUBLE
         FROM padded
     ) UNPIVOT INCLUDE NULLS (number FOR column_name IN (COLUMNS(*)))
 )

@@ -1,5 +1,6 @@
 WITH amounts AS (
-    SELECT tier, total_amount::DECIMAL(24, 6) AS amount FROM wide WHERE tier_rank IS NOT NULL AND total_amount IS NOT NULL
+    SELECT tier, total_amount::DECIMAL(24, 6) AS amount
+    FROM wide WHERE tier_rank IS NOT NULL AND total_amount IS NOT NULL
 ),
 boxes AS (SELECT tier, quantile_cont(amount, [0.25, 0.5, 0.75]) AS q FROM amounts GROUP BY tier),
 judged AS (

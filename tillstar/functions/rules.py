@@ -79,5 +79,5 @@ def less_discount(amount: Column, discount_pct: ColumnOrName) -> Column:
 
 
 def discounted_amount(discount_pct: ColumnOrName) -> Column:
-    """What a sales line costs after the discount."""
-    return less_discount(list_amount(), discount_pct)
+    """What a sales line costs after the discount. Whole numbers are multiplied first, as they are cheapest."""
+    return less_discount(F.col("qty"), discount_pct) * F.col("unit_price")

@@ -81,7 +81,8 @@ def revenue_by_tier_at_sale(star: Star, updates: DataFrame) -> DataFrame:
             star.customers.select("customer_id", "tier"),
         ]
     )
-    groups = state_as_of(days, tiers, "customer_id", "order_date").groupBy(F.year("order_date").alias("order_year"), "tier")
+    tiered = state_as_of(days, tiers, "customer_id", "order_date")
+    groups = tiered.groupBy(F.year("order_date").alias("order_year"), "tier")
     return groups.agg(
         F.sum("orders").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),

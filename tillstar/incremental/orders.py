@@ -74,10 +74,9 @@ def restate_monthly_revenue(sales: DataFrame, raw_orders: DataFrame, updates: Da
     restated = restated.withColumn("revenue_after", F.expr("revenue_before + adjustment"))
     table.upsert(f"restatement_{uuid4().hex}", restated)
 
-    report = table.read().selectExpr(
-        "year_month", "revenue_before", "revenue_after", "revenue_after - revenue_before AS adjustment", "changed_orders"
-    )
-    return decimals_as_doubles(report)
+    report = table.read().withColumn("adjustment", F.expr("revenue_after - revenue_before"))
+    columns = ["year_month", "revenue_before", "revenue_after", "adjustment", "changed_orders"]
+    return decimals_as_doubles(report.select(*columns))
 
 
 def _earning(states: DataFrame, flag: str) -> DataFrame:

@@ -9,7 +9,8 @@ WITH netted AS (
     WHERE is_valid AND order_date IS NOT NULL
 )
 SELECT strftime(order_date, '%Y%m')::INT AS year_month, sum(was)::DOUBLE AS revenue_before,
-       sum(coalesce(changed_to, was))::DOUBLE AS revenue_after, sum(coalesce(changed_to - was, 0))::DOUBLE AS adjustment,
+       sum(coalesce(changed_to, was))::DOUBLE AS revenue_after,
+       sum(coalesce(changed_to - was, 0))::DOUBLE AS adjustment,
        count(*) FILTER (changed_to <> was) AS changed_orders
 FROM netted
 GROUP BY ALL

@@ -5,6 +5,7 @@ WITH tiered AS (
     WHERE is_valid AND order_date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC NULLS LAST) = 1
 )
-SELECT order_year, tier, count(*) AS orders, count(DISTINCT customer_id) AS customers, sum(total_amount)::DOUBLE AS revenue
+SELECT order_year, tier, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       sum(total_amount)::DOUBLE AS revenue
 FROM tiered
 GROUP BY ALL

@@ -1,11 +1,12 @@
 """Customer KPIs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import decimals_as_doubles, mean, percent
 from tillstar.operators.joins import side_by_side
 from tillstar.operators.quantiles import distribution, quantiles
+from tillstar.operators.ranks import tile_scores
 from tillstar.periods import CURRENT_YEAR
 from tillstar.sources.scratch import materialize
 
@@ -38,3 +39,18 @@ def customer_lifetime(valid: DataFrame) -> DataFrame:
     thresholds = quantiles(distribution(customers, "ltv"), {"median_ltv": 0.5, "p90_ltv": 0.9})
     report = decimals_as_doubles(side_by_side([averages, thresholds]))
     return report.select("customers", "avg_ltv", "median_ltv", "p90_ltv", "repeat_pct", "orders_per_customer")
+
+
+def value_deciles(valid: DataFrame) -> DataFrame:
+    """Buyers in ten equal groups by lifetime value, the best first, with the revenue that each accounts for."""
+    customers = materialize(valid.groupBy("customer_id").agg(F.sum("total_amount").alias("ltv")))
+    deciles = customers.withColumns(tile_scores(customers, {"decile": -F.col("ltv")}, "customer_id", tiles=10))
+    deciles = deciles.groupBy("decile").agg(
+        F.count("*").alias("customers"), F.min("ltv").alias("lowest_ltv"), F.sum("ltv").alias("revenue")
+    )
+    total = F.sum("revenue").over(Window.partitionBy())
+    shares = {
+        "revenue_pct": percent("revenue", total),
+        "cumulative_pct": percent(F.sum("revenue").over(Window.orderBy("decile")), total),
+    }
+    return decimals_as_doubles(deciles.withColumns(shares))

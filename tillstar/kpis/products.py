@@ -1,4 +1,4 @@
-"""Product KPIs. Each gives a ``label`` and its ``value``."""
+"""Product KPIs."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.display import share_bar
-from tillstar.functions.numbers import double, percent, ratio
+from tillstar.functions.numbers import decimals_as_doubles, double, or_zero, percent, ratio
 from tillstar.kpis.revenue import in_year
 from tillstar.operators.rollups import by_levels
 from tillstar.periods import CURRENT_YEAR
@@ -43,3 +43,39 @@ def product_mix(
         F.when(level == "category", percent("amount", "total")).alias("share_pct"),
         F.when(level == "category", share_bar("amount", "total")).alias("bar"),
     )
+
+
+def revenue_bridge(valid: DataFrame, year: int = CURRENT_YEAR, prior_year: int = CURRENT_YEAR - 1) -> DataFrame:
+    """Why each category's revenue changed. The five effects add up to the change.
+
+    Products that sold in both years give three: more units at the old mean price (``volume``), a shift
+    between cheap and dear products (``mix``), and a change in what a unit was billed at (``price``).
+    The other products are ``new`` or ``dropped``.
+    """
+    sums = [
+        F.sum(F.when(F.col("order_year") == which, F.col(column))).alias(f"{period}_{figure}")
+        for period, which in {"old": prior_year, "new": year}.items()
+        for figure, column in {"units": "qty", "revenue": "total_amount"}.items()
+    ]
+    products = valid.where(F.col("order_year").isin(year, prior_year)).groupBy("category", "product_id").agg(*sums)
+    in_both_years = "FILTER (WHERE old_units > 0 AND new_units > 0)"
+    totals = {
+        "prior_revenue": "sum(old_revenue)",
+        "revenue": "sum(new_revenue)",
+        "kept_before": f"sum(old_revenue) {in_both_years}",
+        "kept_after": f"sum(new_revenue) {in_both_years}",
+        "unit_growth": f"sum(new_units) {in_both_years} / sum(old_units) {in_both_years}",
+        "at_old_prices": "sum(new_units * double(old_revenue) / old_units)",
+    }
+    categories = products.groupBy("category").agg(*[or_zero(F.expr(totals[name])).alias(name) for name in totals])
+    bridge = categories.selectExpr(
+        "category",
+        "prior_revenue",
+        "kept_before * (unit_growth - 1) AS volume_effect",
+        "at_old_prices - kept_before * unit_growth AS mix_effect",
+        "kept_after - at_old_prices AS price_effect",
+        "revenue - kept_after AS new_products",
+        "kept_before - prior_revenue AS dropped_products",
+        "revenue",
+    )
+    return decimals_as_doubles(bridge)

@@ -38,6 +38,16 @@ def kpi_product_mix(spark: SparkSession, source: str) -> DataFrame:
     return products.product_mix(_valid_sales(spark, source, ORDERS, PRODUCTS))
 
 
+def kpi_value_deciles(spark: SparkSession, source: str) -> DataFrame:
+    """How much of all revenue comes from the best tenth of the customers, and from each further tenth."""
+    return customers.value_deciles(_valid_sales(spark, source, ORDERS))
+
+
+def kpi_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """The year's change in category revenue, split into volume, mix, price and range."""
+    return products.revenue_bridge(_valid_sales(spark, source, ORDERS, PRODUCTS))
+
+
 def kpi_dashboard(spark: SparkSession, source: str) -> DataFrame:
     """Every KPI as a line of one report, with its display text."""
     valid = _valid_sales(spark, source, ORDERS, PRODUCTS)

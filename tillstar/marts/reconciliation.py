@@ -8,7 +8,7 @@ from tillstar.cleaning.tables import first_lines
 from tillstar.functions import rules
 from tillstar.functions.dates import year_month
 from tillstar.functions.numbers import double, or_zero
-from tillstar.marts.marts import copies, header_counts, with_copy_counts
+from tillstar.marts.marts import copies, with_copy_counts
 from tillstar.marts.staging import stage_orders
 from tillstar.operators.joins import stack
 from tillstar.star import CUSTOMERS, ORDERS, PRODUCTS, SALES, Star

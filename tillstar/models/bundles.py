@@ -20,7 +20,8 @@ def frequent_bundles(sales: DataFrame, min_support: float = 0.02, min_customers:
     A basket holds distinct sub-category names, so the catalogue bounds it, whatever a customer buys.
     """
     labelled = sales.where("sub_category IS NOT NULL")
-    baskets = materialize(labelled.groupBy("customer_id").agg(F.collect_set("sub_category").alias("items")).select("items"))
+    baskets = labelled.groupBy("customer_id").agg(F.collect_set("sub_category").alias("items"))
+    baskets = materialize(baskets.select("items"))
     buyers = baskets.count()
     needed = max(min_customers, math.ceil(Fraction(str(min_support)) * buyers), 1)
     if needed > buyers:

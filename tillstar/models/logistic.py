@@ -25,5 +25,5 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Co
             return F.lit((positive + 1) / (seen + 2))
         learner = LogisticRegression(regParam=PENALTY, tol=1e-5, family="binomial")
         fitted = learner.fit(training.withColumn("features", array_to_vector(F.col("features"))))
-    score = sum((feature * float(weight) for feature, weight in zip(features, fitted.coefficients)), F.lit(fitted.intercept))
+    score = fitted.intercept + sum(feature * float(weight) for feature, weight in zip(features, fitted.coefficients))
     return 1 / (1 + F.exp(-score))

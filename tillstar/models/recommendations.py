@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import Side, balanced_join, stack
+from tillstar.operators.joins import lookup, stack
 from tillstar.operators.ranks import SortedRuns
 from tillstar.periods import CURRENT_YEAR
 from tillstar.sources.literals import literal_table
@@ -31,7 +31,7 @@ _SPARE_DIRECTIONS = 22
 _STEPS = 4
 # The weight of plain popularity, which decides for customers whose basket reveals no taste.
 _POPULARITY_WEIGHT = 0.05
-_SCORES_PER_BLOCK = 2_000_000
+_SCORES_PER_BLOCK = 200_000
 _OFFERS = "customer_id string, rank_no int, product_id string, score double"
 
 
@@ -49,7 +49,7 @@ def recommend_products(
         return literal_table(spark, [], _OFFERS)
 
     slots = literal_table(spark, enumerate(best["product_id"].to_pylist()), "slot int, product_id string")
-    slotted = balanced_join(Side(purchases, "customer_id"), Side(slots), "product_id")
+    slotted = lookup(purchases, "customer_id", slots, "product_id")
     baskets = slotted.groupBy("customer_id").agg(
         F.collect_list("slot").alias("slots"), F.count_if(F.isnull("slot")).alias("other_products")
     )
@@ -96,13 +96,14 @@ def _co_purchase_product(baskets: DataFrame, vectors: np.ndarray) -> np.ndarray:
 
 def _best_offers(baskets: DataFrame, best: pa.Table, tastes: np.ndarray, damping: np.ndarray, k: int) -> DataFrame:
     buyers, freshness = best["buyers"].to_numpy(), best["freshness"].to_numpy()
-    popularity = _POPULARITY_WEIGHT * buyers / buyers.sum()
-    model = (best["product_id"].combine_chunks(), tastes / damping, (tastes * damping).T, popularity, freshness)
+    popularity = _POPULARITY_WEIGHT * buyers / buyers.sum() * freshness
+    model = (best["product_id"].combine_chunks(), tastes / damping, (tastes * damping).T * freshness, popularity)
     shared = baskets.sparkSession.sparkContext.broadcast(model)
     block_rows, k = max(1, _SCORES_PER_BLOCK // best.num_rows), min(k, best.num_rows)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product_ids, to_taste, to_product, popularity, freshness = shared.value
+        product_ids, to_taste, to_product, popularity = shared.value
+        workspace = np.empty((block_rows, len(product_ids)))
         blocks = (batch.slice(start, block_rows) for batch in batches for start in range(0, len(batch), block_rows))
         for block in blocks:
             sizes, slots = block["slots"].value_lengths().to_numpy(), block["slots"].flatten().to_numpy()
@@ -110,7 +111,9 @@ def _best_offers(baskets: DataFrame, best: pa.Table, tastes: np.ndarray, damping
             owners = np.repeat(customers, sizes)
             taste = np.zeros((len(sizes), to_taste.shape[1]))
             np.add.at(taste, owners, to_taste[slots] / sizes[owners, None])
-            scores = (np.maximum(taste @ to_product, 0) + popularity) * freshness
+            scores = np.matmul(taste, to_product, out=workspace[: len(sizes)])
+            np.maximum(scores, 0, out=scores)
+            scores += popularity
             scores[owners, slots] = -np.inf
             for rank in range(1, k + 1):
                 choice = scores.argmax(axis=1)

@@ -1,4 +1,6 @@
-WITH RECURSIVE owned AS (SELECT DISTINCT customer_id, sub_category FROM wide WHERE is_valid AND sub_category IS NOT NULL),
+WITH RECURSIVE owned AS (
+    SELECT DISTINCT customer_id, sub_category FROM wide WHERE is_valid AND sub_category IS NOT NULL
+),
 buyers AS (SELECT count(DISTINCT customer_id) FROM owned),
 holders AS (
     SELECT DISTINCT customer_id, []::VARCHAR[] AS names FROM owned

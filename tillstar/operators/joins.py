@@ -15,33 +15,31 @@ BROADCAST_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class Side:
-    """One input of :func:`balanced_join`.
-
-    ``row_id`` is a column that tells the rows of one key apart, or None if no key can have many rows.
-    ``stored`` is the table that ``rows`` was derived from, if that is cheaper to measure.
-    """
+    """One input of :func:`salted_join`: its hot keys, and a column that tells the rows of such a key apart."""
 
     rows: DataFrame
+    hot: Sequence = ()
     row_id: str | None = None
-    stored: DataFrame | None = None
 
-    @property
-    def measured(self) -> DataFrame:
-        return self.rows if self.stored is None else self.stored
 
+def fits_broadcast(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= BROADCAST_BYTES
 
-def balanced_join(left: Side, right: Side, key: str, how: str = "left") -> DataFrame:
-    """An inner or left equi-join in which no task gets all the rows of a hot key.
 
-    A right side within :data:`BROADCAST_BYTES` is broadcast. Otherwise both sides are shuffled, and hot
-    keys, if there are any, are salted. Adaptive execution cannot be left to do that: it does not split
-    the right side of a left join, nor a join one of whose sides was just deduplicated by the same key.
-    """
-    if estimated_bytes(right.measured) <= BROADCAST_BYTES:
-        return left.rows.join(F.broadcast(right.rows), key, how)
+def lookup(rows: DataFrame, row_id: str, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join stored rows to a table with one row per key: by broadcast if it is small, else with salted hot keys."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(Side(rows, hot_keys(rows, key), row_id), Side(table), key, how)
 
-    hot_left = hot_keys(left.measured, key) if left.row_id else []
-    hot_right = [value for value in hot_keys(right.rows, key) if value is not None] if right.row_id else []
+
+def salted_join(left: Side, right: Side, key: str, how: str = "left") -> DataFrame:
+    """An inner or left equi-join in which no task gets all the rows of a hot key. Without any, a plain join.
+
+    Adaptive execution cannot be left to do this: it does not split the right side of a left join, nor a
+    join one of whose sides was just deduplicated by the same key. The right side's hot keys must occur in it.
+    """
+    hot_left, hot_right = left.hot, [value for value in right.hot if value is not None]
     left_rows, right_rows, salts = left.rows, right.rows.withColumn("_matched", F.lit(True)), []
     if hot_left:
         left_rows, right_rows = _salt(left_rows, right_rows, key, hot_left, left.row_id, "_left_salt")

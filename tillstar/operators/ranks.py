@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import attach
+from tillstar.operators.joins import attach, stack
 from tillstar.sources.scratch import materialize, settle
 
 
@@ -29,19 +29,18 @@ class SortedRuns:
 
     def numbered(self) -> DataFrame:
         """Every row with its ``first_position``, ``last_position`` and ``group_size``."""
-        rows = attach(self.rows, settle(self._offsets()), [*self.by, "_run"], "inner")
-        return self._with_positions(rows, "_run")
+        return self._with_positions(self._offsets())
 
     def at(self, positions: Callable[[Column], Sequence[Column]]) -> DataFrame:
         """The rows found at ``positions(group_size)``, each with its ``position`` and ``group_size``.
 
         Only the runs that hold one of the positions are sorted.
         """
-        wanted = F.explode(F.array_distinct(F.array(*positions(F.col("group_size")))))
-        targets = self._offsets().withColumn("position", wanted)
-        targets = targets.where("position >= _offset AND position < _offset + _run_size")
-        rows = attach(self.rows, settle(targets), [*self.by, "_run"], "inner")
-        return self._with_positions(rows, "position").where("position BETWEEN first_position AND last_position")
+        wanted = F.array_distinct(F.array(*positions(F.col("group_size"))))
+        in_run = F.filter(wanted, lambda each: (each - F.col("_offset")).between(0, F.col("_run_size") - 1))
+        rows = self._with_positions(self._offsets().withColumn("_wanted", in_run).where("size(_wanted) > 0"))
+        rows = rows.withColumn("position", F.explode("_wanted")).drop("_wanted")
+        return rows.where("position BETWEEN first_position AND last_position")
 
     def _offsets(self) -> DataFrame:
         group = Window.partitionBy(*self.by)
@@ -53,8 +52,10 @@ class SortedRuns:
             }
         )
 
-    def _with_positions(self, rows: DataFrame, run: str) -> DataFrame:
-        so_far = Window.partitionBy(*self.by, run).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+    def _with_positions(self, runs: DataFrame) -> DataFrame:
+        run = [*self.by, "_run"]
+        rows = attach(self.rows, settle(runs), run, "inner")
+        so_far = Window.partitionBy(*run).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
         return (
             rows.withColumn("last_position", F.col("_offset") + F.sum("weight").over(so_far) - 1)
             .withColumn("first_position", F.expr("last_position - weight + 1"))
@@ -71,23 +72,21 @@ def tile_scores(
     tile is looked up; a score is then a comparison with those few rows, and needs no join.
     """
     values = rows.select(tie_breaker, *[measure.alias(name) for name, measure in measures.items()])
-    values = values.unpivot(tie_breaker, list(measures), "measure", "value")
+    # One sort serves all measures. Each keeps a column, and so a type, of its own.
+    queues = stack(
+        values.select(F.lit(number).alias("_queue"), name, tie_breaker) for number, name in enumerate(measures)
+    )
 
     def tile_starts(size: Column) -> list[Column]:
         small, larger_tiles = F.call_function("div", size, F.lit(tiles)), size % tiles
         return [small * before + F.least(F.lit(before), larger_tiles) for before in range(1, tiles)]
 
-    openers = SortedRuns(values, ["value", tie_breaker], by=["measure"]).at(tile_starts).collect()
-
-    def sort_key(value: Column, name: Column) -> Column:
-        return F.struct(
-            value.cast(values.schema["value"].dataType).alias("value"),
-            name.cast(values.schema[tie_breaker].dataType).alias("name"),
-        )
+    def sort_key(name: str, value: Column, identity: Column) -> Column:
+        return F.struct(value.alias(name), identity.alias(tie_breaker)).cast(values.select(name, tie_breaker).schema)
 
+    own = {name: sort_key(name, measure, F.col(tie_breaker)) for name, measure in measures.items()}
     scores = {name: F.lit(1) for name in measures}
-    for opener in openers:
-        own = sort_key(measures[opener["measure"]], F.col(tie_breaker))
-        start = sort_key(F.lit(opener["value"]), F.lit(opener[tie_breaker]))
-        scores[opener["measure"]] += (own >= start).cast("int")
+    for opener in SortedRuns(queues, [*measures, tie_breaker], by=["_queue"]).at(tile_starts).collect():
+        name = list(measures)[opener["_queue"]]
+        scores[name] += (own[name] >= sort_key(name, F.lit(opener[name]), F.lit(opener[tie_breaker]))).cast("int")
     return scores

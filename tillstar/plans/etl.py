@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.cleaning.quality import band_distribution, quality_summary, raw_sales_checks
+from tillstar.cleaning.quality import band_distribution, null_checks, quality_summary, raw_sales_checks
 from tillstar.cleaning.tables import clean_star
 from tillstar.concurrency import for_each
 from tillstar.functions.numbers import double, or_zero
@@ -42,15 +42,13 @@ def run_etl(spark: SparkSession, source: str, target: str, missing_tokens: Seque
         rows_read, without_id = read[name]["rows_read"], read[name].get("dropped_null_id", 0)
         rows_loaded = loaded[name]["rows"]
         duplicates = rows_read - without_id - rows_loaded
-        log.info("%s: %d rows loaded, %d without ids and %d duplicates removed", name, rows_loaded, without_id, duplicates)
+        log.info("%s: %d loaded, %d without ids and %d duplicates removed", name, rows_loaded, without_id, duplicates)
         controls.append((name, rows_read, without_id, duplicates, rows_loaded, loaded[name].get("amount")))
     return literal_table(spark, controls, _CONTROLS)
 
 
 def _inspect_export(name: str, export: DataFrame) -> dict[str, int]:
-    checks = {"rows_read": F.count("*"), **{f"null_{column}": F.count_if(F.isnull(column)) for column in export.columns}}
-    if name == SALES:
-        checks.update(raw_sales_checks())
+    checks = null_checks(export.columns) | (raw_sales_checks() if name == SALES else {})
     counts = export.agg(*[check.alias(label) for label, check in checks.items()]).first().asDict()
     log.info("%s: %d rows and %d columns read", name, counts["rows_read"], len(export.columns))
     if nulls := {column: counts[f"null_{column}"] for column in export.columns if counts[f"null_{column}"]}:

@@ -6,10 +6,9 @@ Both go below ``target``, or without one to a scratch folder that lasts as long
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.cleaning.tables import read_clean_star
-from tillstar.plans.reports import run_analysis_export, run_eda_report, run_kpi_report
+from tillstar.plans.reports import REPORTED_TABLES, run_analysis_export, run_eda_report, run_kpi_report
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.warehouse import store_warehouse
-from tillstar.star import CUSTOMERS, ORDERS, PRODUCTS, SALES
 
 
 def sql_analysis_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -29,5 +28,5 @@ def kpi_report(spark: SparkSession, source: str, target: str | None = None) -> D
 
 def _load_warehouse(spark: SparkSession, source: str, target: str | None) -> tuple[str, str]:
     target = target or scratch_folder(spark, "reports")
-    store_warehouse(read_clean_star(spark, source), f"{target}/warehouse", (SALES, ORDERS, CUSTOMERS, PRODUCTS))
+    store_warehouse(read_clean_star(spark, source), f"{target}/warehouse", REPORTED_TABLES)
     return f"{target}/warehouse", f"{target}/reports"

@@ -18,12 +18,14 @@ from tillstar.periods import CURRENT_YEAR
 from tillstar.sources.parquet import replace_table
 from tillstar.sources.scratch import materialized
 from tillstar.sources.warehouse import read_warehouse
-from tillstar.star import ORDERS, PRODUCTS
+from tillstar.star import CUSTOMERS, ORDERS, PRODUCTS, SALES
 
 log = logging.getLogger(__name__)
 
 Input = TypeVar("Input")
 
+REPORTED_TABLES = (SALES, ORDERS, CUSTOMERS, PRODUCTS)
+
 ANALYSES = {
     "sales_overview": revenue.sales_overview,
     "revenue_by_year": revenue.revenue_by_year,
@@ -56,13 +58,13 @@ EXPLORATIONS = {
 
 def run_analysis_export(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
     """Write each of the :data:`ANALYSES` to ``output/<name>``. Returns the size of each result."""
-    results = _write_all(spark, ANALYSES, read_warehouse(spark, warehouse), output)
+    results = _write_all(spark, ANALYSES, read_warehouse(spark, warehouse, REPORTED_TABLES), output)
     return row_count_audit(results).withColumnRenamed("object_name", "query_name")
 
 
 def run_eda_report(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
     """Join the star once and write each of the :data:`EXPLORATIONS` to ``output/<name>``. Returns the charts."""
-    with materialized(wide_sales(read_warehouse(spark, warehouse))) as wide:
+    with materialized(wide_sales(read_warehouse(spark, warehouse, REPORTED_TABLES))) as wide:
         return _write_all(spark, EXPLORATIONS, wide, output)["charts"]
 
 
@@ -70,7 +72,7 @@ def run_kpi_report(
     spark: SparkSession, warehouse: str, output: str, year: int = CURRENT_YEAR, prior_year: int | None = None
 ) -> DataFrame:
     """Write the whole KPI report to ``output/kpi_report``. Returns its five headline lines."""
-    valid = valid_only(read_warehouse(spark, warehouse)).joined(ORDERS, PRODUCTS)
+    valid = valid_only(read_warehouse(spark, warehouse, REPORTED_TABLES)).joined(ORDERS, PRODUCTS)
     with materialized(valid.select(*INPUT_COLUMNS)) as stored:
         report = replace_table(kpi_dashboard(stored, year, prior_year or year - 1), f"{output}/kpi_report")
     return report.where(F.col("metric").isin(*HEADLINES)).select("metric", "value", "prior_value", "yoy_pct", "display")

@@ -6,7 +6,8 @@ WITH years AS (
     GROUP BY order_year
 ),
 metrics AS (
-    SELECT metric, max(figure) FILTER (order_year = 2024) AS value, max(figure) FILTER (order_year = 2023) AS prior_value
+    SELECT metric, max(figure) FILTER (order_year = 2024) AS value,
+           max(figure) FILTER (order_year = 2023) AS prior_value
     FROM years UNPIVOT INCLUDE NULLS (figure FOR metric IN (COLUMNS(* EXCLUDE (order_year))))
     GROUP BY metric
 )

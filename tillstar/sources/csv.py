@@ -1,8 +1,8 @@
 """Headered CSV exports of the star.
 
 Files follow RFC 4180. An empty field is null and ``""`` is empty text, so a table survives the round trip
-value for value. A quoted field may span lines, which means that a file is read by one task: deliver a
-large table as a folder of many files, as :func:`write_csv` does.
+value for value. A large file is split among tasks, unless a quoted field spans lines: deliver such a table
+as a folder of many files, as :func:`write_csv` does.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,16 @@ from pyspark.sql.types import StructType
 
 from tillstar.concurrency import for_each
 from tillstar.functions.parsing import parse
-from tillstar.sources.files import exists
+from tillstar.operators.skew import estimated_bytes
+from tillstar.sources.files import exists, require_replaceable
 from tillstar.sources.schemas import SCHEMAS, TEXT, schema_of
 from tillstar.sources.scratch import materialize, settle
 from tillstar.star import TABLES, Star
 
+ROWS_PER_FILE = 1_000_000
+# A file above this size is worth an extra scan to learn whether several tasks can share it.
+LARGE_FILE_BYTES = 256 << 20
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -37,14 +42,19 @@ _OPTIONAL = ("line_no", "received_at")
 _ROWS_PER_TASK = 1 << 33
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Store rows as a folder of headered CSV files, in place of the one at ``path``."""
-    rows.write.mode("overwrite").options(**_DIALECT, **_FORMATS, lineSep="\n").csv(path)
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Store rows as a folder of headered CSV files, by default in place of an earlier one at ``path``."""
+    require_replaceable(rows.sparkSession, path)
+    rows.write.mode(mode).options(**_DIALECT, **_FORMATS, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path)
 
 
-def write_csv_star(star: Star, target: str) -> None:
+def write_csv_star(star: Star, target: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Export each of the five tables to ``target/<table>.csv``."""
-    for_each(star.sales.sparkSession, TABLES, lambda name: write_csv(star.table(name), f"{target}/{name}.csv"))
+
+    def export(name: str) -> None:
+        write_csv(star.table(name), f"{target}/{name}.csv", rows_per_file=rows_per_file)
+
+    for_each(star.sales.sparkSession, TABLES, export)
 
 
 def read_csv_star(
@@ -73,8 +83,8 @@ def read_csv(
     if required := [name for name in absent if name not in _OPTIONAL]:
         raise ValueError(f"The export {path} lacks the columns {', '.join(required)}")
 
-    reader = spark.read.schema(schema_of(**dict.fromkeys(header, TEXT))).options(**_DIALECT)
-    text = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=_NULL_STAND_IN)
+    reader = spark.read.schema(schema_of(**dict.fromkeys(header, TEXT))).options(**_DIALECT, nullValue=_NULL_STAND_IN)
+    text = reader.csv(path, multiLine=not _should_split(spark, path), enforceSchema=False, mode="FAILFAST")
     if "line_no" in absent:
         text = number_lines(text).withColumn("line_no", F.col("line_no").cast(TEXT))
     if "received_at" in absent:
@@ -82,6 +92,16 @@ def read_csv(
     return cast_columns(text, schema, strict, missing_tokens)
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether the export has a large file, and no line that ends inside quotes."""
+    lines = spark.read.text(path)
+    if estimated_bytes(lines) <= LARGE_FILE_BYTES:
+        return False
+    in_large_files = lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)
+    unfinished = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return not in_large_files.isEmpty() and unfinished.isEmpty()
+
+
 def cast_columns(
     text: DataFrame, schema: StructType, strict: bool = True, missing_tokens: Sequence[str] = ()
 ) -> DataFrame:

@@ -27,6 +27,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let a table be written over anything but an earlier table that Spark wrote."""
+    system, location = _locate(spark, path)
+    _, written_by_spark = _locate(spark, f"{path}/{{part-*,_*,.*,*=*}}")
+    if system.exists(location) and len(system.listStatus(location)) > len(system.globStatus(written_by_spark) or ()):
+        raise FileExistsError(f"{path} holds something other than a table and is left as it is")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new name inside ``parent``. It alone is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstar.sources.files import exists, read_record, write_record
+from tillstar.sources.files import exists, read_record, require_replaceable, write_record
 from tillstar.sources.schemas import SCHEMAS
 from tillstar.star import Star
 
@@ -31,6 +31,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
 
     Its columns are recorded last. That marks the table as finished, and describes it even if it is empty.
     """
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
     writer.partitionBy(*partition_by).parquet(path)
     write_record(rows.sparkSession, f"{path}/{_COLUMNS_RECORD}", rows.schema.jsonValue())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.concurrency import for_each
 from tillstar.functions.parsing import MISSING_TOKENS, parse
 from tillstar.operators.dedup import first_per_key
-from tillstar.operators.joins import Side, balanced_join, stack
+from tillstar.operators.joins import lookup, stack
 from tillstar.sources.csv import number_lines
 from tillstar.sources.parquet import replace_table
 from tillstar.sources.schemas import SALE_COLUMNS, TEXT
@@ -56,7 +56,7 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     a problem keep their ``line_text``.
     """
     lines = lines.where("line_text <> ''")
-    rows = balanced_join(Side(lines, "line_no"), Side(settle(_headers(lines))), "file_name", "inner")
+    rows = lookup(lines, "line_no", settle(_headers(lines)), "file_name", "inner")
     rows = rows.where("line_no > header_line_no").withColumn("fields", _split())
     misshapen = ~_split_is_whole() | (F.size("fields") != F.col("field_count"))
     rows = rows.withColumn("flaw", F.when(~F.col("header_ok"), "header").when(misshapen, "shape"))

@@ -5,7 +5,7 @@ They are kept in the shared folder that the cluster names in ``spark.checkpoint.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return make_temporary_folder(spark, _shared_root(spark), f"tillstar-{purpose}")
 
 
+def passing_scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Like :func:`scratch_folder`, for files that are not needed after the ``with`` block."""
+    return passing_folder(spark, _shared_root(spark), f"tillstar-{purpose}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -39,8 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a result that is not needed after the block."""
-    spark = rows.sparkSession
-    with passing_folder(spark, _shared_root(spark), "tillstar-table") as folder:
+    with passing_scratch_folder(rows.sparkSession, "table") as folder:
         yield _store(rows, folder)
 
 

@@ -7,6 +7,7 @@ for that and get Bloom filters.
 
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,19 @@ from tillstar.cleaning.tables import ONE_ROW_PER_KEY
 from tillstar.concurrency import for_each
 from tillstar.functions.dates import year_month
 from tillstar.operators.joins import stack
+from tillstar.sources.files import exists, read_record, write_record
 from tillstar.sources.parquet import read_stored, replace_table
 from tillstar.sources.schemas import SALE_COLUMNS
 from tillstar.star import SALES, TABLES, Star
 
 MONTH_FOLDERS = ("order_year", "order_month")
+_STAMP = "_load.json"
 _BLOOM_FILTERS = {
     "parquet.bloom.filter.enabled#order_id": "true",
     "parquet.bloom.filter.enabled#customer_id": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.bloom.filter.candidates.number": "9",
-    "parquet.bloom.filter.max.bytes": str(4 << 20),
+    # A filter has at most 1 MB per row group, which keeps false hits near 1% up to this many rows.
+    "parquet.block.row.count.limit": "800000",
 }
 
 
@@ -37,16 +40,25 @@ def store_sales(sales: DataFrame, path: str) -> DataFrame:
 
 
 def store_warehouse(cleaned: Star, folder: str, tables: Sequence[str] = TABLES) -> Star:
-    """Replace the warehouse tables in ``folder``, and return them."""
+    """Replace the warehouse tables in ``folder``, stamp them as one load, and return them."""
+    spark, stamp = cleaned.sales.sparkSession, {"load": uuid4().hex}
 
-    def store(name: str) -> DataFrame:
-        return (store_sales if name == SALES else replace_table)(cleaned.table(name), f"{folder}/{name}")
+    def store(name: str) -> None:
+        (store_sales if name == SALES else replace_table)(cleaned.table(name), f"{folder}/{name}")
+        write_record(spark, f"{folder}/{name}/{_STAMP}", stamp)
 
-    return Star(for_each(cleaned.sales.sparkSession, tables, store).__getitem__, ONE_ROW_PER_KEY)
+    for_each(spark, tables, store)
+    return read_warehouse(spark, folder, tables)
 
 
-def read_warehouse(spark: SparkSession, folder: str) -> Star:
-    return Star(lambda table: read_stored(spark, f"{folder}/{table}"), ONE_ROW_PER_KEY)
+def read_warehouse(spark: SparkSession, folder: str, tables: Sequence[str] = TABLES) -> Star:
+    """The stored tables. A mix of old and new ones, left by a load that stopped midway, is refused."""
+    stored = {name: read_stored(spark, f"{folder}/{name}") for name in tables}
+    stamps = [f"{folder}/{name}/{_STAMP}" for name in tables]
+    loads = {read_record(spark, stamp)["load"] if exists(spark, stamp) else None for stamp in stamps}
+    if len(loads) > 1:
+        raise RuntimeError(f"The tables in {folder} come from different loads; run the load again")
+    return Star(stored.__getitem__, ONE_ROW_PER_KEY)
 
 
 def sales_up_to(stored_sales: DataFrame, last_day: date | None, days: int) -> DataFrame:
@@ -64,6 +76,7 @@ def drill_through(stored_sales: DataFrame, days: int = 7) -> DataFrame:
         return stored_sales.limit(0).select(F.lit("").alias("lookup"), *SALE_COLUMNS)
     # The anchor's values go into the filters as constants, which is what lets the scans skip data.
     (anchor,) = anchors
-    found = {kind: stored_sales.where(F.col(f"{kind}_id") == anchor[f"{kind}_id"]) for kind in ("order", "customer", "product")}
+    by_id = ("order", "customer", "product")
+    found = {kind: stored_sales.where(F.col(f"{kind}_id") == anchor[f"{kind}_id"]) for kind in by_id}
     found["date"] = sales_up_to(stored_sales, anchor["order_date"], days)
     return stack(sales.select(F.lit(kind).alias("lookup"), *SALE_COLUMNS) for kind, sales in found.items())

@@ -6,8 +6,10 @@ from collections.abc import Callable, Collection
 from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstar.operators.joins import Side, balanced_join
+from tillstar.operators.joins import Side, fits_broadcast, salted_join
+from tillstar.operators.skew import hot_keys
 
 SALES = "fact_sales"
 CUSTOMERS = "dim_customers"
@@ -43,6 +45,7 @@ class Star:
         self.table = cache(open_table)
         self._deduplicated = frozenset(deduplicated)
         self._stored = stored or self
+        self._hot_keys = cache(self._find_hot_keys)
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Star:
@@ -80,24 +83,27 @@ class Star:
     def joined(self, *dimensions: str, how: str = "left") -> DataFrame:
         """Fact rows with the attributes of the given dimensions, one row per combination of matches.
 
-        ``how`` is ``"left"`` or ``"inner"``. Dimensions are joined in the order given. Name the orders
-        first after a cleaned fact: it is already partitioned by order, so that join does not move it.
+        ``how`` is ``"left"`` or ``"inner"``. A dimension is broadcast only if its stored size allows;
+        otherwise both sides are shuffled and their hot keys salted. Name the orders first after a cleaned
+        fact: it is already partitioned by order, so that join does not move it. A dimension with a hot key
+        of its own is joined last, because the sale that it multiplies would be hot in every later join.
         """
         rows = self.sales
         row_id = "line_no" if "line_no" in rows.columns else "order_id"
-        for name in dimensions:
+        large = [name for name in dimensions if not fits_broadcast(self._stored.table(name))]
+        crowded = {name: self._hot_keys(name, FACT_KEYS[name]) for name in large}
+        for name in sorted(dimensions, key=lambda name: any(key is not None for key in crowded.get(name, ()))):
             key = FACT_KEYS[name]
-            fact_is_even = name == ORDERS and SALES in self._deduplicated
-            attributes = self.table(name).drop("received_at")
-            attributes = attributes.withColumnsRenamed({"line_no": "_dimension_line", "date": key})
-            rows = balanced_join(
-                Side(rows, None if fact_is_even else row_id, self._stored.sales),
-                Side(attributes, self._row_id(name), self._stored.table(name)),
-                key,
-                how,
-            ).drop("_dimension_line")
+            attributes = self.table(name).drop("received_at").withColumnsRenamed({"line_no": "_line", "date": key})
+            if name in large:
+                facts = Side(rows, self._hot_keys(SALES, key), row_id)
+                rows = salted_join(facts, Side(attributes, crowded[name], "_line"), key, how).drop("_line")
+            else:
+                rows = rows.join(F.broadcast(attributes.drop("_line")), key, how)
         return rows
 
-    def _row_id(self, dimension: str) -> str | None:
-        may_repeat = dimension not in self._deduplicated and "line_no" in self.table(dimension).columns
-        return "_dimension_line" if may_repeat else None
+    def _find_hot_keys(self, table: str, key: str) -> list:
+        if table == CALENDAR or (table in self._deduplicated and key == FACT_KEYS.get(table, "order_id")):
+            return []
+        # A derived fact may take a shuffle to compute, and has much the same hot keys as the stored one.
+        return hot_keys((self._stored if table == SALES else self).table(table), key)

@@ -1,14 +1,19 @@
 """Reading a folder of arriving files, and running a stream batch by batch."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.sources.schemas import SCHEMAS
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -19,28 +24,45 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 def run_stream(
     rows: DataFrame,
     target: str,
-    on_batch: Callable[[DataFrame, int], None],
+    on_batch: Callable[[DataFrame, int], object],
     every: str | None = None,
     mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Hand each batch and its number to ``on_batch``. After a stop, the last batch may come a second time."""
+    """Hand each batch and its number to ``on_batch``. After a stop, the last batch may come a second time.
+
+    ``settings`` hold for this stream alone, which copies the session's as it starts.
+    """
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{target}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(on_batch).start()
+    with _overridden(rows.sparkSession, settings or {}):
+        query = writer.foreachBatch(on_batch).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def state_partitions(count: int | None) -> dict[str, str]:
+    """The setting for a new stream's number of state partitions. None leaves the session's in force."""
+    return {"spark.sql.shuffle.partitions": str(count)} if count else {}
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep a stream's state in RocksDB, off the heap, except where the session has its own."""
+    return {name: spark.conf.get(name, None) or value for name, value in _DISK_BACKED_STATE.items()}
+
+
 @contextmanager
-def large_state(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started here in RocksDB, off the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _DISK_BACKED_STATE)
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

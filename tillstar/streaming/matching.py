@@ -9,7 +9,7 @@ from tillstar.sources.files import exists, names_in
 from tillstar.sources.literals import literal_table
 from tillstar.sources.parquet import replace_table
 from tillstar.sources.schemas import FLAG, LONG, MONEY, TEXT, schema_of
-from tillstar.streaming.feeds import large_state, run_stream
+from tillstar.streaming.feeds import large_state, run_stream, state_partitions
 
 MATCHES = schema_of(
     sale_line_no=LONG, order_line_no=LONG, order_id=TEXT, total_amount=MONEY, channel=TEXT, status=TEXT, matched=FLAG
@@ -24,16 +24,23 @@ def keep_order_matches(
     every: str | None = None,
     within: timedelta = timedelta(hours=24),
     disorder: str = "1 hour",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Append to ``target/table`` each sale with every header received ``within`` that long before or after it.
 
     A sale without such a header is appended as unmatched once both feeds have moved past its window, or
     by :func:`close_order_matches`. Each feed must arrive in the order of ``received_at``, give or take
-    ``disorder``; the watermarks then keep no more than about one window of rows in the state.
+    ``disorder``; the watermarks then keep no more than about one window of rows in the state, which is
+    spread over ``partitions``.
     """
-    pairs = _pair(sales_feed.withWatermark("received_at", disorder), orders_feed.withWatermark("received_at", disorder), within)
-    with large_state(sales_feed.sparkSession):
-        run_stream(pairs, target, lambda rows, number: replace_table(rows, _batch_folder(target, number)), every)
+    sales, orders = (feed.withWatermark("received_at", disorder) for feed in (sales_feed, orders_feed))
+    run_stream(
+        _pair(sales, orders, within),
+        target,
+        lambda rows, number: replace_table(rows, _batch_folder(target, number)),
+        every,
+        settings=large_state(sales_feed.sparkSession) | state_partitions(partitions),
+    )
     return stored_matches(sales_feed.sparkSession, target)
 
 

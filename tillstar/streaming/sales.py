@@ -13,7 +13,11 @@ from tillstar.incremental.sales import merge_sales, sales_table
 from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.parquet import replace_table
 from tillstar.sources.schemas import SALE_COLUMNS
-from tillstar.streaming.feeds import run_stream
+from tillstar.sources.scratch import settle
+from tillstar.streaming.feeds import run_stream, state_partitions
+
+# Tasks send one partial row per day, so a few partitions are enough for a feed of any size.
+_DAY_PARTITIONS = 2
 
 
 def keep_clean_sales(feed: DataFrame, target: str, every: str | None = None) -> DataFrame:
@@ -35,7 +39,12 @@ def keep_arrival_quality(feed: DataFrame, target: str, every: str | None = None)
     """Keep :func:`arrival_quality` in ``target/table``. The state is one row per day, the open day included."""
     days = arrival_quality(feed)
     table = KeyedTable(feed.sparkSession, f"{target}/table", ["arrival_day"], days.schema)
-    run_stream(days, target, lambda changed, number: table.upsert(number, changed), every, mode="update")
+
+    def on_batch(changed: DataFrame, number: int) -> None:
+        # Settling evaluates the batch even if the table has it already, which is what advances the state.
+        table.upsert(number, settle(changed).coalesce(1))
+
+    run_stream(days, target, on_batch, every, "update", state_partitions(_DAY_PARTITIONS))
     return table.read()
 
 
