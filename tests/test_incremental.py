@@ -3,12 +3,14 @@ from datetime import timedelta
 
 import pytest
 
-from tests.compare import assert_matches_sql, assert_rows
-from tests.samples import NOON, awkward_tables, customer, frame, header
+from tests.compare import assert_matches_sql, assert_rows, plan_of
+from tests.samples import NOON, awkward_tables, customer, frame, header, sale
 from tillstar.cleaning.tables import read_clean_star
 from tillstar.incremental import queries
 from tillstar.incremental.customers import build_tier_history
 from tillstar.incremental.orders import upsert_orders
+from tillstar.incremental.sales import load_sales_batches, sales_table
+from tillstar.operators import joins
 from tillstar.sources import keyed_table
 from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.literals import literal_table
@@ -27,6 +29,7 @@ def shuffled_batches(spark, feed: str) -> dict:
 
 
 def test_a_keyed_table_acts_like_a_dictionary_while_its_parts_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
     rng = random.Random(0)
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], PAIRS), {}
@@ -43,6 +46,24 @@ def test_a_keyed_table_acts_like_a_dictionary_while_its_parts_are_folded(spark,
     assert_rows(reopened.rows_matching(asked), [(None, 7)])
 
 
+def test_a_few_late_rows_compete_with_a_large_table_by_its_preference(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    table = KeyedTable(spark, str(tmp_path), ["key"], PAIRS, prefer={"value": "lowest"})
+    stored = {str(number): 5 for number in range(5000)}
+    table.upsert(1, literal_table(spark, stored.items(), PAIRS))
+    table.upsert(2, literal_table(spark, [("0", 4), ("0", 3), ("1", 6), ("2", None), (None, 9)], PAIRS))
+    current = KeyedTable.open(spark, str(tmp_path)).read()
+    assert "BroadcastHashJoin LeftAnti" in plan_of(current)
+    assert_rows(current, (stored | {"0": 3, None: 9}).items())
+
+
+def test_a_finished_batch_cannot_come_again_with_more_rows(spark, tmp_path):
+    table = sales_table(spark, str(tmp_path))
+    load_sales_batches(table, {1: frame(spark, "fact_sales", [sale("O1")])})
+    with pytest.raises(ValueError, match="new number"):
+        load_sales_batches(table, {1: frame(spark, "fact_sales", [sale("O1"), sale("O2")])})
+
+
 def test_the_fact_load_resumes_and_ends_like_a_full_load(spark, awkward, tmp_path, stop_at_commit):
     stop_at_commit(2)
     with pytest.raises(OSError):

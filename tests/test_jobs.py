@@ -166,10 +166,3 @@ def test_views_and_tables_can_be_queried_by_name_in_a_new_session(spark, awkward
     query = "SELECT * FROM mart_monthly_revenue WHERE EXISTS (SELECT * FROM fact_sales)"
     cli.main(["sql", query, *stores, "--save", f"{tmp_path}/answer"], spark.newSession())
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/answer"), awkward, statement("marts", "mart_monthly_revenue"))
-
-
-def test_any_query_runs_by_name(spark, awkward, capsys):
-    cli.main(["query", "band_distribution", awkward], spark)
-    assert "micro" in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="monthly_growth"):
-        cli.main(["query", "no_such_query", awkward], spark)

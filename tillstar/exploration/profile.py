@@ -12,15 +12,19 @@ from tillstar.operators.joins import stack
 from tillstar.sources.literals import literal_table
 
 CORRELATED_COLUMNS = ("qty", "unit_price", "total_amount", "discount_pct")
+# Spark compiles an aggregation only if it keeps at most 100 running values, and a column needs up to 8.
+_COLUMNS_PER_SCAN = 12
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """A row per column: filled values, distinct ones for text, and mean, deviation and range for the rest.
 
-    Flags count as 0 and 1, and dates as days since 1970. The table is read twice, so store it first if
-    it is expensive to compute.
+    Flags count as 0 and 1, and dates as days since 1970. The table is read a few columns at a time, so
+    store it first if it is expensive to compute.
     """
-    profile = table.agg(F.array(*map(_moments, table.schema)).alias("columns")).select(F.inline("columns"))
+    moments = [_moments(field) for field in table.schema]
+    portions = [moments[start : start + _COLUMNS_PER_SCAN] for start in range(0, len(moments), _COLUMNS_PER_SCAN)]
+    profile = stack(table.agg(F.array(*portion).alias("columns")) for portion in portions).select(F.inline("columns"))
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     # One shuffle of narrow (column, value) pairs serves all text columns.
     values = table.select(F.posexplode(F.array(*texts).cast("array<string>"))).distinct()

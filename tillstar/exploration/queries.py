@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.cleaning.tables import read_clean_star, valid_only, wide_sales
 from tillstar.exploration import charts, outliers, profile
+from tillstar.sources.scratch import materialize
 from tillstar.star import CUSTOMERS, ORDERS, PRODUCTS
 
 
 def profile_columns(spark: SparkSession, source: str) -> DataFrame:
     """Descriptive statistics for each column of the wide sales table."""
-    return profile.profile_columns(wide_sales(read_clean_star(spark, source)))
+    return profile.profile_columns(materialize(wide_sales(read_clean_star(spark, source))))
 
 
 def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:

@@ -10,15 +10,13 @@ from tillstar.functions.dates import year_month
 from tillstar.functions.numbers import decimals_as_doubles
 from tillstar.functions.rules import CANCELLED, status_flags
 from tillstar.functions.text import strip
-from tillstar.incremental.merge import winners
 from tillstar.operators.dedup import first_per_key
 from tillstar.sources.keyed_table import Batch, KeyedTable
 from tillstar.sources.schemas import ORDER_STATE, SCHEMAS
 
 
 def latest_first() -> list[Column]:
-    """Later changes outrank earlier ones, and any change outranks an exported row, which has no time."""
-    return [F.desc_nulls_last("changed_at"), F.desc("update_id")]
+    return [F.desc("changed_at"), F.desc("update_id")]
 
 
 def starting_orders(raw_orders: DataFrame) -> DataFrame:
@@ -30,12 +28,14 @@ def starting_orders(raw_orders: DataFrame) -> DataFrame:
 def upsert_orders(raw_orders: DataFrame, feed: Mapping[Batch, DataFrame], path: str) -> DataFrame:
     """Store the exported orders at ``path``, merge each batch of changes, and return the current orders.
 
-    A deleted order stays in the table as a marker. Otherwise an older change that came late would revive it.
+    Later changes outrank earlier ones, and any change outranks an exported row, which has no time. A deleted
+    order stays in the table as a marker, or an older change that came late would revive it.
     """
-    table = KeyedTable(raw_orders.sparkSession, path, ["order_id"], SCHEMAS["order_updates"])
+    latest = {"changed_at": "highest", "update_id": "highest"}
+    table = KeyedTable(raw_orders.sparkSession, path, ["order_id"], SCHEMAS["order_updates"], prefer=latest)
     table.upsert("export", starting_orders(raw_orders))
     for batch, changes in feed.items():
-        table.upsert(batch, winners(table, changes, latest_first()))
+        table.upsert(batch, changes)
     return current_orders(table)
 
 

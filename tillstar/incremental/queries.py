@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.cleaning.tables import clean_sales, read_clean_star
 from tillstar.incremental import customers, orders, sales
-from tillstar.incremental.merge import split_at, split_by_update_id
+from tillstar.incremental.batches import split_at, split_by_update_id
 from tillstar.periods import CURRENT_YEAR
 from tillstar.sources.parquet import read_export, read_raw_star
 from tillstar.sources.scratch import scratch_folder

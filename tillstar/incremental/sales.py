@@ -1,6 +1,7 @@
 """Merging new and late sales into the cleaned fact. The outcome equals a full load of all batches."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,53 +9,70 @@ from pyspark.sql import functions as F
 from tillstar.cleaning.tables import enrich_sales
 from tillstar.functions.numbers import double, or_zero
 from tillstar.functions.rules import has_ids
-from tillstar.incremental.merge import winners
-from tillstar.operators.joins import side_by_side
-from tillstar.sources.keyed_table import Batch, Counter, KeyedTable
+from tillstar.operators.joins import side_by_side, stack
+from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.literals import literal_table
-from tillstar.sources.schemas import SALE_COLUMNS, SCHEMAS
+from tillstar.sources.schemas import INT, LONG, NUMBER, SALE_COLUMNS, SCHEMAS, schema_of
+from tillstar.star import SALES
 
-_LINE = ("line_no", *SALE_COLUMNS)
-_COUNTS = ("rows_read", "null_id_rows", "inserted", "replaced", "ignored", "table_rows")
+_BATCH_REPORT = schema_of(
+    batch_no=INT,
+    rows_read=LONG,
+    null_id_rows=LONG,
+    inserted=LONG,
+    replaced=LONG,
+    ignored=LONG,
+    table_rows=LONG,
+    table_amount=NUMBER,
+)
 
 
 def sales_table(spark: SparkSession, path: str) -> KeyedTable:
     """The cleaned fact at ``path``. It keeps ``line_no``, so that an earlier line can still take an order over."""
-    columns = enrich_sales(literal_table(spark, [], SCHEMAS["fact_sales"]).select(*_LINE))
-    return KeyedTable(spark, path, ["order_id"], columns.schema)
+    columns = cleaned_lines(literal_table(spark, [], SCHEMAS[SALES])).schema
+    return KeyedTable(spark, path, ["order_id"], columns, prefer={"line_no": "lowest"})
 
 
-def merge_sales(table: KeyedTable, batch: Batch, raw_sales: DataFrame, count: Counter | None = None) -> None:
-    """Insert the batch's new orders, and replace those of which it brings an earlier line."""
-    first = winners(table, raw_sales.where(has_ids()).select(*_LINE), ["line_no"])
-    table.upsert(batch, enrich_sales(first.select(*_LINE)), count)
+def cleaned_lines(raw_sales: DataFrame) -> DataFrame:
+    """Raw lines, ready to be merged into the :func:`sales_table`."""
+    return enrich_sales(raw_sales.where(has_ids()).select("line_no", *SALE_COLUMNS))
 
 
 def load_sales_batches(table: KeyedTable, batches: Mapping[int, DataFrame]) -> DataFrame:
-    """Merge numbered batches in the order given. One row for each says what it did and what it left."""
+    """Merge numbered batches in the order given. One row for each says what it did and what it left.
+
+    A finished batch that comes again with another number of rows is refused, since skipping it would lose some.
+    """
+    report = []
     for number, raw_sales in batches.items():
-        merge_sales(table, number, raw_sales, _batch_counter(table, raw_sales))
-    records = {number: table.counts(number) for number in batches}
-    return literal_table(
-        table.spark,
-        [(number, *[record[name] for name in _COUNTS], record["table_amount"]) for number, record in records.items()],
-        f"batch_no int, {' bigint, '.join(_COUNTS)} bigint, table_amount double",
-    )
+        if table.has_batch(number) and table.counts(number)["rows_read"] != raw_sales.count():
+            raise ValueError(f"Batch {number} was merged with other rows; give the new rows a new number")
+        table.upsert(number, cleaned_lines(raw_sales), partial(_count_batch, raw_sales))
+        counts = table.counts(number)
+        report.append((number, *[counts[name] for name in _BATCH_REPORT.names[1:]]))
+    return literal_table(table.spark, report, _BATCH_REPORT)
 
 
-def _batch_counter(table: KeyedTable, raw_sales: DataFrame) -> Counter:
-    def count(changes: DataFrame, after: DataFrame) -> dict:
-        amount = double(or_zero(F.sum("total_amount")))
-        tallies = [
-            raw_sales.agg(F.count("*").alias("rows_read"), F.count_if(~has_ids()).alias("null_id_rows")),
-            changes.agg(F.count("*").alias("changed")),
-            after.agg(F.count("*").alias("table_rows"), amount.alias("table_amount")),
-        ]
-        counts = side_by_side(tallies).first().asDict()
-        changed = counts.pop("changed")
-        rows_before = table.counts().get("table_rows")
-        inserted = counts["table_rows"] - (table.read().count() if rows_before is None else rows_before)
-        ignored = counts["rows_read"] - counts["null_id_rows"] - changed
-        return {**counts, "inserted": inserted, "replaced": changed - inserted, "ignored": ignored}
-
-    return count
+def _count_batch(raw_sales: DataFrame, offered: DataFrame, before: DataFrame) -> dict:
+    """Only the orders that both the batch and the table hold are compared; the rest is added up."""
+    stored = before.selectExpr("order_id", "line_no AS stored_line_no", "total_amount AS stored_amount")
+    replaces = F.col("line_no") < F.col("stored_line_no")
+    losing_amount = F.when(replaces, F.col("stored_amount")).otherwise(F.col("total_amount"))
+    tallies = [
+        raw_sales.agg(F.count("*").alias("rows_read"), F.count_if(~has_ids()).alias("null_id_rows")),
+        stack([before, offered.withColumn("is_offered", F.lit(True))]).agg(
+            F.count("*").alias("rows"), F.count("is_offered").alias("offered"), F.sum("total_amount").alias("amount")
+        ),
+        offered.join(stored, "order_id").agg(
+            F.count("*").alias("known"), F.count_if(replaces).alias("replaced"), F.sum(losing_amount).alias("lost")
+        ),
+    ]
+    counts = side_by_side(tallies).withColumn("inserted", F.expr("offered - known"))
+    counts = counts.withColumns(
+        {
+            "ignored": F.expr("rows_read - null_id_rows - inserted - replaced"),
+            "table_rows": F.expr("rows - known"),
+            "table_amount": double(or_zero("amount") - or_zero("lost")),
+        }
+    )
+    return counts.select(*_BATCH_REPORT.names[1:]).first().asDict()

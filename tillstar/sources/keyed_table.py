@@ -1,13 +1,14 @@
 """Upserts on plain Parquet, for the jobs that merge one batch after another.
 
-A batch writes only the rows that it changes, as a new part, and then a record that lists the table's
-parts. Until that record exists the batch has not happened, so a stop at any point is safe, and a batch
-that has its record is never applied twice. A table has one writer at a time.
+A batch writes only its own rows, as a new part, and then a record that lists the table's parts. Until that
+record exists the batch has not happened, so a stop at any point is safe, and a batch that has its record
+is never applied twice. Reading picks each key's row from the parts. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Literal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.operators.dedup import first_per_key
-from tillstar.operators.joins import attach, stack
+from tillstar.operators.joins import attach, fits_broadcast, stack
 from tillstar.operators.skew import estimated_bytes
 from tillstar.sources.files import names_in, read_record, write_record
 from tillstar.sources.literals import literal_table
@@ -25,24 +26,33 @@ MAX_PARTS = 8
 
 Batch = int | str
 Counter = Callable[[DataFrame, DataFrame], dict]
+Preference = Mapping[str, Literal["lowest", "highest"]]
 
 
 class KeyedTable:
-    """A stored table with one row per ``key``. Null is a key value like any other."""
+    """A stored table with one row per ``key``. Null is a key value like any other.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType):
-        self.spark, self.path, self.key, self.schema = spark, path, list(key), schema.toNullable()
-        self._records = names_in(spark, f"{path}/batches")
-        self._parts = self._record(self._records[-1])["parts"] if self._records else []
+    Of several rows for a key, the table shows the best by the columns in ``prefer``, where null is worst,
+    and failing that the one merged last. So a batch never has to look at the table to be merged.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType, prefer: Preference | None = None
+    ):
+        self.spark, self.path = spark, path
+        self.key, self.schema, self.prefer = list(key), schema.toNullable(), dict(prefer or {})
+        names = names_in(spark, f"{path}/batches")
+        self._records = {name.partition("-")[2].removesuffix(".json"): f"{path}/batches/{name}" for name in names}
+        self._parts = read_record(spark, f"{path}/batches/{names[-1]}")["parts"] if names else []
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
-        """An existing table, with the key and columns that it was stored with."""
-        records = names_in(spark, f"{path}/batches")
-        if not records:
+        """An existing table, as it was defined when it was stored."""
+        names = names_in(spark, f"{path}/batches")
+        if not names:
             raise FileNotFoundError(f"No batch has been merged into {path}")
-        latest = read_record(spark, f"{path}/batches/{records[-1]}")
-        return cls(spark, path, latest["key"], StructType.fromJson(latest["schema"]))
+        latest = read_record(spark, f"{path}/batches/{names[-1]}")
+        return cls(spark, path, latest["key"], StructType.fromJson(latest["schema"]), latest["prefer"])
 
     def read(self) -> DataFrame:
         return self._current_rows(self._parts)
@@ -53,31 +63,33 @@ class KeyedTable:
             return self.read()
         on = list(on or self.key)
         versions = attach(self._versions(self._parts), rows.select(*on).distinct(), on, "left_semi")
-        return self._newest(versions) if len(self._parts) > 1 else versions.drop("_part")
+        return self._best(versions) if len(self._parts) > 1 else versions.drop("_part")
 
     def has_batch(self, batch: Batch) -> bool:
-        return self._record_of(batch) is not None
+        return str(batch) in self._records
 
-    def counts(self, batch: Batch | None = None) -> dict:
-        """What was counted for a finished batch, by default the latest. Empty if there is none."""
-        name = max(self._records, default=None) if batch is None else self._record_of(batch)
-        return self._record(name)["counts"] if name else {}
+    def counts(self, batch: Batch) -> dict:
+        """The figures that were recorded with a finished batch."""
+        return read_record(self.spark, self._records[str(batch)])["counts"]
 
-    def upsert(self, batch: Batch, changes: DataFrame, count: Counter | None = None) -> None:
-        """Insert ``changes``, one row per key, in place of stored rows. A finished batch is skipped.
+    def upsert(self, batch: Batch, rows: DataFrame, count: Counter | None = None) -> None:
+        """Merge a batch, unless it is finished already. Without a preference, it may hold one row per key.
 
-        ``count`` gets the changes and the resulting table, and returns figures to record with the batch.
+        ``count`` gets the batch's row for each key and the table before it, and returns figures to record.
         """
         if self.has_batch(batch):
             return
-        new_part = self._write_part(changes)
-        parts = self._folded([*self._parts, new_part])
-        counts = count(self._read_part(new_part), self._current_rows(parts)) if count else {}
-        name = f"{len(self._records):09d}-{batch}.json"
-        record = {"key": self.key, "schema": self.schema.jsonValue(), "parts": parts, "counts": counts}
-        write_record(self.spark, f"{self.path}/batches/{name}", record)
-        self._records.append(name)
-        self._parts = parts
+        new_part = self._write_part(self._best(rows.withColumn("_part", F.lit(0))) if self.prefer else rows)
+        record = {
+            "key": self.key,
+            "prefer": self.prefer,
+            "schema": self.schema.jsonValue(),
+            "counts": count(self._read_part(new_part), self.read()) if count else {},
+            "parts": self._folded([*self._parts, new_part]),
+        }
+        path = f"{self.path}/batches/{len(self._records):09d}-{batch}.json"
+        write_record(self.spark, path, record)
+        self._records[str(batch)], self._parts = path, record["parts"]
 
     def unused_parts(self) -> list[str]:
         """Folders that the table no longer reads. They are left for whoever manages retention."""
@@ -90,9 +102,12 @@ class KeyedTable:
         oldest = self._read_part(parts[0])
         if len(parts) == 1:
             return oldest
-        # The oldest part is the bulk of the table. An anti-join leaves it in place while the others are small.
-        later = self._versions(parts[1:])
-        return stack([attach(oldest, later.select(*self.key), self.key, "left_anti"), self._newest(later)])
+        later_keys = self._versions(parts[1:]).select(*self.key)
+        if fits_broadcast(oldest) or not fits_broadcast(later_keys):
+            return self._best(self._versions(parts))
+        # A large table with few changes since: only the rows of the changed keys are shuffled.
+        contested = attach(self._versions(parts), later_keys, self.key, "left_semi")
+        return stack([attach(oldest, later_keys, self.key, "left_anti"), self._best(contested)])
 
     def _folded(self, parts: list[str]) -> list[str]:
         """Fold the newest parts, taking in an older one only once they have grown to half its size."""
@@ -105,10 +120,12 @@ class KeyedTable:
         return [*parts[:kept], self._write_part(self._current_rows(parts[kept:]))]
 
     def _versions(self, parts: Sequence[str]) -> DataFrame:
-        return stack(self._read_part(part).withColumn("_part", F.lit(age)) for age, part in enumerate(parts))
+        return stack(self._read_part(part).withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.key, [F.desc("_part")]).drop("_part")
+    def _best(self, versions: DataFrame) -> DataFrame:
+        ways = {"lowest": F.asc_nulls_last, "highest": F.desc_nulls_last}
+        order = [ways[way](column) for column, way in self.prefer.items()]
+        return first_per_key(versions, self.key, [*order, F.desc("_part")]).drop("_part")
 
     def _read_part(self, part: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/parts/{part}")
@@ -117,9 +134,3 @@ class KeyedTable:
         part = uuid4().hex
         rows.to(self.schema).write.parquet(f"{self.path}/parts/{part}")
         return part
-
-    def _record_of(self, batch: Batch) -> str | None:
-        return next((name for name in self._records if name.partition("-")[2] == f"{batch}.json"), None)
-
-    def _record(self, name: str) -> dict:
-        return read_record(self.spark, f"{self.path}/batches/{name}")

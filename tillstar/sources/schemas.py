@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -18,7 +19,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, LONG, FLAG = StringType(), IntegerType(), LongType(), BooleanType()
-MONEY, DAY, INSTANT = DecimalType(18, 2), DateType(), TimestampType()
+MONEY, NUMBER, DAY, INSTANT = DecimalType(18, 2), DoubleType(), DateType(), TimestampType()
 
 
 def schema_of(**columns: DataType) -> StructType:

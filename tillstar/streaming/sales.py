@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import utc_day
 from tillstar.functions.numbers import double, or_zero
 from tillstar.functions.rules import has_ids, is_valid
-from tillstar.incremental.sales import merge_sales, sales_table
+from tillstar.incremental.sales import cleaned_lines, sales_table
 from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.parquet import replace_table
 from tillstar.sources.schemas import SALE_COLUMNS
@@ -23,13 +23,13 @@ _DAY_PARTITIONS = 2
 def keep_clean_sales(feed: DataFrame, target: str, every: str | None = None) -> DataFrame:
     """Keep each order's first line in ``target/table``, and lines without ids in ``target/quarantine``.
 
-    The stored table is the only memory of which orders were seen, so no state grows inside the stream.
+    The table itself prefers the earlier line, so a batch needs neither state nor a look at what is stored.
     """
     table = sales_table(feed.sparkSession, f"{target}/table")
 
     def on_batch(lines: DataFrame, number: int) -> None:
         replace_table(lines.where(~has_ids()), f"{target}/quarantine/batch={number}")
-        merge_sales(table, number, lines)
+        table.upsert(number, cleaned_lines(lines))
 
     run_stream(feed, target, on_batch, every)
     return table.read().select("line_no", *SALE_COLUMNS, "is_valid")

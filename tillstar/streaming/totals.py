@@ -3,18 +3,20 @@
 Each batch is reduced to partial totals, which are then added to the stored rows of the same keys.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillstar.functions.dates import year_month
 from tillstar.functions.numbers import decimals_as_doubles
-from tillstar.incremental.merge import accumulated
 from tillstar.marts.marts import copies, header_counts
 from tillstar.marts.staging import stage_orders, valid_lines
+from tillstar.operators.joins import stack
 from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.schemas import DAY, INT, LONG, TEXT, schema_of
-from tillstar.sources.scratch import materialized
+from tillstar.sources.scratch import materialized, settle
 from tillstar.streaming.feeds import run_stream
 
 _TOTAL = DecimalType(38, 2)
@@ -43,8 +45,7 @@ def keep_monthly_revenue(feed: DataFrame, raw_orders: DataFrame, target: str, ev
             F.sum(F.col("units") * copies("order")).alias("units_sold"),
             F.sum(F.col("amount") * F.col("live_copies")).alias("net_revenue"),
         )
-        with materialized(months) as partial:
-            table.upsert(number, accumulated(table, partial, dict.fromkeys(_MONTHS.names[2:], F.sum)))
+        table.upsert(number, _accumulated(table, settle(months), dict.fromkeys(_MONTHS.names[2:], F.sum)))
 
     lines = valid_lines(feed).select("order_id", year_month("order_date").alias("year_month"), "qty", "total_amount")
     run_stream(lines, target, on_batch, every)
@@ -70,8 +71,14 @@ def keep_customer_lifetime(feed: DataFrame, target: str, every: str | None = Non
         )
         counted = seen.rows_matching(lines).withColumn("total_orders", F.lit(0))
         with materialized(per_order.join(counted, seen.key, "left").fillna({"total_orders": 1})) as orders:
-            table.upsert(number, accumulated(table, orders, combine))
+            table.upsert(number, _accumulated(table, orders, combine))
             seen.upsert(number, orders.where("total_orders = 1"))
 
     run_stream(valid_lines(feed).select(*seen.key, "order_date", "total_amount"), target, on_batch, every)
     return decimals_as_doubles(table.read()).withColumn("tenure_days", F.datediff("last_order", "first_order"))
+
+
+def _accumulated(table: KeyedTable, partial: DataFrame, combine: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """The stored totals of the keys in ``partial``, with its figures folded in by each column's aggregate."""
+    both = stack([table.rows_matching(partial), partial])
+    return both.groupBy(*table.key).agg(*[aggregate(name).alias(name) for name, aggregate in combine.items()])
