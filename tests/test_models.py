@@ -81,9 +81,9 @@ def test_clusters_are_tight_and_numbered_by_spend(spark, medium_tables, sales):
     assert scatter(found.cluster) < scatter(pd.qcut(found.monetary, 5, labels=False))
 
 
-@pytest.mark.parametrize("distinct_points", [1, 3, 5, 6])
-def test_every_cluster_is_used_if_enough_points_differ(spark, distinct_points):
-    amounts = [10] * 300 + [10 + step for step in range(distinct_points)]
+@pytest.mark.parametrize(("distinct_points", "copies"), [(1, 0), (2, 0), (1, 300), (3, 300), (5, 300), (6, 300)])
+def test_every_cluster_is_used_if_enough_points_differ(spark, distinct_points, copies):
+    amounts = [10] * copies + [10 + step for step in range(distinct_points)]
     rows = [sale(f"O{number}", f"C{number}", amount=amount) for number, amount in enumerate(amounts)]
     found = value_clusters(clean_sales(frame(spark, "fact_sales", rows))).toPandas().sort_values("monetary")
     assert list(found.cluster.unique()) == list(range(1, min(distinct_points, 5) + 1))

@@ -112,7 +112,8 @@ def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
 
 def test_order_matching(spark, tmp_path, monkeypatch):
     day, tick = timedelta(hours=24), timedelta(microseconds=1)
-    sales, headers = [sale(None, received_at=NOON)], [header(None, received_at=NOON)]
+    odd = {None: NOON, "unset clock": NOON.replace(1970, 1, 1, 0)}
+    sales, headers = ([row(order_id, received_at=at) for order_id, at in odd.items()] for row in (sale, header))
     for number in range(40):
         at = NOON + number * day
         sales += [sale(order_id, received_at=at) for order_id in (f"O{number}", "recurring", f"lone{number}")]
@@ -135,7 +136,8 @@ def test_order_matching(spark, tmp_path, monkeypatch):
     def run(sales_files: list, header_files: list):
         sales_feed = arrive(spark, tmp_path / "sales", "fact_sales", *sales_files)
         orders_feed = arrive(spark, tmp_path / "orders", "dim_orders", *header_files)
-        keep_order_matches(sales_feed, orders_feed, f"{tmp_path}/target")
+        while_running = keep_order_matches(sales_feed, orders_feed, f"{tmp_path}/target")
+        assert while_running.where("order_id = 'lone0' AND NOT matched").count() == 1
         matches = close_order_matches(read_declared(spark, f"{tmp_path}/sales", "fact_sales"), f"{tmp_path}/target")
         return matches.select("sale_line_no", "order_line_no", "matched")
 

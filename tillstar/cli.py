@@ -159,7 +159,8 @@ def _sql(spark: SparkSession, statement: str, warehouse: str | None, landing: st
 
 def _measures(spark: SparkSession, model: str, **request) -> DataFrame:
     """Evaluate measures on the model that bi-refresh stored."""
-    return evaluate(read_model(spark, model), **request)
+    report = evaluate(read_model(spark, model), **request)
+    return report.orderBy(*report.columns)
 
 
 def _ingest(spark: SparkSession, folder: str, target: str, strict: bool) -> DataFrame:

@@ -27,13 +27,14 @@ def value_clusters(sales: DataFrame, as_of: date = AS_OF, k: int = 5, seed: int
     customers = materialize(decimals_as_doubles(rfm_values(sales.where(F.col("order_date") < as_of), as_of)))
     logs = [F.log1p(name) for name in FEATURES]
     scales = customers.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    if scales[0][0] is None:
+    if not any(spread for _, spread in scales):
         return customers.withColumn("cluster", F.lit(1))
     point = F.array(*[(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, scales)])
     points = customers.withColumn("point", point)
 
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    fitted = KMeans(k=k, seed=seed, maxIter=100, tol=0.005).fit(vectors)
+    # The block solver fails when there are fewer points than clusters.
+    fitted = KMeans(k=k, seed=seed, maxIter=100, tol=0.005, solver="row").fit(vectors)
     centres = _occupied_by_spend(points, [centre.tolist() for centre in fitted.clusterCenters()])
     while len(centres) < k:
         # k-means can leave a cluster empty. The worst-served point then founds a new one.

@@ -10,7 +10,7 @@ from tillstar.cleaning.quality import band_distribution, null_checks, quality_su
 from tillstar.cleaning.tables import clean_star
 from tillstar.concurrency import for_each
 from tillstar.functions.numbers import double, or_zero
-from tillstar.sources.csv import read_csv_star
+from tillstar.sources.csv import OPTIONAL_COLUMNS, read_csv_star
 from tillstar.sources.literals import literal_table
 from tillstar.sources.parquet import replace_table
 from tillstar.sources.warehouse import store_warehouse
@@ -51,7 +51,8 @@ def _inspect_export(name: str, export: DataFrame) -> dict[str, int]:
     checks = null_checks(export.columns) | (raw_sales_checks() if name == SALES else {})
     counts = export.agg(*[check.alias(label) for label, check in checks.items()]).first().asDict()
     log.info("%s: %d rows and %d columns read", name, counts["rows_read"], len(export.columns))
-    if nulls := {column: counts[f"null_{column}"] for column in export.columns if counts[f"null_{column}"]}:
+    null_counts = {column: counts[f"null_{column}"] for column in export.columns if column not in OPTIONAL_COLUMNS}
+    if nulls := {column: count for column, count in null_counts.items() if count}:
         log.warning("%s: nulls per column: %s", name, nulls)
     return counts
 

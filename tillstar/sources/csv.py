@@ -38,7 +38,7 @@ _FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:s
 _NULL_STAND_IN = "\ufdd0\ufdd1\ufdd2"
 
 # Bookkeeping columns that an export may leave out.
-_OPTIONAL = ("line_no", "received_at")
+OPTIONAL_COLUMNS = ("line_no", "received_at")
 _ROWS_PER_TASK = 1 << 33
 
 
@@ -80,7 +80,7 @@ def read_csv(
         raise FileNotFoundError(f"The export {path} does not exist")
     header = spark.read.options(**_DIALECT).csv(path).columns
     absent = [name for name in schema.names if name not in header]
-    if required := [name for name in absent if name not in _OPTIONAL]:
+    if required := [name for name in absent if name not in OPTIONAL_COLUMNS]:
         raise ValueError(f"The export {path} lacks the columns {', '.join(required)}")
 
     reader = spark.read.schema(schema_of(**dict.fromkeys(header, TEXT))).options(**_DIALECT, nullValue=_NULL_STAND_IN)

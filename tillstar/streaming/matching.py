@@ -33,9 +33,8 @@ def keep_order_matches(
     ``disorder``; the watermarks then keep no more than about one window of rows in the state, which is
     spread over ``partitions``.
     """
-    sales, orders = (feed.withWatermark("received_at", disorder) for feed in (sales_feed, orders_feed))
     run_stream(
-        _pair(sales, orders, within),
+        _pair(_clocked(sales_feed, disorder), _clocked(orders_feed, disorder), within),
         target,
         lambda rows, number: replace_table(rows, _batch_folder(target, number)),
         every,
@@ -70,36 +69,37 @@ def _batch_folder(target: str, number: int) -> str:
     return f"{target}/table/batch={number}"
 
 
-def _pair(sales: DataFrame, orders: DataFrame, within: timedelta) -> DataFrame:
+def _clocked(feed: DataFrame, disorder: str) -> DataFrame:
+    """A watermark starts at 1970, so rows stamped then or earlier would be dropped as late if not moved up."""
+    clock = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
+    return feed.withColumn("clock", clock).withWatermark("clock", disorder)
+
+
+def _pair(sales: DataFrame, headers: DataFrame, within: timedelta) -> DataFrame:
     """The join key includes a slot of time, so an order id that keeps recurring is spread over the partitions.
 
     A header is filed under each slot that its window touches, which is rarely more than one.
     """
-    reach = F.lit(within)
+    reach, received = F.lit(within), F.col("received_at")
 
     def slot(instant: Column) -> Column:
         return F.floor(F.unix_seconds(instant) / max(within.total_seconds() * _WINDOWS_PER_SLOT, 1))
 
-    received = F.col("received_at")
-    sales = sales.where("order_id IS NOT NULL").select(
-        F.col("line_no").alias("sale_line_no"),
-        "order_id",
+    def close_in(time: str) -> Column:
+        return F.col(f"header.{time}").between(F.col(f"sale.{time}") - reach, F.col(f"sale.{time}") + reach)
+
+    sales = sales.where("order_id IS NOT NULL").withColumn("slot", slot(received))
+    headers = headers.withColumn("slot", F.explode(F.sequence(slot(received - reach), slot(received + reach))))
+    same_key = F.expr("sale.order_id = header.order_id AND sale.slot = header.slot")
+    # The condition on the clocks follows from the other one. It tells Spark when it may forget a row.
+    partners = same_key & close_in("received_at") & close_in("clock")
+    pairs = sales.alias("sale").join(headers.alias("header"), partners, "left")
+    return pairs.selectExpr(
+        "sale.line_no AS sale_line_no",
+        "header.line_no AS order_line_no",
+        "sale.order_id",
         "total_amount",
-        received.alias("sale_at"),
-        slot(received).alias("sale_slot"),
-    )
-    headers = orders.select(
-        F.col("line_no").alias("order_line_no"),
-        F.col("order_id").alias("header_id"),
         "channel",
         "status",
-        received.alias("header_at"),
-        F.explode(F.sequence(slot(received - reach), slot(received + reach))).alias("header_slot"),
+        "header.line_no IS NOT NULL AS matched",
     )
-    partners = [
-        F.col("order_id") == F.col("header_id"),
-        F.col("sale_slot") == F.col("header_slot"),
-        F.col("header_at").between(F.col("sale_at") - reach, F.col("sale_at") + reach),
-    ]
-    pairs = sales.join(headers, partners, "left")
-    return pairs.withColumn("matched", F.col("order_line_no").isNotNull()).select(*MATCHES.names)
