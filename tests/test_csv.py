@@ -1,3 +1,5 @@
+"""Reading and writing CSV exports. All file contents are made up for the tests, some corrupt on purpose."""
+
 import random
 from datetime import UTC, date, datetime
 from decimal import Decimal

@@ -116,13 +116,16 @@ def test_lookups_can_skip_stored_data(spark, target):
     assert ("order_id",) in duckdb.sql(filtered).fetchall()
 
 
-def test_a_malformed_export_leaves_the_warehouse_as_it_was(spark, exports, target, tmp_path):
+def test_a_malformed_export_leaves_the_stored_tables_as_they_were(spark, exports, target, tmp_path):
     source = shutil.copytree(exports, tmp_path / "exports")
+    # A made-up file whose line number is not a number.
     (source / "dim_products.csv/more.csv").write_text("line_no,product_id,category,sub_category\nfirst,P,A,B\n")
     before = sorted(Path(target).rglob("*"))
     with pytest.raises(StageFailed, match="'etl'") as failure:
         run_full_refresh(spark, str(source), target)
     assert "Malformed value in column line_no: first" in str(failure.value.__cause__)
+    with pytest.raises(Exception, match="Malformed value"):
+        run_bi_refresh(spark, str(source), f"{target}/model")
     assert sorted(Path(target).rglob("*")) == before
 
 

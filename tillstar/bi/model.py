@@ -13,8 +13,8 @@ from tillstar.functions.numbers import or_zero
 from tillstar.functions.rules import tier_rank
 from tillstar.operators.dedup import first_per_key
 from tillstar.operators.joins import stack
-from tillstar.sources.parquet import read_stored
-from tillstar.star import CALENDAR, CUSTOMERS, DIMENSIONS, FACT_KEYS, Star
+from tillstar.sources.loads import read_load
+from tillstar.star import CALENDAR, CUSTOMERS, DIMENSIONS, FACT_KEYS, TABLES, Star
 
 
 def build_model(raw: Star) -> Star:
@@ -30,7 +30,7 @@ def build_model(raw: Star) -> Star:
 
 def read_model(spark: SparkSession, folder: str) -> Star:
     """The model that the BI refresh stored in ``folder``."""
-    return Star(lambda table: read_stored(spark, f"{folder}/{table}"), DIMENSIONS)
+    return Star.of(DIMENSIONS, **read_load(spark, folder, TABLES))
 
 
 def _one_side(dimension: DataFrame, key: str) -> DataFrame:

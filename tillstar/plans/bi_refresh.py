@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.bi.model import build_model, check_relationships, rejected_rows
 from tillstar.concurrency import for_each
 from tillstar.sources.csv import read_csv_star
+from tillstar.sources.loads import replace_load
 from tillstar.sources.parquet import replace_table
+from tillstar.sources.scratch import passing_scratch_folder
 from tillstar.star import CUSTOMERS, ORDERS, PRODUCTS, TABLES, Star
 
 
@@ -15,14 +17,17 @@ def run_bi_refresh(spark: SparkSession, source: str, target: str, missing_tokens
     """Replace the five model tables in ``target`` from the CSV exports, and check their relationships.
 
     Dimension rows that the model cannot take go to ``target/rejected``, and the check that is returned
-    goes to ``target/relationships``.
+    goes to ``target/relationships``. The exports are parsed once, and before anything is replaced, so the
+    dashboards keep the old model if one of them is malformed.
     """
     exports = read_csv_star(spark, source, missing_tokens=missing_tokens)
-    model = build_model(exports)
-    stored = for_each(spark, TABLES, lambda name: replace_table(model.table(name), f"{target}/{name}"))
+    with passing_scratch_folder(spark, "import") as scratch:
+        imported = for_each(spark, TABLES, lambda name: replace_table(exports.table(name), f"{scratch}/{name}"))
+        model = build_model(Star.of(**imported))
+        stored = replace_load(spark, target, {name: model.table(name) for name in TABLES})
 
-    def set_aside(name: str) -> DataFrame:
-        return replace_table(rejected_rows(exports.table(name), stored[name]), f"{target}/rejected/{name}")
+        def set_aside(name: str) -> DataFrame:
+            return replace_table(rejected_rows(imported[name], stored[name]), f"{target}/rejected/{name}")
 
-    rejected = for_each(spark, (ORDERS, CUSTOMERS, PRODUCTS), set_aside)
+        rejected = for_each(spark, (ORDERS, CUSTOMERS, PRODUCTS), set_aside)
     return replace_table(check_relationships(Star.of(**stored), rejected), f"{target}/relationships")

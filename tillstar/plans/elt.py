@@ -9,7 +9,7 @@ from tillstar.concurrency import for_each
 from tillstar.marts.views import register_views
 from tillstar.sources.csv import read_csv_star
 from tillstar.sources.literals import literal_table
-from tillstar.sources.parquet import read_stored, replace_table
+from tillstar.sources.loads import read_load, replace_load
 from tillstar.star import TABLES, Star
 
 log = logging.getLogger(__name__)
@@ -21,8 +21,8 @@ def run_elt(spark: SparkSession, source: str, target: str, missing_tokens: Seque
     No row is refused. A value that does not fit its type lands as null, its text in the column ``unreadable``.
     """
     exports = read_csv_star(spark, source, strict=False, missing_tokens=missing_tokens)
-    landed = for_each(spark, TABLES, lambda name: replace_table(exports.table(name), f"{target}/raw_{name}"))
-    layer_of = {name: layer for layer, views in register_views(Star.of(**landed)).items() for name in views}
+    replace_load(spark, target, {f"raw_{name}": exports.table(name) for name in TABLES})
+    layer_of = {name: layer for layer, views in register_views(read_landed(spark, target)).items() for name in views}
     counts = for_each(spark, layer_of, lambda name: spark.table(name).count())
     log.info("Rows per object: %s", counts)
     rows = [(name, layer, counts[name]) for name, layer in layer_of.items()]
@@ -31,4 +31,5 @@ def run_elt(spark: SparkSession, source: str, target: str, missing_tokens: Seque
 
 def read_landed(spark: SparkSession, folder: str) -> Star:
     """The raw tables that :func:`run_elt` stored. Pass them to ``register_views`` in any later session."""
-    return Star(lambda table: read_stored(spark, f"{folder}/raw_{table}"))
+    landed = read_load(spark, folder, [f"raw_{name}" for name in TABLES])
+    return Star(lambda name: landed[f"raw_{name}"])

@@ -7,22 +7,19 @@ for that and get Bloom filters.
 
 from collections.abc import Sequence
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.cleaning.tables import ONE_ROW_PER_KEY
-from tillstar.concurrency import for_each
 from tillstar.functions.dates import year_month
 from tillstar.operators.joins import stack
-from tillstar.sources.files import exists, read_record, write_record
-from tillstar.sources.parquet import read_stored, replace_table
+from tillstar.sources.loads import read_load, replace_load
+from tillstar.sources.parquet import replace_table
 from tillstar.sources.schemas import SALE_COLUMNS
 from tillstar.star import SALES, TABLES, Star
 
 MONTH_FOLDERS = ("order_year", "order_month")
-_STAMP = "_load.json"
 _BLOOM_FILTERS = {
     "parquet.bloom.filter.enabled#order_id": "true",
     "parquet.bloom.filter.enabled#customer_id": "true",
@@ -40,25 +37,13 @@ def store_sales(sales: DataFrame, path: str) -> DataFrame:
 
 
 def store_warehouse(cleaned: Star, folder: str, tables: Sequence[str] = TABLES) -> Star:
-    """Replace the warehouse tables in ``folder``, stamp them as one load, and return them."""
-    spark, stamp = cleaned.sales.sparkSession, {"load": uuid4().hex}
-
-    def store(name: str) -> None:
-        (store_sales if name == SALES else replace_table)(cleaned.table(name), f"{folder}/{name}")
-        write_record(spark, f"{folder}/{name}/{_STAMP}", stamp)
-
-    for_each(spark, tables, store)
-    return read_warehouse(spark, folder, tables)
+    """Replace the warehouse tables in ``folder``, and return them."""
+    contents = {name: cleaned.table(name) for name in tables}
+    return Star.of(ONE_ROW_PER_KEY, **replace_load(cleaned.sales.sparkSession, folder, contents, {SALES: store_sales}))
 
 
 def read_warehouse(spark: SparkSession, folder: str, tables: Sequence[str] = TABLES) -> Star:
-    """The stored tables. A mix of old and new ones, left by a load that stopped midway, is refused."""
-    stored = {name: read_stored(spark, f"{folder}/{name}") for name in tables}
-    stamps = [f"{folder}/{name}/{_STAMP}" for name in tables]
-    loads = {read_record(spark, stamp)["load"] if exists(spark, stamp) else None for stamp in stamps}
-    if len(loads) > 1:
-        raise RuntimeError(f"The tables in {folder} come from different loads; run the load again")
-    return Star(stored.__getitem__, ONE_ROW_PER_KEY)
+    return Star.of(ONE_ROW_PER_KEY, **read_load(spark, folder, tables))
 
 
 def sales_up_to(stored_sales: DataFrame, last_day: date | None, days: int) -> DataFrame:

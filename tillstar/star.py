@@ -33,7 +33,8 @@ class Star:
     in the rules that were applied to each table, which is what :meth:`derive` expresses.
 
     ``deduplicated`` names the tables that are known to hold no pile of rows under their own key (for the
-    fact, ``order_id``), so that joins need not look for one.
+    fact, ``order_id``), so that joins need not look for one. ``stored`` is the star that this one was derived
+    from, whose tables can be measured without being computed.
     """
 
     def __init__(
@@ -48,9 +49,9 @@ class Star:
         self._hot_keys = cache(self._find_hot_keys)
 
     @classmethod
-    def of(cls, **tables: DataFrame) -> Star:
+    def of(cls, deduplicated: Collection[str] = (), **tables: DataFrame) -> Star:
         """A star made of the given frames, passed under their table names."""
-        return cls(tables.__getitem__)
+        return cls(tables.__getitem__, deduplicated)
 
     @property
     def sales(self) -> DataFrame:
@@ -89,19 +90,25 @@ class Star:
         of its own is joined last, because the sale that it multiplies would be hot in every later join.
         """
         rows = self.sales
-        row_id = "line_no" if "line_no" in rows.columns else "order_id"
-        large = [name for name in dimensions if not fits_broadcast(self._stored.table(name))]
-        crowded = {name: self._hot_keys(name, FACT_KEYS[name]) for name in large}
-        for name in sorted(dimensions, key=lambda name: any(key is not None for key in crowded.get(name, ()))):
-            key = FACT_KEYS[name]
-            attributes = self.table(name).drop("received_at").withColumnsRenamed({"line_no": "_line", "date": key})
-            if name in large:
-                facts = Side(rows, self._hot_keys(SALES, key), row_id)
-                rows = salted_join(facts, Side(attributes, crowded[name], "_line"), key, how).drop("_line")
-            else:
-                rows = rows.join(F.broadcast(attributes.drop("_line")), key, how)
+        for name in sorted(dimensions, key=self._multiplies_a_sale):
+            rows = self._join(rows, name, how)
         return rows
 
+    def _join(self, rows: DataFrame, dimension: str, how: str) -> DataFrame:
+        key = FACT_KEYS[dimension]
+        attributes = self.table(dimension).drop("received_at").withColumnsRenamed({"line_no": "_line", "date": key})
+        if self._is_small(dimension):
+            return rows.join(F.broadcast(attributes.drop("_line")), key, how)
+        facts = Side(rows, self._hot_keys(SALES, key), "line_no" if "line_no" in rows.columns else "order_id")
+        return salted_join(facts, Side(attributes, self._hot_keys(dimension, key), "_line"), key, how).drop("_line")
+
+    def _is_small(self, dimension: str) -> bool:
+        return fits_broadcast(self._stored.table(dimension))
+
+    def _multiplies_a_sale(self, dimension: str) -> bool:
+        hot = [] if self._is_small(dimension) else self._hot_keys(dimension, FACT_KEYS[dimension])
+        return any(key is not None for key in hot)
+
     def _find_hot_keys(self, table: str, key: str) -> list:
         if table == CALENDAR or (table in self._deduplicated and key == FACT_KEYS.get(table, "order_id")):
             return []
