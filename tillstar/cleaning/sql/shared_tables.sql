@@ -22,9 +22,9 @@ sales AS (
            month(order_date)::INT AS order_month,
            quarter(order_date)::INT AS order_quarter,
            week(order_date)::INT AS order_week,
-           CASE WHEN total_amount > 50000 THEN 'mega' WHEN total_amount > 20000 THEN 'large'
-                WHEN total_amount > 5000 THEN 'medium' WHEN total_amount > 1000 THEN 'small'
-                WHEN total_amount > 0 THEN 'micro' END AS revenue_band
+           CASE WHEN total_amount <= 0 THEN NULL WHEN total_amount <= 1000 THEN 'micro'
+                WHEN total_amount <= 5000 THEN 'small' WHEN total_amount <= 20000 THEN 'medium'
+                WHEN total_amount <= 50000 THEN 'large' WHEN total_amount > 50000 THEN 'mega' END AS revenue_band
     FROM first_lines
 ),
 customer_words AS (
@@ -94,8 +94,8 @@ staged_headers AS (
     SELECT line_no, order_id, trim(channel, ' ') AS channel, trim(status, ' ') AS status, discount_pct,
            (trim(dim_orders.status, ' ') IS NOT DISTINCT FROM 'Cancelled')::INT AS is_cancelled,
            (trim(dim_orders.status, ' ') IS NOT DISTINCT FROM 'Returned')::INT AS is_returned,
-           CASE WHEN discount_pct IS NULL OR discount_pct > 20 THEN 'high' WHEN discount_pct > 10 THEN 'medium'
-                WHEN discount_pct <> 0 THEN 'low' ELSE 'no_discount' END AS discount_tier
+           CASE WHEN discount_pct = 0 THEN 'no_discount' WHEN discount_pct <= 10 THEN 'low'
+                WHEN discount_pct <= 20 THEN 'medium' ELSE 'high' END AS discount_tier
     FROM dim_orders
 ),
 staged_customers AS (

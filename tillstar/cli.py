@@ -22,10 +22,10 @@ from tillstar.plans.bi_refresh import run_bi_refresh
 from tillstar.plans.elt import read_landed, run_elt
 from tillstar.plans.etl import run_etl
 from tillstar.plans.full_refresh import run_full_refresh
-from tillstar.plans.reports import run_analysis_export, run_eda_report, run_kpi_report
+from tillstar.plans.reports import KPI_REPORT, run_analysis_export, run_eda_report, run_kpi_report
 from tillstar.session import build_session
 from tillstar.sources.csv import write_csv
-from tillstar.sources.parquet import read_declared
+from tillstar.sources.parquet import read_declared, read_stored
 from tillstar.sources.sales_files import ingest_sales_lines, read_file_lines
 from tillstar.sources.warehouse import read_warehouse
 from tillstar.star import CUSTOMERS, ORDERS, SALES, TABLES
@@ -67,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
         for location in locations:
             command.add_argument(location)
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
-        command.add_argument("--rows", type=int, default=50, help="how many result rows to print")
+        command.add_argument("--rows", type=int, default=200, help="how many result rows to print")
         command.add_argument("--save", metavar="PATH", help="store the result at a new path, as CSV if it ends in .csv")
         return command
 
@@ -86,12 +86,12 @@ def build_parser() -> argparse.ArgumentParser:
             default=(),
             help="read NA, NULL, NaN and the like as missing values",
         )
-    refresh.add_argument("--year", type=int, default=CURRENT_YEAR)
 
-    add("analyses", run_analysis_export, "write the sixteen analyses", "warehouse", "output")
+    analyses = add("analyses", run_analysis_export, "write the sixteen analyses", "warehouse", "output")
     add("eda", run_eda_report, "write the exploratory tables", "warehouse", "output")
-    kpi = add("kpi", run_kpi_report, "write the KPI report", "warehouse", "output")
-    kpi.add_argument("--year", type=int, default=CURRENT_YEAR)
+    kpi = add("kpi", _kpi, "write the KPI report", "warehouse", "output")
+    for report in (refresh, analyses, kpi):
+        report.add_argument("--year", type=int, default=CURRENT_YEAR, help="the year to report on")
     kpi.add_argument("--prior-year", type=int, help="the year to compare with; by default the one before")
 
     measures = add("measures", _measures, "evaluate BI measures", "model")
@@ -157,6 +157,13 @@ def _sql(spark: SparkSession, statement: str, warehouse: str | None, landing: st
     return spark.sql(statement)
 
 
+def _kpi(spark: SparkSession, warehouse: str, output: str, year: int, prior_year: int | None) -> DataFrame:
+    """Write the KPI report, and show all of it."""
+    run_kpi_report(spark, warehouse, output, year, prior_year)
+    report = read_stored(spark, f"{output}/{KPI_REPORT}").orderBy("position", "value", ascending=[True, False])
+    return report.select("section", "metric", "label", "display", "yoy_pct", "bar").fillna("")
+
+
 def _measures(spark: SparkSession, model: str, **request) -> DataFrame:
     """Evaluate measures on the model that bi-refresh stored."""
     report = evaluate(read_model(spark, model), **request)

@@ -1,12 +1,14 @@
 """Figures as the text that readers of a report see."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import ColumnOrName, as_column
 
-# Indian units for large amounts, as suffix and power of ten: crore and lakh.
-RUPEE_UNITS = {" Cr": 7, " L": 5}
+# The Indian units for large amounts, crore and lakh, by their suffix.
+RUPEE_UNITS = {" Cr": 10_000_000, " L": 100_000}
 BAR_BLOCK = "█"
 PERCENT_PER_BLOCK = 2
 
@@ -15,14 +17,14 @@ def rupees(amount: ColumnOrName) -> Column:
     """A decimal amount as ``₹1234.50 Cr``, ``₹1.50 L`` or ``₹12,345``. Exact ties round to even."""
     amount = as_column(amount)
     in_units = [
-        F.when(amount >= 10**power, F.concat(_two_places(amount, power), F.lit(suffix)))
-        for suffix, power in RUPEE_UNITS.items()
+        F.when(amount >= unit, F.concat(_in_unit(amount, unit), F.lit(suffix))) for suffix, unit in RUPEE_UNITS.items()
     ]
     return F.concat(F.lit("₹"), F.coalesce(*in_units, with_commas(F.bround(amount, 0))))
 
 
-def _two_places(amount: Column, power: int) -> Column:
-    return (F.bround(amount, 2 - power) / 10**power).cast("decimal(32,2)").cast("string")
+def _in_unit(amount: Column, unit: int) -> Column:
+    """Rounds to a hundredth of the unit before dividing, so that the division is exact."""
+    return (F.bround(amount, 2 - round(math.log10(unit))) / unit).cast("decimal(32,2)").cast("string")
 
 
 def with_commas(count: ColumnOrName) -> Column:

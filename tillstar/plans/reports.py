@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from datetime import date
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 Input = TypeVar("Input")
 
 REPORTED_TABLES = (SALES, ORDERS, CUSTOMERS, PRODUCTS)
+KPI_REPORT = "kpi_report"
 
 ANALYSES = {
     "sales_overview": revenue.sales_overview,
@@ -56,9 +59,18 @@ EXPLORATIONS = {
 }
 
 
-def run_analysis_export(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
-    """Write each of the :data:`ANALYSES` to ``output/<name>``. Returns the size of each result."""
-    results = _write_all(spark, ANALYSES, read_warehouse(spark, warehouse, REPORTED_TABLES), output)
+def run_analysis_export(spark: SparkSession, warehouse: str, output: str, year: int = CURRENT_YEAR) -> DataFrame:
+    """Write each of the :data:`ANALYSES` to ``output/<name>``. Returns the size of each result.
+
+    Comparisons cover the three years that end with ``year``, and recency is measured just after it.
+    """
+    years = range(year - 2, year + 1)
+    analyses = ANALYSES | {
+        "rfm_segments": partial(rfm.rfm_segments, as_of=date(year + 1, 1, 1)),
+        "category_yoy": partial(products.category_yoy, years=years),
+        "declining_customers": partial(customers.declining_customers, years=years),
+    }
+    results = _write_all(spark, analyses, read_warehouse(spark, warehouse, REPORTED_TABLES), output)
     return row_count_audit(results).withColumnRenamed("object_name", "query_name")
 
 
@@ -74,7 +86,7 @@ def run_kpi_report(
     """Write the whole KPI report to ``output/kpi_report``. Returns its five headline lines."""
     valid = valid_only(read_warehouse(spark, warehouse, REPORTED_TABLES)).joined(ORDERS, PRODUCTS)
     with materialized(valid.select(*INPUT_COLUMNS)) as stored:
-        report = replace_table(kpi_dashboard(stored, year, prior_year or year - 1), f"{output}/kpi_report")
+        report = replace_table(kpi_dashboard(stored, year, prior_year or year - 1), f"{output}/{KPI_REPORT}")
     return report.where(F.col("metric").isin(*HEADLINES)).select("metric", "value", "prior_value", "yoy_pct", "display")
 
 
