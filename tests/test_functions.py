@@ -80,6 +80,13 @@ def test_days_turn_at_midnight_utc(spark):
         assert apply(spark, dates.first_utc_midnight("x"), "x timestamp", instants) == [day, day, day + timedelta(1)]
 
 
+def test_a_day_that_the_time_zone_skipped_keeps_its_names(spark):
+    elsewhere = spark.newSession()
+    elsewhere.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    names = F.array(dates.day_name("x"), dates.month_name("x"))
+    assert apply(elsewhere, names, "x date", [date(1994, 12, 31), None]) == [["Saturday", "December"], [None, None]]
+
+
 def test_month_index_leads_back_to_the_month(spark):
     days = [date(1970, 1, 31), date(2023, 12, 31), date(2024, 2, 29)]
     there_and_back = dates.month_start(dates.month_index(F.col("x")))

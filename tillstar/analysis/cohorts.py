@@ -52,4 +52,4 @@ def _cohort_cells(sales: DataFrame, max_offset: int) -> DataFrame:
 
 
 def _cohort_month() -> Column:
-    return F.date_format(month_start("cohort"), "yyyy-MM").alias("cohort_month")
+    return F.substring_index(month_start("cohort").cast("string"), "-", 2).alias("cohort_month")

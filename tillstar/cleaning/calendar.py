@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import month_name, quarter_label
+from tillstar.functions.dates import day_name, month_name, quarter_label
 
 _SATURDAY = 5
 
@@ -37,7 +37,7 @@ def _days(span: DataFrame) -> DataFrame:
             "year": F.year("date"),
             "quarter": F.quarter("date"),
             "week": F.weekofyear("date"),
-            "day_name": F.date_format("date", "EEEE"),
+            "day_name": day_name("date"),
             "is_weekend": F.weekday("date") >= _SATURDAY,
         }
     )

@@ -7,6 +7,10 @@ from tillstar.functions.columns import ColumnOrName, as_column
 
 MICROS_PER_DAY = 86_400_000_000
 
+# English names. ``date_format`` has them too, but goes through the session's zone, and some zones skip a day.
+MONTH_NAMES = "January February March April May June July August September October November December".split()
+DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
 
 def month_index(day: ColumnOrName) -> Column:
     """Months since January of year 0. Neighbouring months differ by one, also across a year end."""
@@ -24,7 +28,11 @@ def year_month(day: ColumnOrName) -> Column:
 
 
 def month_name(day: ColumnOrName) -> Column:
-    return F.date_format(day, "MMMM")
+    return F.get(F.lit(MONTH_NAMES), F.month(day) - 1)
+
+
+def day_name(day: ColumnOrName) -> Column:
+    return F.get(F.lit(DAY_NAMES), F.weekday(day))
 
 
 def quarter_label(quarter: ColumnOrName, year: ColumnOrName) -> Column:
