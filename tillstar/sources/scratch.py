@@ -1,9 +1,9 @@
 """Intermediate results that outlive the executors which computed them.
 
-They are kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+They are kept in the shared folder that the cluster names in ``spark.checkpoint.dir``. A session that names none
+uses its warehouse folder, provided that all its executors can reach that.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
@@ -14,6 +14,14 @@ from tillstar.sources.files import make_temporary_folder, passing_folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SETTLED_ROWS = 10_000
 
+_single_machine_root: str | None = None
+
+
+def use_on_single_machine(folder: str) -> None:
+    """Name the folder for sessions that run on one machine and set none themselves. Clusters never use it."""
+    global _single_machine_root
+    _single_machine_root = folder
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that every executor can reach. It lasts as long as the application."""
@@ -30,10 +38,12 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+    if context.master.partition("[")[0] == "local":
+        return _single_machine_root or in_warehouse
+    if in_warehouse.startswith("file:"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
-    return context.getCheckpointDir()
+    return in_warehouse
 
 
 def materialize(rows: DataFrame) -> DataFrame:

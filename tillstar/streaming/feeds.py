@@ -1,10 +1,10 @@
 """Reading a folder of arriving files, and running a stream batch by batch."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.session import overridden
 from tillstar.sources.schemas import SCHEMAS
 
 _DISK_BACKED_STATE = {
@@ -13,6 +13,8 @@ _DISK_BACKED_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every state partition reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -35,7 +37,7 @@ def run_stream(
     """
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{target}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _overridden(rows.sparkSession, settings or {}):
+    with overridden(rows.sparkSession, settings or {}):
         query = writer.foreachBatch(on_batch).start()
     try:
         query.awaitTermination()
@@ -51,18 +53,3 @@ def state_partitions(count: int | None) -> dict[str, str]:
 def large_state(spark: SparkSession) -> dict[str, str]:
     """Settings that keep a stream's state in RocksDB, off the heap, except where the session has its own."""
     return {name: spark.conf.get(name, None) or value for name, value in _DISK_BACKED_STATE.items()}
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
