@@ -4,28 +4,32 @@ Tokens are word shingles. The compact windows of each band of hash functions are
 share a signature. Each run is matched with the run of that signature just before it in the corpus, so a passage
 in n documents gives a chain of n - 1 candidates, not all pairs. Candidates are then verified on the texts.
 
-Verbatim passages share every signature. With the default bands, two that are 0.8 similar share one with
-probability 0.95, and verification also tries the passages around each candidate.
+With the default bands, two passages that are 0.8 similar share a signature with probability 0.95, and verification
+also tries the passages around each candidate. Verbatim ones share them all, but a stranger with the same signature
+can break their chain. So where a link of the first band fails, all passages under that signature are compared
+singly, and no verbatim repeat is ever missed.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import bounds_of, flat_bytes, owners_at, ranges, sliced, window_starts
+from tillstar.llm.arrays import bounds_of, changes, flat_bytes, owners_at, ranges, scrambled, sliced, window_starts
 from tillstar.llm.compact_windows import signatures, sliding_jaccard
-from tillstar.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified, store, stored, with_results
+from tillstar.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified, store, with_results
 from tillstar.llm.neighbours import adjacent_pairs
 from tillstar.llm.spans import SPANS, cut_words, merge, merge_lists, span
 from tillstar.llm.words import shingles, split_words
+from tillstar.operators.joins import lookup
 
 _SOURCE = ("source_id", "source_key")
 _RUNS = f"{IDENTITY_SCHEMA}, signature long, centre int, before int, passages int"
+_PASSAGES = f"{IDENTITY_SCHEMA}, wording long, signature long, start long, end long"
 
 
 @dataclass(frozen=True)
@@ -71,28 +75,34 @@ def passage_matches(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     """
     texts = identified(docs)
     runs = texts.mapInArrow(partial(_sign, likeness=likeness), _RUNS)
-    with adjacent_pairs(runs, "signature", [F.asc_nulls_last("doc_id"), "text_key", "centre"]) as pairs:
-        candidates = store(_candidates(pairs, likeness))
-    verified = _excerpts(texts, candidates).mapInArrow(partial(_verify, likeness=likeness), f"pair long, spans {SPANS}")
-    matches = verified.select("pair", F.inline("spans")).join(candidates, "pair")
-    start, end = F.col("from") + F.col("start"), F.col("from") + F.col("end")
-    places = {"start": start, "end": end, "source_start": start - F.col("shift"), "source_end": end - F.col("shift")}
-    return store(matches.select(*IDENTITY, *_SOURCE, *[place.alias(name) for name, place in places.items()]))
+    with adjacent_pairs(runs, "signature", [*_seniority(), "centre"]) as pairs:
+        similar = _verified(texts, store(_candidates(_links(pairs), likeness)), likeness)
+        return similar.union(_verbatim(texts, _runs_in_broken_chains(pairs, similar, likeness), likeness))
 
 
-def _candidates(pairs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Numbered stretches of words ``from`` and ``to``, each to be held against its source at ``shift`` words less.
+def _seniority() -> list[Column]:
+    return [F.asc_nulls_last("doc_id"), F.col("text_key")]
 
-    Runs at the same shift are taken together as far as they begin within the same twenty passages' length.
-    """
+
+def _documents_of_pair() -> list[Column]:
+    sources = [F.col("earlier")[name].alias(source) for name, source in zip(IDENTITY, _SOURCE)]
+    return [*[F.col("later")[name].alias(name) for name in IDENTITY], *sources]
+
+
+def _links(pairs: DataFrame) -> DataFrame:
+    """The passages that start at words ``first`` to ``last`` may match their source at ``shift`` words less."""
     first = F.col("later.centre") - F.col("later.before")
-    links = pairs.select(
-        *[F.col("later")[name].alias(name) for name in IDENTITY],
-        *[F.col("earlier")[name].alias(source) for name, source in zip(IDENTITY, _SOURCE)],
+    return pairs.select(
+        *_documents_of_pair(),
+        "later.signature",
         (F.col("later.centre") - F.col("earlier.centre")).alias("shift"),
         first.alias("first"),
         (first + F.col("later.passages") - 1).alias("last"),
     )
+
+
+def _candidates(links: DataFrame, likeness: Likeness) -> DataFrame:
+    """Numbered stretches of words to verify. Links with the same shift share one per twenty passages' length."""
     overlaps_itself = (F.struct(*IDENTITY) == F.struct(*_SOURCE)) & (F.col("shift") < likeness.tokens)
     stretch = F.floor(F.col("first") / (20 * likeness.passage_words)).alias("stretch")
     joined = links.where(~overlaps_itself).groupBy(*IDENTITY, *_SOURCE, "shift", stretch)
@@ -102,6 +112,38 @@ def _candidates(pairs: DataFrame, likeness: Likeness) -> DataFrame:
     ).withColumn("pair", F.monotonically_increasing_id())
 
 
+def _verified(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    spans = _excerpts(texts, candidates).mapInArrow(partial(_verify, likeness=likeness), f"pair long, spans {SPANS}")
+    matches = spans.select("pair", F.inline("spans")).join(candidates, "pair")
+    start, end = F.col("from") + F.col("start"), F.col("from") + F.col("end")
+    places = {"start": start, "end": end, "source_start": start - F.col("shift"), "source_end": end - F.col("shift")}
+    return store(matches.select(*IDENTITY, *_SOURCE, *[place.alias(name) for name, place in places.items()]))
+
+
+def _runs_in_broken_chains(pairs: DataFrame, matches: DataFrame, likeness: Likeness) -> DataFrame:
+    """All runs of the first band's signatures that have a link which no match confirms in full."""
+    chains = pairs.where(F.col("later.signature") % 2 == 0)
+    link, match = _links(chains), matches
+    confirms = [
+        *[link[name].eqNullSafe(match[name]) for name in (*IDENTITY, *_SOURCE)],
+        link["shift"] == match["start"] - match["source_start"],
+        (match["start"] <= link["first"]) & (link["last"] + likeness.passage_words <= match["end"]),
+    ]
+    broken = store(link.join(match, confirms, "left_anti").select("signature").distinct())
+    return lookup(chains.select(F.inline(F.array("earlier", "later"))), "text_key", broken, "signature", "inner")
+
+
+def _verbatim(texts: DataFrame, runs: DataFrame, likeness: Likeness) -> DataFrame:
+    """The matches word for word among all passages of the runs."""
+    wanted = F.collect_set(F.struct("signature", (F.col("centre") - F.col("before")).alias("first"), "passages"))
+    requests = with_results(texts, store(runs.groupBy(*IDENTITY).agg(wanted.alias("runs"))), "inner")
+    passages = requests.mapInArrow(partial(_spell_out, likeness=likeness), _PASSAGES)
+    with adjacent_pairs(passages, "wording", ["signature", *_seniority(), "start"]) as pairs:
+        equal = pairs.where(F.col("earlier.signature") == F.col("later.signature"))
+        places = ["later.start", "later.end", F.expr("earlier.start source_start"), F.expr("earlier.end source_end")]
+        return store(equal.where(F.col("earlier") != F.col("later")).select(*_documents_of_pair(), *places))
+
+
 def _excerpts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """The two texts of every ``pair``. A run has two neighbours at most, so a document's length bounds its requests."""
 
@@ -110,11 +152,11 @@ def _excerpts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
         return candidates.select(*owner, F.struct("pair", F.lit(is_source).alias("is_source"), *places).alias("part"))
 
     requests = side(IDENTITY, False).union(side(_SOURCE, True)).groupBy(*IDENTITY)
-    with stored(requests.agg(F.collect_list("part").alias("parts"))) as wanted:
-        cut_out = with_results(texts, wanted, "inner").mapInArrow(_fetch, "pair long, is_source boolean, text binary")
-        sides = {"later": ~F.col("is_source"), "source": F.col("is_source")}
-        both = [F.first(F.when(test, F.col("text")), ignorenulls=True).alias(name) for name, test in sides.items()]
-        return store(cut_out.groupBy("pair").agg(*both))
+    wanted = store(requests.agg(F.collect_list("part").alias("parts")))
+    cut_out = with_results(texts, wanted, "inner").mapInArrow(_fetch, "pair long, is_source boolean, text binary")
+    sides = {"later": ~F.col("is_source"), "source": F.col("is_source")}
+    both = [F.first(F.when(test, F.col("text")), ignorenulls=True).alias(name) for name, test in sides.items()]
+    return cut_out.groupBy("pair").agg(*both)
 
 
 def _sign(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
@@ -127,7 +169,8 @@ def _sign(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.
             yield pa.record_batch(
                 {name: batch[name].take(rows) for name in IDENTITY}
                 | {
-                    "signature": runs.signature.view(np.int64),
+                    # Even signatures are those of the first band.
+                    "signature": runs.signature.view(np.int64) << 1 | (band > 0),
                     "centre": (runs.centre - bounds[rows]).astype(np.int32),
                     "before": (runs.centre - runs.first).astype(np.int32),
                     "passages": (runs.last - runs.first + 1).astype(np.int32),
@@ -165,6 +208,28 @@ def _verify(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[p
         yield pa.record_batch({"pair": batch["pair"], "spans": spans})
 
 
+def _spell_out(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
+    """A hash of the ``wording`` of every passage. Where one overlaps its own recurrences, they are one row."""
+    for batch in sliced(batches):
+        tokens, bounds = _tokens(batch["text"], likeness)
+        runs = batch["runs"].flatten()
+        sizes, rows = runs.field("passages").to_numpy(), batch["runs"].value_parent_indices().to_numpy()
+        starts, run = ranges(bounds[rows] + runs.field("first").to_numpy(), sizes), np.arange(len(runs)).repeat(sizes)
+        offsets = [*range(0, likeness.tokens - 1, likeness.shingle_words), likeness.tokens - 1]
+        wording = reduce(lambda rest, offset: scrambled(rest + tokens[starts + offset]), offsets, np.uint64(0))
+
+        order = np.lexsort([starts, wording])
+        wording, rows, run = wording[order], rows[run[order]], run[order]
+        starts = starts[order] - bounds[rows]
+        firsts = np.flatnonzero(changes(wording) | changes(rows) | (np.diff(starts, prepend=0) >= likeness.tokens))
+        ends = starts[np.append(firsts[1:], len(starts)) - 1] + likeness.passage_words
+        yield pa.record_batch(
+            {name: batch[name].take(rows[firsts]) for name in IDENTITY}
+            | {"wording": wording[firsts].view(np.int64), "signature": runs.field("signature").take(run[firsts])}
+            | {"start": starts[firsts], "end": ends}
+        )
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         words, removed = split_words(batch["text"]), merge_lists(batch["removed"])
