@@ -9,7 +9,6 @@ from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.llm.documents import whole_text
 from tillstar.llm.markup import text_lines

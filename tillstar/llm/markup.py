@@ -7,7 +7,7 @@ of its layout. That keeps the distances between texts, from which :mod:`tillstar
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # HTML elements, by what they do to the text in them.
 LAYOUT = frozenset("html body main article section div center td header footer nav aside form dialog".split())
@@ -21,12 +21,12 @@ NOT_TEXT = {
     *"title script style noscript template iframe object svg canvas audio video".split(),
     *"button select textarea label".split(),
 }
-FURNITURE = frozenset("nav aside footer menu dialog".split())
+FURNITURE = frozenset("nav aside footer menu dialog form".split())
 # A start tag ends an open element of these kinds, unless a list or table lies between them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 
 # ARIA roles and customary words in class names and ids that mark furniture.
-FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search menu menubar dialog alertdialog".split())
+FURNITURE_ROLES = set("navigation banner contentinfo complementary search menu menubar dialog alertdialog".split())
 ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo".split())
 FURNITURE_NAMES = ADVERT_NAMES | {
     *"nav navbar navigation menu breadcrumb breadcrumbs pagination pager topbar toolbar masthead footer foot".split(),
@@ -38,6 +38,14 @@ HEADER_NAMES = frozenset({"header", "head"})
 # A block is a menu if this share of its text lies in links.
 MENU_LINK_SHARE = 0.7
 
+# A comment, a tag or a declaration. One that is never closed runs to the end, so no page takes more than linear time.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|<[!?/][^>]*+>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.I) for tag in ("script", "style", "title", "textarea")}
+_OVERLONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -62,8 +70,7 @@ class _Element:
 def text_lines(html: str, gap: int) -> list[str]:
     """The blocks of a page in order, with ``gap`` blank lines at each edge of a layout element that holds blocks."""
     page = _Page()
-    page.feed(html)
-    page.close()
+    page.read(html)
     page.settle()
     blocks = [(element, text) for element, text in page.blocks if not text or _is_content(element)]
     marked = _marked_region([block for block in blocks if block[1]])
@@ -92,28 +99,43 @@ def _marked_region(blocks: list[tuple[_Element, str]]) -> str | None:
     return None
 
 
-class _Page(HTMLParser):
+class _Page:
     """Collects ``blocks``: each text with its element, and an empty one at both edges of every layout element."""
 
     def __init__(self):
-        super().__init__()
         root = _Element("html")
         root.block = root
         self.elements, self.blocks = [root], []
         self._open, self._open_tags = [root], Counter()
         self._pieces, self._link_chars, self._links = [], 0, 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._add_text(html[at : markup.start()])
+            at, tag = markup.end(), (markup[2] or "").lower()
+            if markup[1]:
+                self._leave(tag)
+            elif tag in NOT_TEXT and markup[3].endswith("/"):
+                continue
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).end()
+            elif tag:
+                self._enter(tag, markup[3])
+        self._add_text(html[at:])
+
+    def _enter(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             if not (self._open[-1].silent and self._open[-1].tag != "p"):
-                self.handle_endtag("p")
+                self._leave("p")
             if self._open[-1].block.tag in ENDED_BY.get(tag, ()):
-                self.handle_endtag(self._open[-1].block.tag)
+                self._leave(self._open[-1].block.tag)
             self._end_block()
         if tag in VOID:
-            self.handle_data(" " if tag == "br" else "")
+            self._add_text(" " if tag == "br" else "")
             return
-        element = _describe(tag, dict(attrs), self._open[-1])
+        named = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
+        element = _describe(tag, named, self._open[-1])
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -121,7 +143,7 @@ class _Page(HTMLParser):
         if tag in LAYOUT:
             self.blocks.append((element, ""))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _leave(self, tag: str) -> None:
         while self._open_tags[tag]:
             element = self._open[-1]
             if element.tag in BLOCKS:
@@ -132,8 +154,9 @@ class _Page(HTMLParser):
             if element.tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].silent:
+    def _add_text(self, data: str) -> None:
+        if data and not self._open[-1].silent:
+            data = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", data)) if "&" in data else data
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
 
@@ -147,10 +170,8 @@ class _Page(HTMLParser):
                 element.parent.holds |= element.holds | ({element.tag} & BLOCKS)
         for element in self.elements[1:]:
             parent = element.parent
-            wraps_article = "main" in element.holds or (
-                "p" in element.holds
-                and ("h1" in element.holds and 2 * element.chars > root.chars or element.tag in ("body", "main"))
-            )
+            holds_most = {"h1", "p"} <= element.holds and 2 * element.chars > root.chars
+            wraps_article = holds_most or element.tag == "main" or "main" in element.holds
             element.suspect = parent.suspect or (element.suspect and not wraps_article)
             element.header = parent.header or (element.header and not wraps_article)
             element.in_article = parent.in_article or element.tag == "article"
@@ -165,12 +186,12 @@ class _Page(HTMLParser):
         self._pieces, self._link_chars, self._links = [], 0, 0
 
 
-def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    element = _Element(tag, parent, parent.silent or tag in NOT_TEXT, tag in FURNITURE or tag == "form", tag == "header")
+def _describe(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
+    element = _Element(tag, parent, parent.silent or tag in NOT_TEXT, tag in FURNITURE, tag == "header")
     element.block, element.in_main = element if tag in BLOCKS else parent.block, "main" in (tag, attributes.get("role"))
     if attributes.keys() <= {"href"} or tag in ("html", "body"):
         return element
-    names = _STATE_NAME.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
+    names = _STATE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     if hidden or _INVISIBLE.search(attributes.get("style") or "") or (tag not in BLOCKS and words & ADVERT_NAMES):
