@@ -118,7 +118,8 @@ class AttentionModel:
         return model
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return np.concatenate([np.empty(0), *[self.forward(passage_bags(texts[rows])).scores for rows in slices(texts)]])
+        parts = [self.forward(passage_bags(texts[rows])).scores for rows in slices(texts)]
+        return np.concatenate([np.empty(0), *parts])
 
     def forward(self, bags: Bags) -> _Activations:
         weights, firsts, bag = self.weights, bags.bounds[:-1], owners(bags.bounds)

@@ -43,7 +43,7 @@ class PieceModel:
         ]
         algorithm, marker_follows = trainer.get(3, UNIGRAM), trainer.get(24, 0)
         if algorithm not in (UNIGRAM, BPE) or marker_follows or not normaliser.get(5, 1) or denormaliser.get(2):
-            raise ValueError("Only unigram and BPE models with a leading space marker and no denormaliser are supported")
+            raise ValueError("Only unigram and BPE models with a leading marker and no denormaliser are supported")
         if UNKNOWN not in {piece.kind for piece in pieces}:
             raise ValueError("Not a SentencePiece model: it has no piece for unknown characters")
         return cls(

@@ -77,9 +77,8 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
 
     docs = read_table(spark, source)
     found = pii.find_personal_data(docs, pii.fit_tagger(pii.label_by_form(docs)))
-    return found.select(
-        "doc_id", *map(count_of, KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans")
-    )
+    digest = F.sha2(listed("base"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count_of, KINDS), digest, listed("spans").alias("spans"))
 
 
 def piece_tokens(spark: SparkSession, source: str) -> DataFrame:

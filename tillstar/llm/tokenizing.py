@@ -85,7 +85,8 @@ def encode_documents(docs: DataFrame, model: bytes, threads: int = THREADS) -> D
             token_ids = pa.array(encodings, pa.list_(pa.int32()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids, "round_trip": returns})
 
-    return docs.select(doc_id(), whole_text()).mapInArrow(encode, "doc_id long, token_ids array<int>, round_trip boolean")
+    rows = docs.select(doc_id(), whole_text())
+    return rows.mapInArrow(encode, "doc_id long, token_ids array<int>, round_trip boolean")
 
 
 def decoded_text(token_ids: str | Column, model: bytes, threads: int = THREADS) -> Column:
@@ -95,8 +96,8 @@ def decoded_text(token_ids: str | Column, model: bytes, threads: int = THREADS)
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(model, threads)
         for batch in batches:
-            parts = (batch[rows].to_numpy(False) for rows in slices(batch, ENCODED_AT_ONCE))
-            yield pa.array([text for part in parts for text in codec.decode([ids.tolist() for ids in part])], pa.string())
+            parts = ([ids.tolist() for ids in batch[rows].to_numpy(False)] for rows in slices(batch, ENCODED_AT_ONCE))
+            yield pa.array([text for part in parts for text in codec.decode(part)], pa.string())
 
     return decode(F.coalesce(F.filter(token_ids, lambda number: number >= 0), F.array()))
 
