@@ -38,11 +38,11 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def with_results(rows: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join identified rows to a stored table of results per document, which is broadcast only if it is small.
+    """Join identified rows to a stored table of results per document. It grows with the corpus, so is not broadcast.
 
     Since neither side is an aggregate, Spark can split the partition of a document that is repeated very often.
     """
-    return attach(rows, F.broadcast(results) if fits_broadcast(results) else results, IDENTITY, how)
+    return attach(rows, results.hint("merge"), IDENTITY, how)
 
 
 def among(docs: DataFrame, named: DataFrame) -> DataFrame:
@@ -56,7 +56,11 @@ def without(docs: DataFrame, named: DataFrame) -> DataFrame:
 
 def _filtered(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
     packed = docs.select(*identity(), F.struct("*").alias("row"))
-    return with_results(packed, named.select(*IDENTITY), how).select("row.*")
+    return attach(packed, broadcast_if_small(named.select(*IDENTITY)), IDENTITY, how).select("row.*")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.llm.documents import doc_id, store, stored, whole_text
-from tillstar.operators.joins import fits_broadcast, lookup
+from tillstar.llm.documents import broadcast_if_small, doc_id, store, stored, whole_text
+from tillstar.operators.joins import lookup
 from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.scratch import scratch_folder
 from tillstar.streaming.feeds import large_state, run_stream
@@ -23,7 +23,9 @@ from tillstar.streaming.feeds import large_state, run_stream
 DOCUMENTS = "doc_id long, text string"
 LOCATOR = ["file", "row"]
 # ``is_copy`` says that the text equals that of ``first_id``. If only its digest does, ``collision`` holds the text.
-LEDGER = "file long, row long, doc_id long, digest string, n_chars int, first_id long, is_copy boolean, collision string"
+LEDGER = (
+    "file long, row long, doc_id long, digest string, n_chars int, first_id long, is_copy boolean, collision string"
+)
 WHITE_SPACE = " \t\n\v\f\r"
 
 Digest = Callable[[Column], Column]
@@ -102,7 +104,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     packed.write.parquet(source)
     dropped = store(exact_duplicates(spark, source).where(~F.col("kept")).select(*LOCATOR))
     located = spark.read.schema(packed.schema).parquet(source).select(*_locator(), "text", "others")
-    kept = located.join(_broadcast_if_small(dropped), LOCATOR, "left_anti")
+    kept = located.join(broadcast_if_small(dropped), LOCATOR, "left_anti")
     return kept.select(*[kept["text"] if name == "text" else kept["others"][name].alias(name) for name in docs.columns])
 
 
@@ -127,7 +129,7 @@ def _located_texts(wanted: DataFrame, source: str) -> DataFrame:
     """Add the normalised ``text`` to stored locators. Only the files that they name are opened."""
     files = [row["file"] for row in wanted.select("file").distinct().collect()]
     located = wanted.sparkSession.read.schema(DOCUMENTS).parquet(source).select(*_locator(), "text")
-    found = located.where(F.col("file").isin(files)).join(_broadcast_if_small(wanted), LOCATOR)
+    found = located.where(F.col("file").isin(files)).join(broadcast_if_small(wanted), LOCATOR)
     return found.withColumn("text", _normalised())
 
 
@@ -149,7 +151,3 @@ def _locator() -> list[Column]:
     """Streams and batch reads spell the scheme of a path differently, so it is left out of the file's hash."""
     path = F.regexp_replace("_metadata.file_path", "^[^:/]+:/+", "")
     return [F.xxhash64(path).alias("file"), F.col("_metadata.row_index").alias("row")]
-
-
-def _broadcast_if_small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if fits_broadcast(table) else table

@@ -6,19 +6,18 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.documents import IDENTITY, identified, store, with_results
+from tillstar.llm.documents import IDENTITY, among, identified, store
 
 Weights = dict[str, np.ndarray]
 
 
 def bounded_sample(docs: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     """Distinct identified documents, whole, within both bounds. They are drawn by hash, so reruns draw the same."""
-    texts = identified(docs)
-    sizes = texts.select(*IDENTITY, F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes).distinct()
-    lot = [F.xxhash64(*IDENTITY), *IDENTITY]
+    sizes = identified(docs).select(*IDENTITY, F.octet_length("text").alias("size"))
+    sizes, lot = sizes.where(F.col("size") <= max_bytes).distinct(), [F.xxhash64(*IDENTITY), *IDENTITY]
     drawn = sizes.orderBy(*lot).limit(max_documents).withColumn("total", F.sum("size").over(Window.orderBy(*lot)))
     chosen = store(drawn.where(F.col("total") <= max_bytes).select(*IDENTITY))
-    return with_results(texts, chosen, "left_semi").distinct()
+    return identified(among(docs, chosen)).distinct()
 
 
 def adam(weights: Weights, gradients: Callable[[], Weights], steps: int, rate: float, decay: float = 0.0) -> None:
