@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, run_sql
 from tests.samples import frame, sale
 from tillstar.cleaning.tables import clean_sales, read_clean_star, valid_only
+from tillstar.exploration.profile import correlation_matrix
 from tillstar.models import queries
 from tillstar.models.clusters import value_clusters
 from tillstar.models.discount_response import discount_response
@@ -117,6 +118,16 @@ def test_discount_response_is_null_without_a_single_best_fit(spark):
     assert_rows(discount_response(table), [(name, 41, None, None, None, None) for name in shapes])
 
 
+@pytest.mark.parametrize(("column", "value"), [("unit_price", "499.99"), ("unit_price", "15.99"), ("qty", "7")])
+def test_a_constant_column_is_recognised_across_uneven_partitions(spark, column, value):
+    varying = ["id % 5 + 1 AS qty", "id % 97 + 1.5 AS unit_price", "id % 41 AS discount_pct", "id AS total_amount"]
+    rows = spark.range(40_000, numPartitions=13).where("pmod(hash(id), 40000) < id")
+    rows = rows.selectExpr("string(pmod(hash(id, 1), 15)) AS category", *varying).withColumn(column, F.expr(value))
+    assert discount_response(rows).where("coalesce(intercept, discount_coef, r_squared) IS NOT NULL").isEmpty()
+    undefined = correlation_matrix(rows).where("correlation IS NULL")
+    assert undefined.count() == undefined.where(f"'{column}' IN (column_a, column_b)").count() == 7
+
+
 def test_lapse_model_ranks_and_is_calibrated(spark, medium_tables, sales):
     found = queries.customer_lapse_model(spark, medium_tables).toPandas().set_index("customer_id").sort_index()
     history = sales[sales.day < MID_YEAR].groupby("customer_id")
@@ -174,12 +185,21 @@ def test_recommendations_beat_the_best_sellers(spark, medium_tables, sales):
     assert hits(offers) > 1.5 * hits(best_sellers.explode().reset_index())
 
 
-@pytest.mark.parametrize("modelled", [3, 12, 1000])
-def test_every_customer_gets_a_full_list_however_few_products_are_modelled(spark, awkward, modelled):
-    offers = recommend_products(valid_only(read_clean_star(spark, awkward)).sales, modelled=modelled)
+@pytest.mark.parametrize("block", [3, 12, 1000])
+def test_every_customer_gets_a_full_list_however_few_products_a_block_holds(spark, awkward, block):
+    offers = recommend_products(valid_only(read_clean_star(spark, awkward)).sales, products_per_block=block)
     assert_sound_offers(offers.toPandas(), valid_sales(awkward).query("day < @MID_YEAR"))
 
 
+def test_a_rare_product_in_a_large_catalogue_is_offered_on_co_purchases(spark):
+    others = [(f"C{number}-{buyer}", f"P{number}") for number in range(10_100) for buyer in range(3)]
+    anglers = [(f"angler{number}", item) for number in range(30) for item in ("rod", "reel", "line")]
+    rows = [(*pair, date(2024, 6, 1)) for pair in (*others, *anglers, ("angler0", "lure"), ("angler1", "lure"))]
+    offers = recommend_products(literal_table(spark, rows, "customer_id string, product_id string, order_date date"))
+    firsts = offers.where("product_id = 'lure' AND rank_no = 1 AND customer_id LIKE 'angler%'").select("customer_id")
+    assert_rows(firsts, [(f"angler{number}",) for number in range(2, 30)])
+
+
 @pytest.mark.parametrize(
     ("model", "cutoff", "outcome"),
     [

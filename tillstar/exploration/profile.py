@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, StructField, TimestampType
 
-from tillstar.functions.numbers import double, or_zero
+from tillstar.functions.numbers import double, or_zero, varies
 from tillstar.operators.joins import stack
 from tillstar.sources.literals import literal_table
 
@@ -99,7 +99,7 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str] = CORRELATED_COL
 
     def cell(a: str, b: str) -> Column:
         coefficient = F.try_divide(F.covar_pop(a, b), F.sqrt(F.covar_pop(a, a) * F.covar_pop(b, b)))
-        return F.struct(F.count("*").alias("row_count"), coefficient.alias("correlation"))
+        return F.struct(F.count("*").alias("row_count"), F.when(varies(a, b), coefficient).alias("correlation"))
 
     complete = table.select(*[double(name).alias(name) for name in columns]).dropna()
     cells = [

@@ -4,6 +4,9 @@ Money is added up as decimals, so totals do not depend on partitioning, and beco
 A zero or missing divisor always gives null.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -74,3 +77,8 @@ def rounded_mean(value: ColumnOrName) -> Column:
 def mean(value: ColumnOrName) -> Column:
     """Aggregate: the unrounded mean. ``avg`` would cut the mean of a decimal off at six places."""
     return ratio(F.sum(value), F.count(value))
+
+
+def varies(*values: ColumnOrName) -> Column:
+    """Aggregate: whether no value is constant. A variance cannot tell, as merging leaves it a little above zero."""
+    return reduce(and_, [F.min(value) < F.max(value) for value in values])

@@ -5,6 +5,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.numbers import varies
+
 # Predictors whose squared correlation is this close to 1 cannot be told apart.
 _COLLINEAR = 1e-10
 
@@ -19,11 +21,12 @@ def discount_response(sales: DataFrame, min_rows: int = 30) -> DataFrame:
     usable = usable.selectExpr("category", "double(discount_pct) AS d", "ln(unit_price) AS p", "double(qty) AS q")
     moments = usable.groupBy("category").agg(
         F.count("*").alias("row_count"),
+        varies(*"dpq").alias("all_vary"),
         *[F.avg(a).alias(f"mean_{a}") for a in "dpq"],
         *[F.covar_pop(a, b).alias(a + b) for a, b in combinations_with_replacement("dpq", 2)],
     )
     determinant = F.expr("dd * pp - dp * dp")
-    solvable = (F.col("row_count") >= min_rows) & (F.col("qq") > 0) & (determinant > F.expr("dd * pp") * _COLLINEAR)
+    solvable = (F.col("row_count") >= min_rows) & F.col("all_vary") & (determinant > F.expr("dd * pp") * _COLLINEAR)
     fits = moments.withColumns(
         {
             "discount_coef": F.when(solvable, F.expr("dq * pp - pq * dp") / determinant),

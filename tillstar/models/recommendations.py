@@ -1,147 +1,137 @@
 """Which products to offer each customer next.
 
-Tastes are the leading singular vectors of the customer-by-product purchase matrix, found by subspace
-iteration. Each step is one pass over the baskets, and never forms pairs of products. A customer's score
-for a product is their basket projected onto those tastes, discounted if the product has stopped selling.
-
-Tastes are learned for a bounded number of best sellers, which bounds what is broadcast and how long a
-basket can be. All other products rank behind those, by their number of buyers.
+Tastes are the leading singular vectors of the customer-by-product purchase matrix, found by subspace iteration.
+Each step joins the purchases to the products' vectors and back, and never forms pairs of products. All vectors
+stay in tables. A customer's score for a product is their basket projected onto the tastes, discounted if the
+product has stopped selling. Blocks of customers are scored against blocks of products, so every product competes.
 """
 
+import json
 from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup, stack
-from tillstar.operators.ranks import SortedRuns
+from tillstar.operators.joins import Side, lookup, salted_join
+from tillstar.operators.skew import hot_keys
 from tillstar.periods import CURRENT_YEAR
-from tillstar.sources.literals import literal_table
 from tillstar.sources.scratch import materialize
 
 TASTES = 10
-MODELLED_PRODUCTS = 10_000
 HALF_LIFE_DAYS = 180
+PRODUCTS_PER_BLOCK = 4096
+CUSTOMERS_PER_BLOCK = 16_384
 
 # Spare directions make the wanted ones converge in a few steps.
-_SPARE_DIRECTIONS = 22
+_DIRECTIONS = [f"direction_{number}" for number in range(TASTES + 22)]
 _STEPS = 4
 # The weight of plain popularity, which decides for customers whose basket reveals no taste.
 _POPULARITY_WEIGHT = 0.05
-_SCORES_PER_BLOCK = 200_000
-_OFFERS = "customer_id string, rank_no int, product_id string, score double"
+_SCORES_AT_ONCE = 200_000
+_OFFERS = pa.schema({"customer_id": pa.string(), "product_id": pa.string(), "score": pa.float64()})
 
 
 def recommend_products(
-    sales: DataFrame, cutoff: date = date(CURRENT_YEAR, 7, 1), k: int = 5, modelled: int = MODELLED_PRODUCTS
+    sales: DataFrame, cutoff: date = date(CURRENT_YEAR, 7, 1), k: int = 5, products_per_block: int = PRODUCTS_PER_BLOCK
 ) -> DataFrame:
     """The best ``k`` products that each customer has not bought, learned from the sales before ``cutoff``."""
-    spark = sales.sparkSession
     freshness = F.pow(0.5, F.datediff(F.lit(cutoff), F.max("order_date")) / HALF_LIFE_DAYS)
     purchases = sales.where(F.col("order_date") < cutoff).groupBy("customer_id", "product_id")
     purchases = materialize(purchases.agg(freshness.alias("freshness")))
     products = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"), F.avg("freshness").alias("freshness"))
-    best = products.orderBy(F.desc("buyers"), "product_id").limit(modelled).toArrow()
-    if not best.num_rows:
-        return literal_table(spark, [], _OFFERS)
-
-    slots = literal_table(spark, enumerate(best["product_id"].to_pylist()), "slot int, product_id string")
-    slotted = lookup(purchases, "customer_id", slots, "product_id")
-    baskets = slotted.groupBy("customer_id").agg(
-        F.collect_list("slot").alias("slots"), F.count_if(F.isnull("slot")).alias("other_products")
+    product_count, purchase_count = products.agg(F.count("*"), F.sum("buyers")).first()
+    # Best sellers are damped, or they alone would make up the tastes.
+    damping = F.sqrt(F.col("buyers") + (purchase_count or 0) / max(product_count, 1))
+
+    at_random = F.transform(F.lit(_DIRECTIONS), lambda direction: F.hash("product_id", direction) / 2.0**31)
+    products = products.withColumn("vector", at_random)
+    busy = hot_keys(purchases, "customer_id")
+    for _ in range(_STEPS):
+        baskets = Side(_basket_means(purchases, products, damping, _DIRECTIONS))
+        stretched = salted_join(Side(purchases, busy, "product_id"), baskets, "customer_id").groupBy("product_id")
+        stretched = stretched.agg(
+            F.count("*").alias("buyers"),
+            F.avg("freshness").alias("freshness"),
+            F.array(*map(F.sum, _DIRECTIONS)).alias("vector"),
+        )
+        products = _orthonormal(materialize(stretched.withColumn("vector", _scaled("vector", 1 / damping))))
+
+    tastes = _DIRECTIONS[:TASTES]
+    customers = _basket_means(purchases, products, damping, tastes)
+    customers = materialize(customers.select("customer_id", F.array(*tastes).alias("taste")))
+    products = products.select(
+        "product_id",
+        _scaled(F.slice("vector", 1, TASTES), damping * F.col("freshness")).alias("appeal"),
+        (F.expr("buyers * freshness") * _POPULARITY_WEIGHT / (purchase_count or 1)).alias("popularity"),
     )
-    baskets = materialize(baskets)
+    return _best_offers(customers, products, purchases, product_count // products_per_block + 1, k)
 
-    buyers = best["buyers"].to_numpy().astype(float)
-    # Best sellers are damped, or they alone would make up the tastes.
-    damping = np.sqrt(buyers + buyers.mean())[:, None]
-    offers = _best_offers(baskets, best, _learn_tastes(baskets, damping), damping, k)
-    if best.num_rows < modelled:
-        return offers
-    others = products.join(slots, "product_id", "left_anti")
-    return stack([offers, _fill_from_others(baskets, purchases, others, modelled, k)])
 
+def _basket_means(purchases: DataFrame, products: DataFrame, damping: Column, directions: list[str]) -> DataFrame:
+    vectors = products.select("product_id", _scaled("vector", 1 / damping).alias("vector"))
+    baskets = lookup(purchases, "customer_id", vectors, "product_id").groupBy("customer_id")
+    return baskets.agg(*[F.expr(f"avg(vector[{place}]) AS {name}") for place, name in enumerate(directions)])
 
-def _learn_tastes(baskets: DataFrame, damping: np.ndarray) -> np.ndarray:
-    """Orthonormal columns, a row per modelled product, spanning the strongest patterns of co-purchase."""
-    directions = np.random.default_rng(0).standard_normal((len(damping), TASTES + _SPARE_DIRECTIONS))
-    for _ in range(_STEPS):
-        stretched = _co_purchase_product(baskets, directions / damping) / damping
-        directions = np.linalg.svd(stretched, full_matrices=False).U
-    return directions[:, :TASTES]
+
+def _scaled(vector: str | Column, factor: Column) -> Column:
+    return F.transform(vector, lambda value: value * factor)
 
 
-def _co_purchase_product(baskets: DataFrame, vectors: np.ndarray) -> np.ndarray:
-    """For each product, the sum over the baskets that hold it of the basket's mean vector."""
-    shared = baskets.sparkSession.sparkContext.broadcast(np.ascontiguousarray(vectors.T))
+def _orthonormal(products: DataFrame) -> DataFrame:
+    """Turn stored vectors into the left singular vectors of their matrix. Only its Gram matrix leaves the cluster."""
+    size = len(_DIRECTIONS)
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(shared.value)
+    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = np.zeros((size, size))
         for batch in batches:
-            sizes, slots = batch["slots"].value_lengths().to_numpy(), batch["slots"].flatten().to_numpy()
-            owners = np.repeat(np.arange(len(sizes)), sizes)
-            for total, vector in zip(sums, shared.value):
-                means = np.bincount(owners, vector[slots], len(sizes)) / np.maximum(sizes, 1)
-                total += np.bincount(slots, means[owners], len(vector))
-        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.T.ravel()})
-
-    cells = baskets.select("slots").mapInArrow(partial_sums, "cell bigint, value double")
-    totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    shared.unpersist()
-    return totals["value"].to_numpy().reshape(vectors.shape)
-
-
-def _best_offers(baskets: DataFrame, best: pa.Table, tastes: np.ndarray, damping: np.ndarray, k: int) -> DataFrame:
-    buyers, freshness = best["buyers"].to_numpy(), best["freshness"].to_numpy()
-    popularity = _POPULARITY_WEIGHT * buyers / buyers.sum() * freshness
-    model = (best["product_id"].combine_chunks(), tastes / damping, (tastes * damping).T * freshness, popularity)
-    shared = baskets.sparkSession.sparkContext.broadcast(model)
-    block_rows, k = max(1, _SCORES_PER_BLOCK // best.num_rows), min(k, best.num_rows)
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product_ids, to_taste, to_product, popularity = shared.value
-        workspace = np.empty((block_rows, len(product_ids)))
-        blocks = (batch.slice(start, block_rows) for batch in batches for start in range(0, len(batch), block_rows))
-        for block in blocks:
-            sizes, slots = block["slots"].value_lengths().to_numpy(), block["slots"].flatten().to_numpy()
-            customers = np.arange(len(sizes))
-            owners = np.repeat(customers, sizes)
-            taste = np.zeros((len(sizes), to_taste.shape[1]))
-            np.add.at(taste, owners, to_taste[slots] / sizes[owners, None])
-            scores = np.matmul(taste, to_product, out=workspace[: len(sizes)])
-            np.maximum(scores, 0, out=scores)
-            scores += popularity
-            scores[owners, slots] = -np.inf
-            for rank in range(1, k + 1):
+            vectors = batch["vector"].flatten().to_numpy().reshape(-1, size)
+            gram += vectors.T @ vectors
+        yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
+
+    cells = products.select("vector").mapInArrow(partial_gram, "cell bigint, value double")
+    totals = dict(cells.groupBy("cell").sum("value").collect())
+    strengths, axes = np.linalg.eigh(np.reshape([totals.get(cell, 0.0) for cell in range(size**2)], (size, size)))
+    # With fewer products than directions, the directions that are left over become zero.
+    lengths = np.sqrt(np.where(strengths > 1e-12 * strengths[-1], strengths, np.inf))
+    rotation = F.from_json(F.lit(json.dumps((axes / lengths).T[::-1].tolist())), "array<array<double>>")
+    return products.withColumn("vector", F.transform(rotation, lambda axis: _dot(axis, F.col("vector"))))
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def _best_offers(customers: DataFrame, products: DataFrame, purchases: DataFrame, shelves: int, k: int) -> DataFrame:
+    """Each queue of customers meets each shelf of products, and takes no more than ``k`` offers each from it."""
+    queues = customers.count() // CUSTOMERS_PER_BLOCK + 1
+    shelf, queue = F.pmod(F.hash("product_id"), F.lit(shelves)), F.pmod(F.hash("customer_id"), F.lit(queues))
+    owned = purchases.groupBy("customer_id", shelf.alias("shelf")).agg(F.collect_list("product_id").alias("owned"))
+    waiting = customers.withColumns({"queue": queue, "shelf": F.explode(F.sequence(F.lit(0), F.lit(shelves - 1)))})
+    offered = products.withColumns({"shelf": shelf, "queue": F.explode(F.sequence(F.lit(0), F.lit(queues - 1)))})
+
+    def pick(buyers: pa.Table, goods: pa.Table) -> pa.Table:
+        goods = goods.sort_by("product_id")
+        appeal = goods["appeal"].combine_chunks().flatten().to_numpy().reshape(-1, TASTES)
+        offers = [_OFFERS.empty_table()]
+        for block in buyers.to_batches(_SCORES_AT_ONCE // len(goods) + 1) if len(goods) else ():
+            scores = np.maximum(block["taste"].flatten().to_numpy().reshape(-1, TASTES) @ appeal.T, 0)
+            scores += goods["popularity"].to_numpy()
+            bought = pc.index_in(block["owned"].flatten(), goods["product_id"])
+            scores[block["owned"].value_parent_indices().to_numpy(), bought.to_numpy()] = -np.inf
+            rows = np.arange(len(block))
+            for _ in range(k):
                 choice = scores.argmax(axis=1)
-                score = scores[customers, choice]
-                scores[customers, choice] = -np.inf
-                offers = {
-                    "customer_id": block["customer_id"],
-                    "rank_no": np.full(len(sizes), rank, np.int32),
-                    "product_id": product_ids.take(choice),
-                    "score": score,
-                }
-                yield pa.record_batch(offers).filter(np.isfinite(score))
-
-    return baskets.select("customer_id", "slots").mapInArrow(pick, _OFFERS)
-
-
-def _fill_from_others(baskets: DataFrame, purchases: DataFrame, others: DataFrame, modelled: int, k: int) -> DataFrame:
-    """Offers for the customers who own nearly all modelled products.
-
-    Someone who owns n of the other products is sure to find k new ones among the first n + k of them.
-    """
-    queue = SortedRuns(others.select((-F.col("buyers")).alias("rarity"), "product_id"), ["rarity", "product_id"])
-    queue = queue.numbered().select(F.col("first_position").alias("place"), "product_id")
-    short = baskets.withColumn("offered", modelled - F.size("slots")).where(F.col("offered") < k)
-    places = F.explode(F.sequence(F.lit(0), F.col("other_products") + (k - 1))).alias("place")
-    candidates = short.select("customer_id", "offered", places).join(queue, "place")
-    unowned = candidates.join(purchases, ["customer_id", "product_id"], "left_anti")
-    turn = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
-    offers = unowned.withColumn("turn", turn).where(F.col("turn") <= k)
-    offers = offers.selectExpr("customer_id", "offered + turn AS rank_no", "product_id", "double(-1 - place) AS score")
-    return offers.where(F.col("rank_no") <= k)
+                score, scores[rows, choice] = scores[rows, choice], -np.inf
+                best = pa.table([block["customer_id"], goods["product_id"].take(choice), score], schema=_OFFERS)
+                offers.append(best.filter(np.isfinite(score)))
+        return pa.concat_tables(offers)
+
+    meetings = waiting.join(owned, ["customer_id", "shelf"], "left").groupBy("queue", "shelf")
+    meetings = meetings.cogroup(offered.groupBy("queue", "shelf"))
+    offers = meetings.applyInArrow(pick, "customer_id string, product_id string, score double")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    return offers.select("customer_id", rank.alias("rank_no"), "product_id", "score").where(F.col("rank_no") <= k)
