@@ -1,10 +1,10 @@
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, plan_of
-from tests.samples import NOON, awkward_tables, customer, frame, header, sale
+from tests.samples import NOON, awkward_tables, customer, frame, header, sale, write_tables
 from tillstar.cleaning.tables import read_clean_star
 from tillstar.incremental import queries
 from tillstar.incremental.customers import build_tier_history
@@ -110,5 +110,43 @@ def test_a_late_change_turns_a_repeated_state_into_a_version(spark, tmp_path):
 
 def test_restating_twice_changes_nothing(spark, awkward, tmp_path):
     queries.monthly_revenue_restatement(spark, awkward, str(tmp_path))
+    stored = sorted(tmp_path.rglob("*"))
     again = queries.monthly_revenue_restatement(spark, awkward, str(tmp_path))
     assert_matches_sql(again, awkward, statement("incremental", "monthly_revenue_restatement"))
+    assert sorted(tmp_path.rglob("*")) == stored
+
+
+def test_a_restatement_follows_the_fact_as_it_changes(spark, awkward, tmp_path):
+    tables = awkward_tables()
+    so_far = [line for line in tables["fact_sales"] if line["order_date"] and line["order_date"] < date(2024, 6, 15)]
+    withdrawn = sale("withdrawn", day="1999-01-01", line_no=10**6)
+    earlier = write_tables(tmp_path / "earlier", **tables | {"fact_sales": [*so_far, withdrawn]})
+    for source in (earlier, awkward):
+        report = queries.monthly_revenue_restatement(spark, source, f"{tmp_path}/target")
+        assert_matches_sql(report, source, statement("incremental", "monthly_revenue_restatement"))
+
+
+@pytest.mark.parametrize(
+    ("name", "feed"), [("order_status_upsert", "order_updates"), ("customer_tier_history", "customer_updates")]
+)
+def test_changes_that_come_late_within_merged_ranges_are_applied(spark, awkward, tmp_path, name, feed):
+    tables = awkward_tables()
+    ids = [change["update_id"] for change in tables[feed]]
+    early = [change for change, number in zip(tables[feed], ids) if number % 4 or number in (min(ids), max(ids))]
+    for source in (write_tables(tmp_path / "early", **tables | {feed: early}), awkward):
+        table = getattr(queries, name)(spark, source, f"{tmp_path}/target", batches=1)
+    assert_matches_sql(table, awkward, statement("incremental", name))
+
+
+def test_a_small_batch_shuffles_none_of_the_stored_rows(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    table, plans = KeyedTable(spark, str(tmp_path), ["key"], PAIRS), []
+
+    def count(offered, known, before: dict) -> dict:
+        plans.append(plan_of(known))
+        return {"rows": before.get("rows", 0) + offered.count() - known.count()}
+
+    table.upsert(1, literal_table(spark, [(str(number), 1) for number in range(5000)], PAIRS), count)
+    table.upsert(2, literal_table(spark, [("0", 2), ("new", 2)], PAIRS), count)
+    assert table.counts(2) == {"rows": 5001}
+    assert "BroadcastHashJoin LeftSemi" in plans[1] and "hashpartitioning" not in plans[1]

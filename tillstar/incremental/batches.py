@@ -16,10 +16,19 @@ def split_at(feed: DataFrame, column: str, cutoffs: Sequence) -> dict[int, DataF
 
 
 def split_by_update_id(feed: DataFrame, batches: int) -> dict[str, DataFrame]:
-    """Cut a change feed into equal ranges of ids. A batch is named for its range, so a longer feed gets new ones."""
+    """Cut a change feed into equal ranges of ids.
+
+    A batch is named for its content: its range, its number of rows and the sum of their hashes. So it keeps its
+    name when the feed is read again, and gets a new one when a late change has slipped into its range.
+    """
     low, high = feed.agg(F.min("update_id"), F.max("update_id")).first()
     if low is None:
         return {}
     width = (high - low) // batches + 1
-    ranges = [(start, min(start + width - 1, high)) for start in range(low, high + 1, width)]
-    return {f"ids_{start}_{end}": feed.where(F.col("update_id").between(start, end)) for start, end in ranges}
+    ranges = feed.groupBy(F.expr(f"(update_id - {low}BD) DIV {width}BD").alias("number")).agg(
+        F.min("update_id"), F.max("update_id"), F.count("*"), F.sum(F.xxhash64(*feed.columns).cast("decimal(38,0)"))
+    )
+    return {
+        f"ids_{start}_{end}_{rows}_{int(hashes) % 2**64:x}": feed.where(F.col("update_id").between(start, end))
+        for _, start, end, rows, hashes in sorted(ranges.collect())
+    }

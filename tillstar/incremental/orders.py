@@ -1,7 +1,6 @@
 """Applying the order change feed to the order dimension and to the revenue that was reported from it."""
 
 from collections.abc import Mapping
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,10 @@ from tillstar.functions.numbers import decimals_as_doubles
 from tillstar.functions.rules import CANCELLED, status_flags
 from tillstar.functions.text import strip
 from tillstar.operators.dedup import first_per_key
+from tillstar.operators.joins import stack
 from tillstar.sources.keyed_table import Batch, KeyedTable
 from tillstar.sources.schemas import ORDER_STATE, SCHEMAS
+from tillstar.sources.scratch import settle
 
 
 def latest_first() -> list[Column]:
@@ -49,32 +50,38 @@ def restate_monthly_revenue(sales: DataFrame, raw_orders: DataFrame, updates: Da
     """Store monthly net revenue as first reported, restate it for ``updates``, and show both.
 
     ``sales`` is the cleaned fact, and ``updates`` is the whole feed so far. A sale earns nothing if its
-    order is cancelled or has no header, and a change counts in the month of the sale. Only the sales of
-    changed orders are priced again. A restatement always starts from the first report, so applying the
-    same feed again changes nothing.
+    order is cancelled or has no header, and a change counts in the month of the sale. Only months whose figures
+    differ from the stored ones are written, so new sales show up and an identical run stores nothing.
     """
     sales = sales.where("is_valid AND order_date IS NOT NULL")
     sales = sales.select("order_id", year_month("order_date").alias("year_month"), "total_amount")
-    booked = sales.join(_earning(starting_orders(raw_orders), "earned"), "order_id", "left").fillna({"earned": False})
+    booked = sales.join(_earning(starting_orders(raw_orders), "earned"), "order_id", "left")
+    booked = booked.join(_earning(first_per_key(updates, ["order_id"], latest_first()), "earns"), "order_id", "left")
     before = F.when(F.col("earned"), F.col("total_amount")).otherwise(0)
-    first_report = booked.groupBy("year_month").agg(
+    after = F.when(F.coalesce("earns", "earned"), F.col("total_amount")).otherwise(0)
+    months = booked.groupBy("year_month").agg(
         F.sum(before).alias("revenue_before"),
-        F.sum(before).alias("revenue_after"),
-        F.lit(0).cast("bigint").alias("changed_orders"),
+        F.sum(after).alias("revenue_after"),
+        F.count_if(after != before).alias("changed_orders"),
     )
-    table = KeyedTable(sales.sparkSession, path, ["year_month"], first_report.schema)
-    table.upsert("first_report", first_report)
+    months = settle(months)
+    table = KeyedTable(sales.sparkSession, path, ["year_month"], months.schema)
 
-    touched = booked.join(_earning(first_per_key(updates, ["order_id"], latest_first()), "earns"), "order_id")
-    after = F.when(F.col("earns"), F.col("total_amount")).otherwise(0)
-    adjustments = touched.groupBy("year_month").agg(
-        F.sum(after - before).alias("adjustment"), F.count_if(after != before).alias("changed_orders")
-    )
-    restated = table.read().select("year_month", "revenue_before").join(adjustments, "year_month")
-    restated = restated.withColumn("revenue_after", F.expr("revenue_before + adjustment"))
-    table.upsert(f"restatement_{uuid4().hex}", restated)
+    def stored() -> DataFrame:
+        return table.read().where("revenue_before IS NOT NULL")
+
+    def write(step: str, changed: DataFrame) -> None:
+        if not (changed := settle(changed)).isEmpty():
+            table.upsert(f"{step}_{table.batch_count}", changed)
+
+    rebased = months.join(stored(), ["year_month", "revenue_before"], "left_anti")
+    as_first_reported = {"revenue_after": F.col("revenue_before"), "changed_orders": F.lit(0)}
+    # A month that has lost its last valid sale stays in the table as a key without figures.
+    emptied = stored().join(months, "year_month", "left_anti").select("year_month")
+    write("first_report", stack([rebased.withColumns(as_first_reported), emptied]))
+    write("restatement", months.join(stored(), months.columns, "left_anti"))
 
-    report = table.read().withColumn("adjustment", F.expr("revenue_after - revenue_before"))
+    report = stored().withColumn("adjustment", F.expr("revenue_after - revenue_before"))
     columns = ["year_month", "revenue_before", "revenue_after", "adjustment", "changed_orders"]
     return decimals_as_doubles(report.select(*columns))
 

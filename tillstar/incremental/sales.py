@@ -1,15 +1,16 @@
 """Merging new and late sales into the cleaned fact. The outcome equals a full load of all batches."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.cleaning.tables import enrich_sales
-from tillstar.functions.numbers import double, or_zero
+from tillstar.functions.numbers import or_zero
 from tillstar.functions.rules import has_ids
-from tillstar.operators.joins import side_by_side, stack
+from tillstar.operators.joins import side_by_side
 from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.literals import literal_table
 from tillstar.sources.schemas import INT, LONG, NUMBER, SALE_COLUMNS, SCHEMAS, schema_of
@@ -47,32 +48,32 @@ def load_sales_batches(table: KeyedTable, batches: Mapping[int, DataFrame]) -> D
     for number, raw_sales in batches.items():
         if table.has_batch(number) and table.counts(number)["rows_read"] != raw_sales.count():
             raise ValueError(f"Batch {number} was merged with other rows; give the new rows a new number")
-        table.upsert(number, cleaned_lines(raw_sales), partial(_count_batch, raw_sales))
+        table.upsert(number, cleaned_lines(raw_sales), partial(_count_batch, table, raw_sales))
         counts = table.counts(number)
-        report.append((number, *[counts[name] for name in _BATCH_REPORT.names[1:]]))
+        report.append((number, *[counts[name] for name in _BATCH_REPORT.names[1:-1]], float(counts["table_amount"])))
     return literal_table(table.spark, report, _BATCH_REPORT)
 
 
-def _count_batch(raw_sales: DataFrame, offered: DataFrame, before: DataFrame) -> dict:
-    """Only the orders that both the batch and the table hold are compared; the rest is added up."""
-    stored = before.selectExpr("order_id", "line_no AS stored_line_no", "total_amount AS stored_amount")
-    replaces = F.col("line_no") < F.col("stored_line_no")
-    losing_amount = F.when(replaces, F.col("stored_amount")).otherwise(F.col("total_amount"))
+def _count_batch(table: KeyedTable, raw_sales: DataFrame, offered: DataFrame, known: DataFrame, before: dict) -> dict:
+    """Only the batch's own orders are looked up. The table's totals are carried forward, the amount as exact text."""
+    amount = F.col("total_amount")
+    if not before:
+        totals = table.read().agg(F.count("*").alias("table_rows"), or_zero(F.sum(amount)).alias("table_amount"))
+        before = totals.first()
+    stored = known.selectExpr("order_id", "line_no AS stored_line_no", "total_amount AS stored_amount")
+    is_new, replaces = F.isnull("stored_line_no"), F.col("line_no") < F.col("stored_line_no")
     tallies = [
         raw_sales.agg(F.count("*").alias("rows_read"), F.count_if(~has_ids()).alias("null_id_rows")),
-        stack([before, offered.withColumn("is_offered", F.lit(True))]).agg(
-            F.count("*").alias("rows"), F.count("is_offered").alias("offered"), F.sum("total_amount").alias("amount")
-        ),
-        offered.join(stored, "order_id").agg(
-            F.count("*").alias("known"), F.count_if(replaces).alias("replaced"), F.sum(losing_amount).alias("lost")
+        offered.join(stored, "order_id", "left").agg(
+            F.count_if(is_new).alias("inserted"),
+            F.count_if(replaces).alias("replaced"),
+            or_zero(F.sum(F.when(is_new | replaces, or_zero(amount) - or_zero("stored_amount")))).alias("gain"),
         ),
     ]
-    counts = side_by_side(tallies).withColumn("inserted", F.expr("offered - known"))
-    counts = counts.withColumns(
-        {
-            "ignored": F.expr("rows_read - null_id_rows - inserted - replaced"),
-            "table_rows": F.expr("rows - known"),
-            "table_amount": double(or_zero("amount") - or_zero("lost")),
-        }
-    )
-    return counts.select(*_BATCH_REPORT.names[1:]).first().asDict()
+    counts = side_by_side(tallies).first().asDict()
+    gain = counts.pop("gain")
+    return counts | {
+        "ignored": counts["rows_read"] - counts["null_id_rows"] - counts["inserted"] - counts["replaced"],
+        "table_rows": before["table_rows"] + counts["inserted"],
+        "table_amount": str(Decimal(str(before["table_amount"])) + gain),
+    }

@@ -80,6 +80,12 @@ def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str =
     return rows.join(figures.withColumnsRenamed(partners), same_group, how).drop(*partners.values())
 
 
+def with_keys_of(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table whose keys occur in stored ``rows``. If those are small, the table is not shuffled."""
+    wanted = rows.select(*keys)
+    return attach(table, F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct(), keys, "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matching columns by name and filling absent ones with null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

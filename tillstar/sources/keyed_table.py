@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.operators.dedup import first_per_key
-from tillstar.operators.joins import attach, fits_broadcast, stack
+from tillstar.operators.joins import attach, fits_broadcast, stack, with_keys_of
 from tillstar.operators.skew import estimated_bytes
 from tillstar.sources.files import names_in, read_record, write_record
 from tillstar.sources.literals import literal_table
@@ -25,7 +25,7 @@ from tillstar.sources.literals import literal_table
 MAX_PARTS = 8
 
 Batch = int | str
-Counter = Callable[[DataFrame, DataFrame], dict]
+Counter = Callable[[DataFrame, DataFrame, dict], dict]
 Preference = Mapping[str, Literal["lowest", "highest"]]
 
 
@@ -43,7 +43,8 @@ class KeyedTable:
         self.key, self.schema, self.prefer = list(key), schema.toNullable(), dict(prefer or {})
         names = names_in(spark, f"{path}/batches")
         self._records = {name.partition("-")[2].removesuffix(".json"): f"{path}/batches/{name}" for name in names}
-        self._parts = read_record(spark, f"{path}/batches/{names[-1]}")["parts"] if names else []
+        latest = read_record(spark, f"{path}/batches/{names[-1]}") if names else {}
+        self._parts, self._latest_counts = latest.get("parts", []), latest.get("counts", {})
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
@@ -62,9 +63,13 @@ class KeyedTable:
         if not self._parts:
             return self.read()
         on = list(on or self.key)
-        versions = attach(self._versions(self._parts), rows.select(*on).distinct(), on, "left_semi")
+        versions = with_keys_of(self._versions(self._parts), rows, on)
         return self._best(versions) if len(self._parts) > 1 else versions.drop("_part")
 
+    @property
+    def batch_count(self) -> int:
+        return len(self._records)
+
     def has_batch(self, batch: Batch) -> bool:
         return str(batch) in self._records
 
@@ -75,21 +80,23 @@ class KeyedTable:
     def upsert(self, batch: Batch, rows: DataFrame, count: Counter | None = None) -> None:
         """Merge a batch, unless it is finished already. Without a preference, it may hold one row per key.
 
-        ``count`` gets the batch's row for each key and the table before it, and returns figures to record.
+        ``count`` returns figures to record. It gets the batch's row for each key, the table's rows for those keys,
+        and the figures of the batch before.
         """
         if self.has_batch(batch):
             return
         new_part = self._write_part(self._best(rows.withColumn("_part", F.lit(0))) if self.prefer else rows)
+        offered = self._read_part(new_part)
         record = {
             "key": self.key,
             "prefer": self.prefer,
             "schema": self.schema.jsonValue(),
-            "counts": count(self._read_part(new_part), self.read()) if count else {},
+            "counts": count(offered, self.rows_matching(offered), self._latest_counts) if count else {},
             "parts": self._folded([*self._parts, new_part]),
         }
         path = f"{self.path}/batches/{len(self._records):09d}-{batch}.json"
         write_record(self.spark, path, record)
-        self._records[str(batch)], self._parts = path, record["parts"]
+        self._records[str(batch)], self._parts, self._latest_counts = path, record["parts"], record["counts"]
 
     def unused_parts(self) -> list[str]:
         """Folders that the table no longer reads. They are left for whoever manages retention."""
