@@ -9,16 +9,20 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.samples import NOON, arrow_table, awkward_tables, frame, header, sale
+from tillstar.operators import joins
+from tillstar.sources.literals import literal_table
 from tillstar.sources.parquet import read_declared, replace_table
 from tillstar.sources.schemas import SALE_COLUMNS
+from tillstar.sources.scratch import materialize
 from tillstar.streaming import matching
 from tillstar.streaming.feeds import read_feed
-from tillstar.streaming.matching import close_order_matches, keep_order_matches
+from tillstar.streaming.matching import close_order_matches, keep_order_matches, late_arrivals, pair_arrivals
 from tillstar.streaming.sales import keep_arrival_quality, keep_clean_sales
-from tillstar.streaming.totals import keep_customer_lifetime, keep_monthly_revenue
+from tillstar.streaming.totals import keep_customer_lifetime, keep_monthly_revenue, monthly_totals, reduced_headers
 
 TABLES = awkward_tables()
 LINES, HEADERS = TABLES["fact_sales"], TABLES["dim_orders"]
@@ -95,7 +99,18 @@ def test_monthly_revenue(spark, stopped_and_resumed):
     assert_rows(stopped_and_resumed(lambda feed, target: keep_monthly_revenue(feed, orders, target)), expected)
 
 
-@pytest.mark.parametrize("stop_at", [3, 4], ids=["in its first table", "in its second table"])
+def test_headers_are_reduced_before_any_shuffle_and_a_small_batch_picks_its_own(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 5000)
+    headers = reduced_headers(frame(spark, "dim_orders", [header(f"O{max(number, 999)}") for number in range(3000)]))
+    assert plan_of(headers).index("partial_count") < plan_of(headers).index("hashpartitioning")
+    columns = "order_id string, year_month int, lines long, units long, amount long"
+    batch = materialize(literal_table(spark, [("O999", 202406, 1, 2, 3)], columns))
+    totals = monthly_totals(batch, materialize(headers))
+    assert "BroadcastHashJoin LeftSemi" in plan_of(totals) and "GreaterThanOrEqual(order_id,O999)" in plan_of(totals)
+    assert_rows(totals, [(202406, "Web", 1000, 2000, 3000)])
+
+
+@pytest.mark.parametrize("stop_at", [1, 2], ids=["in its first batch", "in its second batch"])
 def test_customer_lifetime(stopped_and_resumed, stop_at):
     expected = []
     for name, lines in grouped(filter(is_valid, filter(has_ids, LINES)), lambda line: line["customer_id"]).items():
@@ -150,3 +165,32 @@ def test_order_matching(spark, tmp_path, monkeypatch):
         patch.setattr(matching, "replace_table", write_then_die)
         run([sales[50:]], [headers[20:40], headers[40:]])
     assert_rows(run([], []), pairs(sales, headers))
+
+
+def test_rows_that_come_late_are_counted_and_still_find_their_partners(spark, tmp_path):
+    week_on, minute = NOON + timedelta(7), timedelta(minutes=1)
+    sales = [
+        [sale("header late", line_no=1), sale("on time", line_no=2, received_at=week_on)],
+        [sale(name, line_no=number) for number, name in enumerate(["sale late", "both late", "lone"], 3)],
+    ]
+    headers = [
+        [header("sale late", line_no=1), header("on time", line_no=2, received_at=week_on)],
+        [header("header late", line_no=3, received_at=NOON + minute), header("both late", line_no=4)],
+    ]
+    feeds = arrive(spark, tmp_path / "s", "fact_sales", *sales), arrive(spark, tmp_path / "o", "dim_orders", *headers)
+    matches = keep_order_matches(*feeds, f"{tmp_path}/target").select("sale_line_no", "order_line_no", "matched")
+    assert_rows(matches, [(1, 3, True), (2, 2, True), (3, 1, True), (4, 4, True), (5, None, False)])
+    assert_rows(late_arrivals(spark, f"{tmp_path}/target"), [(0, 0, 0), (1, 3, 2)])
+
+
+@pytest.mark.parametrize("burst", ["sales", "headers"])
+def test_a_burst_on_one_order_is_spread_over_the_tasks(spark, as_if_large, burst):
+    arrivals = spark.range(1001).selectExpr(
+        "id AS line_no",
+        f"if((id = 0) = ('{burst}' = 'sales'), 'headers', 'sales') AS feed",
+        *("'O1' AS order_id", "timestamp_seconds(0) AS received_at", "0 AS hour", "0 AS batch"),
+        *("1 AS total_amount", "'Web' AS channel", "'Placed' AS status"),
+    )
+    pairs = pair_arrivals(materialize(arrivals), timedelta(hours=24))
+    loads = [rows for _, rows in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 1000 and max(loads) < 500

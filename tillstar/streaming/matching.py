@@ -1,19 +1,43 @@
-"""Pairing sales with their order headers as both arrive."""
+"""Pairing sales with their order headers as both arrive.
 
+Every batch is filed, with a note of the hours in which its rows were received. It is then joined with only those
+earlier batches that hold hours within its reach. For feeds that arrive in order that is one window of rows, yet a
+row that comes any time late still finds its partners. A join between two streams would drop such a row, and could
+not split an order id that turns hot while it runs.
+"""
+
+import logging
+from collections.abc import Iterable
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.sources.files import exists, names_in
+from tillstar.operators.joins import Side, salted_join, stack
+from tillstar.operators.skew import hot_keys
+from tillstar.sources.files import exists, names_in, read_record, write_record
 from tillstar.sources.literals import literal_table
 from tillstar.sources.parquet import replace_table
 from tillstar.sources.schemas import FLAG, LONG, MONEY, TEXT, schema_of
-from tillstar.streaming.feeds import large_state, run_stream, state_partitions
+from tillstar.sources.scratch import materialized
+from tillstar.streaming.feeds import run_stream
+
+log = logging.getLogger(__name__)
 
+# A pair is ``overdue`` if its sale's wait had ended before, so that the sale may be stored as unmatched too.
 MATCHES = schema_of(
-    sale_line_no=LONG, order_line_no=LONG, order_id=TEXT, total_amount=MONEY, channel=TEXT, status=TEXT, matched=FLAG
+    sale_line_no=LONG,
+    order_line_no=LONG,
+    order_id=TEXT,
+    total_amount=MONEY,
+    channel=TEXT,
+    status=TEXT,
+    matched=FLAG,
+    overdue=FLAG,
 )
+_HOUR = timedelta(hours=1)
+_BEFORE_ALL_HOURS = -(2**40)
 _WINDOWS_PER_SLOT = 16
 
 
@@ -23,24 +47,34 @@ def keep_order_matches(
     target: str,
     every: str | None = None,
     within: timedelta = timedelta(hours=24),
-    disorder: str = "1 hour",
-    partitions: int | None = None,
+    disorder: timedelta = _HOUR,
 ) -> DataFrame:
     """Append to ``target/table`` each sale with every header received ``within`` that long before or after it.
 
-    A sale without such a header is appended as unmatched once both feeds have moved past its window, or
-    by :func:`close_order_matches`. Each feed must arrive in the order of ``received_at``, give or take
-    ``disorder``; the watermarks then keep no more than about one window of rows in the state, which is
-    spread over ``partitions``.
+    A sale without such a header is appended as unmatched once the headers have moved ``disorder`` past its
+    window, or by :func:`close_order_matches`. Should a header come later still, the pair takes that row's place.
     """
-    run_stream(
-        _pair(_clocked(sales_feed, disorder), _clocked(orders_feed, disorder), within),
-        target,
-        lambda rows, number: replace_table(rows, _batch_folder(target, number)),
-        every,
-        settings=large_state(sales_feed.sparkSession) | state_partitions(partitions),
-    )
-    return stored_matches(sales_feed.sparkSession, target)
+    spark = sales_feed.sparkSession
+    notes = _notes(spark, target)
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        if number < len(notes):
+            return
+        filed = replace_table(rows.withColumn("batch", F.lit(number)), f"{target}/arrivals/{number}")
+        note = _note_of(filed, notes[-1] if notes else {}, ceil(within / _HOUR), ceil(disorder / _HOUR))
+        _match_batch(filed, [*notes, note], target, within)
+        write_record(spark, f"{target}/batches/{number:09d}.json", note)
+        notes.append(note)
+        if note["late_sales"] or note["late_headers"]:
+            log.warning("Batch %d: %d sales and %d headers came late", number, note["late_sales"], note["late_headers"])
+
+    shared = ["line_no", "order_id", "received_at", F.floor(F.unix_seconds("received_at") / 3600).alias("hour")]
+    feeds = [
+        sales_feed.select(*shared, F.lit("sales").alias("feed"), "total_amount"),
+        orders_feed.select(*shared, F.lit("headers").alias("feed"), "channel", "status"),
+    ]
+    run_stream(stack(feeds).where("order_id IS NOT NULL"), target, on_batch, every)
+    return stored_matches(spark, target)
 
 
 def close_order_matches(arrived_sales: DataFrame, target: str) -> DataFrame:
@@ -50,56 +84,93 @@ def close_order_matches(arrived_sales: DataFrame, target: str) -> DataFrame:
     batch takes their place, and no sale appears twice.
     """
     spark = arrived_sales.sparkSession
-    next_batch = max(map(int, names_in(spark, f"{target}/checkpoint/commits")), default=-1) + 1
+    next_batch = len(names_in(spark, f"{target}/batches"))
     written = stored_matches(spark, target, before_batch=next_batch)
-    sales = arrived_sales.where("order_id IS NOT NULL").withColumnRenamed("line_no", "sale_line_no")
-    waiting = sales.join(written, "sale_line_no", "left_anti").withColumn("matched", F.lit(False))
+    waiting = _unmatched(arrived_sales.where("order_id IS NOT NULL"), written)
     replace_table(waiting.to(MATCHES), _batch_folder(target, next_batch))
     return stored_matches(spark, target)
 
 
 def stored_matches(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame:
     if not exists(spark, f"{target}/table"):
-        return literal_table(spark, [], MATCHES)
+        return literal_table(spark, [], MATCHES).drop("overdue")
     rows = spark.read.schema(MATCHES).parquet(f"{target}/table")
-    return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).drop("batch")
-
-
-def _batch_folder(target: str, number: int) -> str:
-    return f"{target}/table/batch={number}"
+    rows = rows if before_batch is None else rows.where(F.col("batch") < before_batch)
+    superseded = rows.where("overdue").select("sale_line_no", F.lit(False).alias("matched"))
+    return rows.join(superseded, superseded.columns, "left_anti").select(*MATCHES.names[:-1])
 
 
-def _clocked(feed: DataFrame, disorder: str) -> DataFrame:
-    """A watermark starts at 1970, so rows stamped then or earlier would be dropped as late if not moved up."""
-    clock = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
-    return feed.withColumn("clock", clock).withWatermark("clock", disorder)
+def late_arrivals(spark: SparkSession, target: str) -> DataFrame:
+    """For each batch, how many rows of either feed came more than ``disorder``, in whole hours, behind earlier ones."""
+    counts = [(number, note["late_sales"], note["late_headers"]) for number, note in enumerate(_notes(spark, target))]
+    return literal_table(spark, counts, "batch int, late_sales bigint, late_headers bigint")
 
 
-def _pair(sales: DataFrame, headers: DataFrame, within: timedelta) -> DataFrame:
-    """The join key includes a slot of time, so an order id that keeps recurring is spread over the partitions.
+def pair_arrivals(arrivals: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs among filed rows of both feeds.
 
-    A header is filed under each slot that its window touches, which is rarely more than one.
+    The join key includes a slot of time, so an order id that keeps recurring meets only its contemporaries. A
+    header is filed under each slot that its window touches. A burst on one key is salted, in whichever feed.
     """
     reach, received = F.lit(within), F.col("received_at")
 
     def slot(instant: Column) -> Column:
         return F.floor(F.unix_seconds(instant) / max(within.total_seconds() * _WINDOWS_PER_SLOT, 1))
 
-    def close_in(time: str) -> Column:
-        return F.col(f"header.{time}").between(F.col(f"sale.{time}") - reach, F.col(f"sale.{time}") + reach)
-
-    sales = sales.where("order_id IS NOT NULL").withColumn("slot", slot(received))
-    headers = headers.withColumn("slot", F.explode(F.sequence(slot(received - reach), slot(received + reach))))
-    same_key = F.expr("sale.order_id = header.order_id AND sale.slot = header.slot")
-    # The condition on the clocks follows from the other one. It tells Spark when it may forget a row.
-    partners = same_key & close_in("received_at") & close_in("clock")
-    pairs = sales.alias("sale").join(headers.alias("header"), partners, "left")
-    return pairs.selectExpr(
-        "sale.line_no AS sale_line_no",
-        "header.line_no AS order_line_no",
-        "sale.order_id",
-        "total_amount",
-        "channel",
-        "status",
-        "header.line_no IS NOT NULL AS matched",
-    )
+    def side(feed: str, slots: Column, *columns: str) -> Side:
+        rows = arrivals.where(F.col("feed") == feed).withColumn("slot", slots)
+        rows = rows.selectExpr("concat_ws(' ', slot, order_id) AS key", *columns)
+        return Side(rows, hot_keys(rows, "key"), rows.columns[1])
+
+    of_sale = ("line_no AS sale_line_no", "order_id", "total_amount", "received_at", "hour", "batch")
+    of_header = ("line_no AS order_line_no", "channel", "status", "received_at AS header_at", "batch AS header_batch")
+    touched = F.explode(F.sequence(slot(received - reach), slot(received + reach)))
+    pairs = salted_join(side("sales", slot(received), *of_sale), side("headers", touched, *of_header), "key", "inner")
+    in_time = pairs.where(F.col("header_at").between(received - reach, received + reach))
+    return in_time.drop("key", "header_at", "received_at")
+
+
+def _match_batch(filed: DataFrame, notes: list[dict], target: str, within: timedelta) -> None:
+    """Append the pairs that the last batch completes, and the sales whose wait it ends."""
+    number, reach = len(notes) - 1, ceil(within / _HOUR)
+    waited_before, waited = notes[-2]["waiting_from"] if number else _BEFORE_ALL_HOURS, notes[-1]["waiting_from"]
+    ending = [hour for note in notes for hour in note["hours"] if waited_before <= hour < waited]
+    hours = _widened([*notes[-1]["hours"], *ending], reach)
+    folders = [f"{target}/arrivals/{batch}" for batch, note in enumerate(notes) if hours.intersection(note["hours"])]
+    nearby = filed.sparkSession.read.schema(filed.schema).parquet(*folders) if folders else filed
+    nearby = nearby.where(f"hour IN ({', '.join(map(str, hours)) or 'NULL'})")
+
+    had_ended = (F.col("batch") < number) & (F.col("hour") < waited_before)
+    with materialized(pair_arrivals(nearby, within)) as pairs:
+        completed = pairs.where(F.greatest("batch", "header_batch") == number)
+        completed = completed.withColumns({"matched": F.lit(True), "overdue": had_ended})
+        given_up = _unmatched(nearby.where((F.col("feed") == "sales") & (F.col("hour") < waited) & ~had_ended), pairs)
+        replace_table(stack([completed, given_up]).to(MATCHES), _batch_folder(target, number))
+
+
+def _note_of(filed: DataFrame, before: dict, reach: int, disorder: int) -> dict:
+    """A batch's hours, how far each feed has come, its late rows, and the first hour whose sales still wait."""
+    counts = filed.where("hour IS NOT NULL").groupBy("feed", "hour").count().toArrow().to_pylist()
+    note = {"hours": sorted({row["hour"] for row in counts})}
+    for feed in ("sales", "headers"):
+        own, latest = [row for row in counts if row["feed"] == feed], before.get(feed, _BEFORE_ALL_HOURS)
+        note[feed] = max([latest, *[row["hour"] for row in own]])
+        note[f"late_{feed}"] = sum(row["count"] for row in own if row["hour"] < latest - disorder)
+    return note | {"waiting_from": note["headers"] - disorder - reach}
+
+
+def _widened(hours: Iterable[int], reach: int) -> set[int]:
+    return {near for hour in set(hours) for near in range(hour - reach, hour + reach + 1)}
+
+
+def _unmatched(sales: DataFrame, pairs: DataFrame) -> DataFrame:
+    lone = sales.withColumnRenamed("line_no", "sale_line_no").join(pairs, "sale_line_no", "left_anti")
+    return lone.select("sale_line_no", "order_id", "total_amount", F.lit(False).alias("matched"))
+
+
+def _notes(spark: SparkSession, target: str) -> list[dict]:
+    return [read_record(spark, f"{target}/batches/{name}") for name in names_in(spark, f"{target}/batches")]
+
+
+def _batch_folder(target: str, number: int) -> str:
+    return f"{target}/table/batch={number}"

@@ -3,7 +3,7 @@
 Each batch is reduced to partial totals, which are then added to the stored rows of the same keys.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,72 +13,88 @@ from tillstar.functions.dates import year_month
 from tillstar.functions.numbers import decimals_as_doubles
 from tillstar.marts.marts import copies, header_counts
 from tillstar.marts.staging import stage_orders, valid_lines
-from tillstar.operators.joins import stack
+from tillstar.operators.joins import stack, with_keys_of
 from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.schemas import DAY, INT, LONG, TEXT, schema_of
-from tillstar.sources.scratch import materialized, settle
-from tillstar.streaming.feeds import run_stream
+from tillstar.sources.scratch import materialize, materialized, settle
+from tillstar.streaming.feeds import large_state, run_stream, state_partitions
+
+Aggregates = Mapping[str, Callable[[str], Column]]
 
 _TOTAL = DecimalType(38, 2)
 _MONTHS = schema_of(year_month=INT, channel=TEXT, line_count=LONG, units_sold=LONG, net_revenue=_TOTAL)
 _CUSTOMERS = schema_of(customer_id=TEXT, total_orders=LONG, spend=_TOTAL, first_order=DAY, last_order=DAY)
-_SEEN_ORDERS = schema_of(customer_id=TEXT, order_id=TEXT)
 
 
 def keep_monthly_revenue(feed: DataFrame, raw_orders: DataFrame, target: str, every: str | None = None) -> DataFrame:
     """Keep lines, units and net revenue per month of sale and channel in ``target/table``.
 
-    ``raw_orders`` is static and as large as the fact. Each batch first picks out the headers of its own
-    orders, which for a small batch takes a scan of the dimension but no shuffle of it.
+    ``raw_orders`` is static and as large as the fact. It is reduced once, before the stream starts, and stored in
+    the order of its ids. A batch reads the stretch that its own orders span, and a small batch shuffles none of it.
     """
     table = KeyedTable(feed.sparkSession, f"{target}/table", ["year_month", "channel"], _MONTHS)
+    headers = materialize(reduced_headers(raw_orders).sort("order_id", "channel"))
 
     def on_batch(lines: DataFrame, number: int) -> None:
         per_order = lines.groupBy("order_id", "year_month").agg(
             F.count("*").alias("lines"), F.sum("qty").alias("units"), F.sum("total_amount").alias("amount")
         )
-        headers = stage_orders(raw_orders).join(per_order, "order_id", "left_semi")
-        headers = headers.groupBy("order_id", "channel").agg(*header_counts())
-        months = per_order.join(headers, "order_id", "left").groupBy(*table.key)
-        months = months.agg(
-            F.sum(F.col("lines") * copies("order")).alias("line_count"),
-            F.sum(F.col("units") * copies("order")).alias("units_sold"),
-            F.sum(F.col("amount") * F.col("live_copies")).alias("net_revenue"),
-        )
-        table.upsert(number, _accumulated(table, settle(months), dict.fromkeys(_MONTHS.names[2:], F.sum)))
+        with materialized(per_order) as orders:
+            months = settle(monthly_totals(orders, headers))
+        table.upsert(number, _accumulated(table, months, dict.fromkeys(_MONTHS.names[2:], F.sum)))
 
     lines = valid_lines(feed).select("order_id", year_month("order_date").alias("year_month"), "qty", "total_amount")
     run_stream(lines, target, on_batch, every)
     return decimals_as_doubles(table.read())
 
 
-def keep_customer_lifetime(feed: DataFrame, target: str, every: str | None = None) -> DataFrame:
+def reduced_headers(raw_orders: DataFrame) -> DataFrame:
+    """How many headers each order has per channel. Every task counts first, so copies never meet in one."""
+    return stage_orders(raw_orders).where("order_id IS NOT NULL").groupBy("order_id", "channel").agg(*header_counts())
+
+
+def monthly_totals(orders: DataFrame, headers: DataFrame) -> DataFrame:
+    """What a batch's stored totals per order add to each month and channel."""
+    low, high = orders.agg(F.min("order_id"), F.max("order_id")).first()
+    own_headers = with_keys_of(headers.where(F.col("order_id").between(low, high)), orders, ["order_id"])
+    months = orders.join(own_headers, "order_id", "left").groupBy("year_month", "channel")
+    return months.agg(
+        F.sum(F.col("lines") * copies("order")).alias("line_count"),
+        F.sum(F.col("units") * copies("order")).alias("units_sold"),
+        F.sum(F.col("amount") * F.col("live_copies")).alias("net_revenue"),
+    )
+
+
+def keep_customer_lifetime(
+    feed: DataFrame, target: str, every: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Keep each customer's distinct orders, spend and first and last order in ``target/table``.
 
-    An order's lines can arrive months apart, so ``target/seen_orders`` lists the orders already counted.
-    It is written second: if the job stops between the two, the batch is recounted from the same list.
+    An order's lines can arrive months apart. The stream's state, on disk in ``partitions`` parts, remembers in
+    which batch each order of a customer was first seen, and a batch touches only the entries of its own orders.
     """
     spark = feed.sparkSession
     table = KeyedTable(spark, f"{target}/table", ["customer_id"], _CUSTOMERS)
-    seen = KeyedTable(spark, f"{target}/seen_orders", _SEEN_ORDERS.names, _SEEN_ORDERS)
     combine = {"total_orders": F.sum, "spend": F.sum, "first_order": F.min, "last_order": F.max}
 
-    def on_batch(lines: DataFrame, number: int) -> None:
-        per_order = lines.groupBy(*seen.key).agg(
-            F.sum("total_amount").alias("spend"),
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-        )
-        counted = seen.rows_matching(lines).withColumn("total_orders", F.lit(0))
-        with materialized(per_order.join(counted, seen.key, "left").fillna({"total_orders": 1})) as orders:
-            table.upsert(number, _accumulated(table, orders, combine))
-            seen.upsert(number, orders.where("total_orders = 1"))
-
-    run_stream(valid_lines(feed).select(*seen.key, "order_date", "total_amount"), target, on_batch, every)
+    def on_batch(rows: DataFrame, number: int) -> None:
+        # Storing the batch evaluates it even if the table has it already, which is what advances the state.
+        with materialized(_combined(rows, table.key, combine)) as customers:
+            table.upsert(number, _accumulated(table, customers, combine))
+
+    lines = valid_lines(feed).withColumn("seen_at", F.current_timestamp())
+    is_new = F.min("seen_at") == F.max("seen_at")
+    orders = lines.groupBy("customer_id", "order_id").agg(is_new.cast("bigint").alias("total_orders"))
+    sales = lines.selectExpr("customer_id", "total_amount spend", "order_date first_order", "order_date last_order")
+    settings = large_state(spark) | state_partitions(partitions)
+    run_stream(stack([orders.drop("order_id"), sales]), target, on_batch, every, "update", settings)
     return decimals_as_doubles(table.read()).withColumn("tenure_days", F.datediff("last_order", "first_order"))
 
 
-def _accumulated(table: KeyedTable, partial: DataFrame, combine: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+def _accumulated(table: KeyedTable, partial: DataFrame, combine: Aggregates) -> DataFrame:
     """The stored totals of the keys in ``partial``, with its figures folded in by each column's aggregate."""
-    both = stack([table.rows_matching(partial), partial])
-    return both.groupBy(*table.key).agg(*[aggregate(name).alias(name) for name, aggregate in combine.items()])
+    return _combined(stack([table.rows_matching(partial), partial]), table.key, combine)
+
+
+def _combined(rows: DataFrame, key: Sequence[str], combine: Aggregates) -> DataFrame:
+    return rows.groupBy(*key).agg(*[aggregate(name).alias(name) for name, aggregate in combine.items()])
