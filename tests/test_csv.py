@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tests.samples import customer, frame, sale
 from tillstar.functions.parsing import MISSING_TOKENS
-from tillstar.sources import csv
 from tillstar.sources.csv import read_csv, write_csv
 from tillstar.sources.schemas import SALE_COLUMNS, SCHEMAS
 
@@ -79,16 +78,41 @@ def test_missing_files_and_columns_are_named(spark, tmp_path):
         read_sales(spark, tmp_path, HEADER.replace("total_amount", "amount"))
 
 
-@pytest.mark.parametrize(("order_id", "is_split"), [('"a ""b"""', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_if_records_are_lines(spark, tmp_path, monkeypatch, tiny_splits, order_id, is_split):
-    monkeypatch.setattr(csv, "LARGE_FILE_BYTES", 1000)
+@pytest.mark.parametrize("order_id", ['"a ""b"""', '"a\nb"'])
+def test_a_file_is_split_whatever_its_quotes_hold(spark, tmp_path, tiny_splits, as_if_large, order_id):
     lines = "".join(f'{number},{order_id},"",,2024-01-31,{number},1,1\n' for number in range(500))
     table = read_sales(spark, tmp_path, f"line_no,{HEADER}\n{lines}")
-    assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    assert table.select(F.spark_partition_id()).distinct().count() > 1
     expected = [(order_id[1:-1].replace('""', '"'), "", None, number) for number in range(500)]
     assert_rows(table.select("order_id", "customer_id", "product_id", "qty"), expected)
 
 
+def test_records_keep_their_values_and_order_across_blocks(spark, tmp_path, tiny_splits):
+    addresses = ["Pune", 'flat "7",\r\n\nPune', "C9,Goa,Gold,25-34\n" * 150, '"\n"', '\n","\n']
+    cities = [*addresses, *random.Random(0).choices(addresses, [5, 5, 0, 5, 5], k=80)]
+    quoted = ['"' + city.replace('"', '""') + '"' for city in cities]
+    lines = [f'C{number},{city},5" screen,\r\n' for number, city in enumerate(quoted)]
+    (tmp_path / "dim_customers.csv").write_bytes("".join(["\ncustomer_id,city,tier,age_group\n", *lines]).encode())
+    table = read_csv(spark, f"{tmp_path}/dim_customers.csv", SCHEMAS["dim_customers"]).orderBy("line_no")
+    expected = [(f"C{number}", city, '5" screen', None) for number, city in enumerate(cities)]
+    assert rows_of(table.drop("line_no")) == expected
+
+
+def test_lenient_reading_keeps_misshapen_records_and_lost_decimals(spark, tmp_path):
+    content = f"{HEADER}\nshort,C\nlong,C,P,,1,1,1,more\ncut,C,P,,1.9,1.005,1.500\n"
+    expected = [
+        ("short", None, '{"record":"short,C"}'),
+        ("long", 1, '{"record":"long,C,P,,1,1,1,more"}'),
+        ("cut", 1, '{"qty":"1.9","unit_price":"1.005"}'),
+    ]
+    assert_rows(read_sales(spark, tmp_path, content, strict=False).select("order_id", "qty", "unreadable"), expected)
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="different headers"):
+        read_sales(spark, tmp_path, HEADER, ",".join(reversed(SALE_COLUMNS)))
+
+
 def test_only_an_earlier_export_is_replaced(spark, tmp_path):
     (tmp_path / "by_hand.csv").write_text("precious")
     for path in (tmp_path, tmp_path / "by_hand.csv"):

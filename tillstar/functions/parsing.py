@@ -26,3 +26,10 @@ def parse(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DateType):
         return F.when(text.rlike(_DATE), text.try_cast(data_type))
     return text.try_cast(data_type)
+
+
+def loses_digits(text: Column, data_type: DataType) -> Column:
+    """Whether the text is a number with more decimals, zeros aside, than the type keeps."""
+    if not isinstance(data_type, IntegralType | DecimalType):
+        return F.lit(False)
+    return text.rlike(rf"\.[0-9]{{{getattr(data_type, 'scale', 0)}}}0*[1-9]")

@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 def run_elt(spark: SparkSession, source: str, target: str, missing_tokens: Sequence[str] = ()) -> DataFrame:
     """Replace the five ``raw_`` tables in ``target``, define the views over them, and count all twelve.
 
-    No row is refused. A value that does not fit its type lands as null, its text in the column ``unreadable``.
+    No row is refused. A value that does not fit its type lands as null, and so do the fields that a short record
+    lacks. The column ``unreadable`` keeps the text of such values and records, and of numbers that lost decimals.
     """
     exports = read_csv_star(spark, source, strict=False, missing_tokens=missing_tokens)
     replace_load(spark, target, {f"raw_{name}": exports.table(name) for name in TABLES})

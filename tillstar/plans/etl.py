@@ -3,16 +3,18 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.cleaning.quality import band_distribution, null_checks, quality_summary, raw_sales_checks
 from tillstar.cleaning.tables import clean_star
 from tillstar.concurrency import for_each
 from tillstar.functions.numbers import double, or_zero
-from tillstar.sources.csv import OPTIONAL_COLUMNS, read_csv_star
+from tillstar.sources.csv import OPTIONAL_COLUMNS, read_csv
 from tillstar.sources.literals import literal_table
-from tillstar.sources.parquet import replace_table
+from tillstar.sources.parquet import read_raw_star, replace_table
+from tillstar.sources.schemas import SCHEMAS
+from tillstar.sources.scratch import passing_scratch_folder
 from tillstar.sources.warehouse import store_warehouse
 from tillstar.star import SALES, TABLES
 
@@ -28,12 +30,12 @@ _CONTROLS = (
 def run_etl(spark: SparkSession, source: str, target: str, missing_tokens: Sequence[str] = ()) -> DataFrame:
     """Replace the five tables in ``target`` and the reports in ``target/quality``. Returns control totals.
 
-    Every value of every export is read before anything is written, so a missing file, a missing column
+    Every export is parsed once, and before anything is replaced, so a missing file, a missing column
     or a malformed value fails the job while the old warehouse is still whole.
     """
-    raw = read_csv_star(spark, source, missing_tokens=missing_tokens)
-    read = for_each(spark, TABLES, lambda name: _inspect_export(name, raw.table(name)))
-    warehouse = store_warehouse(clean_star(raw), target)
+    with passing_scratch_folder(spark, "import") as scratch:
+        read = for_each(spark, TABLES, lambda name: _import_export(spark, name, source, scratch, missing_tokens))
+        warehouse = store_warehouse(clean_star(read_raw_star(spark, scratch)), target)
     loaded = for_each(spark, TABLES, lambda name: _inspect_load(name, warehouse.table(name)))
     for_each(spark, QUALITY_REPORTS, lambda name: _report_quality(name, warehouse.sales, target))
 
@@ -47,9 +49,16 @@ def run_etl(spark: SparkSession, source: str, target: str, missing_tokens: Seque
     return literal_table(spark, controls, _CONTROLS)
 
 
-def _inspect_export(name: str, export: DataFrame) -> dict[str, int]:
+def _import_export(
+    spark: SparkSession, name: str, source: str, scratch: str, missing_tokens: Sequence[str]
+) -> dict[str, int]:
+    """Store one export as Parquet, counting its flaws on the way."""
+    export = read_csv(spark, f"{source}/{name}.csv", SCHEMAS[name], missing_tokens=missing_tokens)
     checks = null_checks(export.columns) | (raw_sales_checks() if name == SALES else {})
-    counts = export.agg(*[check.alias(label) for label, check in checks.items()]).first().asDict()
+    seen = Observation()
+    counted = export.observe(seen, *[check.alias(label) for label, check in checks.items()])
+    counted.write.parquet(f"{scratch}/{name}.parquet")
+    counts = seen.get
     log.info("%s: %d rows and %d columns read", name, counts["rows_read"], len(export.columns))
     null_counts = {column: counts[f"null_{column}"] for column in export.columns if column not in OPTIONAL_COLUMNS}
     if nulls := {column: count for column, count in null_counts.items() if count}:

@@ -1,30 +1,26 @@
 """Headered CSV exports of the star.
 
 Files follow RFC 4180. An empty field is null and ``""`` is empty text, so a table survives the round trip
-value for value. A large file is split among tasks, unless a quoted field spans lines: deliver such a table
-as a folder of many files, as :func:`write_csv` does.
+value for value. Every file is split among tasks, also one with line breaks inside quotes.
 """
 
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.concurrency import for_each
-from tillstar.functions.parsing import parse
-from tillstar.operators.skew import estimated_bytes
+from tillstar.functions.parsing import loses_digits, parse
 from tillstar.sources.files import exists, require_replaceable
+from tillstar.sources.lines import read_records
 from tillstar.sources.schemas import SCHEMAS, TEXT, schema_of
-from tillstar.sources.scratch import materialize, settle
 from tillstar.star import TABLES, Star
 
 ROWS_PER_FILE = 1_000_000
-# A file above this size is worth an extra scan to learn whether several tasks can share it.
-LARGE_FILE_BYTES = 256 << 20
 
 _DIALECT = {
-    "header": True,
     "escape": '"',
     # The default here is the NUL character, which would then vanish from quoted fields.
     "charToEscapeQuoteEscaping": '"',
@@ -39,13 +35,15 @@ _NULL_STAND_IN = "\ufdd0\ufdd1\ufdd2"
 
 # Bookkeeping columns that an export may leave out.
 OPTIONAL_COLUMNS = ("line_no", "received_at")
-_ROWS_PER_TASK = 1 << 33
+# The whole text of a record that has too few or too many fields.
+MISSHAPEN = "record"
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = ROWS_PER_FILE) -> None:
     """Store rows as a folder of headered CSV files, by default in place of an earlier one at ``path``."""
     require_replaceable(rows.sparkSession, path)
-    rows.write.mode(mode).options(**_DIALECT, **_FORMATS, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path)
+    writer = rows.write.mode(mode).options(**_DIALECT, **_FORMATS, maxRecordsPerFile=rows_per_file)
+    writer.csv(path, header=True, lineSep="\n")
 
 
 def write_csv_star(star: Star, target: str, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -78,28 +76,27 @@ def read_csv(
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"The export {path} does not exist")
-    header = spark.read.options(**_DIALECT).csv(path).columns
+    records = read_records(spark, path)
+    header = _header(records, path)
     absent = [name for name in schema.names if name not in header]
     if required := [name for name in absent if name not in OPTIONAL_COLUMNS]:
         raise ValueError(f"The export {path} lacks the columns {', '.join(required)}")
 
-    reader = spark.read.schema(schema_of(**dict.fromkeys(header, TEXT))).options(**_DIALECT, nullValue=_NULL_STAND_IN)
-    text = reader.csv(path, multiLine=not _should_split(spark, path), enforceSchema=False, mode="FAILFAST")
-    if "line_no" in absent:
-        text = number_lines(text).withColumn("line_no", F.col("line_no").cast(TEXT))
-    if "received_at" in absent:
-        text = text.withColumn("received_at", F.lit(None).cast(TEXT))
+    places = schema_of(**dict.fromkeys([*map(str, range(len(header))), MISSHAPEN], TEXT))
+    options = _DIALECT | {"nullValue": _NULL_STAND_IN, "columnNameOfCorruptRecord": MISSHAPEN}
+    split = records.where("NOT is_header").withColumn("fields", F.from_csv("value", places.toDDL(), options))
+    stand_ins = {"line_no": F.col("line_no").cast(TEXT), "received_at": F.lit(None).cast(TEXT)}
+    fields = stand_ins | {name: F.col("fields")[str(header.index(name))] for name in header}
+    text = split.select(*[fields[name].alias(name) for name in schema.names], f"fields.{MISSHAPEN}")
     return cast_columns(text, schema, strict, missing_tokens)
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether the export has a large file, and no line that ends inside quotes."""
-    lines = spark.read.text(path)
-    if estimated_bytes(lines) <= LARGE_FILE_BYTES:
-        return False
-    in_large_files = lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)
-    unfinished = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return not in_large_files.isEmpty() and unfinished.isEmpty()
+def _header(records: DataFrame, path: str) -> list[str]:
+    first_records = records.where("is_header").select("value").distinct().collect()
+    headers = {tuple(names) for names in csv.reader(row["value"] for row in first_records)}
+    if len(headers) > 1:
+        raise ValueError(f"The files of the export {path} have different headers")
+    return list(*headers)
 
 
 def cast_columns(
@@ -107,44 +104,28 @@ def cast_columns(
 ) -> DataFrame:
     """Give text columns their declared types. Nulls pass, and so do ``missing_tokens``, as nulls.
 
-    An unreadable value fails the job if ``strict``. Otherwise it becomes null, and its text is kept as
-    JSON in the added column ``unreadable``.
+    An unreadable value, or a record in the column :data:`MISSHAPEN`, fails the job if ``strict``. Otherwise the
+    value becomes null, and the added column ``unreadable`` keeps as JSON whatever text the row does not reflect:
+    such values, such a record, and numbers that had more decimals than their type.
     """
     if missing_tokens:
         text = text.replace(list(missing_tokens), None, subset=schema.names)
-    typed = [field.name for field in schema if field.dataType != TEXT]
+    typed = {field.name: field.dataType for field in schema if field.dataType != TEXT}
     rows = text.select(
         *[parse(F.col(field.name), field.dataType).alias(field.name) for field in schema],
         *[F.col(name).alias(f"_{name}") for name in typed],
+        MISSHAPEN if MISSHAPEN in text.columns else F.lit(None).cast(TEXT).alias(MISSHAPEN),
     )
-    lost = {name: F.when(F.col(name).isNull(), F.col(f"_{name}")) for name in typed}
     if strict:
-        return rows.withColumns({name: _or_fail(name, lost[name]) for name in typed}).select(*schema.names)
-    lost_texts = F.to_json(F.struct(*[lost[name].alias(name) for name in typed]))
-    return rows.select(*schema.names, F.when(F.coalesce(*lost.values()).isNotNull(), lost_texts).alias("unreadable"))
+        unread = {name: F.when(F.isnull(name), F.col(f"_{name}")) for name in typed}
+        rows = rows.withColumns({name: _or_fail(name, unread[name], f"value in column {name}") for name in typed})
+        return rows.select(*[_or_fail(name, F.col(MISSHAPEN), "record").alias(name) for name in schema.names])
+    altered = {name: F.isnull(name) | loses_digits(F.col(f"_{name}"), data_type) for name, data_type in typed.items()}
+    lost = [*[F.when(test, F.col(f"_{name}")).alias(name) for name, test in altered.items()], F.col(MISSHAPEN)]
+    unreadable = F.when(F.coalesce(*lost).isNotNull(), F.to_json(F.struct(*lost)))
+    return rows.select(*schema.names, unreadable.alias("unreadable"))
 
 
-def _or_fail(name: str, lost_text: Column) -> Column:
-    complaint = F.raise_error(F.concat(F.lit(f"Malformed value in column {name}: "), lost_text))
+def _or_fail(name: str, lost_text: Column, what: str) -> Column:
+    complaint = F.raise_error(F.concat(F.lit(f"Malformed {what}: "), lost_text))
     return F.when(lost_text.isNull(), F.col(name)).otherwise(complaint)
-
-
-def number_lines(scan: DataFrame) -> DataFrame:
-    """Add ``file_name`` and a ``line_no`` that rises through the files, in the order of their names.
-
-    ``scan`` comes straight from a file reader. A task reads each block of a file in order, so a row is
-    placed by the rank of its block and its count within the task.
-    """
-    placed = materialize(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_row"),
-        )
-    )
-    block = ["file_name", "_block"]
-    blocks_before = F.row_number().over(Window.orderBy(*block)).cast("bigint") - 1
-    starts = placed.select(*block).distinct().withColumn("_start", blocks_before * _ROWS_PER_TASK + 1)
-    numbered = placed.join(settle(starts), block)
-    return numbered.withColumn("line_no", F.col("_start") + F.col("_row")).drop("_block", "_start", "_row")

@@ -11,7 +11,7 @@ from tillstar.concurrency import for_each
 from tillstar.functions.parsing import MISSING_TOKENS, parse
 from tillstar.operators.dedup import first_per_key
 from tillstar.operators.joins import lookup, stack
-from tillstar.sources.csv import number_lines
+from tillstar.sources.lines import number_lines
 from tillstar.sources.parquet import replace_table
 from tillstar.sources.schemas import SALE_COLUMNS, TEXT
 from tillstar.sources.scratch import materialize, settle
