@@ -30,6 +30,10 @@ def test_title_case_follows_runs_of_letters(spark):
     assert_maps(spark, text.title_case("x"), "x string", {label: label.title() for label in labels})
 
 
+def test_title_case_changes_only_letters_and_to_upper_case(spark):
+    assert_maps(spark, text.title_case("x"), "x string", {"sector Ⅳ": "Sector Ⅳ", "ǆakovo": "Ǆakovo", None: None})
+
+
 @pytest.mark.parametrize("mode", [ROUND_HALF_UP, ROUND_HALF_EVEN])
 def test_rounded_ratio_is_exact(spark, mode):
     rng = random.Random(1)

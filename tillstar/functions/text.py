@@ -21,10 +21,14 @@ def strip(text: ColumnOrName) -> Column:
 def title_case(text: ColumnOrName) -> Column:
     """Capitalise every run of letters, so that ``d'el-on-SEA`` becomes ``D'El-On-Sea``.
 
-    ``initcap`` starts a word only after a space, so each run is lent one and gives it back afterwards.
+    Anything else stays as it is. ``initcap`` would also change signs that have a case, such as Roman numerals.
     """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+
+    def capitalised(run: Column) -> Column:
+        word = F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))
+        return F.when(run.rlike(r"^\p{L}"), word).otherwise(run)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0), capitalised), "")
 
 
 def proper_name(text: ColumnOrName) -> Column:
