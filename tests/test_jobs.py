@@ -104,6 +104,8 @@ def test_all_sixteen_analyses_are_written(spark, awkward, target, tmp_path):
         stored = read_stored(spark, f"{tmp_path}/{name}")
         assert stored.count() == sizes[name]
         assert_matches_sql(stored, awkward, statement("analysis", analysis.__name__))
+    scores = pq.read_table(tmp_path / "rfm_segments")["total_rfm_score"].to_pylist()
+    assert scores == sorted(scores, reverse=True)
 
 
 def test_lookups_can_skip_stored_data(spark, target):

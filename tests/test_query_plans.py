@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import plan_of, rows_of
 from tests.samples import customer, header, product, sale, write_tables
+from tillstar import star
 from tillstar.analysis import queries as analysis
 from tillstar.bi import queries as bi
 from tillstar.cleaning import queries as cleaning
 from tillstar.kpis import queries as kpis
 from tillstar.marts import queries as marts
+from tillstar.marts.views import register_views
+from tillstar.sources.parquet import read_raw_star
 
 ORDERS = 1200
 
@@ -45,6 +48,17 @@ def test_the_fact_and_the_orders_are_each_shuffled_once(spark, even, as_if_large
     assert plan.count("hashpartitioning(order_id") == 2 and "Broadcast" not in plan
 
 
+def test_the_monthly_mart_expands_no_lines(spark, even, as_if_large):
+    assert "Expand" not in plan_of(marts.mart_monthly_revenue(spark, even))
+
+
+def test_the_views_probe_each_key_of_a_table_once(spark, even, as_if_large, monkeypatch):
+    probes = []
+    monkeypatch.setattr(star, "hot_keys", lambda table, key: probes.append((*table.inputFiles(), key)) or [])
+    register_views(read_raw_star(spark, even))
+    assert probes and len(probes) == len(set(probes))
+
+
 @pytest.mark.parametrize("query", [cleaning.wide_sales, marts.mart_sales_enriched])
 @pytest.mark.parametrize(
     ("table", "crowd"),

@@ -14,6 +14,7 @@ from tillstar.functions.dates import year_month
 from tillstar.functions.numbers import double, ratio
 from tillstar.functions.rules import list_amount
 from tillstar.marts.staging import mart_inputs
+from tillstar.operators.joins import side_by_side
 from tillstar.star import CUSTOMERS, DIMENSIONS, ORDERS, PRODUCTS, Star
 
 CUSTOMER_LABELS = ("city", "tier", "tier_rank", "age_group")
@@ -44,17 +45,26 @@ def sales_enriched(raw: Star) -> DataFrame:
 
 
 def monthly_revenue(raw: Star) -> DataFrame:
-    """Orders, customers, net revenue, mean order value and units per month. Undated lines form one row."""
-    lines = with_copy_counts(mart_inputs(raw)).joined(ORDERS, PRODUCTS, CUSTOMERS)
-    lines = _weighed(lines, copies("customer") * copies("product"))
-    months = lines.groupBy(F.trunc("order_date", "month").alias("first_day")).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        _net_revenue().alias("total_revenue"),
-        _mean_amount().alias("avg_order_value"),
-        _units().alias("units_sold"),
-    )
-    return months.select(*_month_columns("first_day"), *months.columns[1:]).orderBy("year_month")
+    """Orders, customers, net revenue, mean order value and units per month. Undated lines form one row.
+
+    Lines are summed per month and customer before they meet the customers, and then only the repeated ones.
+    """
+    star, month = with_copy_counts(mart_inputs(raw)), F.trunc("order_date", "month").alias("first_day")
+    sums = {"net": "net_amount", "billed": "total_amount * weight", "lines": "weight", "units": "qty * weight"}
+    buyers = _weighed(star.joined(ORDERS, PRODUCTS), copies("product")).groupBy(month, "customer_id")
+    buyers = buyers.agg(*[F.sum(F.expr(formula)).alias(name) for name, formula in sums.items()])
+    months = buyers.join(star.customers.where("customer_copies > 1"), "customer_id", "left").groupBy("first_day")
+    totals = [F.sum(F.col(name) * copies("customer")).alias(name) for name in sums]
+    orders = star.sales.groupBy(month).agg(F.count_distinct("order_id").alias("total_orders"))
+    report = side_by_side([months.agg(F.count("*").alias("unique_customers"), *totals), orders], ["first_day"])
+    return report.select(
+        *_month_columns("first_day"),
+        "total_orders",
+        "unique_customers",
+        double("net").alias("total_revenue"),
+        ratio("billed", "lines").alias("avg_order_value"),
+        F.col("units").alias("units_sold"),
+    ).orderBy("year_month")
 
 
 def product_performance(raw: Star) -> DataFrame:

@@ -64,9 +64,9 @@ def run_analysis_export(spark: SparkSession, warehouse: str, output: str, year:
 
     Comparisons cover the three years that end with ``year``, and recency is measured just after it.
     """
-    years = range(year - 2, year + 1)
+    years, best_first = range(year - 2, year + 1), [F.desc("total_rfm_score"), "customer_id"]
     analyses = ANALYSES | {
-        "rfm_segments": partial(rfm.rfm_segments, as_of=date(year + 1, 1, 1)),
+        "rfm_segments": lambda star: rfm.rfm_segments(star, as_of=date(year + 1, 1, 1)).orderBy(*best_first),
         "category_yoy": partial(products.category_yoy, years=years),
         "declining_customers": partial(customers.declining_customers, years=years),
     }

@@ -112,5 +112,7 @@ class Star:
     def _find_hot_keys(self, table: str, key: str) -> list:
         if table == CALENDAR or (table in self._deduplicated and key == FACT_KEYS.get(table, "order_id")):
             return []
-        # A derived fact may take a shuffle to compute, and has much the same hot keys as the stored one.
-        return hot_keys((self._stored if table == SALES else self).table(table), key)
+        if table == SALES and self._stored is not self:
+            # A derived fact may take a shuffle to compute, and has much the same hot keys as the stored one.
+            return self._stored._hot_keys(table, key)
+        return hot_keys(self.table(table), key)
