@@ -52,11 +52,11 @@ def test_feed_commands(run, command, shown):
     assert shown in run(command)
 
 
-@pytest.mark.parametrize("command", ["refresh", "etl", "elt", "bi-refresh", "analyses", "eda", "kpi"])
+@pytest.mark.parametrize("command", "refresh etl elt bi-refresh analyses eda kpi publish-dashboards".split())
 def test_batch_commands_pass_what_their_jobs_take(command):
     options = vars(cli.build_parser().parse_args([command, "from", "to"]))
     job = options.pop("job")
-    inspect.signature(job).bind(None, **{name: options[name] for name in options.keys() - {"master", "rows", "save"}})
+    inspect.signature(job).bind(None, **{name: options[name] for name in options.keys() - cli.COMMON_OPTIONS})
 
 
 def test_any_query_runs_by_name(run, awkward):

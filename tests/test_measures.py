@@ -1,24 +1,35 @@
 """The measures against their definitions, applied cell by cell to the rows in plain Python."""
 
+from calendar import monthrange
 from collections import defaultdict
+from datetime import date, timedelta
 
 import pytest
 
 from tests.compare import assert_rows, plan_of, rows_of, run_sql
 from tests.samples import calendar
-from tillstar.bi.context import GRAINS
+from tillstar.bi.context import DAY_FIELDS, GRAINS
 from tillstar.bi.measures import MEASURES
 from tillstar.bi.queries import bi_measure_query
 from tillstar.statements import with_shared_tables
 
-TIME = ("year", "quarter", "month")
-MONTHS = [day for day in calendar() if day["date"].day == 1]
+TIME = ("year", "quarter", "month", *DAY_FIELDS)
+DAYS = calendar()
 
 
 def month_of(day) -> int:
     return day.year * 12 + day.month - 1
 
 
+def back(day: date, months: int, to_month_end: bool = False) -> date:
+    year, month = divmod(month_of(day) - months, 12)
+    return date(year, month + 1, min(31 if to_month_end else day.day, monthrange(year, month + 1)[1]))
+
+
+def days_after(excluded: date, last: date) -> set[date]:
+    return {excluded + timedelta(offset + 1) for offset in range((last - excluded).days)}
+
+
 def chosen(rows: list[dict], filters: dict, *lifted: str) -> list[dict]:
     for column in filters.keys() - lifted:
         rows = [row for row in rows if row[column] in filters[column]]
@@ -44,12 +55,21 @@ def by_definition(rows: list[dict], filters: dict, ranks: bool) -> list:
     orders, buyers = len(distinct(own, "order_id")), distinct(own, "customer_id")
     leakage = None if gross is None else gross - revenue
     time_filters = {name: filters[name] for name in TIME if name in filters}
-    months = {month_of(day["date"]) for day in chosen(MONTHS, time_filters)}
-    last = max(months)
-    year_to_date = range(last - last % 12, last + 1)
+    days = {day["date"] for day in chosen(DAYS, time_filters)}
+    last, whole_months = max(days), not filters.keys() & DAY_FIELDS
+    quarter_back = back(last, 3, to_month_end=(last + timedelta(1)).day == 1)
+
+    def shifted(months: int) -> set[date]:
+        if whole_months:
+            ends = {back(day, months, to_month_end=True) for day in days}
+            return {end - timedelta(offset) for end in ends for offset in range(end.day)}
+        return {back(day, months) for day in days}
+
+    def year_to(day: date) -> set[date]:
+        return days_after(date(day.year - 1, 12, 31), day)
 
-    def earned(span, back: int = 0):
-        return total([row for row in any_time if row["year"] and month_of(row["order_date"]) + back in span])
+    def earned(span: set[date]):
+        return total([row for row in any_time if row["date"] in span])
 
     def growth(base):
         return divide((revenue or 0) - base, base) if base else None
@@ -57,7 +77,7 @@ def by_definition(rows: list[dict], filters: dict, ranks: bool) -> list:
     def rate(status: str):
         return divide(len(distinct(chosen(rows, {**filters, "status": [status]}), "order_id")), orders)
 
-    earlier = [row for row in any_time if row["order_date"] and month_of(row["order_date"]) < min(months)]
+    earlier = [row for row in any_time if row["order_date"] and row["order_date"] < min(days)]
     returning = len(buyers & distinct(earlier, "customer_id"))
     repeaters = sum(len(distinct(chosen(own, {"customer_id": [buyer]}), "order_id")) > 1 for buyer in buyers)
     rivals = defaultdict(list)
@@ -73,12 +93,12 @@ def by_definition(rows: list[dict], filters: dict, ranks: bool) -> list:
         "units": total(own, "qty"),
         "aov": divide(revenue, orders),
         "revenue_per_customer": divide(revenue, len(buyers)),
-        "revenue_py": divide(earned(months, 12), 1),
-        "revenue_ytd": divide(earned(year_to_date), 1),
-        "revenue_py_ytd": divide(earned(year_to_date, 12), 1),
-        "yoy_growth": growth(earned(months, 12)),
-        "mom_growth": growth(earned(months, 1)),
-        "revenue_3m": divide(earned(range(last - 2, last + 1)), 1),
+        "revenue_py": divide(earned(shifted(12)), 1),
+        "revenue_ytd": divide(earned(year_to(last)), 1),
+        "revenue_py_ytd": divide(earned(year_to(back(last, 12, whole_months))), 1),
+        "yoy_growth": growth(earned(shifted(12))),
+        "mom_growth": growth(earned(shifted(1))),
+        "revenue_3m": divide(earned(days_after(quarter_back, last)), 1),
         "new_customers": len(buyers) - returning,
         "returning_customers": returning,
         "retention_rate": divide(returning, len(buyers)),
@@ -98,7 +118,8 @@ def by_definition(rows: list[dict], filters: dict, ranks: bool) -> list:
 
 @pytest.fixture(scope="module")
 def rows(awkward) -> list[dict]:
-    return run_sql(awkward, with_shared_tables("FROM model_rows")).to_pylist()
+    sql = f"SELECT model_rows.*, {', '.join(DAY_FIELDS)} FROM model_rows LEFT JOIN dim_date ON date = order_date"
+    return run_sql(awkward, with_shared_tables(sql)).to_pylist()
 
 
 @pytest.mark.parametrize(
@@ -111,6 +132,10 @@ def rows(awkward) -> list[dict]:
         (["sub_category"], {"category": ["Clothing", "Pantry"], "sub_category": ["Hats", "Spares"]}, "year"),
         (["status", "tier"], {"status": ["Placed", "Returned", None], "month": [3, 10]}, None),
         (["customer_id"], {"product_id": ["P1", "P2", "P3", "P4"], "city": [None, "Pune"]}, "year"),
+        (["is_weekend", "channel"], {}, "year"),
+        (["week"], {"day_name": ["Monday", "Thursday", "Sunday"], "year": [2024]}, None),
+        (["date"], {"year": [2024], "month": [2, 3, 5]}, None),
+        ([], {"date": [date(2024, 2, 29), date(2024, 3, 30), date(2024, 3, 31)]}, None),
     ],
 )
 def test_all_measures_follow_their_definitions(spark, awkward, rows, by, slicers, grain):
@@ -127,7 +152,7 @@ def test_a_simple_request_reads_only_what_it_needs(spark, awkward):
     assert "dim_products" in plan and "dim_customers" not in plan and "distinct" not in plan
 
 
-@pytest.mark.parametrize("mistake", [{"measures": ["profit"]}, {"by": ["day_name"]}, {"grain": "week"}])
+@pytest.mark.parametrize("mistake", [{"measures": ["profit"]}, {"by": ["hour"]}, {"grain": "week"}])
 def test_unknown_names_are_refused(spark, awkward, mistake):
     with pytest.raises(ValueError, match="Unknown"):
         bi_measure_query(spark, awkward, **mistake)

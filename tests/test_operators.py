@@ -131,8 +131,18 @@ def test_scratch_tables_go_to_the_configured_folder_and_only_they_are_removed(sp
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    settings = {"spark.sql.warehouse.dir": "file:/on/one/machine"}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, *rest: settings.get(name))
+    monkeypatch.setattr(scratch, "_single_machine_root", "/on/one/machine")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(spark, "test")
+
+
+def test_a_single_machine_without_a_shared_folder_uses_its_warehouse(spark, tmp_path, monkeypatch):
+    settings = {"spark.sql.warehouse.dir": f"file:{tmp_path}"}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, *rest: settings.get(name))
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(scratch, "_single_machine_root", None)
+    assert scratch.scratch_folder(spark, "test").startswith(f"file:{tmp_path}/")

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tillstar.operators.skew import is_among
 from tillstar.star import CALENDAR, CUSTOMERS, ORDERS, PRODUCTS, SALES
 
-# The columns that can be grouped by or sliced on. The calendar offers whole months and nothing finer.
+DAY_FIELDS = ("date", "week", "day_name", "is_weekend")
+# The columns that can be grouped by or sliced on.
 FIELDS = {
     SALES: ("customer_id", "product_id"),
     ORDERS: ("channel", "status", "discount_pct"),
     PRODUCTS: ("category", "sub_category"),
-    CALENDAR: ("year", "quarter", "month", "month_start", "month_name", "quarter_label"),
+    CALENDAR: ("year", "quarter", "month", "month_start", "month_name", "quarter_label", *DAY_FIELDS),
     CUSTOMERS: ("city", "tier", "tier_rank", "age_group"),
 }
 GRAINS = {"year": ("year",), "quarter": ("year", "quarter"), "month": ("year", "quarter", "month")}
@@ -49,6 +50,11 @@ class Context:
     def columns(self) -> list[str]:
         return list(dict.fromkeys([*self.by, *self.slicers]))
 
+    @property
+    def splits_months(self) -> bool:
+        """Whether periods are any sets of days, instead of whole months."""
+        return any(column in DAY_FIELDS for column in self.columns)
+
     @property
     def period(self) -> Context:
         """The part of the context that concerns time."""

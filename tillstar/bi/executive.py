@@ -5,14 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.bi.context import GRAINS, Context
+from tillstar.bi.context import DAY_FIELDS, GRAINS, Context
 from tillstar.bi.figures import line_revenue, revenue_over_time, totals_by_levels
 from tillstar.bi.measures import measure_columns
 from tillstar.functions.dates import month_name
 from tillstar.functions.numbers import double, growth, or_zero, ratio
 from tillstar.operators.grids import fill_grid, ticks_of
 from tillstar.operators.joins import side_by_side
-from tillstar.operators.rollups import by_levels
+from tillstar.operators.rollups import by_levels, collapse_to_cells, distinct_items, level_columns
+from tillstar.sources.scratch import settle
 from tillstar.star import CALENDAR, ORDERS, PRODUCTS, Star
 
 
@@ -77,3 +78,28 @@ def time_drill(model: Star) -> DataFrame:
     return side_by_side([sums, buyers], ["level", *period]).select(
         "level", *period, *measure_columns("revenue", "units", "orders", "customers", "aov", "revenue_per_customer")
     )
+
+
+def calendar_measures(model: Star) -> DataFrame:
+    """Sales and all comparisons over time for every day, week, weekday and kind of day of each calendar year."""
+    dated = model.joined(ORDERS, CALENDAR).where("year IS NOT NULL")
+    daily = settle(dated.groupBy("order_date", "year").agg(F.sum(line_revenue()).alias("net")))
+    levels = {level: ("year", level) for level in DAY_FIELDS}
+
+    def over_time(level: str) -> DataFrame:
+        spans = revenue_over_time(daily, model.calendar, Context(levels[level]), lambda: F.col("net"))
+        return spans.withColumn("level", F.lit(level))
+
+    def distinct(ids: str, name: str) -> DataFrame:
+        rows = model.joined(CALENDAR, how="inner").withColumnRenamed("order_date", "date")
+        cells = collapse_to_cells(rows, level_columns(levels), ids, {"lines": F.lit(1)})
+        return by_levels(cells, levels, distinct_items().alias(name))
+
+    every_period = by_levels(model.calendar, levels, F.count("*").alias("days"))
+    counts = [distinct("order_id", "orders"), distinct("customer_id", "customers")]
+    label = F.coalesce(*[F.col(level).cast("string") for level in levels]).alias("label")
+    return side_by_side([every_period, *counts, *map(over_time, levels)], ["level", "year", *levels]).select(
+        *("level", "year", label),
+        *measure_columns("revenue", "orders", "customers", "revenue_py", "revenue_ytd", "revenue_py_ytd", "revenue_3m"),
+        *measure_columns("yoy_growth", "mom_growth"),
+    )

@@ -4,6 +4,7 @@
 period, or at all products, has to lift those slicers while it keeps the others.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +36,7 @@ def totals(rows: DataFrame, context: Context) -> DataFrame:
         F.sum("qty").alias("units"),
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
+        F.max("order_date").alias("last_order"),
     )
 
 
@@ -70,17 +72,30 @@ def revenue_rank(*within: str) -> Column:
     return F.when(F.col("revenue").isNotNull(), F.rank().over(Window.partitionBy(*within).orderBy(F.desc("revenue"))))
 
 
-def revenue_over_time(rows: DataFrame, calendar: DataFrame, context: Context) -> DataFrame:
+def revenue_over_time(
+    rows: DataFrame, calendar: DataFrame, context: Context, revenue: Callable[[], Column] = line_revenue
+) -> DataFrame:
     """Each group's revenue in its period and in the :data:`REVENUE_SPANS` that go with that period.
 
-    Those are the period a year and a month earlier, the year up to its last month, that span a year
-    earlier, and its last three months. Sales are summed per month once, and a small table drawn from the
-    calendar says which months feed which span, so a month without sales shifts nothing.
+    Those are the period a year and a month earlier, the year up to its end, that span a year earlier, and the
+    three months up to its end. Sales are summed once per month, or per day if periods split months. A small table
+    drawn from the calendar says which of these feed which span, so a month without sales shifts nothing.
     """
-    months = F.col("months")
-    last = F.array_max(months)
+    period, spans = context.period, _spans_of_days() if context.splits_months else _spans_of_months()
+    feeds = _periods(calendar, period).withColumns(spans).unpivot(list(period.by), list(spans), "span", "sources")
+    feeds = feeds.select(*period.by, "span", F.explode("sources").alias("source"))
+
+    dated = rows.where(replace(context.timeless, dated=True).selects())
+    source = _place_in_time(F.col("order_date"), context)
+    earned = dated.groupBy(*context.timeless.by, source.alias("source")).agg(F.sum(revenue()).alias("earned"))
+    sums = [F.sum(F.when(F.col("span") == span, F.col("earned"))).alias(span) for span in spans]
+    return earned.join(feeds, "source").groupBy(*context.by).agg(*sums)
+
+
+def _spans_of_months() -> dict[str, Column]:
+    months, last = F.array_distinct(F.transform("days", month_index)), month_index(F.array_max("days"))
     january = last - last % 12
-    spans = {
+    return {
         "revenue": months,
         "revenue_py": F.transform(months, lambda month: month - 12),
         "revenue_pm": F.transform(months, lambda month: month - 1),
@@ -88,15 +103,26 @@ def revenue_over_time(rows: DataFrame, calendar: DataFrame, context: Context) ->
         "revenue_py_ytd": F.sequence(january - 12, last - 12),
         "revenue_3m": F.sequence(last - 2, last),
     }
-    period = context.period
-    feeds = _periods(calendar, period).withColumns(spans).unpivot(list(period.by), list(spans), "span", "sources")
-    feeds = feeds.select(*period.by, "span", F.explode("sources").alias("source"))
 
-    dated = rows.where(replace(context.timeless, dated=True).selects())
-    monthly = dated.groupBy(*context.timeless.by, month_index("order_date").alias("source"))
-    monthly = monthly.agg(F.sum(line_revenue()).alias("earned"))
-    sums = [F.sum(F.when(F.col("span") == span, F.col("earned"))).alias(span) for span in spans]
-    return monthly.join(feeds, "source").groupBy(*context.by).agg(*sums)
+
+def _spans_of_days() -> dict[str, Column]:
+    """A day that a shift makes nonexistent becomes its month's last, and a day reached twice counts once."""
+    last = F.array_max("days")
+    year_back, quarter_back = F.add_months(last, -12), F.add_months(last, -3)
+    quarter_back = F.when(last == F.last_day(last), F.last_day(quarter_back)).otherwise(quarter_back)
+
+    def between(first: Column, end: Column) -> Column:
+        # A sequence of dates would go through the session's time zone, and some zones skip a day.
+        return F.transform(F.sequence(F.unix_date(first), F.unix_date(end)), lambda day: F.date_from_unix_date(day))
+
+    return {
+        "revenue": F.col("days"),
+        "revenue_py": F.array_distinct(F.transform("days", lambda day: F.add_months(day, -12))),
+        "revenue_pm": F.array_distinct(F.transform("days", lambda day: F.add_months(day, -1))),
+        "revenue_ytd": between(F.trunc(last, "year"), last),
+        "revenue_py_ytd": between(F.trunc(year_back, "year"), year_back),
+        "revenue_3m": between(F.date_add(quarter_back, 1), last),
+    }
 
 
 def customer_visits(rows: DataFrame, context: Context) -> DataFrame:
@@ -115,12 +141,13 @@ def customer_flow(visits: DataFrame, calendar: DataFrame, context: Context) -> D
     period, timeless = context.period, context.timeless
     # A buyer has one row per period by now, whatever the number of their sales.
     first_ever = F.min("earliest").over(Window.partitionBy(*timeless.by, "buyer"))
-    visits = visits.withColumn("first_month", month_index(first_ever)).where("selected")
-    cohorts = visits.groupBy(*context.by, "first_month")
+    visits = visits.withColumn("first_bought", _place_in_time(first_ever, context)).where("selected")
+    cohorts = visits.groupBy(*context.by, "first_bought")
     cohorts = cohorts.agg(F.count("*").alias("buyers"), F.count_if(F.col("orders") > 1).alias("repeaters"))
 
-    starts = _periods(calendar, period).select(*period.by, F.array_min("months").alias("period_start"))
-    newcomers = F.when(F.col("first_month") < F.col("period_start"), 0).otherwise(F.col("buyers"))
+    start = _place_in_time(F.array_min("days"), context).alias("period_start")
+    starts = _periods(calendar, period).select(*period.by, start)
+    newcomers = F.when(F.col("first_bought") < F.col("period_start"), 0).otherwise(F.col("buyers"))
     groups = attach(cohorts, starts, period.by).groupBy(*context.by)
     return groups.agg(
         F.sum("buyers").alias("customers"),
@@ -131,4 +158,8 @@ def customer_flow(visits: DataFrame, calendar: DataFrame, context: Context) -> D
 
 def _periods(calendar: DataFrame, period: Context) -> DataFrame:
     selected = calendar.where(period.selects())
-    return selected.groupBy(*period.by).agg(F.collect_set(month_index("date")).alias("months"))
+    return selected.groupBy(*period.by).agg(F.collect_set("date").alias("days"))
+
+
+def _place_in_time(day: Column, context: Context) -> Column:
+    return day if context.splits_months else month_index(day)

@@ -80,10 +80,10 @@ def evaluate(
     back past the calendar slicers, shares and ranks past the product ones, and the numerator of a status
     rate past the status. A group has a row if it has sales in a span that a time measure could cover.
     """
-    _reject_unknown("measure", measures, MEASURES)
-    _reject_unknown("grain", [grain] if grain else [], GRAINS)
+    reject_unknown("measure", measures, MEASURES)
+    reject_unknown("grain", [grain] if grain else [], GRAINS)
     context = Context(list(dict.fromkeys([*by, *GRAINS.get(grain, ())])), slicers or {}, dated=bool(grain))
-    _reject_unknown("column", context.columns, [column for columns in FIELDS.values() for column in columns])
+    reject_unknown("column", context.columns, [column for columns in FIELDS.values() for column in columns])
 
     needed = {figure for name in measures for figure in MEASURES[name][1:]}
     rows = _rows_for(model, context)
@@ -114,9 +114,10 @@ def _rows_for(model: Star, context: Context) -> DataFrame:
     wanted = list(dict.fromkeys([*_ALWAYS_READ, *context.columns]))
     dimensions = [table for table, columns in FIELDS.items() if table != SALES and set(columns) & set(wanted)]
     fixed = context.timeless.without(["status", *_WIDER_REVENUE["all_products"]])
-    return model.joined(*dimensions).where(fixed.selects()).select(*wanted)
+    rows = model.joined(*dimensions).withColumn("date", F.when(F.col("year").isNotNull(), F.col("order_date")))
+    return rows.where(fixed.selects()).select(*wanted)
 
 
-def _reject_unknown(kind: str, given: Sequence[str], known: Sequence[str]) -> None:
+def reject_unknown(kind: str, given: Sequence[str], known: Sequence[str]) -> None:
     if unknown := [name for name in given if name not in known]:
         raise ValueError(f"Unknown {kind} {', '.join(unknown)}; choose from {', '.join(known)}")

@@ -24,6 +24,11 @@ def bi_time_drill(spark: SparkSession, source: str) -> DataFrame:
     return executive.time_drill(_model(spark, source))
 
 
+def bi_calendar_measures(spark: SparkSession, source: str) -> DataFrame:
+    """Sales per day, week, weekday and weekend, beside last year's, the year to date and the last three months."""
+    return executive.calendar_measures(_model(spark, source))
+
+
 def bi_customer_retention(spark: SparkSession, source: str) -> DataFrame:
     """Who bought each month: newcomers, returners and repeat buyers."""
     return customers.customer_retention(_model(spark, source))

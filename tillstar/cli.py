@@ -17,16 +17,18 @@ from tillstar.incremental.customers import build_tier_history
 from tillstar.incremental.orders import upsert_orders
 from tillstar.incremental.sales import load_sales_batches, sales_table
 from tillstar.marts.views import register_views
-from tillstar.periods import CURRENT_YEAR
+from tillstar.periods import CURRENT_YEAR, REPORT_YEARS
 from tillstar.plans.bi_refresh import run_bi_refresh
 from tillstar.plans.elt import read_landed, run_elt
 from tillstar.plans.etl import run_etl
 from tillstar.plans.full_refresh import run_full_refresh
+from tillstar.plans.publish import NAMESPACE, run_catalog_publish, run_dashboard_publish
 from tillstar.plans.reports import KPI_REPORT, run_analysis_export, run_eda_report, run_kpi_report
 from tillstar.session import build_session
 from tillstar.sources.csv import write_csv
 from tillstar.sources.parquet import read_declared, read_stored
 from tillstar.sources.sales_files import ingest_sales_lines, read_file_lines
+from tillstar.sources.scratch import CHECKPOINT_SETTING
 from tillstar.sources.warehouse import read_warehouse
 from tillstar.star import CUSTOMERS, ORDERS, SALES, TABLES
 from tillstar.streaming.feeds import read_feed
@@ -38,17 +40,18 @@ QUERY_PACKAGES = (
     *("sources", "cleaning", "marts", "analysis", "exploration", "kpis"),
     *("bi", "incremental", "estimates", "models", "plans"),
 )
+COMMON_OPTIONS = ("master", "scratch", "rows", "save")
 
 Job = Callable[..., DataFrame]
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    job, master, rows, save = (options.pop(name) for name in ("job", "master", "rows", "save"))
+    job, master, scratch, rows, save = (options.pop(name) for name in ("job", *COMMON_OPTIONS))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
 
-    result = job(spark or build_session(master), **options)
+    result = job(spark or build_session(master, {CHECKPOINT_SETTING: scratch} if scratch else {}), **options)
     if not save:
         result.show(rows, truncate=60)
     elif save.endswith(".csv"):
@@ -67,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
         for location in locations:
             command.add_argument(location)
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument("--scratch", metavar="PATH", help="a folder for intermediate results that all can reach")
         command.add_argument("--rows", type=int, default=200, help="how many result rows to print")
         command.add_argument("--save", metavar="PATH", help="store the result at a new path, as CSV if it ends in .csv")
         return command
@@ -94,6 +98,12 @@ def build_parser() -> argparse.ArgumentParser:
         report.add_argument("--year", type=int, default=CURRENT_YEAR, help="the year to report on")
     kpi.add_argument("--prior-year", type=int, help="the year to compare with; by default the one before")
 
+    catalog = add("publish-views", run_catalog_publish, "store the views over the raw tables in the catalog", "landing")
+    catalog.add_argument("--namespace", default=NAMESPACE)
+    pages = add("publish-dashboards", run_dashboard_publish, "write the data of all dashboard pages", "model", "output")
+    pages.add_argument("--bookmarks", nargs="+", type=int, default=REPORT_YEARS, metavar="YEAR")
+    pages.add_argument("--slicers", type=json.loads, help='such as {"quarter": [4], "tier": ["Gold"]}')
+
     measures = add("measures", _measures, "evaluate BI measures", "model")
     measures.add_argument("--measures", nargs="+", choices=MEASURES, default=list(MEASURES), metavar="MEASURE")
     measures.add_argument("--by", nargs="+", default=[], metavar="COLUMN")

@@ -1,14 +1,20 @@
-"""The reporting jobs for a folder of Parquet exports: each loads the warehouse first, then reports from it.
+"""The reporting and publishing jobs for a folder of Parquet exports: each first stores the tables that it reads.
 
-Both go below ``target``, or without one to a scratch folder that lasts as long as the application.
+Tables and outputs go below ``target``, or without one to a scratch folder that lasts as long as the application.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.bi.model import build_model
 from tillstar.cleaning.tables import read_clean_star
+from tillstar.marts.catalog import VIEWED_TABLES
+from tillstar.plans.publish import NAMESPACE, run_catalog_publish, run_dashboard_publish
 from tillstar.plans.reports import REPORTED_TABLES, run_analysis_export, run_eda_report, run_kpi_report
+from tillstar.sources.loads import replace_load
+from tillstar.sources.parquet import read_raw_star
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.warehouse import store_warehouse
+from tillstar.star import TABLES
 
 
 def sql_analysis_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -26,6 +32,22 @@ def kpi_report(spark: SparkSession, source: str, target: str | None = None) -> D
     return run_kpi_report(spark, *_load_warehouse(spark, source, target))
 
 
+def warehouse_catalog_publish(
+    spark: SparkSession, source: str, target: str | None = None, namespace: str = NAMESPACE
+) -> DataFrame:
+    """Put the raw tables and the staging and mart views into the catalog, and check every column by name."""
+    raw, target = read_raw_star(spark, source), target or scratch_folder(spark, "landing")
+    replace_load(spark, target, {f"raw_{name}": raw.table(name) for name in VIEWED_TABLES})
+    return run_catalog_publish(spark, target, namespace)
+
+
+def bi_dashboard_publish(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the datasets of all dashboard pages for each year, and return their control figures."""
+    model, target = build_model(read_raw_star(spark, source)), target or scratch_folder(spark, "dashboards")
+    replace_load(spark, f"{target}/model", {name: model.table(name) for name in TABLES})
+    return run_dashboard_publish(spark, f"{target}/model", f"{target}/dashboards")
+
+
 def _load_warehouse(spark: SparkSession, source: str, target: str | None) -> tuple[str, str]:
     target = target or scratch_folder(spark, "reports")
     store_warehouse(read_clean_star(spark, source), f"{target}/warehouse", REPORTED_TABLES)

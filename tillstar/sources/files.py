@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder has none."""
     system, location = _locate(spark, folder)
