@@ -48,7 +48,8 @@ def unigram_model(byte_fallback: bool, rule: str | None) -> bytes:
 def awkward_texts() -> list[str]:
     parts = [*" \t\nabé▁😀ﬁ\xa0漢", "  ", " " * 13, "the", "<s>", "</s>", "<unk>", "<0x41>", "2024"]
     rng = random.Random(1)
-    return [*[" " * count for count in range(70)], *["".join(rng.choices(parts, k=6)) for _ in range(3000)]]
+    mixed = ["".join(rng.choices(parts, k=length)) for length in [6] * 3000 + [3000]]
+    return [*[" " * count for count in range(70)], *mixed]
 
 
 @pytest.mark.parametrize("kind", [None, (True, None), (False, None), (True, "nmt_nfkc")])

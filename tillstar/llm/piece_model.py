@@ -59,6 +59,10 @@ class PieceModel:
     def ids_of(self, kind: int) -> list[int]:
         return [number for number, piece in enumerate(self.pieces) if piece.kind == kind]
 
+    def keeps_words_apart(self) -> bool:
+        """Whether no piece reaches over a space into the next word, and a text begins as if after a space."""
+        return self.adds_prefix and not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
+
     def encoder(self) -> Tokenizer:
         """Names of control pieces, such as ``<s>``, are ordinary text to it."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())

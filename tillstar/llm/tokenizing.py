@@ -5,7 +5,9 @@ every slice while it runs. A difference stops the job. :func:`parity_mismatches`
 """
 
 import os
+import re
 from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,7 +23,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 THREADS = 2
 # An encoding takes some fifty times the memory of its text.
 ENCODED_AT_ONCE = 512 << 10
+PART_CHARS = 2048
 
+_BETWEEN_WORDS = re.compile("(?<=[!-~]) (?=[!-~])")
 _AWKWARD_TEXTS = ("", " ", " a  b ", "a\tb\n\nc\r\n", "<s></s><unk><0x41>", "éﬁ \U0001f9ea\0", "a" + " " * 37 + "b")
 
 
@@ -33,9 +37,15 @@ class PieceCodec:
         self._model = PieceModel.parse(serialized)
         self._encoder, self._decoder = self._model.encoder(), self._model.decoder()
         self._original = sentencepiece.SentencePieceProcessor(model_proto=serialized)
+        self._may_cut = self._model.keeps_words_apart()
 
     def encode(self, texts: Sequence[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._encoder.encode_batch_fast(texts, add_special_tokens=False)]
+        """A long text is encoded in parts where that gives the same ids, which bounds the memory that it takes."""
+        parts = [self._parts(text) for text in texts]
+        flat = list(chain.from_iterable(parts))
+        batches = (flat[rows] for rows in slices(pa.array(flat, pa.string()), ENCODED_AT_ONCE))
+        encoded = (encoding.ids for batch in batches for encoding in self._encoder.encode_batch_fast(batch))
+        return [list(chain.from_iterable(islice(encoded, len(own)))) for own in parts]
 
     def decode(self, encodings: Sequence[Sequence[int]]) -> list[str]:
         texts = self._decoder.decode_batch(encodings, skip_special_tokens=False)
@@ -53,6 +63,13 @@ class PieceCodec:
         """Every piece as a text of its own, and some awkward ones."""
         return [*_AWKWARD_TEXTS, *[piece.text.replace(MARKER, " ") for piece in self._model.pieces]]
 
+    def _parts(self, text: str) -> list[str]:
+        parts, start = [], 0
+        while self._may_cut and (space := _BETWEEN_WORDS.search(text, start + PART_CHARS)):
+            parts.append(text[start : space.start()])
+            start = space.end()
+        return [*parts, text[start:]]
+
     def _begins_with_prefix(self, ids: Sequence[int]) -> bool:
         pieces = (self._model.pieces[number] for number in ids if number < len(self._model.pieces))
         first = next((piece.text for piece in pieces if piece.kind != CONTROL), "")
