@@ -34,6 +34,8 @@ MENU = "".join(f'<li><a href="/{number}">Section number {number}</a>' for number
         "<article>" + BODY.replace("<h2>", f'<div class="ad-slot"><p>{OTHER}</p></div><h2>') + "</article>",
         "<article>" + BODY.replace("<h1>Title</h1>", "<header><h1>Title</h1><p>By somebody</p></header>"),
         f"<div><h1>Title</h1><p>{FIRST}</div><div><h2>Next</h2><p>{SECOND}<p>End.</div><div><p>Imprint</div>",
+        f"<div><p>{OTHER}</div><div>{BODY}</div><div><h3>Replies</h3>" + f"<div><b>Ann</b><p>{OTHER * 3}</div>" * 3,
+        "<div>" + BODY.replace("</h1>", "</h1></div><div>") + "</div><div><p>Imprint</div>",
     ],
     ids=lambda page: page[:24],
 )
@@ -46,6 +48,11 @@ def test_blocks_are_decoded_and_tidied():
     assert main_text(page) == "a&b <p> é bold line\n\none\n\ntwo\n\nx < y"
 
 
+def test_a_box_between_paragraphs_does_not_end_the_article():
+    page = f"<div><p>{FIRST}<p>{FIRST}<div><p>Box</div><p>End.</div><div><p>Imprint</div>"
+    assert main_text(page) == f"{FIRST}\n\n{FIRST}\n\nBox\n\nEnd."
+
+
 def test_lines_run_from_the_surge_to_the_dive():
     lengths = [30, 0, 0, 0, 5, 0, 200, 0, 0, 3, 0, 0, 0, 60]
     assert [length for length in lengths[surge_to_dive(lengths, 3, 86)] if length] == [5, 200, 3]

@@ -4,7 +4,7 @@ With the markup stripped, text lengths are summed over a window that slides down
 a surge of that sum, which lasts until the sum dives to zero. What lies between surge and dive is kept.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from itertools import accumulate, groupby
 
 import pyarrow as pa
@@ -16,8 +16,10 @@ from tillstar.llm.markup import text_lines
 WINDOW_LINES = 3
 # A window with this many characters is a surge. On a page without any, the fullest window is.
 SURGE_CHARS = 86
-# An article can fall into several stretches. Those with less than this share of the heaviest are not its ends.
-STRETCH_SHARE = 0.4
+# The surge with the most text is the article, where text under a headline counts so many times.
+HEADLINE_WEIGHT = 4
+# The article goes on in a surge right beside it that has this share of its text.
+SEQUEL_SHARE = 0.4
 
 
 def extract_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> DataFrame:
@@ -38,19 +40,37 @@ def extract_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_
 
 def main_text(html: str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
     lines = text_lines(html, gap=window_lines)
-    return "\n\n".join(filter(None, lines[surge_to_dive([len(line) for line in lines], window_lines, surge_chars)]))
+    headlines = {number for number, line in enumerate(lines) if line.is_headline}
+    article = surge_to_dive([len(line.text) for line in lines], window_lines, surge_chars, headlines)
+    return "\n\n".join(line.text for line in lines[article] if line.text)
 
 
-def surge_to_dive(lengths: Sequence[int], window_lines: int, surge_chars: int) -> slice:
-    """The lines from the first surge to the last dive.
+def surge_to_dive(
+    lengths: Sequence[int], window_lines: int, surge_chars: int, headlines: Set[int] = frozenset()
+) -> slice:
+    """The lines from the article's surge to its dive.
 
-    A surge begins where the sum starts to rise, so that a short headline before the first paragraph is kept.
+    A surge begins where the sum starts to rise, so that short lines before the first long one are kept.
     """
     before = [0, *accumulate([*lengths, *[0] * window_lines])]
     sums = [before[line + window_lines] - before[line] for line in range(len(lengths))]
-    threshold = min(surge_chars, max(sums, default=0))
     stretches = [list(lines) for filled, lines in groupby(range(len(sums)), lambda line: sums[line] > 0) if filled]
-    surges = [(lines[0], lines[-1] + 1) for lines in stretches if max(sums[line] for line in lines) >= threshold]
-    heaviest = max((before[dive] - before[surge] for surge, dive in surges), default=0)
-    heavy = [(surge, dive) for surge, dive in surges if before[dive] - before[surge] >= STRETCH_SHARE * heaviest]
-    return slice(heavy[0][0], heavy[-1][1]) if heavy else slice(0)
+    if not stretches:
+        return slice(0)
+    threshold = min(surge_chars, max(sums))
+    sizes = [before[lines[-1] + 1] - before[lines[0]] for lines in stretches]
+    weights = [
+        size * (HEADLINE_WEIGHT if headlines & set(lines) else max(sums[line] for line in lines) >= threshold)
+        for size, lines in zip(sizes, stretches)
+    ]
+    first = last = heaviest = weights.index(max(weights))
+
+    def goes_on(sequel: int, upper: int) -> bool:
+        side_by_side = stretches[upper + 1][0] - stretches[upper][-1] <= 2 * window_lines
+        return side_by_side and weights[sequel] >= SEQUEL_SHARE * sizes[heaviest]
+
+    while first > 0 and not headlines & set(stretches[first]) and goes_on(first - 1, first - 1):
+        first -= 1
+    while last + 1 < len(stretches) and goes_on(last + 1, last):
+        last += 1
+    return slice(stretches[first][0], stretches[last][-1] + 1)

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 # HTML elements, by what they do to the text in them.
 LAYOUT = frozenset("html body main article section div center td header footer nav aside form dialog".split())
@@ -37,6 +38,8 @@ FURNITURE_NAMES = ADVERT_NAMES | {
 HEADER_NAMES = frozenset({"header", "head"})
 # A block is a menu if this share of its text lies in links.
 MENU_LINK_SHARE = 0.7
+# A box between two paragraphs is an inset if it takes no more lines than so many gaps.
+INSET_GAPS = 3
 
 # A comment, a tag or a declaration. One that is never closed runs to the end, so no page takes more than linear time.
 _MARKUP = re.compile(
@@ -67,19 +70,35 @@ class _Element:
     in_main: bool = False
 
 
-def text_lines(html: str, gap: int) -> list[str]:
-    """The blocks of a page in order, with ``gap`` blank lines at each edge of a layout element that holds blocks."""
+class Line(NamedTuple):
+    text: str = ""
+    is_headline: bool = False
+
+
+def text_lines(html: str, gap: int) -> list[Line]:
+    """The blocks of a page in order, with ``gap`` blank lines at each edge of a layout element that holds blocks.
+
+    No edge parts a headline from what follows it, or the paragraphs around a box that is set into them.
+    """
     page = _Page()
     page.read(html)
     page.settle()
     blocks = [(element, text) for element, text in page.blocks if not text or _is_content(element)]
     marked = _marked_region([block for block in blocks if block[1]])
-    lines = []
+    lines, last_paragraph = [], {}
     for element, text in blocks:
-        if text:
-            lines.append(text if not marked or getattr(element, marked) else "")
-        elif element.holds and not element.suspect and not (marked and getattr(element.parent, marked)):
-            lines += [""] * gap
+        if not text:
+            is_edge = element.holds and not element.suspect and not (marked and getattr(element.parent, marked))
+            lines += [Line()] * gap if is_edge and not (lines and lines[-1].is_headline) else []
+        elif marked and not getattr(element, marked):
+            lines.append(Line())
+        else:
+            if element.tag == "p" and element.parent.tag not in ("html", "body"):
+                inset = slice(last_paragraph.get(element.parent, len(lines)), None)
+                if len(lines) - inset.start <= INSET_GAPS * gap:
+                    lines[inset] = [line for line in lines[inset] if line.text]
+                last_paragraph[element.parent] = len(lines) + 1
+            lines.append(Line(text, element.tag == "h1"))
     return lines
 
 
