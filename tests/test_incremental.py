@@ -46,6 +46,16 @@ def test_a_keyed_table_acts_like_a_dictionary_while_its_parts_are_folded(spark,
     assert_rows(reopened.rows_matching(asked), [(None, 7)])
 
 
+def test_a_writer_removes_its_own_folded_parts_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 1)
+    monkeypatch.setattr(keyed_table, "READABLE_VERSIONS", 1)
+    KeyedTable(spark, str(tmp_path), ["key"], PAIRS).upsert(0, literal_table(spark, [("0", 0)], PAIRS))
+    (from_an_earlier_run,), table = (tmp_path / "parts").iterdir(), KeyedTable.open(spark, str(tmp_path))
+    for batch in (1, 2):
+        table.upsert(batch, literal_table(spark, [(str(batch), batch)], PAIRS))
+    assert table.unused_parts() == [str(from_an_earlier_run)] and table.read().count() == 3
+
+
 def test_a_few_late_rows_compete_with_a_large_table_by_its_preference(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     table = KeyedTable(spark, str(tmp_path), ["key"], PAIRS, prefer={"value": "lowest"})

@@ -3,17 +3,18 @@
 import logging
 import time
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.cleaning.tables import valid_only
 from tillstar.functions.numbers import double, or_zero
 from tillstar.periods import CURRENT_YEAR
 from tillstar.plans.elt import run_elt
 from tillstar.plans.etl import run_etl
 from tillstar.plans.reports import run_eda_report, run_kpi_report
 from tillstar.sources.literals import literal_table
+from tillstar.sources.scratch import settle
 from tillstar.sources.warehouse import read_warehouse
 from tillstar.star import ORDERS
 
@@ -43,30 +44,39 @@ def run_full_refresh(
     """
     warehouse = f"{target}/warehouse"
 
+    @cache
+    def reported() -> DataFrame:
+        """One join gives the control totals of both reports."""
+        return settle(_totals(read_warehouse(spark, warehouse).joined(ORDERS), "is_valid"))
+
     def etl() -> DataFrame:
         run_etl(spark, source, warehouse, missing_tokens)
-        return read_warehouse(spark, warehouse).sales
+        return _totals(read_warehouse(spark, warehouse).sales)
 
     def elt() -> DataFrame:
         run_elt(spark, source, f"{target}/landing", missing_tokens)
-        return spark.table("mart_sales_enriched")
+        return _totals(spark.table("mart_sales_enriched"))
 
     def eda() -> DataFrame:
         run_eda_report(spark, warehouse, f"{target}/eda")
-        return read_warehouse(spark, warehouse).joined(ORDERS)
+        return reported()
 
     def kpi() -> DataFrame:
         run_kpi_report(spark, warehouse, f"{target}/kpi", year)
-        return valid_only(read_warehouse(spark, warehouse)).joined(ORDERS)
+        return reported().where("is_valid")
 
     outcomes = []
     for number, (stage, run) in enumerate({"etl": etl, "elt": elt, "eda": eda, "kpi": kpi}.items(), 1):
         started = time.monotonic()
         try:
-            rows, amount = run().agg(F.count("*"), double(or_zero(F.sum("total_amount")))).first()
+            rows, amount = run().agg(or_zero(F.sum("rows")), double(or_zero(F.sum("amount")))).first()
         except Exception as cause:
             log.error("Stage %d, %s, failed: %s", number, stage, cause)
             raise StageFailed(stage) from cause
         log.info("Stage %d, %s, completed in %.1f s over %d sales", number, stage, time.monotonic() - started, rows)
         outcomes.append((number, stage, "completed", rows, amount))
     return literal_table(spark, outcomes, _OUTCOMES)
+
+
+def _totals(sales: DataFrame, *by: str) -> DataFrame:
+    return sales.groupBy(*by).agg(F.count("*").alias("rows"), F.sum("total_amount").alias("amount"))

@@ -1,7 +1,7 @@
 """Small file operations on whichever file system a path belongs to."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -61,6 +61,23 @@ def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[st
         system.cancelDeleteOnExit(made_here)
 
 
+class OwnFolders:
+    """Gives out new names inside a folder, and can remove those again, but nothing else."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self._parent, self._locations = spark, parent, {}
+
+    def new_name(self) -> str:
+        name = uuid4().hex
+        self._locations[name] = _locate(self._spark, f"{self._parent}/{name}")
+        return name
+
+    def remove_all_but(self, needed: Collection[str]) -> None:
+        for name in self._locations.keys() - needed:
+            system, made_here = self._locations.pop(name)
+            system.delete(made_here, True)
+
+
 def read_record(spark: SparkSession, path: str) -> dict:
     system, location = _locate(spark, path)
     stream = system.open(location)

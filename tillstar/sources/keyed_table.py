@@ -7,9 +7,9 @@ is never applied twice. Reading picks each key's row from the parts. A table has
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,13 @@ from pyspark.sql.types import StructType
 from tillstar.operators.dedup import first_per_key
 from tillstar.operators.joins import attach, fits_broadcast, stack, with_keys_of
 from tillstar.operators.skew import estimated_bytes
-from tillstar.sources.files import names_in, read_record, write_record
+from tillstar.sources.files import OwnFolders, names_in, read_record, write_record
 from tillstar.sources.literals import literal_table
 
 # With more parts than this, the newest ones are folded into one.
 MAX_PARTS = 8
+# A writer removes a part of its own once it has been out of use for so many batches, which gives readers time.
+READABLE_VERSIONS = 8
 
 Batch = int | str
 Counter = Callable[[DataFrame, DataFrame, dict], dict]
@@ -45,6 +47,7 @@ class KeyedTable:
         self._records = {name.partition("-")[2].removesuffix(".json"): f"{path}/batches/{name}" for name in names}
         latest = read_record(spark, f"{path}/batches/{names[-1]}") if names else {}
         self._parts, self._latest_counts = latest.get("parts", []), latest.get("counts", {})
+        self._written, self._recent = OwnFolders(spark, f"{path}/parts"), deque(maxlen=READABLE_VERSIONS)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
@@ -97,9 +100,11 @@ class KeyedTable:
         path = f"{self.path}/batches/{len(self._records):09d}-{batch}.json"
         write_record(self.spark, path, record)
         self._records[str(batch)], self._parts, self._latest_counts = path, record["parts"], record["counts"]
+        self._recent.append(self._parts)
+        self._written.remove_all_but({part for version in self._recent for part in version})
 
     def unused_parts(self) -> list[str]:
-        """Folders that the table no longer reads. They are left for whoever manages retention."""
+        """Folders that the table no longer reads. Those of earlier runs are left for whoever manages retention."""
         stored = names_in(self.spark, f"{self.path}/parts")
         return [f"{self.path}/parts/{part}" for part in stored if part not in self._parts]
 
@@ -138,6 +143,6 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/parts/{part}")
 
     def _write_part(self, rows: DataFrame) -> str:
-        part = uuid4().hex
+        part = self._written.new_name()
         rows.to(self.schema).write.parquet(f"{self.path}/parts/{part}")
         return part
