@@ -6,13 +6,17 @@ of a corpus, and bounded cells let it read longer windows than it was trained on
 Arrays are laid out by step first and by window last. Tag 0 is the outside tag.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
 
 from tillstar.llm.learning import Weights, random_weights
 
+WINDOWS_AT_ONCE = 1000
+
 
 @dataclass(frozen=True)
 class LstmCrf:
@@ -34,68 +38,70 @@ class LstmCrf:
 
     def decode(self, symbols: np.ndarray) -> np.ndarray:
         """The best tags of each window."""
-        emissions, transitions = self.emissions(self._read(symbols)), self.weights["transitions"]
+        transitions, tags = self.weights["transitions"], np.zeros_like(symbols, np.uint8)
         # Where no tag can make up, by its transitions, for what it loses against outside, the best path is known.
         gains = np.maximum(transitions.max(axis=0) - transitions[0, 0], 0)
         gains += np.maximum(transitions[:, 0] - transitions[0, 0], 0)
-        contested = ((emissions[:, 1:] + gains[1:, None]).max(axis=1) >= emissions[:, 0]).any(axis=0)
-        tags = np.zeros(symbols.shape, np.uint8)
-        if contested.any():
-            tags[:, contested] = viterbi(emissions.compress(contested, axis=2), transitions)
+        waiting, scores = [], []
+        for first in range(0, symbols.shape[1], WINDOWS_AT_ONCE):
+            emissions = self.emissions(symbols[:, first : first + WINDOWS_AT_ONCE])
+            leads = reduce(np.maximum, (step[1:] - step[0] for step in emissions))
+            contested = np.flatnonzero((leads + gains[1:, None] >= 0).any(axis=0))
+            waiting += (first + contested).tolist()
+            scores.append(emissions.take(contested, axis=2))
+            if len(waiting) >= WINDOWS_AT_ONCE or first + WINDOWS_AT_ONCE >= symbols.shape[1]:
+                tags[:, waiting] = viterbi(np.concatenate(scores, axis=2), transitions)
+                waiting, scores = [], []
         return tags
 
-    def emissions(self, tape: np.ndarray) -> np.ndarray:
-        output = self.weights["output"]
-        states = tape[1:, :, : output.shape[2]]
-        scores = output[0] @ states[:, 0]
-        scores += output[1] @ states[::-1, 1]
-        scores += self.weights["bias"]
+    def emissions(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
+        """Every tag's score at every step. The ``tape`` gets what the gradients need, direction by direction."""
+        symbols, output = symbols.astype(np.intp, order="C"), self.weights["output"]
+        scores = np.empty((len(symbols), output.shape[1], symbols.shape[1]), output.dtype)
+        bias = self.weights["bias"].repeat(symbols.shape[1], axis=1)
+        for step, state in zip(scores, self._read(0, symbols, tape), strict=True):
+            np.add(output[0] @ state, bias, out=step)
+        for step, state in zip(scores[::-1], self._read(1, symbols[::-1], tape), strict=True):
+            step += output[1] @ state
         return scores
 
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
         """The mean negative log-likelihood of the windows' tags, and its gradients."""
-        steps = []
-        tape = self._read(symbols, steps)
-        lstm, output = self.weights["lstm"], self.weights["output"]
-        hidden = output.shape[2]
-        loss, d_emissions, d_transitions = crf_loss(self.emissions(tape), self.weights["transitions"], tags)
-
-        d_both = np.stack([d_emissions, d_emissions[::-1]], axis=1)
-        d_gates = _back_through_time(output.mT @ d_both, lstm[:, :, :hidden], *map(np.stack, zip(*steps)))
+        tape, lstm, output = [], self.weights["lstm"], self.weights["output"]
+        loss, d_emissions, d_transitions = crf_loss(self.emissions(symbols, tape), self.weights["transitions"], tags)
+        inputs, gates, cells, states = (np.stack(np.split(np.stack(part), 2), axis=1) for part in zip(*tape))
+
+        hidden, d_both = output.shape[2], np.stack([d_emissions, d_emissions[::-1]], axis=1)
+        d_gates = _back_through_time(output.mT @ d_both, lstm[:, :, :hidden], gates, cells)
         d_inputs = lstm[:, :, hidden:-1].mT @ d_gates
         d_inputs = (d_inputs[:, 0] + d_inputs[::-1, 1]).swapaxes(0, 1)
         alphabet = self.weights["embedding"].shape[1]
         return loss, {
             "embedding": np.stack([np.bincount(symbols.ravel(), row.ravel(), alphabet) for row in d_inputs]),
-            "lstm": (d_gates @ tape[:-1].mT).sum(axis=0),
-            "output": (d_both @ tape[1:, :, :hidden].mT).sum(axis=0),
+            "lstm": (d_gates @ inputs.mT).sum(axis=0),
+            "output": (d_both @ states.mT).sum(axis=0),
             "bias": d_emissions.sum(axis=(0, 2))[:, None],
             "transitions": d_transitions,
         }
 
-    def _read(self, symbols: np.ndarray, steps: list | None = None) -> np.ndarray:
-        """Run both directions at once. The tape holds, for each step, the state before it, its input and a one."""
-        lstm, (length, windows) = self.weights["lstm"], symbols.shape
-        hidden = lstm.shape[1] // 4
-        tape = np.empty((length + 1, 2, lstm.shape[2], windows), lstm.dtype)
-        tape[0, :, :hidden], tape[:, :, -1] = 0, 1
-        symbols = symbols.astype(np.intp, order="C")
-        for row, values in enumerate(self.weights["embedding"], hidden):
-            tape[:-1, 0, row] = tape[-2::-1, 1, row] = values.take(symbols)
-
-        zero, one = lstm.dtype.type(0), lstm.dtype.type(1)
-        gates, cell = np.empty((2, 4 * hidden, windows), lstm.dtype), np.zeros((2, hidden, windows), lstm.dtype)
-        switches, (admit, forget, show, candidate) = gates[:, : 3 * hidden], np.split(gates, 4, axis=1)
-        for step in range(length):
-            np.matmul(lstm, tape[step], out=gates)
+    def _read(self, direction: int, symbols: np.ndarray, tape: list | None) -> Iterator[np.ndarray]:
+        """The state after each step. All steps work in the same few arrays, which stay in the processor's cache."""
+        lstm, embedding, windows = self.weights["lstm"][direction], self.weights["embedding"], symbols.shape[1]
+        hidden, (low, zero, one) = len(lstm) // 4, np.array([-1, 0, 1], lstm.dtype)
+        inputs, gates, cell = (np.zeros((rows, windows), lstm.dtype) for rows in (lstm.shape[1], len(lstm), hidden))
+        state, embedded, inputs[-1] = inputs[:hidden], inputs[hidden:-1], 1
+        switches, (admit, forget, show, candidate) = gates[: 3 * hidden], np.split(gates, 4)
+        for step in symbols:
+            embedding.take(step, axis=1, out=embedded, mode="wrap")
+            np.matmul(lstm, inputs, out=gates)
             switches.clip(zero, one, out=switches)
-            candidate.clip(-one, one, out=candidate)
+            candidate.clip(low, one, out=candidate)
             cell *= forget
             cell += admit * candidate
-            np.multiply(show, cell.clip(-one, one, out=cell), out=tape[step + 1, :, :hidden])
-            if steps is not None:
-                steps.append((gates.copy(), cell.copy()))
-        return tape
+            cell.clip(low, one, out=cell)
+            if tape is not None:
+                tape.append((inputs.copy(), gates.copy(), cell.copy(), show * cell))
+            yield np.multiply(show, cell, out=state)
 
 
 def _back_through_time(d_states: np.ndarray, recurrent: np.ndarray, gates: np.ndarray, cells: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
+from zlib import crc32
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -21,7 +22,6 @@ from tillstar.llm.pii_patterns import Finding
 EMBEDDING, HIDDEN = 8, 12
 # A window decides STRIDE characters, and reads MARGIN more on either side.
 STRIDE, MARGIN = 448, 32
-WINDOWS_AT_ONCE = 512
 # Training reads CROP characters at a random place in an excerpt.
 EXCERPT, CROP = 128, 80
 
@@ -60,8 +60,7 @@ class Tagger:
         """The spans of each text, by position."""
         cut = [_windows(text) for text in texts]
         windows, bounds = np.concatenate(cut), bounds_of([len(own) for own in cut])
-        parts = np.array_split(windows, -(-len(windows) // WINDOWS_AT_ONCE))
-        tags = np.concatenate([self.network.decode(part.T)[MARGIN:-MARGIN].T for part in parts])
+        tags = self.network.decode(windows.T)[MARGIN:-MARGIN].T
         return [self._spans(tags[low:high].ravel()[: len(text)]) for text, low, high in zip(texts, bounds, bounds[1:])]
 
     def _spans(self, tags: np.ndarray) -> list[Finding]:
@@ -79,17 +78,18 @@ def excerpts(text: str, spans: Sequence[Finding], kinds: Sequence[str]) -> np.nd
     There is one around each span, one at a random place, and one around an unlabelled digit if there is any,
     since harmless numbers are what a tagger most easily mistakes.
     """
-    symbols, tags = _symbols(text), np.zeros(len(text), np.uint8)
+    half, tags = EXCERPT // 2, bytearray(len(text))
     known = [one for one in spans if one.kind in kinds and 0 <= one.start < one.end <= len(text)]
     for kind, start, end in known:
-        tags[start:end] = 2 * kinds.index(kind) + 2
-        tags[start] -= 1
-    random = np.random.default_rng(len(text))
-    harmless = np.flatnonzero((symbols == ord("0")) & (tags == 0))
-    middles = [(one.start + one.end) // 2 for one in known]
-    middles += [random.integers(len(text) + 1), *random.permutation(harmless)[:1]]
-    padded = np.stack([np.pad(symbols, EXCERPT // 2, constant_values=_PADDING), np.pad(tags, EXCERPT // 2)])
-    return np.stack([padded[:, middle : middle + EXCERPT] for middle in middles])
+        first = 2 * kinds.index(kind) + 1
+        tags[start:end] = [first, *[first + 1] * (end - start - 1)]
+    anywhere = crc32(text[:EXCERPT].encode()) % (len(text) + 1)
+    digits = [text.find(digit, origin) for origin in (anywhere, 0) for digit in string.digits]
+    harmless = [place for place in digits if place >= 0 and not tags[place]]
+    middles = [*[(one.start + one.end) // 2 for one in known], anywhere, *harmless[:1]]
+    text, tags = chr(_PADDING) * half + text + chr(_PADDING) * half, bytes(half) + tags + bytes(half)
+    rows = b"".join(_symbols(text[at : at + EXCERPT]).tobytes() + tags[at : at + EXCERPT] for at in middles)
+    return np.frombuffer(rows, np.uint8).reshape(-1, 2, EXCERPT)
 
 
 def _symbols(text: str) -> np.ndarray:
