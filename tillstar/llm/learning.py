@@ -20,6 +20,12 @@ def bounded_sample(docs: DataFrame, max_documents: int, max_bytes: int) -> DataF
     return identified(among(docs, chosen)).distinct()
 
 
+def draw(rows: DataFrame, size: int, total: int) -> DataFrame:
+    """At most ``size`` of ``total`` rows, those with the lowest hashes. A filter first leaves little to be sorted."""
+    lot = F.xxhash64(*rows.columns)
+    return rows.where(lot < 2.0**64 * ((2 * size + 100) / max(total, 1) - 0.5)).orderBy(lot).limit(size)
+
+
 def adam(weights: Weights, gradients: Callable[[], Weights], steps: int, rate: float, decay: float = 0.0) -> None:
     """Improve ``weights`` in place by AdamW, with clipped gradients and a rate that falls to zero."""
     means = {name: np.zeros_like(values) for name, values in weights.items()}

@@ -1,5 +1,6 @@
 """Finding and masking personal data: validated patterns, and a trained tagger that reads every character."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import sliced
 from tillstar.llm.documents import doc_id, stored, whole_text
+from tillstar.llm.learning import draw
 from tillstar.llm.pii_patterns import KINDS, Finding, validated, well_formed
 from tillstar.llm.tagger import EXCERPT, Tagger, excerpts
+from tillstar.operators.joins import stack
 
 TRAINING_EXCERPTS = 8000
+TAGGED_AT_ONCE = 4 << 20
 
 FINDINGS = "array<struct<kind: string, start: long, end: long>>"
 _FINDINGS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -44,12 +48,13 @@ def fit_tagger(labelled: DataFrame, kinds: Sequence[str] = KINDS, max_excerpts:
             yield pa.record_batch({"stratum": strata, "excerpt": [row.tobytes() for row in rows]})
 
     with stored(labelled.select(whole_text(), "spans").mapInArrow(cut, "stratum long, excerpt binary")) as pool:
-        drawn = [
-            pool.where(F.col("stratum") == stratum).orderBy(F.xxhash64("excerpt")).take(max_excerpts // share)
+        sizes = Counter(dict(pool.groupBy("stratum").count().collect()))
+        # Plain text needs no more examples than spans have, however scarce those are.
+        drawn = stack(
+            draw(pool.where(F.col("stratum") == stratum), min(max_excerpts // share, sizes[2]), sizes[stratum])
             for stratum, share in enumerate((4, 4, 2))
-        ]
-    # Plain text needs no more examples than spans have, however scarce those are.
-    chosen = b"".join(row["excerpt"] for rows in drawn for row in rows[: len(drawn[-1])])
+        )
+        chosen = b"".join(sorted(row["excerpt"] for row in drawn.collect()))
     return Tagger.fit(kinds, np.frombuffer(chosen, np.uint8).reshape(-1, 2, EXCERPT))
 
 
@@ -62,7 +67,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = list(dict.fromkeys([*KINDS, *tagger.kinds]))
-        for batch in sliced(batches):
+        for batch in sliced(batches, limit=TAGGED_AT_ONCE):
             texts = batch["text"].to_pylist()
             base = [validated(text) for text in texts]
             spans = [_combined(sure, tagged, order) for sure, tagged in zip(base, tagger.find(texts))]
