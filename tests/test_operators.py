@@ -16,6 +16,7 @@ from tillstar.operators.ranks import tile_scores
 from tillstar.operators.sequences import state_as_of, with_neighbours
 from tillstar.operators.skew import hot_keys
 from tillstar.sources import scratch
+from tillstar.sources.files import exists
 from tillstar.sources.literals import literal_table
 
 
@@ -130,6 +131,14 @@ def test_scratch_tables_go_to_the_configured_folder_and_only_they_are_removed(sp
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
 
+def test_a_scope_removes_what_was_stored_inside_it(spark):
+    before = scratch.scratch_folder(spark, "test")
+    with scratch.scratch_scope(spark):
+        inside = scratch.scratch_folder(spark, "test")
+    after = scratch.scratch_folder(spark, "test")
+    assert [exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     settings = {"spark.sql.warehouse.dir": "file:/on/one/machine"}
     monkeypatch.setattr(type(spark.conf), "get", lambda _, name, *rest: settings.get(name))

@@ -6,6 +6,7 @@ uses its warehouse folder, provided that all its executors can reach that.
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SETTLED_ROWS = 10_000
 
 _single_machine_root: str | None = None
+_scope_root: ContextVar[str | None] = ContextVar("scope_root", default=None)
 
 
 def use_on_single_machine(folder: str) -> None:
@@ -33,9 +35,20 @@ def passing_scratch_folder(spark: SparkSession, purpose: str) -> AbstractContext
     return passing_folder(spark, _shared_root(spark), f"tillstar-{purpose}")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """The scratch folders that this thread makes inside the block last only as long as the block."""
+    with passing_scratch_folder(spark, "scope") as folder:
+        outer = _scope_root.set(folder)
+        try:
+            yield
+        finally:
+            _scope_root.reset(outer)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = _scope_root.get() or spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
     in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
