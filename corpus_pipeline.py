@@ -13,12 +13,12 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm.decontamination import drop_contaminated
-from tillstar.llm.documents import store, stored
 from tillstar.llm.exact import drop_exact_duplicates
 from tillstar.llm.quality import drop_low_quality
 from tillstar.llm.queries import counted_tokens, quality_model, read_table
 from tillstar.llm.simhash import drop_near_duplicates
 from tillstar.session import build_session
+from tillstar.sources.scratch import passing_scratch_folder, scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +58,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages. Each result is written as Parquet to the shared folder, and dropped once the next is."""
     docs, previous = read_table(spark, sf_dir), ExitStack()
-    for _, stage in STAGES[:-1]:
-        current = ExitStack()
-        with previous:
-            docs = current.enter_context(stored(stage(spark, docs, sf_dir)))
-        previous = current
-    with previous:
-        return store(STAGES[-1][1](spark, docs, sf_dir))
+    for number, (name, stage) in enumerate(STAGES, 1):
+        with previous, ExitStack() as current:
+            if number < len(STAGES):
+                folder = current.enter_context(passing_scratch_folder(spark, name))
+            else:
+                folder = scratch_folder(spark, name)
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/documents.parquet")
+            docs, previous = read_table(spark, folder), current.pop_all()
+    return docs
 
 
 if __name__ == "__main__":
