@@ -31,6 +31,12 @@ def test_words_follow_their_pattern(texts):
         assert [text.encode()[words.starts[at] : words.ends[at]].lower() for at in range(low, high)] == expected
 
 
+def test_words_have_equal_hashes_just_if_they_are_equal():
+    distinct = ["a" * length + ending for length in range(40) for ending in ("b", "c", "é")]
+    hashes = split_words(pa.array([" ".join(distinct), ",".join(reversed(distinct))])).hashes().tolist()
+    assert hashes == hashes[::-1] and len(set(hashes)) == len(distinct)
+
+
 def test_slices_are_bounded_but_keep_a_long_text_whole():
     texts = pa.array(["ab", None, "cd", "long text", "e"])
     assert list(slices(texts, 4)) == [slice(0, 3), slice(3, 4), slice(4, 5)]

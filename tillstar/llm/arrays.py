@@ -103,3 +103,8 @@ def scrambled(hashes: np.ndarray, seed: int = 0) -> np.ndarray:
     mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
     return mixed ^ mixed >> 31
+
+
+def multiplier(seed: int) -> np.uint64:
+    """An odd pseudo-random factor. Multiplying by it is all it takes to reorder values that are hashes already."""
+    return scrambled(np.zeros(1, np.uint64), seed)[0] | np.uint64(1)

@@ -11,7 +11,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillstar.llm.arrays import changes, minimum_table, owners, owners_at, scrambled, sliding_argmin, window_starts
+from tillstar.llm.arrays import (
+    changes,
+    minimum_table,
+    multiplier,
+    owners,
+    owners_at,
+    scrambled,
+    sliding_argmin,
+    window_starts,
+)
 
 
 class CompactWindows(NamedTuple):
@@ -52,7 +61,7 @@ def signatures(tokens: np.ndarray, bounds: np.ndarray, length: int, seeds: Seque
     Under one function, the windows divide a text's passages among them. So the join is the overlay of these
     divisions, and two passages agree in all the min-hashes just if their pieces of it have the same signature.
     """
-    trees = [compact_windows(scrambled(tokens, seed) >> 32, bounds, length) for seed in seeds]
+    trees = [compact_windows(tokens * multiplier(seed) >> 32, bounds, length) for seed in seeds]
     openings = [np.maximum(tree.left, tree.centre - length + 1) for tree in trees]
     first = np.sort(np.concatenate(openings))
     nodes = [owners_at(opening, first) for opening in openings]
@@ -91,5 +100,5 @@ def _nearest_smaller_before(keys: np.ndarray) -> np.ndarray:
     table, reach = minimum_table(keys), np.arange(len(keys))
     for level in reversed(range(len(table))):
         further = reach - (1 << level)
-        reach = np.where((further >= 0) & (table[level, np.maximum(further, 0)] > keys), further, reach)
+        np.copyto(reach, further, where=(further >= 0) & (table[level].take(further) > keys))
     return reach - 1

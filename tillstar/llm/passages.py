@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import bounds_of, changes, flat_bytes, owners_at, ranges, scrambled, sliced, window_starts
 from tillstar.llm.compact_windows import signatures, sliding_jaccard
-from tillstar.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified, store, with_results
+from tillstar.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified, store, stored, with_results
 from tillstar.llm.neighbours import adjacent_pairs
 from tillstar.llm.spans import SPANS, cut_words, merge, merge_lists, span
 from tillstar.llm.words import shingles, split_words
@@ -74,8 +74,11 @@ def passage_matches(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     one document, matching passages may not have a shingle in common. A text shorter than a passage has no match.
     """
     texts = identified(docs)
-    runs = texts.mapInArrow(partial(_sign, likeness=likeness), _RUNS)
-    with adjacent_pairs(runs, "signature", [*_seniority(), "centre"]) as pairs:
+    # Sorting reads its input twice, the first time to find the ranges, and signing costs more than storing.
+    with (
+        stored(texts.mapInArrow(partial(_sign, likeness=likeness), _RUNS)) as runs,
+        adjacent_pairs(runs, "signature", [*_seniority(), "centre"]) as pairs,
+    ):
         similar = _verified(texts, store(_candidates(_links(pairs), likeness)), likeness)
         return similar.union(_verbatim(texts, _runs_in_broken_chains(pairs, similar, likeness), likeness))
 

@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tillstar.llm.arrays import bounds_of, flat_bytes, scrambled, window_starts
+from tillstar.llm.arrays import bounds_of, flat_bytes, multiplier, scrambled, window_starts
 
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 _FOLDED = bytes(byte if byte in _WORD_BYTES else 0 for byte in range(256)).lower()
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -26,9 +27,19 @@ class Words(NamedTuple):
     ends: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        coded = self.spellings.dictionary_encode()
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
-        return distinct[coded.indices.to_numpy()]
+        """A 64-bit hash of each word. All words are read together, eight bytes at a time, and overlong ones singly."""
+        data, bounds = flat_bytes(self.spellings)
+        eights, lengths = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1), np.diff(bounds)
+
+        def read(words: np.ndarray | slice, offset: int) -> np.ndarray:
+            return eights[bounds[:-1][words] + offset] & _FIRST_BYTES[np.minimum(lengths[words] - offset, 8)]
+
+        hashes, longer = scrambled(read(slice(None), 0)), np.flatnonzero(lengths > 8)
+        for offset in (8, 16, 24):
+            hashes[longer] = scrambled(hashes[longer] + read(longer, offset))
+            longer = longer[lengths[longer] > offset + 8]
+        hashes[longer] = [xxhash.xxh3_64_intdigest(word) for word in self.spellings.take(longer).to_pylist()]
+        return hashes
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -52,5 +63,5 @@ def shingles(word_hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
     count = max(len(word_hashes) - width + 1, 0)
     combined = word_hashes[:count]
     for offset in range(1, width):
-        combined = scrambled(combined) + word_hashes[offset : offset + count]
+        combined = combined * multiplier(0) + word_hashes[offset : offset + count]
     return combined[window_starts(bounds, width)], bounds_of(np.maximum(np.diff(bounds) - width + 1, 0))
