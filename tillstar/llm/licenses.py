@@ -88,7 +88,8 @@ class LicenseIndex:
             words, bounds = self._number(batch["text"])
             matches = [[] for _ in range(len(batch))]
             for row, template, origin in self._candidates(words, bounds):
-                _note(matches[row], template, self._verify(words[bounds[row] : bounds[row + 1]], template, origin))
+                match = self._verify(words[bounds[row] : bounds[row + 1]], template, origin)
+                _note(matches[row], template, match, is_exact=not self._slack[template])
             described = [[(self._labels[one], one < self._base_count, *rest) for one, *rest in own] for own in matches]
             found = {"n_words": np.diff(bounds), "matches": pa.array(described, _MATCHES_TYPE)}
             yield pa.record_batch({"doc_id": batch["doc_id"], **found})
@@ -123,16 +124,16 @@ class LicenseIndex:
         return self._number(pa.array([text]))[0].tolist()
 
 
-def _note(matches: list[tuple], template: int, match: tuple[int, int, float] | None) -> None:
+def _note(matches: list[tuple], template: int, match: tuple[int, int, float] | None, is_exact: bool) -> None:
     """An altered notice is voted for at several nearby beginnings. Only the best of those is a match."""
     if not match:
         return
     start, end, score = match
-    if matches and matches[-1][0] == template and 2 * (start - matches[-1][1]) < end - start:
-        if score > matches[-1][3]:
-            matches[-1] = (template, *match)
-    else:
+    last_template, last_start, _, last_score = matches[-1] if matches else (None, 0, 0, 0)
+    if last_template != template or 2 * (start - last_start) >= end - start or is_exact:
         matches.append((template, *match))
+    elif score > last_score:
+        matches[-1] = (template, *match)
 
 
 def _holds(words: list[int], phrase: list[int]) -> bool:
