@@ -7,11 +7,12 @@ import pytest
 
 import tillstar
 from tests.compare import assert_matches_sql, plan_of
+from tillstar.cli import QUERY_PACKAGES
 from tillstar.concurrency import for_each
 from tillstar.statements import statement
 
 LIBRARY = Path(tillstar.__file__).parent
-PACKAGES = sorted(folder.parent.name for folder in LIBRARY.glob("*/sql"))
+PACKAGES = sorted(package for package in QUERY_PACKAGES if (LIBRARY / package / "sql").exists())
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "percentile(", "ntile(")
 
 

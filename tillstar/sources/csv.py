@@ -76,24 +76,23 @@ def read_csv(
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"The export {path} does not exist")
-    records = read_records(spark, path)
-    header = _header(records, path)
+    header_lines, records = read_records(spark, path)
+    header = _header(header_lines, path)
     absent = [name for name in schema.names if name not in header]
     if required := [name for name in absent if name not in OPTIONAL_COLUMNS]:
         raise ValueError(f"The export {path} lacks the columns {', '.join(required)}")
 
     places = schema_of(**dict.fromkeys([*map(str, range(len(header))), MISSHAPEN], TEXT))
     options = _DIALECT | {"nullValue": _NULL_STAND_IN, "columnNameOfCorruptRecord": MISSHAPEN}
-    split = records.where("NOT is_header").withColumn("fields", F.from_csv("value", places.toDDL(), options))
+    split = records.withColumn("fields", F.from_csv("value", places.toDDL(), options))
     stand_ins = {"line_no": F.col("line_no").cast(TEXT), "received_at": F.lit(None).cast(TEXT)}
     fields = stand_ins | {name: F.col("fields")[str(header.index(name))] for name in header}
     text = split.select(*[fields[name].alias(name) for name in schema.names], f"fields.{MISSHAPEN}")
     return cast_columns(text, schema, strict, missing_tokens)
 
 
-def _header(records: DataFrame, path: str) -> list[str]:
-    first_records = records.where("is_header").select("value").distinct().collect()
-    headers = {tuple(names) for names in csv.reader(row["value"] for row in first_records)}
+def _header(lines: set[str], path: str) -> list[str]:
+    headers = {tuple(names) for line in lines for names in csv.reader([line])}
     if len(headers) > 1:
         raise ValueError(f"The files of the export {path} have different headers")
     return list(*headers)

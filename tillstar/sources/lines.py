@@ -24,19 +24,19 @@ def number_lines(scan: DataFrame) -> DataFrame:
     return _numbered(*_placed(scan))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty records of CSV files as ``value``, with the ``line_no`` on which each begins and ``is_header``.
+def read_records(spark: SparkSession, path: str) -> tuple[set[str], DataFrame]:
+    """The header lines of CSV files, and their other records as ``value``, with the ``line_no`` on which each begins.
 
-    A quoted field may hold line breaks, even across any number of blocks.
+    Empty lines are skipped. A quoted field may hold line breaks, even across any number of blocks.
     """
     line = F.col("value")
     scan = spark.read.text(path, lineSep="\n")
     placed, blocks = _placed(scan, _opens=line.contains('"') & line.rlike(_ENDS_IN_QUOTES))
-    lines = _numbered(placed, blocks)
-    records = lines if blocks.where("_opens").isEmpty() else _joined(lines)
+    lines, summary = _numbered(placed, blocks), blocks.select("header", "_opens").collect()
+    records = _joined(lines) if any(block["_opens"] for block in summary) else lines
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    is_header = F.col("line_no") == F.col("first_line")
-    return records.where(_has_text()).select("line_no", text.alias("value"), is_header.alias("is_header"))
+    records = records.where(_has_text() & F.expr("line_no > first_line")).select("line_no", text.alias("value"))
+    return {block["header"] for block in summary} - {None}, records
 
 
 def _placed(scan: DataFrame, **flags: Column) -> tuple[DataFrame, DataFrame]:
@@ -46,13 +46,14 @@ def _placed(scan: DataFrame, **flags: Column) -> tuple[DataFrame, DataFrame]:
     blocks = placed.groupBy(*_BLOCK).agg(
         F.count("*").alias("lines"),
         F.min("_row").alias("first_row"),
-        F.min(F.when(_has_text(), F.col("_row"))).alias("first_text"),
+        F.min(F.when(_has_text(), F.struct("_row", "value"))).alias("first_text"),
         *[F.bool_or(name).alias(name) for name in flags],
     )
     before = F.sum("lines").over(Window.orderBy(*_BLOCK)) - F.col("lines")
     blocks = blocks.withColumn("_offset", before + 1 - F.col("first_row"))
-    first_line = F.min(F.expr("first_text + _offset")).over(Window.partitionBy("file_name"))
-    return placed, settle(blocks.select(*_BLOCK, "_offset", first_line.alias("first_line"), *flags))
+    number, in_file = F.expr("first_text._row + _offset"), Window.partitionBy("file_name")
+    firsts = {"first_line": F.min(number).over(in_file), "header": F.min_by("first_text.value", number).over(in_file)}
+    return placed, settle(blocks.withColumns(firsts).select(*_BLOCK, "_offset", *firsts, *flags))
 
 
 def _numbered(placed: DataFrame, blocks: DataFrame) -> DataFrame:
