@@ -1,5 +1,7 @@
 """Array arithmetic that tasks share. Ragged data is flat, with ``bounds[i]:bounds[i + 1]`` belonging to row i."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,6 +27,14 @@ def sliced(batches: Iterable[pa.RecordBatch], by: str = "text", limit: int = SLI
     for batch in batches:
         for rows in slices(batch[by], limit):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:

@@ -7,7 +7,7 @@ in both are the same document, and get the same result.
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import attach, fits_broadcast
@@ -18,6 +18,12 @@ IDENTITY = ("doc_id", "text_key")
 IDENTITY_SCHEMA = "doc_id long, text_key long"
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts travel to Python 4 MB at a time instead of 64, unless the session has a setting of its own."""
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, None) or "4m")
 
 
 def doc_id() -> Column:

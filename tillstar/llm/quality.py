@@ -1,9 +1,12 @@
 """Scoring documents for quality, with a model that learns from a bounded sample of labelled ones."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.arrays import release_memory
 from tillstar.llm.attention import AttentionModel
 from tillstar.llm.documents import IDENTITY, doc_id, stored, whole_text
 from tillstar.llm.learning import bounded_sample
@@ -36,8 +39,9 @@ def quality_score(model: AttentionModel) -> Column:
     """From 0 to 1, how likely the whole ``text`` is to be labelled 1. It depends on nothing but the text."""
 
     @F.arrow_udf("double")
-    def quality(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(texts))
+    def quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (pa.array(model.scores(texts)) for texts in batches)
+        release_memory()
 
     return quality(whole_text())
 

@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import sliced, slices
+from tillstar.llm.arrays import release_memory, sliced, slices
 from tillstar.llm.documents import doc_id, whole_text
 from tillstar.llm.piece_model import CONTROL, MARKER, PieceModel
 
@@ -101,6 +101,8 @@ def encode_documents(docs: DataFrame, model: bytes, threads: int = THREADS) -> D
             returns = [text == decoded for text, decoded in zip(texts, codec.decode(encodings))]
             token_ids = pa.array(encodings, pa.list_(pa.int32()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids, "round_trip": returns})
+        del codec
+        release_memory()
 
     rows = docs.select(doc_id(), whole_text())
     return rows.mapInArrow(encode, "doc_id long, token_ids array<int>, round_trip boolean")
