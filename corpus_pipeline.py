@@ -13,6 +13,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm.decontamination import drop_contaminated
+from tillstar.llm.documents import use_small_batches
 from tillstar.llm.exact import drop_exact_duplicates
 from tillstar.llm.quality import drop_low_quality
 from tillstar.llm.queries import counted_tokens, quality_model, read_table
@@ -23,6 +24,7 @@ from tillstar.sources.scratch import passing_scratch_folder, scratch_folder, scr
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the labelled documents in ``sf_dir``."""
+    use_small_batches(spark)
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
@@ -33,16 +35,19 @@ def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of linked SimHash fingerprints."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a window of a benchmark item."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``token_ids`` and ``round_trip`` for each row."""
+    use_small_batches(spark)
     return counted_tokens(docs)
 
 
