@@ -5,7 +5,7 @@ windows are searched backwards in every shard, their occurrences located, and th
 The benchmark travels to the shards in blocks of bounded size, one pass over the index for each.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -50,7 +50,8 @@ def find_contamination(
     """
     size = _items(benchmark).agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size <= block_bytes:
-        return search_index(index_shards(docs), benchmark, window_words, block_bytes)
+        # One pass suffices, so each shard is searched by the worker that built it and never leaves it.
+        return _findings(identified(docs), _build, benchmark, window_words, block_bytes)
     with stored(index_shards(docs)) as shards:
         return search_index(shards, benchmark, window_words, block_bytes)
 
@@ -77,23 +78,23 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 def index_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row per shard, with its documents' identities and its index. Store it to search it for later benchmarks."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in sliced(batches, limit=shard_bytes):
-            members = {name: pa.ListArray.from_arrays([0, len(shard)], shard[name]) for name in IDENTITY}
-            yield pa.record_batch(members | build_index(split_words(shard["text"])))
-
-    return identified(docs).mapInArrow(build, _SHARDS)
+    return identified(docs).mapInArrow(partial(_build, shard_bytes=shard_bytes), _SHARDS)
 
 
 def search_index(
     shards: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The result of :func:`find_contamination` from the rows of :func:`index_shards`, without the texts."""
-    passes = [
-        store(shards.mapInArrow(partial(_search, block=block, window_words=window_words), _FINDINGS))
-        for block in _blocks(benchmark, block_bytes)
-    ]
+    return _findings(shards, iter, benchmark, window_words, block_bytes)
+
+
+def _findings(
+    rows: DataFrame, to_shards: Callable, benchmark: DataFrame, window_words: int, block_bytes: int
+) -> DataFrame:
+    def search_for(block: list) -> DataFrame:
+        return store(rows.mapInArrow(lambda batches: _search(to_shards(batches), block, window_words), _FINDINGS))
+
+    passes = [search_for(block) for block in _blocks(benchmark, block_bytes)]
     hit_documents = stack(passes).where(F.size("spans") > 0).groupBy(*IDENTITY)
     hits = hit_documents.agg(
         F.arrow_udf(merge_lists, SPANS)(F.flatten(F.collect_set("spans"))).alias("spans"),
@@ -130,6 +131,12 @@ def _windows(block: list[tuple[str | None, bytes]], window_words: int) -> _Windo
     return _Windows(words.spellings, ranges(words.bounds[:-1], counts), lengths, items, item_ids)
 
 
+def _build(batches: Iterator[pa.RecordBatch], shard_bytes: int = SHARD_BYTES) -> Iterator[pa.RecordBatch]:
+    for shard in sliced(batches, limit=shard_bytes):
+        members = {name: pa.ListArray.from_arrays([0, len(shard)], shard[name]) for name in IDENTITY}
+        yield pa.record_batch(members | build_index(split_words(shard["text"])))
+
+
 def _search(batches: Iterator[pa.RecordBatch], block: list, window_words: int) -> Iterator[pa.RecordBatch]:
     windows = _windows(block, window_words)
     for batch in batches:
