@@ -10,7 +10,8 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import attach, fits_broadcast
+from tillstar.operators.joins import Side, attach, fits_broadcast, salted_join
+from tillstar.operators.skew import hot_keys
 from tillstar.session import overridden
 from tillstar.sources.scratch import materialize, materialized
 
@@ -51,6 +52,11 @@ def with_results(rows: DataFrame, results: DataFrame, how: str = "left") -> Data
     return attach(rows, results.hint("merge"), IDENTITY, how)
 
 
+def with_entries(rows: DataFrame, row_id: str, entries: DataFrame, key: str) -> DataFrame:
+    """Join stored rows to one entry per key. Those grow with the corpus, so both are shuffled, hot keys salted."""
+    return salted_join(Side(rows, hot_keys(rows, key), row_id), Side(entries.hint("merge")), key)
+
+
 def among(docs: DataFrame, named: DataFrame) -> DataFrame:
     """The rows of the documents that a stored table names, with all their columns."""
     return _filtered(docs, named, "left_semi")

@@ -14,9 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.llm.documents import broadcast_if_small, doc_id, store, stored, whole_text
-from tillstar.operators.joins import Side, salted_join
-from tillstar.operators.skew import hot_keys
+from tillstar.llm.documents import broadcast_if_small, doc_id, store, stored, whole_text, with_entries
 from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.scratch import scratch_folder
 from tillstar.streaming.feeds import large_state, run_stream
@@ -82,7 +80,7 @@ def duplicate_groups(ledger: DataFrame) -> DataFrame:
     rows = ledger.withColumn("content", F.concat_ws(":", "digest", "collision")).withColumn("at", F.struct(*LOCATOR))
     merit = F.struct((-F.col("n_chars")).alias("brevity"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "at")
     groups = store(rows.groupBy("content").agg(F.min(merit).alias("best"), F.count("*").alias("group_size")))
-    return _with_entries(rows, "at", groups, "content").select(
+    return with_entries(rows, "at", groups, "content").select(
         *LOCATOR,
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
@@ -114,7 +112,7 @@ def _enter_checked(batch: DataFrame, source: str, ledger: KeyedTable, number: in
     entries = batch.where(F.col("first").isNotNull()).select("digest", "first")
     arrivals = batch.where(F.col("first").isNull()).drop("first")
     is_hit = F.struct(*LOCATOR) != F.struct("first.file", "first.row")
-    with stored(_with_entries(arrivals, "row", entries, "digest")) as entered:
+    with stored(with_entries(arrivals, "row", entries, "digest")) as entered:
         hits = entered.where(is_hit)
         firsts = hits.select("first.file", "first.row", "digest", F.lit(True).alias("is_first")).distinct()
         with (
@@ -136,15 +134,10 @@ def _located_texts(wanted: DataFrame, source: str) -> DataFrame:
 
 def _collisions(texts: DataFrame) -> DataFrame:
     firsts = texts.where("is_first").select("digest", F.col("text").alias("first_text"))
-    compared = _with_entries(texts.where(~F.col("is_first")), "row", firsts, "digest")
+    compared = with_entries(texts.where(~F.col("is_first")), "row", firsts, "digest")
     return compared.where(F.col("text") != F.col("first_text")).select(*LOCATOR, F.col("text").alias("collision"))
 
 
-def _with_entries(rows: DataFrame, row_id: str, entries: DataFrame, key: str) -> DataFrame:
-    """Join stored rows to one entry per text. Those grow with the corpus, so both are shuffled, hot texts salted."""
-    return salted_join(Side(rows, hot_keys(rows, key), row_id), Side(entries.hint("merge")), key)
-
-
 def _normalised() -> Column:
     """Plain replacements work on the bytes, and are several times as fast as one regular expression."""
     text = whole_text()

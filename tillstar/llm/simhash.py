@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import LINKS, component_roots, spanning_stars
-from tillstar.llm.documents import IDENTITY, among, identified, store, stored, without
+from tillstar.llm.documents import IDENTITY, among, identified, store, stored, with_entries, without
 from tillstar.operators.joins import lookup
 
 SHINGLE_WORDS = 3
@@ -39,11 +39,11 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     prints = store(identified(docs).select(*IDENTITY, fingerprint("text", shingle_words).alias("fingerprint")))
     with stored(prints.select("fingerprint").distinct()) as distinct:
         roots = component_roots(close_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    rooted = lookup(prints, "doc_id", roots, "fingerprint")
+    rooted = with_entries(prints, "doc_id", roots, "fingerprint")
     members = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY)
     firsts = members.groupBy("root").agg(F.min(seniority).alias("first"))
-    return lookup(members, "doc_id", firsts, "root").select(
+    return with_entries(members, "doc_id", firsts, "root").select(
         *IDENTITY,
         "fingerprint",
         F.col("first.doc_id").alias("component_id"),
