@@ -42,7 +42,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     rooted = with_entries(prints, "doc_id", roots, "fingerprint")
     members = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY)
-    firsts = members.groupBy("root").agg(F.min(seniority).alias("first"))
+    firsts = store(members.groupBy("root").agg(F.min(seniority).alias("first")))
     return with_entries(members, "doc_id", firsts, "root").select(
         *IDENTITY,
         "fingerprint",
