@@ -8,17 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillstar.sources.schemas import SCHEMAS
-
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB, with each Parquet table of the folder as a view."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 
