@@ -1,9 +1,13 @@
 import random
+from itertools import combinations
+
+import pyarrow as pa
 
 from tests.compare import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_rows, prose, stored_rows
-from tillstar.llm.passages import remove_repeated_passages
+from tillstar.llm import crowds
+from tillstar.llm.passages import Likeness, _sign, remove_repeated_passages
 from tillstar.llm.queries import repeated_passages
 
 
@@ -51,10 +55,53 @@ def test_odd_rows(spark):
         *[(None, 80, 1, [{"start": 0, "end": 80}], [4]), (4, 80, 1, [], []), *[(5, 90, 0, [], [])] * 3],
         *[(6, 70, 1, [], []), (6, 70, 0, [], []), (-7, 6, 0, [], []), (2**62, 1, 0, [], []), (8, 1, 0, [], [])],
         *[(9, 300, 1, [], []), (10, 150, 1, [{"start": 0, "end": 120}], [9])],
-        (11, 200_070, 1, [{"start": 200_000, "end": 200_070}], [6]),
+        # The passage that begins five words before the copy still has 41 of 51 shingles in common with its source.
+        (11, 200_070, 1, [{"start": 199_995, "end": 200_070}], [6]),
     ]
     assert_rows(result.selectExpr("doc_id", "n_words", "size(shared)", "removed", "source_ids"), expected)
 
 
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def edited_copies(count: int) -> list[str]:
+    """A made-up passage, and copies that each have another word changed: like the passage, but unlike each other."""
+    rng, passage = random.Random(0), prose(7, 50).split()
+    places = [rng.randrange(len(passage)) for _ in range(count)]
+    copies = [[*passage[:at], f"edit{copy}", *passage[at + 1 :]] for copy, at in enumerate(places)]
+    return [" ".join(words) for words in [passage, *copies]]
+
+
+def test_hundreds_of_edited_copies_all_match_their_original(spark):
+    texts = edited_copies(300)
+    assert removed_words(spark, texts) == brute_force.similar_passage_words(texts, 50, 0.8)
+
+
+def test_edited_copies_are_found_behind_a_common_line(spark):
+    line = prose(1, 38)
+    texts = [f"{prose(100 + seed, 6)} {line} {prose(200 + seed, 6)}" for seed in range(60)]
+    texts += [f"edit{copy} {text.split(maxsplit=1)[1]}" for copy, text in enumerate(texts[:30])]
+    wanted = brute_force.similar_passage_words(texts, 50, 0.8)
+    assert all(wanted[60:])
+    assert removed_words(spark, texts) == wanted
+
+
+def signatures_of(text: str) -> set[int]:
+    bands = _sign([pa.record_batch({"doc_id": [0], "text_key": [0], "text": [text]})], Likeness())
+    return {signature for band in bands for signature in band["signature"].to_pylist()}
+
+
+def test_blocks_lose_no_passage_that_shares_a_signature_with_one_like_it(spark, scattered, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_RUNS", 16)
+    original, *copies = edited_copies(80)
+    texts = [*copies[:40], original, *copies[40:], *copies[:5]]
+    sets = [set(brute_force.grams(brute_force.words_of(text), 5)) for text in texts]
+    signed = list(map(signatures_of, texts))
+    candidates = [(a, b) for a, b in combinations(range(len(texts)), 2) if signed[a] & signed[b]]
+    pairs = {(a, b) for a, b in candidates if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8}
+
+    result = remove_repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert {row["doc_id"] for row in result if row["removed"]} == {later for _, later in pairs}
+    assert {row["doc_id"] for row in result if row["shared"]} == {number for pair in pairs for number in pair}
+    assert {(source, row["doc_id"]) for row in result for source in row["source_ids"]} <= pairs

@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 import corpus_pipeline
 from tests.compare import assert_rows, rows_of
 from tests.llm.samples import documents, odd_rows, prose
-from tillstar.llm import decontamination, extraction, licenses, passages, repeats, simhash
+from tillstar.llm import crowds, decontamination, extraction, licenses, passages, repeats, simhash
 from tillstar.llm.attention import AttentionModel
 from tillstar.llm.tagger import Tagger
 from tillstar.llm.tokenizing import PieceCodec
@@ -48,5 +48,6 @@ def test_empty_tables_pass_through(spark, tmp_path):
 def test_the_code_of_tasks_loads_where_the_package_is_not_installed():
     code = [extraction.main_text, AttentionModel, decontamination._search, licenses.LicenseIndex, Tagger, PieceCodec]
     code += [simhash._compare_tiles, passages._sign, passages._verify, repeats._order_windows, repeats.Parser]
+    code += [passages._spell_out, crowds._trim, crowds._compare]
     loader = "import pickle, sys; sys.modules['tillstar'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", loader], input=cloudpickle.dumps(code), check=True)

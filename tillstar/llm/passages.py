@@ -5,22 +5,23 @@ share a signature. Each run is matched with the run of that signature just befor
 in n documents gives a chain of n - 1 candidates, not all pairs. Candidates are then verified on the texts.
 
 With the default bands, two passages that are 0.8 similar share a signature with probability 0.95, and verification
-also tries the passages around each candidate. Verbatim ones share them all, but a stranger with the same signature
-can break their chain. So where a link of the first band fails, all passages under that signature are compared
-singly, and no verbatim repeat is ever missed.
+also tries the passages around each candidate. Verbatim ones share them all. A stranger or a differently edited copy
+with the same signature can break a chain. So where a link fails, in any band, all passages under that signature are
+compared by :mod:`tillstar.llm.crowds`, and no passage is missed that shares a signature with one like it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import bounds_of, changes, flat_bytes, owners_at, ranges, scrambled, sliced, window_starts
+from tillstar.llm.arrays import bounds_of, flat_bytes, owners_at, ranges, sliced, window_starts
 from tillstar.llm.compact_windows import signatures, sliding_jaccard
+from tillstar.llm.crowds import matches_within_signatures
 from tillstar.llm.documents import IDENTITY, IDENTITY_SCHEMA, identified, store, stored, with_results
 from tillstar.llm.neighbours import adjacent_pairs
 from tillstar.llm.spans import SPANS, cut_words, merge, merge_lists, span
@@ -29,7 +30,8 @@ from tillstar.operators.joins import lookup
 
 _SOURCE = ("source_id", "source_key")
 _RUNS = f"{IDENTITY_SCHEMA}, signature long, centre int, before int, passages int"
-_PASSAGES = f"{IDENTITY_SCHEMA}, wording long, signature long, start long, end long"
+_RUN_LIST = "array<struct<signature: long, first: int, passages: int>>"
+_RUN_TOKENS = f"{IDENTITY_SCHEMA}, runs {_RUN_LIST}, offsets array<long>, tokens array<long>"
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,11 @@ def passage_matches(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
         adjacent_pairs(runs, "signature", [*_seniority(), "centre"]) as pairs,
     ):
         similar = _verified(texts, store(_candidates(_links(pairs), likeness)), likeness)
-        return similar.union(_verbatim(texts, _runs_in_broken_chains(pairs, similar, likeness), likeness))
+        unsettled = store(_runs_in_broken_chains(pairs, similar, likeness))
+    requests = with_results(texts, unsettled, "inner")
+    with stored(requests.mapInArrow(partial(_spell_out, likeness=likeness), _RUN_TOKENS)) as excerpts:
+        rest = matches_within_signatures(excerpts, likeness.tokens, likeness.passage_words, likeness.similarity)
+    return similar.union(rest)
 
 
 def _seniority() -> list[Column]:
@@ -124,27 +130,17 @@ def _verified(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> Da
 
 
 def _runs_in_broken_chains(pairs: DataFrame, matches: DataFrame, likeness: Likeness) -> DataFrame:
-    """All runs of the first band's signatures that have a link which no match confirms in full."""
-    chains = pairs.where(F.col("later.signature") % 2 == 0)
-    link, match = _links(chains), matches
+    """For each document, its ``runs`` of the signatures that have a link which no match confirms in full."""
+    link, match = _links(pairs), matches
     confirms = [
         *[link[name].eqNullSafe(match[name]) for name in (*IDENTITY, *_SOURCE)],
         link["shift"] == match["start"] - match["source_start"],
         (match["start"] <= link["first"]) & (link["last"] + likeness.passage_words <= match["end"]),
     ]
     broken = store(link.join(match, confirms, "left_anti").select("signature").distinct())
-    return lookup(chains.select(F.inline(F.array("earlier", "later"))), "text_key", broken, "signature", "inner")
-
-
-def _verbatim(texts: DataFrame, runs: DataFrame, likeness: Likeness) -> DataFrame:
-    """The matches word for word among all passages of the runs."""
+    runs = lookup(pairs.select(F.inline(F.array("earlier", "later"))), "text_key", broken, "signature", "inner")
     wanted = F.collect_set(F.struct("signature", (F.col("centre") - F.col("before")).alias("first"), "passages"))
-    requests = with_results(texts, store(runs.groupBy(*IDENTITY).agg(wanted.alias("runs"))), "inner")
-    passages = requests.mapInArrow(partial(_spell_out, likeness=likeness), _PASSAGES)
-    with adjacent_pairs(passages, "wording", ["signature", *_seniority(), "start"]) as pairs:
-        equal = pairs.where(F.col("earlier.signature") == F.col("later.signature"))
-        places = ["later.start", "later.end", F.expr("earlier.start source_start"), F.expr("earlier.end source_end")]
-        return store(equal.where(F.col("earlier") != F.col("later")).select(*_documents_of_pair(), *places))
+    return runs.groupBy(*IDENTITY).agg(wanted.alias("runs"))
 
 
 def _excerpts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -172,8 +168,7 @@ def _sign(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.
             yield pa.record_batch(
                 {name: batch[name].take(rows) for name in IDENTITY}
                 | {
-                    # Even signatures are those of the first band.
-                    "signature": runs.signature.view(np.int64) << 1 | (band > 0),
+                    "signature": runs.signature.view(np.int64),
                     "centre": (runs.centre - bounds[rows]).astype(np.int32),
                     "before": (runs.centre - runs.first).astype(np.int32),
                     "passages": (runs.last - runs.first + 1).astype(np.int32),
@@ -212,24 +207,19 @@ def _verify(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[p
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    """A hash of the ``wording`` of every passage. Where one overlaps its own recurrences, they are one row."""
+    """The ``tokens`` that a document's runs cover, each once, and the ``offsets`` at which the runs begin in them."""
     for batch in sliced(batches):
         tokens, bounds = _tokens(batch["text"], likeness)
-        runs = batch["runs"].flatten()
-        sizes, rows = runs.field("passages").to_numpy(), batch["runs"].value_parent_indices().to_numpy()
-        starts, run = ranges(bounds[rows] + runs.field("first").to_numpy(), sizes), np.arange(len(runs)).repeat(sizes)
-        offsets = [*range(0, likeness.tokens - 1, likeness.shingle_words), likeness.tokens - 1]
-        wording = reduce(lambda rest, offset: scrambled(rest + tokens[starts + offset]), offsets, np.uint64(0))
-
-        order = np.lexsort([starts, wording])
-        wording, rows, run = wording[order], rows[run[order]], run[order]
-        starts = starts[order] - bounds[rows]
-        firsts = np.flatnonzero(changes(wording) | changes(rows) | (np.diff(starts, prepend=0) >= likeness.tokens))
-        ends = starts[np.append(firsts[1:], len(starts)) - 1] + likeness.passage_words
+        runs, rows = batch["runs"].flatten(), batch["runs"].value_parent_indices().to_numpy()
+        firsts, wanted = bounds[rows] + runs.field("first").to_numpy(), np.zeros(len(tokens), bool)
+        wanted[ranges(firsts, runs.field("passages").to_numpy() + likeness.tokens - 1)] = True
+        before, own_runs = bounds_of(wanted), bounds_of(batch["runs"].value_lengths().to_numpy())
         yield pa.record_batch(
-            {name: batch[name].take(rows[firsts]) for name in IDENTITY}
-            | {"wording": wording[firsts].view(np.int64), "signature": runs.field("signature").take(run[firsts])}
-            | {"start": starts[firsts], "end": ends}
+            {name: batch[name] for name in (*IDENTITY, "runs")}
+            | {
+                "offsets": pa.ListArray.from_arrays(own_runs, before[firsts] - before[bounds[rows]]),
+                "tokens": pa.ListArray.from_arrays(before[bounds], tokens[wanted].view(np.int64)),
+            }
         )
 
 
