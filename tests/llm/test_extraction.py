@@ -76,3 +76,13 @@ def test_odd_pages_and_an_empty_table(spark):
     pages = literal_table(spark, rows, "page_id long, url string, html string, text int, n_chars int")
     assert_rows(extract_main_text(pages), 2 * [(None, None, text) for text in cases.values()])
     assert extract_main_text(pages.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("depths", [(1, 1, 1), (3, 3, 3), (1, 4, 2)])
+@pytest.mark.parametrize("sizes", [(400, 100, 380), (400, 3, 380), (20, 3, 900), (400, 380, 30)])
+@pytest.mark.parametrize("frame", ["{}", f"<div><p>{OTHER}</div><div>{{}}</div><div><p>{OTHER}</div>"], ids=len)
+def test_every_section_in_the_container_of_the_article_is_kept(frame, sizes, depths):
+    texts = [" ".join([word] * size) for word, size in zip(("head", "body", "tail"), sizes)]
+    blocks = [f"<h1>Title</h1><p>{texts[0]}", f"<p>{texts[1]}", f"<p>{texts[2]}"]
+    sections = "".join("<div>" * depth + block + "</div>" * depth for block, depth in zip(blocks, depths))
+    assert main_text(frame.format(sections)) == "\n\n".join(["Title", *texts])

@@ -1,11 +1,12 @@
 """The main text of web pages, by their line-block distribution (Chen, 2010).
 
 With the markup stripped, text lengths are summed over a window that slides down the lines. An article shows as
-a surge of that sum, which lasts until the sum dives to zero. What lies between surge and dive is kept.
+a surge of that sum, which lasts until the sum dives to zero. An article in several sections surges once for
+each, so all is kept from the first surge to the last dive within the element that contains it.
 """
 
-from collections.abc import Iterator, Sequence, Set
-from itertools import accumulate, groupby
+from collections.abc import Iterator, Mapping, Sequence, Set
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +19,6 @@ WINDOW_LINES = 3
 SURGE_CHARS = 86
 # The surge with the most text is the article, where text under a headline counts so many times.
 HEADLINE_WEIGHT = 4
-# The article goes on in a surge right beside it that has this share of its text.
-SEQUEL_SHARE = 0.4
 
 
 def extract_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> DataFrame:
@@ -41,16 +40,22 @@ def extract_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_
 def main_text(html: str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
     lines = text_lines(html, gap=window_lines)
     headlines = {number for number, line in enumerate(lines) if line.is_headline}
-    article = surge_to_dive([len(line.text) for line in lines], window_lines, surge_chars, headlines)
+    joints = {number: line.joint for number, line in enumerate(lines) if line.text}
+    article = surge_to_dive([len(line.text) for line in lines], window_lines, surge_chars, headlines, joints)
     return "\n\n".join(line.text for line in lines[article] if line.text)
 
 
 def surge_to_dive(
-    lengths: Sequence[int], window_lines: int, surge_chars: int, headlines: Set[int] = frozenset()
+    lengths: Sequence[int],
+    window_lines: int,
+    surge_chars: int,
+    headlines: Set[int] = frozenset(),
+    joints: Mapping[int, int] | None = None,
 ) -> slice:
-    """The lines from the article's surge to its dive.
+    """The lines from the article's first surge to its last dive.
 
     A surge begins where the sum starts to rise, so that short lines before the first long one are kept.
+    ``joints`` has the ``joint`` of each line with text. Without them, all lines lie in one container.
     """
     before = [0, *accumulate([*lengths, *[0] * window_lines])]
     sums = [before[line + window_lines] - before[line] for line in range(len(lengths))]
@@ -63,14 +68,45 @@ def surge_to_dive(
         size * (HEADLINE_WEIGHT if headlines & set(lines) else max(sums[line] for line in lines) >= threshold)
         for size, lines in zip(sizes, stretches)
     ]
-    first = last = heaviest = weights.index(max(weights))
+    titled = [bool(headlines & set(lines)) for lines in stretches]
+    depths = [[joints[line] if joints else 0 for line in lines if lengths[line]] for lines in stretches]
+    first = last = weights.index(max(weights))
 
-    def goes_on(sequel: int, upper: int) -> bool:
-        side_by_side = stretches[upper + 1][0] - stretches[upper][-1] <= 2 * window_lines
-        return side_by_side and weights[sequel] >= SEQUEL_SHARE * sizes[heaviest]
+    def side_by_side(upper: int) -> bool:
+        return stretches[upper + 1][0] - stretches[upper][-1] <= 2 * window_lines
 
-    while first > 0 and not headlines & set(stretches[first]) and goes_on(first - 1, first - 1):
+    while first > 0 and not titled[first] and weights[first - 1] and side_by_side(first - 1):
         first -= 1
-    while last + 1 < len(stretches) and goes_on(last + 1, last):
+    while last + 1 < len(stretches) and weights[last + 1] and side_by_side(last):
         last += 1
+    first, last = _fill_container(first, last, weights, titled, depths)
     return slice(stretches[first][0], stretches[last][-1] + 1)
+
+
+def _fill_container(
+    first: int, last: int, weights: Sequence[int], titled: Sequence[bool], depths: Sequence[Sequence[int]]
+) -> tuple[int, int]:
+    """Widen a range of stretches to its headline, and from there on to every surge in their common container.
+
+    That is the innermost element around them with more than one surge, since any other merely wraps a section.
+    """
+
+    def around(depth: int) -> list[int]:
+        low, high = first, last
+        while low > 0 and depths[low][0] >= depth:
+            low -= 1
+        while high + 1 < len(depths) and depths[high + 1][0] >= depth:
+            high += 1
+        return [stretch for stretch in range(low, high + 1) if weights[stretch]]
+
+    def common_depth(low: int, high: int) -> int:
+        return min([depth for own in depths[low : high + 1] for depth in own][1:])
+
+    surges = around(0)
+    first = max((surge for surge in surges if surge <= first and titled[surge]), default=first)
+    spans = [(first, last)] if first < last else [pair for pair in pairwise(surges) if first in pair]
+    spans = [(low, high) for low, high in spans if low == first or not titled[first]]
+    if not spans:
+        return first, last
+    surges = around(max(0, *[common_depth(*span) for span in spans]))
+    return first if titled[first] else surges[0], surges[-1]

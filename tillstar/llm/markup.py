@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 # HTML elements, by what they do to the text in them.
@@ -51,6 +52,7 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.I) for tag in ("s
 _OVERLONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S*")
+_THREAD_HEADING = re.compile(r"[\W\d]*+(?:comments?|reply|replies)[\W\d]*+", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -68,11 +70,16 @@ class _Element:
     chars: int = 0
     in_article: bool = False
     in_main: bool = False
+    depth: int = 0
+    in_thread: bool = False
 
 
 class Line(NamedTuple):
+    """``joint`` counts the layout elements around both this text and the one before; -1 parts two marked regions."""
+
     text: str = ""
     is_headline: bool = False
+    joint: int = 0
 
 
 def text_lines(html: str, gap: int) -> list[Line]:
@@ -85,12 +92,13 @@ def text_lines(html: str, gap: int) -> list[Line]:
     page.settle()
     blocks = [(element, text) for element, text in page.blocks if not text or _is_content(element)]
     marked = _marked_region([block for block in blocks if block[1]])
-    lines, last_paragraph = [], {}
+    lines, last_paragraph, joint = [], {}, 0
     for element, text in blocks:
         if not text:
             is_edge = element.holds and not element.suspect and not (marked and getattr(element.parent, marked))
             lines += [Line()] * gap if is_edge and not (lines and lines[-1].is_headline) else []
-        elif marked and not getattr(element, marked):
+            joint = min(joint, -1 if marked and is_edge else element.depth - 1)
+        elif not getattr(element, marked) if marked else element.in_thread:
             lines.append(Line())
         else:
             if element.tag == "p" and element.parent.tag not in ("html", "body"):
@@ -98,7 +106,8 @@ def text_lines(html: str, gap: int) -> list[Line]:
                 if len(lines) - inset.start <= INSET_GAPS * gap:
                     lines[inset] = [line for line in lines[inset] if line.text]
                 last_paragraph[element.parent] = len(lines) + 1
-            lines.append(Line(text, element.tag == "h1"))
+            lines.append(Line(text, element.tag == "h1", joint))
+            joint = element.depth
     return lines
 
 
@@ -187,6 +196,7 @@ class _Page:
             element.parent.chars += element.chars
             if element.chars:
                 element.parent.holds |= element.holds | ({element.tag} & BLOCKS)
+        self._mark_threads()
         for element in self.elements[1:]:
             parent = element.parent
             holds_most = {"h1", "p"} <= element.holds and 2 * element.chars > root.chars
@@ -195,6 +205,17 @@ class _Page:
             element.header = parent.header or (element.header and not wraps_article)
             element.in_article = parent.in_article or element.tag == "article"
             element.in_main = parent.in_main or element.in_main
+            element.in_thread = parent.in_thread or element.in_thread
+            element.depth = parent.depth + (element.tag in LAYOUT)
+
+    def _mark_threads(self) -> None:
+        """Readers' posts lie in boxes within a box that opens with a heading such as "3 Comments"."""
+        seen = set()
+        for (box, edge), (heading, text) in pairwise(self.blocks):
+            opens = not edge and box not in seen and heading.tag in HEADINGS
+            if opens and _THREAD_HEADING.fullmatch(text) and box.holds & LAYOUT and "h1" not in box.holds:
+                box.in_thread = True
+            seen.add(box)
 
     def _end_block(self) -> None:
         text, element = " ".join("".join(self._pieces).split()), self._open[-1].block
