@@ -3,9 +3,11 @@ import struct
 
 import pytest
 import sentencepiece
+from pyspark.errors import PythonException
 
 from tests.compare import assert_rows
 from tests.llm.samples import documents, odd_rows, stored_rows
+from tillstar.llm import tokenizing
 from tillstar.llm.piece_model import BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
 from tillstar.llm.queries import piece_tokens
 from tillstar.llm.tokenizing import PieceCodec, decoded_text, encode_documents, load_model, parity_mismatches
@@ -87,3 +89,19 @@ def test_a_difference_and_a_broken_file_are_refused(model):
     for broken in (b"", model[:1001], b"\xff"):
         with pytest.raises(ValueError, match="Not a SentencePiece model"):
             PieceModel.parse(broken)
+
+
+def test_another_segmentation_of_any_row_stops_the_job(spark, model, monkeypatch):
+    class Misspelling(PieceCodec):
+        """A fault made up for the test: one word is encoded letter by letter, which still decodes to it."""
+
+        def encode(self, texts):
+            letters = self._original.piece_to_id(list("▁the"))
+            return [letters if text == "the" else ids for text, ids in zip(texts, PieceCodec.encode(self, texts))]
+
+    codec = Misspelling(model)
+    assert codec.decode(codec.encode(["the"])) == ["the"]
+    monkeypatch.setattr(tokenizing, "PieceCodec", Misspelling)
+    docs = documents(spark, enumerate(["one", "the", "two"]), partitions=1).sortWithinPartitions("doc_id")
+    with pytest.raises(PythonException, match="encodes 'the' differently"):
+        encode_documents(docs, model).collect()

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of whole texts, on the ``tokenizers`` library.
 
-The rebuilt model is held against the ``sentencepiece`` library before any job starts, and again on a text of
-every slice while it runs. A difference stops the job. :func:`parity_mismatches` compares all texts of a corpus.
+The rebuilt model is held against the ``sentencepiece`` library before any job starts, and again on every text
+while it runs. A difference stops the job. :func:`parity_mismatches` lists the texts of a corpus that differ.
 """
 
 import os
@@ -97,7 +97,7 @@ def encode_documents(docs: DataFrame, model: bytes, threads: int = THREADS) -> D
         for batch in sliced(batches, limit=ENCODED_AT_ONCE):
             codec, texts = codec or PieceCodec(model, threads), batch["text"].to_pylist()
             encodings = codec.encode(texts)
-            codec.require_parity(texts[:1], encodings[:1])
+            codec.require_parity(texts, encodings)
             returns = [text == decoded for text, decoded in zip(texts, codec.decode(encodings))]
             token_ids = pa.array(encodings, pa.list_(pa.int32()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids, "round_trip": returns})
