@@ -1,3 +1,5 @@
+from contextlib import contextmanager
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -6,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.samples import assert_keeps, assert_matches_statement, documents, odd_rows
+from tillstar.llm import exact
 from tillstar.llm.exact import drop_exact_duplicates, duplicate_groups, keep_ledger
 from tillstar.llm.queries import exact_copies
+from tillstar.sources.files import drafted_folder
 
 
 def arrive(folder, name: str, rows: dict[int, str]) -> str:
@@ -20,10 +24,19 @@ def test_sample_documents_match_the_statement(spark, medium_tables):
     assert_matches_statement(exact_copies(spark, medium_tables), medium_tables, "exact_copies")
 
 
-def test_the_state_outlives_a_stop_and_knows_earlier_texts(spark, tmp_path, stop_at_commit):
+@pytest.mark.parametrize("recorded", [True, False])
+def test_the_state_outlives_a_stop_and_knows_earlier_texts(spark, tmp_path, monkeypatch, recorded):
+    @contextmanager
+    def write_and_die(*arguments):
+        with drafted_folder(*arguments) as draft:
+            yield draft
+            if not recorded:
+                raise OSError("stopped for the test")
+        raise OSError("stopped for the test")
+
     source, target = arrive(tmp_path, "first", {5: "a b", 6: "c"}), f"{tmp_path}/target"
-    stop_at_commit(1, recorded=True)
-    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(exact, "drafted_folder", write_and_die)
         keep_ledger(spark, source, target)
     arrive(tmp_path, "second", {1: "a\n\nb", 2: "d", 3: "d", 7: "c"})
     ledger = keep_ledger(spark, source, target)
@@ -48,3 +61,17 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert_keeps(drop_exact_duplicates(documents(spark, [])), [])
+
+
+def test_the_ledger_is_plain_parquet_by_batch(spark, tmp_path):
+    for name, rows in {"first": {1: "a"}, "second": {2: " a"}}.items():
+        keep_ledger(spark, arrive(tmp_path, name, rows), f"{tmp_path}/target")
+    assert sorted(path.name for path in (tmp_path / "target/ledger").iterdir()) == ["batch=0", "batch=1"]
+    ledger = spark.read.parquet(f"{tmp_path}/target/ledger")
+    assert_rows(ledger.select("batch", "doc_id", "is_copy"), [(0, 1, False), (1, 2, True)])
+
+
+def test_a_ledger_in_another_layout_is_refused(spark, tmp_path):
+    (tmp_path / "target/ledger/parts").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="other than batches"):
+        keep_ledger(spark, arrive(tmp_path, "first", {1: "a"}), f"{tmp_path}/target")

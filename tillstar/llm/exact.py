@@ -3,7 +3,8 @@
 Texts are equal if they are identical without their ASCII white space. The stream's state, in RocksDB and
 without a watermark or timeout, maps the digest of every text ever seen to the id and the locator (file and row)
 of its first document. A document that hits an entry is compared with the located text byte for byte, so even
-a collision of digests cannot merge two texts. Every decision goes into a ledger.
+a collision of digests cannot merge two texts. Every decision goes into a ledger, which is plain Parquet with
+a folder ``batch=N`` for each batch.
 
 The state is an aggregation, so each task combines its copies of a text before they are shuffled.
 """
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.llm.documents import broadcast_if_small, doc_id, store, stored, whole_text, with_entries
-from tillstar.sources.keyed_table import KeyedTable
+from tillstar.sources.files import drafted_folder, exists, names_in
+from tillstar.sources.literals import literal_table
 from tillstar.sources.scratch import scratch_folder
 from tillstar.streaming.feeds import large_state, run_stream
 
@@ -48,7 +50,9 @@ def keep_ledger(
     ``every``, the stream keeps running. Files must stay where they are, as locators point into them. A batch
     reads again those earlier files in which it hits a text, so few large batches are cheaper than many small ones.
     """
-    ledger = KeyedTable(spark, f"{target}/ledger", LOCATOR, StructType.fromDDL(LEDGER))
+    ledger = f"{target}/ledger"
+    if not all(name.startswith("batch=") for name in names_in(spark, ledger)):
+        raise FileExistsError(f"{ledger} holds something other than batches and is left as it is")
     # A stream refuses the path of a single file, but takes a pattern that matches it.
     folder, slash, name = source.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(DOCUMENTS)
@@ -63,12 +67,14 @@ def keep_ledger(
     def enter(batch: DataFrame, number: int) -> None:
         # Storing the batch is what updates the state, so a batch that the ledger already has is stored too.
         with stored(batch) as rows:
-            if not ledger.has_batch(number):
-                _enter_checked(rows, source, ledger, number)
+            if not exists(spark, path := f"{ledger}/batch={number}"):
+                _enter_checked(rows, source, path)
 
     settings = large_state(spark) | {"spark.sql.streaming.stateStore.unloadOnCommit": str(every is None).lower()}
     run_stream(arrivals.unionByName(state, allowMissingColumns=True), target, enter, every, "update", settings)
-    return ledger.read()
+    if not names_in(spark, ledger):
+        return literal_table(spark, [], LEDGER)
+    return spark.read.schema(LEDGER).parquet(ledger).drop("batch")
 
 
 def duplicate_groups(ledger: DataFrame) -> DataFrame:
@@ -107,7 +113,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return kept.select(*[kept["text"] if name == "text" else kept["others"][name].alias(name) for name in docs.columns])
 
 
-def _enter_checked(batch: DataFrame, source: str, ledger: KeyedTable, number: int) -> None:
+def _enter_checked(batch: DataFrame, source: str, path: str) -> None:
     """A batch holds its documents and, as rows with a ``first``, the state entries of their digests."""
     entries = batch.where(F.col("first").isNotNull()).select("digest", "first")
     arrivals = batch.where(F.col("first").isNull()).drop("first")
@@ -118,10 +124,11 @@ def _enter_checked(batch: DataFrame, source: str, ledger: KeyedTable, number: in
         with (
             stored(firsts.union(hits.select(*LOCATOR, "digest", F.lit(False)))) as wanted,
             stored(_located_texts(wanted, source)) as texts,
+            drafted_folder(batch.sparkSession, path) as draft,
         ):
             checked = entered.join(_collisions(texts), LOCATOR, "left")
             verdict = {"first_id": F.col("first.doc_id"), "is_copy": is_hit & F.col("collision").isNull()}
-            ledger.upsert(number, checked.withColumns(verdict))
+            checked.withColumns(verdict).to(StructType.fromDDL(LEDGER)).write.parquet(draft)
 
 
 def _located_texts(wanted: DataFrame, source: str) -> DataFrame:

@@ -61,6 +61,16 @@ def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[st
         system.cancelDeleteOnExit(made_here)
 
 
+@contextmanager
+def drafted_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden name to write a folder under. It becomes the new folder ``path`` if the block ends without an error."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    yield draft
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another run")
+
+
 class OwnFolders:
     """Gives out new names inside a folder, and can remove those again, but nothing else."""
 
