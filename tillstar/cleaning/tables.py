@@ -95,4 +95,4 @@ def wide_sales(star: Star) -> DataFrame:
     """Every cleaned sale with its customer, product and order attributes, once per order header."""
     tables = (star.sales, star.customers, star.products, star.orders.drop("line_no"))
     columns = dict.fromkeys(name for table in tables for name in table.columns)
-    return star.joined(ORDERS, PRODUCTS, CUSTOMERS).select(*columns)
+    return star.joined(ORDERS, CUSTOMERS, PRODUCTS).select(*columns)

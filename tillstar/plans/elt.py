@@ -4,8 +4,10 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.concurrency import for_each
+from tillstar.functions.numbers import double
 from tillstar.marts.views import register_views
 from tillstar.sources.csv import read_csv_star
 from tillstar.sources.literals import literal_table
@@ -15,19 +17,29 @@ from tillstar.star import TABLES, Star
 log = logging.getLogger(__name__)
 
 
-def run_elt(spark: SparkSession, source: str, target: str, missing_tokens: Sequence[str] = ()) -> DataFrame:
+def run_elt(
+    spark: SparkSession, source: str, target: str, missing_tokens: Sequence[str] = (), summed: Sequence[str] = ()
+) -> DataFrame:
     """Replace the five ``raw_`` tables in ``target``, define the views over them, and count all twelve.
 
     No row is refused. A value that does not fit its type lands as null, and so do the fields that a short record
     lacks. The column ``unreadable`` keeps the text of such values and records, and of numbers that lost decimals.
+
+    Views named in ``summed`` have their ``total_amount`` added up in the same pass, in a further column ``amount``.
     """
     exports = read_csv_star(spark, source, strict=False, missing_tokens=missing_tokens)
     replace_load(spark, target, {f"raw_{name}": exports.table(name) for name in TABLES})
     layer_of = {name: layer for layer, views in register_views(read_landed(spark, target)).items() for name in views}
-    counts = for_each(spark, layer_of, lambda name: spark.table(name).count())
-    log.info("Rows per object: %s", counts)
-    rows = [(name, layer, counts[name]) for name, layer in layer_of.items()]
-    return literal_table(spark, rows, "object_name string, layer string, row_count bigint")
+
+    def measure(name: str) -> tuple:
+        amount = F.sum("total_amount") if name in summed else F.lit(None)
+        return spark.table(name).agg(F.count("*"), double(amount)).first()
+
+    totals = for_each(spark, layer_of, measure)
+    log.info("Rows per object: %s", {name: count for name, (count, _) in totals.items()})
+    rows = [(name, layer, *totals[name]) for name, layer in layer_of.items()]
+    report = literal_table(spark, rows, "object_name string, layer string, row_count bigint, amount double")
+    return report if summed else report.drop("amount")
 
 
 def read_landed(spark: SparkSession, folder: str) -> Star:

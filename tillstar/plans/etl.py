@@ -12,7 +12,7 @@ from tillstar.concurrency import for_each
 from tillstar.functions.numbers import double, or_zero
 from tillstar.sources.csv import OPTIONAL_COLUMNS, read_csv
 from tillstar.sources.literals import literal_table
-from tillstar.sources.parquet import read_raw_star, replace_table
+from tillstar.sources.parquet import COMPRESSION, read_raw_star, replace_table
 from tillstar.sources.schemas import SCHEMAS
 from tillstar.sources.scratch import passing_scratch_folder
 from tillstar.sources.warehouse import store_warehouse
@@ -52,12 +52,12 @@ def run_etl(spark: SparkSession, source: str, target: str, missing_tokens: Seque
 def _import_export(
     spark: SparkSession, name: str, source: str, scratch: str, missing_tokens: Sequence[str]
 ) -> dict[str, int]:
-    """Store one export as Parquet, counting its flaws on the way."""
+    """Store one export as Parquet, counting its flaws on the way. Times of arrival are checked but not loaded."""
     export = read_csv(spark, f"{source}/{name}.csv", SCHEMAS[name], missing_tokens=missing_tokens)
     checks = null_checks(export.columns) | (raw_sales_checks() if name == SALES else {})
     seen = Observation()
     counted = export.observe(seen, *[check.alias(label) for label, check in checks.items()])
-    counted.write.parquet(f"{scratch}/{name}.parquet")
+    counted.drop("received_at").write.parquet(f"{scratch}/{name}.parquet", compression=COMPRESSION)
     counts = seen.get
     log.info("%s: %d rows and %d columns read", name, counts["rows_read"], len(export.columns))
     null_counts = {column: counts[f"null_{column}"] for column in export.columns if column not in OPTIONAL_COLUMNS}

@@ -2,7 +2,8 @@
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,14 @@ from tillstar.functions.numbers import double, or_zero
 from tillstar.periods import CURRENT_YEAR
 from tillstar.plans.elt import run_elt
 from tillstar.plans.etl import run_etl
-from tillstar.plans.reports import run_eda_report, run_kpi_report
+from tillstar.plans.reports import joined_warehouse, run_eda_report, run_kpi_report
 from tillstar.sources.literals import literal_table
 from tillstar.sources.scratch import settle
 from tillstar.sources.warehouse import read_warehouse
-from tillstar.star import ORDERS
 
 log = logging.getLogger(__name__)
 
+_CONTROLLED_VIEW = "mart_sales_enriched"
 _OUTCOMES = "stage_no int, stage string, status string, control_rows bigint, control_amount double"
 
 
@@ -42,31 +43,40 @@ def run_full_refresh(
     Every stage replaces its outputs, and no stage reads a table whose write did not finish, so a refresh
     that stopped anywhere is repaired by starting it again.
     """
-    warehouse = f"{target}/warehouse"
+    warehouse, scratch = f"{target}/warehouse", ExitStack()
+
+    @cache
+    def wide() -> DataFrame:
+        """One join serves both reports and their control totals."""
+        return scratch.enter_context(joined_warehouse(spark, warehouse))
 
     @cache
     def reported() -> DataFrame:
-        """One join gives the control totals of both reports."""
-        return settle(_totals(read_warehouse(spark, warehouse).joined(ORDERS), "is_valid"))
+        return settle(_totals(wide(), "is_valid"))
 
     def etl() -> DataFrame:
         run_etl(spark, source, warehouse, missing_tokens)
         return _totals(read_warehouse(spark, warehouse).sales)
 
     def elt() -> DataFrame:
-        run_elt(spark, source, f"{target}/landing", missing_tokens)
-        return _totals(spark.table("mart_sales_enriched"))
+        views = run_elt(spark, source, f"{target}/landing", missing_tokens, [_CONTROLLED_VIEW])
+        return views.where(F.col("object_name") == _CONTROLLED_VIEW).withColumnRenamed("row_count", "rows")
 
     def eda() -> DataFrame:
-        run_eda_report(spark, warehouse, f"{target}/eda")
+        run_eda_report(spark, warehouse, f"{target}/eda", wide())
         return reported()
 
     def kpi() -> DataFrame:
-        run_kpi_report(spark, warehouse, f"{target}/kpi", year)
+        run_kpi_report(spark, warehouse, f"{target}/kpi", year, wide=wide())
         return reported().where("is_valid")
 
+    with scratch:
+        return _run_stages(spark, {"etl": etl, "elt": elt, "eda": eda, "kpi": kpi})
+
+
+def _run_stages(spark: SparkSession, stages: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
     outcomes = []
-    for number, (stage, run) in enumerate({"etl": etl, "elt": elt, "eda": eda, "kpi": kpi}.items(), 1):
+    for number, (stage, run) in enumerate(stages.items(), 1):
         started = time.monotonic()
         try:
             rows, amount = run().agg(or_zero(F.sum("rows")), double(or_zero(F.sum("amount")))).first()

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 from functools import partial
 from typing import TypeVar
@@ -17,7 +18,7 @@ from tillstar.exploration import charts, outliers, profile
 from tillstar.kpis.dashboard import INPUT_COLUMNS, kpi_dashboard
 from tillstar.kpis.revenue import HEADLINES
 from tillstar.periods import CURRENT_YEAR
-from tillstar.sources.parquet import replace_table
+from tillstar.sources.parquet import COMPRESSION, replace_table
 from tillstar.sources.scratch import materialized
 from tillstar.sources.warehouse import read_warehouse
 from tillstar.star import CUSTOMERS, ORDERS, PRODUCTS, SALES
@@ -74,22 +75,44 @@ def run_analysis_export(spark: SparkSession, warehouse: str, output: str, year:
     return row_count_audit(results).withColumnRenamed("object_name", "query_name")
 
 
-def run_eda_report(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
-    """Join the star once and write each of the :data:`EXPLORATIONS` to ``output/<name>``. Returns the charts."""
-    with materialized(wide_sales(read_warehouse(spark, warehouse, REPORTED_TABLES))) as wide:
-        return _write_all(spark, EXPLORATIONS, wide, output)["charts"]
+def joined_warehouse(spark: SparkSession, warehouse: str) -> AbstractContextManager[DataFrame]:
+    """The wide sales of a warehouse, stored for the length of a ``with`` block."""
+    return materialized(wide_sales(read_warehouse(spark, warehouse, REPORTED_TABLES)), compression=COMPRESSION)
+
+
+def run_eda_report(spark: SparkSession, warehouse: str, output: str, wide: DataFrame | None = None) -> DataFrame:
+    """Join the star once and write each of the :data:`EXPLORATIONS` to ``output/<name>``. Returns the charts.
+
+    A caller that runs several reports passes the :func:`joined_warehouse` as ``wide``, so that they share it.
+    """
+    with joined_warehouse(spark, warehouse) if wide is None else nullcontext(wide) as stored:
+        return _write_all(spark, EXPLORATIONS, stored, output)["charts"]
 
 
 def run_kpi_report(
-    spark: SparkSession, warehouse: str, output: str, year: int = CURRENT_YEAR, prior_year: int | None = None
+    spark: SparkSession,
+    warehouse: str,
+    output: str,
+    year: int = CURRENT_YEAR,
+    prior_year: int | None = None,
+    wide: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the whole KPI report to ``output/kpi_report``. Returns its five headline lines."""
-    valid = valid_only(read_warehouse(spark, warehouse, REPORTED_TABLES)).joined(ORDERS, PRODUCTS)
-    with materialized(valid.select(*INPUT_COLUMNS)) as stored:
+    """Write the whole KPI report to ``output/kpi_report``. Returns its five headline lines.
+
+    ``wide`` is as for :func:`run_eda_report`.
+    """
+    with _valid_sales(spark, warehouse, wide) as stored:
         report = replace_table(kpi_dashboard(stored, year, prior_year or year - 1), f"{output}/{KPI_REPORT}")
     return report.where(F.col("metric").isin(*HEADLINES)).select("metric", "value", "prior_value", "yoy_pct", "display")
 
 
+def _valid_sales(spark: SparkSession, warehouse: str, wide: DataFrame | None) -> AbstractContextManager[DataFrame]:
+    if wide is not None:
+        return nullcontext(wide.where("is_valid").select(*INPUT_COLUMNS))
+    valid = valid_only(read_warehouse(spark, warehouse, REPORTED_TABLES)).joined(ORDERS, PRODUCTS)
+    return materialized(valid.select(*INPUT_COLUMNS), compression=COMPRESSION)
+
+
 def _write_all(
     spark: SparkSession, reports: Mapping[str, Callable[[Input], DataFrame]], data: Input, output: str
 ) -> dict[str, DataFrame]:

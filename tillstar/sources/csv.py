@@ -1,7 +1,7 @@
 """Headered CSV exports of the star.
 
 Files follow RFC 4180. An empty field is null and ``""`` is empty text, so a table survives the round trip
-value for value. Every file is split among tasks, also one with line breaks inside quotes.
+value for value. Every uncompressed file is split among tasks, also one with line breaks inside quotes.
 """
 
 import csv
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tillstar.concurrency import for_each
 from tillstar.functions.parsing import loses_digits, parse
 from tillstar.sources.files import exists, require_replaceable
-from tillstar.sources.lines import read_records
+from tillstar.sources.lines import read_records, read_unordered_records
 from tillstar.sources.schemas import SCHEMAS, TEXT, schema_of
 from tillstar.star import TABLES, Star
 
@@ -39,18 +39,20 @@ OPTIONAL_COLUMNS = ("line_no", "received_at")
 MISSHAPEN = "record"
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_csv(
+    rows: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = ROWS_PER_FILE, compression: str = "none"
+) -> None:
     """Store rows as a folder of headered CSV files, by default in place of an earlier one at ``path``."""
     require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode(mode).options(**_DIALECT, **_FORMATS, maxRecordsPerFile=rows_per_file)
-    writer.csv(path, header=True, lineSep="\n")
+    writer.csv(path, header=True, lineSep="\n", compression=compression)
 
 
-def write_csv_star(star: Star, target: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_csv_star(star: Star, target: str, rows_per_file: int = ROWS_PER_FILE, compression: str = "none") -> None:
     """Export each of the five tables to ``target/<table>.csv``."""
 
     def export(name: str) -> None:
-        write_csv(star.table(name), f"{target}/{name}.csv", rows_per_file=rows_per_file)
+        write_csv(star.table(name), f"{target}/{name}.csv", rows_per_file=rows_per_file, compression=compression)
 
     for_each(star.sales.sparkSession, TABLES, export)
 
@@ -76,8 +78,7 @@ def read_csv(
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"The export {path} does not exist")
-    header_lines, records = read_records(spark, path)
-    header = _header(header_lines, path)
+    header, records = _header_and_records(spark, path)
     absent = [name for name in schema.names if name not in header]
     if required := [name for name in absent if name not in OPTIONAL_COLUMNS]:
         raise ValueError(f"The export {path} lacks the columns {', '.join(required)}")
@@ -91,6 +92,14 @@ def read_csv(
     return cast_columns(text, schema, strict, missing_tokens)
 
 
+def _header_and_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """An export that numbers its own rows is read in place if it can be."""
+    header_lines, records = read_unordered_records(spark, path, "line_no") or (set(), None)
+    if "line_no" not in _header(header_lines, path):
+        header_lines, records = read_records(spark, path)
+    return _header(header_lines, path), records
+
+
 def _header(lines: set[str], path: str) -> list[str]:
     headers = {tuple(names) for line in lines for names in csv.reader([line])}
     if len(headers) > 1:

@@ -29,20 +29,39 @@ def read_records(spark: SparkSession, path: str) -> tuple[set[str], DataFrame]:
 
     Empty lines are skipped. A quoted field may hold line breaks, even across any number of blocks.
     """
-    line = F.col("value")
     scan = spark.read.text(path, lineSep="\n")
-    placed, blocks = _placed(scan, _opens=line.contains('"') & line.rlike(_ENDS_IN_QUOTES))
+    placed, blocks = _placed(scan, _opens=_opens_quotes())
     lines, summary = _numbered(placed, blocks), blocks.select("header", "_opens").collect()
     records = _joined(lines) if any(block["_opens"] for block in summary) else lines
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    records = records.where(_has_text() & F.expr("line_no > first_line")).select("line_no", text.alias("value"))
+    records = records.where(_has_text() & F.expr("line_no > first_line")).select("line_no", _without_line_end())
     return {block["header"] for block in summary} - {None}, records
 
 
+def read_unordered_records(spark: SparkSession, path: str, column: str) -> tuple[set[str], DataFrame] | None:
+    """Like :func:`read_records` without ``line_no``, which saves storing a copy of the lines.
+
+    None unless each record is one line and the name ``column`` stands in every header and nowhere else.
+    Only then can a line be understood without knowing its place.
+    """
+    line = F.col("value")
+    scan, names_column = spark.read.text(path, lineSep="\n"), line.contains(column)
+    kinds = scan.withColumns(_place()).where(_has_text()).groupBy(*_BLOCK, F.when(names_column, line).alias("header"))
+    kinds = kinds.agg(F.count("*").alias("lines"), F.min("_row").alias("_row"), F.max(_opens_quotes()).alias("_opens"))
+    is_plain = F.expr("sum(lines) FILTER (WHERE header IS NOT NULL) = 1 AND NOT max(_opens)")
+    first_text = F.min_by("header", F.struct("_block", "_row"))
+    files = kinds.groupBy("file_name").agg(F.when(is_plain, first_text).alias("header"))
+    headers = {file["header"] for file in files.select("header").distinct().collect()}
+    return None if None in headers else (headers, scan.where(_has_text() & ~names_column).select(_without_line_end()))
+
+
+def _place() -> dict[str, Column]:
+    origin = {"file_name": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start")}
+    return {**origin, "_row": F.monotonically_increasing_id()}
+
+
 def _placed(scan: DataFrame, **flags: Column) -> tuple[DataFrame, DataFrame]:
     """The stored lines, and a row for each block that tells how to number them and whether any has a flag."""
-    origin = {"file_name": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start")}
-    placed = materialize(scan.withColumns({**origin, "_row": F.monotonically_increasing_id(), **flags}))
+    placed = materialize(scan.withColumns({**_place(), **flags}))
     blocks = placed.groupBy(*_BLOCK).agg(
         F.count("*").alias("lines"),
         F.min("_row").alias("first_row"),
@@ -65,6 +84,15 @@ def _has_text() -> Column:
     return ~F.col("value").isin("", "\r")
 
 
+def _opens_quotes() -> Column:
+    return F.col("value").contains('"') & F.col("value").rlike(_ENDS_IN_QUOTES)
+
+
+def _without_line_end() -> Column:
+    line = F.col("value")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("value")
+
+
 def _joined(lines: DataFrame) -> DataFrame:
     """Join each line that ends within quotes to the next.
 

@@ -9,6 +9,8 @@ from tillstar.sources.files import exists, read_record, require_replaceable, wri
 from tillstar.sources.schemas import SCHEMAS
 from tillstar.star import Star
 
+COMPRESSION = "zstd"
+
 _COLUMNS_RECORD = "_columns.json"
 
 
@@ -32,8 +34,8 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
     Its columns are recorded last. That marks the table as finished, and describes it even if it is empty.
     """
     require_replaceable(rows.sparkSession, path)
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
-    writer.partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", compression=COMPRESSION)
+    writer.options(**options).partitionBy(*partition_by).parquet(path)
     write_record(rows.sparkSession, f"{path}/{_COLUMNS_RECORD}", rows.schema.jsonValue())
     return _read_with(rows.sparkSession, path, rows.schema)
 

@@ -65,14 +65,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for a result that is not needed after the block."""
+def materialized(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a result that is not needed after the block. ``options`` go to the writer."""
     with passing_scratch_folder(rows.sparkSession, "table") as folder:
-        yield _store(rows, folder)
+        yield _store(rows, folder, **options)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _store(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
