@@ -1,14 +1,20 @@
 """What keeps disk traffic and the memory of a task down as the fact grows. All rows are made up for the tests."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.samples import calendar, customer, header, product, sale, write_tables
+from tillstar.marts import queries as marts
+from tillstar.operators import skew
 from tillstar.plans.full_refresh import run_full_refresh
 from tillstar.sources.csv import read_csv, write_csv_star
 from tillstar.sources.parquet import read_raw_star
 from tillstar.sources.schemas import SCHEMAS
 from tillstar.star import Star
+from tillstar.statements import statement
 
 ORDER_COUNT = 600
 
@@ -50,3 +56,22 @@ def test_only_the_first_line_of_an_export_is_its_header(spark, tmp_path, content
     (tmp_path / "products.csv").write_bytes(content.format("product_id,category,sub_category").encode())
     table = read_csv(spark, str(tmp_path), SCHEMAS["dim_products"], strict=False)
     assert_rows(table.select("line_no", "product_id", "sub_category"), expected)
+
+
+@pytest.fixture
+def tasks(spark, awkward, as_if_large, monkeypatch) -> int:
+    """The tasks that the awkward fact is made to need: more than the session has cores or partitions."""
+    size = skew.estimated_bytes(read_raw_star(spark, awkward).sales)
+    share = size // (spark.sparkContext.defaultParallelism + 9)
+    monkeypatch.setattr(skew, "TASK_BYTES", share)
+    return size // share + 1
+
+
+def is_divided(result: DataFrame, key: str, tasks: int) -> bool:
+    return bool(re.search(rf"hashpartitioning\({key}#.*, {tasks}\), REPARTITION_BY_NUM", plan_of(result)))
+
+
+def test_the_product_mart_takes_more_tasks_for_a_larger_fact(spark, awkward, tasks):
+    result = marts.mart_product_performance(spark, awkward)
+    assert is_divided(result, "order_id", tasks) and is_divided(result, "customer_id", tasks)
+    assert_matches_sql(result, awkward, statement("marts", "mart_product_performance"))

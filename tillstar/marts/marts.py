@@ -70,7 +70,7 @@ def monthly_revenue(raw: Star) -> DataFrame:
 def product_performance(raw: Star) -> DataFrame:
     """Orders, units, net revenue, mean order value and buyers per sub-category, best first."""
     star = with_copy_counts(mart_inputs(raw), product_labels=PRODUCT_LABELS)
-    lines = _weighed(star.joined(ORDERS, CUSTOMERS, PRODUCTS), copies("customer") * copies("product"))
+    lines = _weighed(star.joined(PRODUCTS, ORDERS, CUSTOMERS), copies("customer") * copies("product"))
     products = lines.groupBy(*PRODUCT_LABELS).agg(
         F.count_distinct("order_id").alias("total_orders"),
         _units().alias("total_units"),

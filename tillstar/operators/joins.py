@@ -33,11 +33,13 @@ def lookup(rows: DataFrame, row_id: str, table: DataFrame, key: str, how: str =
     return salted_join(Side(rows, hot_keys(rows, key), row_id), Side(table), key, how)
 
 
-def salted_join(left: Side, right: Side, key: str, how: str = "left") -> DataFrame:
+def salted_join(left: Side, right: Side, key: str, how: str = "left", tasks: int | None = None) -> DataFrame:
     """An inner or left equi-join in which no task gets all the rows of a hot key. Without any, a plain join.
 
     Adaptive execution cannot be left to do this: it does not split the right side of a left join, nor a
     join one of whose sides was just deduplicated by the same key. The right side's hot keys must occur in it.
+
+    With ``tasks``, the join is sorted in at least so many, or in the partitions that the left side already has by key.
     """
     hot_left, hot_right = left.hot, [value for value in right.hot if value is not None]
     left_rows, right_rows, salts = left.rows, right.rows.withColumn("_matched", F.lit(True)), []
@@ -47,6 +49,8 @@ def salted_join(left: Side, right: Side, key: str, how: str = "left") -> DataFra
     if hot_right:
         right_rows, left_rows = _salt(right_rows, left_rows, key, hot_right, right.row_id, "_right_salt")
         salts.append("_right_salt")
+    if tasks:
+        right_rows = right_rows.repartition(tasks, key, *salts).hint("merge")
     joined = left_rows.join(right_rows, [key, *salts], how)
     if hot_right:
         # These keys do have partners, so a copy that met none under its own salt is not an orphan.

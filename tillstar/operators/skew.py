@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 ONE_TASK_BYTES = 8 << 20
 # About this much of a table is sampled to find its hot keys.
 SAMPLE_BYTES = 4 << 20
+# One task joins and groups about this much of a stored table, which takes some fifty times as much memory.
+TASK_BYTES = 8 << 20
+# The size of a computed table can be wildly overestimated, so it only goes so far against the session's setting.
+_MOST_TASKS_PER_PARTITION = 32
+_UNKNOWN_BYTES = 1 << 56
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -20,6 +25,20 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(table: DataFrame) -> int | None:
+    """How many tasks keep a shuffle of the table to :data:`TASK_BYTES` each. None if a task per core will do.
+
+    Adaptive execution merges partitions by their compressed size, whatever is then built on them in memory.
+    It leaves alone a number of partitions that was asked for.
+    """
+    size, partitions = estimated_bytes(table), shuffle_partitions(table)
+    tasks = min(size // TASK_BYTES + 1, partitions * _MOST_TASKS_PER_PARTITION)
+    if size >= _UNKNOWN_BYTES or tasks <= table.sparkSession.sparkContext.defaultParallelism:
+        return None
+    # After a grouping by the same key, Spark would drop a request for the session's own number as redundant.
+    return tasks + 1 if tasks == partitions else tasks
+
+
 def hot_keys(table: DataFrame, key: str) -> list:
     """The values of ``key``, null included, that would each overfill a shuffle partition.
 

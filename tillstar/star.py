@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import Side, fits_broadcast, salted_join
-from tillstar.operators.skew import hot_keys
+from tillstar.operators.skew import hot_keys, task_count
 
 SALES = "fact_sales"
 CUSTOMERS = "dim_customers"
@@ -85,22 +85,29 @@ class Star:
         """Fact rows with the attributes of the given dimensions, one row per combination of matches.
 
         ``how`` is ``"left"`` or ``"inner"``. A dimension is broadcast only if its stored size allows;
-        otherwise both sides are shuffled and their hot keys salted. Name the orders first after a cleaned
-        fact: it is already partitioned by order, so that join does not move it. A dimension with a hot key
-        of its own is joined last, because the sale that it multiplies would be hot in every later join.
+        otherwise both sides are shuffled, into more tasks the larger the fact is, and their hot keys salted.
+        Name the orders first after a cleaned fact: it is already partitioned by order, so that join does not
+        move it. A dimension with a hot key of its own is joined last, because the sale that it multiplies
+        would be hot in every later join.
         """
         rows = self.sales
         for name in sorted(dimensions, key=self._multiplies_a_sale):
             rows = self._join(rows, name, how)
         return rows
 
+    def spread(self, rows: DataFrame, key: str) -> DataFrame:
+        """Partition rows that grow with the fact by a key that is not hot, into more tasks the larger the fact is."""
+        tasks = task_count(self._stored.sales)
+        return rows.repartition(tasks, key) if tasks else rows.repartition(key)
+
     def _join(self, rows: DataFrame, dimension: str, how: str) -> DataFrame:
         key = FACT_KEYS[dimension]
         attributes = self.table(dimension).drop("received_at").withColumnsRenamed({"line_no": "_line", "date": key})
         if self._is_small(dimension):
             return rows.join(F.broadcast(attributes.drop("_line")), key, how)
         facts = Side(rows, self._hot_keys(SALES, key), "line_no" if "line_no" in rows.columns else "order_id")
-        return salted_join(facts, Side(attributes, self._hot_keys(dimension, key), "_line"), key, how).drop("_line")
+        partners = Side(attributes, self._hot_keys(dimension, key), "_line")
+        return salted_join(facts, partners, key, how, task_count(self._stored.sales)).drop("_line")
 
     def _is_small(self, dimension: str) -> bool:
         return fits_broadcast(self._stored.table(dimension))
