@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.samples import calendar, customer, header, product, sale, write_tables
+from tillstar.bi.dashboards import dashboard_rows, dataset
+from tillstar.bi.model import build_model
 from tillstar.marts import queries as marts
 from tillstar.operators import skew
 from tillstar.plans.full_refresh import run_full_refresh
 from tillstar.sources.csv import read_csv, write_csv_star
 from tillstar.sources.parquet import read_raw_star
 from tillstar.sources.schemas import SCHEMAS
+from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 from tillstar.statements import statement
 
@@ -75,3 +78,11 @@ def test_the_product_mart_takes_more_tasks_for_a_larger_fact(spark, awkward, tas
     result = marts.mart_product_performance(spark, awkward)
     assert is_divided(result, "order_id", tasks) and is_divided(result, "customer_id", tasks)
     assert_matches_sql(result, awkward, statement("marts", "mart_product_performance"))
+
+
+def test_a_dataset_does_not_shuffle_the_orders_that_have_one_line(spark, shop):
+    model = build_model(read_raw_star(spark, shop))
+    result = dataset("channel", materialize(dashboard_rows(model, {})), model.calendar, [2024], {})
+    assert [row.orders for row in result.collect()] == [ORDER_COUNT]
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(result))
+    assert 0 < sum(map(float, shuffled)) < ORDER_COUNT / 10

@@ -10,6 +10,8 @@ from tillstar.bi.executive import year_before
 from tillstar.bi.measures import measure_columns, reject_unknown
 from tillstar.functions.numbers import double, growth, ratio
 from tillstar.operators.joins import attach
+from tillstar.operators.rollups import ITEM_MARKS, mark_lone_items
+from tillstar.operators.skew import hot_keys
 from tillstar.star import CALENDAR, CUSTOMERS, ORDERS, PRODUCTS, Star
 
 SLICERS = ("quarter", "category", "city", "tier")
@@ -33,11 +35,16 @@ _CARDS = ("revenue", "orders", "aov")
 
 
 def dashboard_rows(model: Star, slicers: Mapping[str, Sequence]) -> DataFrame:
-    """What all datasets read. Sales of every date stay, because growth and new customers look back past the slicers."""
+    """What all datasets read. Sales of every date stay, because growth and new customers look back past the slicers.
+
+    Only orders with several lines keep their id. The others are added up, so no dataset has to shuffle them.
+    """
     reject_unknown("slicer", list(slicers), SLICERS)
     grouped = {column: None for name in DATASETS for column in _grouping(name)}
-    rows = model.joined(ORDERS, PRODUCTS, CALENDAR, CUSTOMERS).where(Context(slicers=slicers).timeless.selects())
-    return rows.select("order_id", "order_date", "qty", "unit_price", "year", "quarter", *grouped)
+    lines = mark_lone_items(model.joined(ORDERS), "order_id", hot_keys(model.sales, "order_id"), "line_no")
+    rows = model.derive(fact_sales=lambda _: lines).joined(CUSTOMERS, PRODUCTS, CALENDAR)
+    rows = rows.where(Context(slicers=slicers).timeless.selects())
+    return rows.select(*ITEM_MARKS, "order_date", "qty", "unit_price", "year", "quarter", *grouped)
 
 
 def dataset(

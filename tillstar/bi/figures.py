@@ -15,7 +15,7 @@ from tillstar.functions.dates import month_index
 from tillstar.functions.numbers import or_zero
 from tillstar.functions.rules import CANCELLED, DELIVERED, RETURNED, discounted_amount, list_amount
 from tillstar.operators.joins import attach
-from tillstar.operators.rollups import Levels, by_levels, collapse_to_cells, distinct_items, level_columns
+from tillstar.operators.rollups import ITEM_MARKS, Levels, by_levels, collapse_to_cells, distinct_items, level_columns
 
 # Each count of orders with the status that it covers.
 STATUS_COUNTS = {"delivered": DELIVERED, "cancelled": CANCELLED, "returned": RETURNED}
@@ -27,6 +27,11 @@ def line_revenue() -> Column:
     return discounted_amount(or_zero("discount_pct"))
 
 
+def order_count(rows: DataFrame) -> Column:
+    """Aggregate: the distinct orders of ``rows``, which name them by id or by the marks of ``mark_lone_items``."""
+    return distinct_items() if set(ITEM_MARKS) <= set(rows.columns) else F.count_distinct("order_id")
+
+
 def totals(rows: DataFrame, context: Context) -> DataFrame:
     """The base figures of each group. Spark drops those that nothing goes on to use."""
     groups = rows.where(context.selects()).groupBy(*context.by)
@@ -34,7 +39,7 @@ def totals(rows: DataFrame, context: Context) -> DataFrame:
         F.sum(line_revenue()).alias("revenue"),
         F.sum(list_amount()).alias("gross_revenue"),
         F.sum("qty").alias("units"),
-        F.count_distinct("order_id").alias("orders"),
+        order_count(rows).alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
         F.max("order_date").alias("last_order"),
     )
@@ -50,7 +55,7 @@ def totals_by_levels(rows: DataFrame, levels: Levels) -> DataFrame:
 def orders_by_status(rows: DataFrame, context: Context) -> DataFrame:
     """The :data:`STATUS_COUNTS` of each group."""
     statuses = rows.where(context.selects()).groupBy(*context.by, "status")
-    statuses = statuses.agg(F.count_distinct("order_id").alias("orders"))
+    statuses = statuses.agg(order_count(rows).alias("orders"))
     counts = [orders_with(status).alias(name) for name, status in STATUS_COUNTS.items()]
     return statuses.groupBy(*context.by).agg(*counts)
 
@@ -129,7 +134,7 @@ def customer_visits(rows: DataFrame, context: Context) -> DataFrame:
     """Each buyer's orders and earliest day per group, also in the periods that are not ``selected``."""
     known = rows.where(context.timeless.selects() & F.col("customer_id").isNotNull())
     visits = known.groupBy(*context.by, F.col("customer_id").alias("buyer"), context.period.selects().alias("selected"))
-    return visits.agg(F.min("order_date").alias("earliest"), F.count_distinct("order_id").alias("orders"))
+    return visits.agg(F.min("order_date").alias("earliest"), order_count(rows).alias("orders"))
 
 
 def customer_flow(visits: DataFrame, calendar: DataFrame, context: Context) -> DataFrame:

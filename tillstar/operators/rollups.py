@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.dedup import first_per_key
 from tillstar.operators.joins import stack
+from tillstar.operators.skew import is_among
 
 Levels = Mapping[str, Sequence[str]]
 
+# The columns that stand for an item's id once it has been prepared for counting.
+ITEM_MARKS = ("_contained", "_straddler")
+
 
 def by_levels(rows: DataFrame, levels: Levels, *figures: Column) -> DataFrame:
     """Aggregate by the columns of each named level. ``level`` names it; columns outside it are null."""
@@ -57,6 +61,18 @@ def collapse_to_cells(rows: DataFrame, cell: Sequence[str], item: str, sums: Map
     )
 
 
+def mark_lone_items(rows: DataFrame, item: str, hot: Sequence, row_id: str) -> DataFrame:
+    """Like :func:`collapse_to_cells` with each row as its own cell: an item with one row is simply added up.
+
+    This takes no shuffle if the rows are partitioned by item. ``hot`` items keep their id without being gathered.
+    """
+    is_hot, is_known = is_among(item, hot), F.col(item).isNotNull()
+    apart = [F.when(is_hot, F.col(row_id))] if hot else []
+    is_lone = (F.count("*").over(Window.partitionBy(item, *apart)) == 1) & is_known & ~is_hot
+    marked = rows.withColumn("_contained", is_lone.cast("int"))
+    return marked.withColumn("_straddler", F.when(F.col("_contained") == 0, F.col(item)))
+
+
 def distinct_items() -> Column:
-    """Aggregate over :func:`collapse_to_cells`: the exact number of distinct non-null items."""
+    """Aggregate over rows with the :data:`ITEM_MARKS`: the exact number of distinct non-null items."""
     return F.coalesce(F.sum("_contained"), F.lit(0)) + F.count_distinct("_straddler")
