@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.samples import calendar, customer, header, product, sale, write_tables
+from tillstar.bi import queries as bi
 from tillstar.bi.dashboards import dashboard_rows, dataset
 from tillstar.bi.model import build_model
 from tillstar.marts import queries as marts
@@ -86,3 +87,9 @@ def test_a_dataset_does_not_shuffle_the_orders_that_have_one_line(spark, shop):
     assert [row.orders for row in result.collect()] == [ORDER_COUNT]
     shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(result))
     assert 0 < sum(map(float, shuffled)) < ORDER_COUNT / 10
+
+
+def test_retention_takes_more_tasks_for_a_larger_fact(spark, awkward, tasks):
+    result = bi.bi_customer_retention(spark, awkward)
+    assert is_divided(result, "buyer", tasks)
+    assert_matches_sql(result, awkward, statement("bi", "bi_customer_retention"))

@@ -27,7 +27,7 @@ def customer_retention(model: Star) -> DataFrame:
     # An order has one channel, so its counts add up across channels.
     orders = rows.where(context.selects()).groupBy(*per_channel.by).agg(F.count_distinct("order_id").alias("orders"))
     orders = _at_both_levels(orders).groupBy(*context.by).agg(F.sum("orders").alias("orders"))
-    visits = _at_both_levels(customer_visits(rows, per_channel).repartition("buyer"))
+    visits = _at_both_levels(model.spread(customer_visits(rows, per_channel), "buyer"))
     visits = visits.groupBy("buyer", "selected", *context.by)
     visits = visits.agg(F.min("earliest").alias("earliest"), F.sum("orders").alias("orders"))
     return side_by_side([orders, customer_flow(visits, model.calendar, context)], context.by).select(
