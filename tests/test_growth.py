@@ -93,3 +93,9 @@ def test_retention_takes_more_tasks_for_a_larger_fact(spark, awkward, tasks):
     result = bi.bi_customer_retention(spark, awkward)
     assert is_divided(result, "buyer", tasks)
     assert_matches_sql(result, awkward, statement("bi", "bi_customer_retention"))
+
+
+def test_the_customer_mart_takes_more_tasks_for_a_larger_fact(spark, awkward, tasks):
+    result = marts.mart_customer_segments(spark, awkward)
+    assert is_divided(result, "order_id", tasks)
+    assert_matches_sql(result, awkward, statement("marts", "mart_customer_segments"))
