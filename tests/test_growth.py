@@ -11,9 +11,11 @@ from tillstar.bi import queries as bi
 from tillstar.bi.dashboards import dashboard_rows, dataset
 from tillstar.bi.model import build_model
 from tillstar.marts import queries as marts
+from tillstar.marts.catalog import VIEWED_TABLES, publish_views
 from tillstar.operators import skew
 from tillstar.plans.full_refresh import run_full_refresh
 from tillstar.sources.csv import read_csv, write_csv_star
+from tillstar.sources.loads import replace_load
 from tillstar.sources.parquet import read_raw_star
 from tillstar.sources.schemas import SCHEMAS
 from tillstar.sources.scratch import materialize
@@ -99,3 +101,15 @@ def test_the_customer_mart_takes_more_tasks_for_a_larger_fact(spark, awkward, ta
     result = marts.mart_customer_segments(spark, awkward)
     assert is_divided(result, "order_id", tasks)
     assert_matches_sql(result, awkward, statement("marts", "mart_customer_segments"))
+
+
+def test_the_summed_views_carry_no_labels_through_their_join_by_order(spark, awkward, tasks, tmp_path):
+    raw = read_raw_star(spark, awkward)
+    replace_load(spark, str(tmp_path), {f"raw_{name}": raw.table(name) for name in VIEWED_TABLES})
+    publish_views(spark, str(tmp_path), "grown")
+    for name in ("mart_monthly_revenue", "mart_product_performance", "mart_customer_segments"):
+        view = spark.table(f"grown.{name}")
+        carried = re.findall(r"Input .*: (.*)\nArguments: hashpartitioning\(order_id", plan_of(view))
+        assert carried and not re.search("city|category", "".join(carried))
+        assert is_divided(view, "order_id", skew.task_count(spark.table("grown.raw_fact_sales")))
+        assert_matches_sql(view, awkward, statement("marts", name))

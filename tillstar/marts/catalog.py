@@ -1,12 +1,17 @@
 """The staging and mart layers as views in the session's catalog, where later sessions find them by name.
 
 A catalog keeps a view as SQL text, so these restate :mod:`tillstar.marts.staging` and :mod:`tillstar.marts.marts`.
-They hold no rows and nothing that was measured on the rows, and so follow every reload of the raw tables.
+They hold no rows, and so follow every reload of the raw tables. The size of the fact when they are published
+only decides among how many tasks they divide it.
+
+Orders and customers grow with the sales but compress so well that Spark takes them for small, so hints keep them
+from being broadcast. Products are joined after the last shuffle, so that their labels are not carried through it.
 """
 
 from pyspark.sql import SparkSession
 
 from tillstar.functions.rules import CANCELLED, DISCOUNT_BANDS, NO_DISCOUNT, RETURNED, TIERS
+from tillstar.operators.skew import task_count
 from tillstar.sources.files import absolute
 from tillstar.sources.schemas import SCHEMAS
 from tillstar.star import CUSTOMERS, ORDERS, PRODUCTS, SALES
@@ -18,8 +23,53 @@ _DISCOUNT_TIERS = " ".join(
     f"ELSE '{label}'" if edge is None else f"WHEN discount_pct <= {edge} THEN '{label}'"
     for label, edge in DISCOUNT_BANDS.items()
 )
-_NET_REVENUE = "double(sum(total_amount * (1 - is_cancelled)))"
-_MEAN_AMOUNT = "double(sum(total_amount)) / count(*)"
+_WEIGHT = "(copies * coalesce(headers, 1))"
+_MEAN_AMOUNT = f"double(sum(total_amount * {_WEIGHT})) / sum({_WEIGHT})"
+_NET_AMOUNT = "sum(total_amount * (copies * live_headers))"
+
+_VALID_LINES = "(SELECT * FROM {namespace}.stg_fact_sales WHERE total_amount > 0 AND qty > 0)"
+_ORDER_COPIES = """(
+    SELECT {by_order} order_id, count(*) AS headers, count_if(is_cancelled = 0) AS live_headers
+    FROM {namespace}.stg_dim_orders GROUP BY order_id
+) AS orders"""
+
+
+def _product_copies(*labels: str) -> str:
+    columns = ", ".join(["product_id", *labels])
+    return f"(SELECT {columns}, count(*) AS product_copies FROM {{namespace}}.raw_dim_products GROUP BY {columns})"
+
+
+def _month_columns(day: str) -> str:
+    return f"""
+        lpad(year({day}), 4, '0') AS year, lpad(month({day}), 2, '0') AS month,
+        year({day}) * 100 + month({day}) AS year_month
+    """
+
+
+def _totals_by(cell: str, *product_labels: str) -> str:
+    """The figures of each value of the expression ``cell``, with lines weighed by their order's and product's copies.
+
+    The last shuffle is by order, so orders are counted where they lie. Buyers are counted apart, by id alone.
+    Customers are joined as they are stored, because only then can adaptive execution split a busy one.
+    """
+    products = _product_copies(*product_labels)
+    return f"""(
+        SELECT cell, count(DISTINCT order_id) AS total_orders, double({_NET_AMOUNT}) AS total_revenue,
+               {_MEAN_AMOUNT} AS avg_order_value, sum(qty * {_WEIGHT}) AS units
+        FROM (
+            SELECT /*+ MERGE(customers, orders) */ *, {cell} AS cell, coalesce(product_copies, 1) AS copies
+            FROM {_VALID_LINES}
+            LEFT JOIN {{namespace}}.stg_dim_customers AS customers USING (customer_id)
+            LEFT JOIN {_ORDER_COPIES} USING (order_id)
+            LEFT JOIN {products} USING (product_id)
+        )
+        GROUP BY cell
+    ) JOIN (
+        SELECT {cell} AS visited, count(DISTINCT customer_id) AS buyers
+        FROM {_VALID_LINES} LEFT JOIN {products} USING (product_id)
+        GROUP BY visited
+    ) ON cell <=> visited"""
+
 
 VIEWS = {
     "stg_fact_sales": """
@@ -40,40 +90,46 @@ VIEWS = {
                CASE raw.tier {_TIER_RANKS} ELSE 0 END AS tier_rank
         FROM {{namespace}}.raw_dim_customers AS raw
     """,
-    "mart_sales_enriched": """
-        SELECT order_id, order_date, lpad(year(order_date), 4, '0') AS year, lpad(month(order_date), 2, '0') AS month,
-               year(order_date) * 100 + month(order_date) AS year_month,
+    "mart_sales_enriched": f"""
+        SELECT /*+ MERGE(customers, orders) */ order_id, order_date, {_month_columns("order_date")},
                customer_id, city, tier, tier_rank, age_group, product_id, category, sub_category,
                channel, status, discount_pct, discount_tier, is_cancelled, is_returned,
                qty, unit_price, total_amount, is_valid, double(total_amount * (1 - is_cancelled)) AS net_revenue,
                double(qty * unit_price) AS gross_revenue, double(total_amount) / qty AS avg_unit_revenue
-        FROM {namespace}.stg_fact_sales
-        LEFT JOIN {namespace}.stg_dim_customers USING (customer_id)
-        LEFT JOIN {namespace}.raw_dim_products USING (product_id)
-        LEFT JOIN {namespace}.stg_dim_orders USING (order_id)
-        WHERE total_amount > 0 AND qty > 0
+        FROM {_VALID_LINES}
+        LEFT JOIN {{namespace}}.stg_dim_customers AS customers USING (customer_id)
+        LEFT JOIN {{namespace}}.stg_dim_orders AS orders USING (order_id)
+        LEFT JOIN {{namespace}}.raw_dim_products USING (product_id)
     """,
     "mart_monthly_revenue": f"""
-        SELECT year, month, year_month, count(DISTINCT order_id) AS total_orders,
-               count(DISTINCT customer_id) AS unique_customers, {_NET_REVENUE} AS total_revenue,
-               {_MEAN_AMOUNT} AS avg_order_value, sum(qty) AS units_sold
-        FROM {{namespace}}.mart_sales_enriched
-        GROUP BY year, month, year_month
+        SELECT {_month_columns("cell")}, total_orders, buyers AS unique_customers, total_revenue, avg_order_value,
+               units AS units_sold
+        FROM {_totals_by("trunc(order_date, 'month')")}
     """,
     "mart_product_performance": f"""
-        SELECT category, sub_category, count(DISTINCT order_id) AS total_orders, sum(qty) AS total_units,
-               {_NET_REVENUE} AS total_revenue, {_MEAN_AMOUNT} AS avg_order_value,
-               count(DISTINCT customer_id) AS unique_buyers
-        FROM {{namespace}}.mart_sales_enriched
-        GROUP BY category, sub_category
+        SELECT cell.category, cell.sub_category, total_orders, units AS total_units, total_revenue, avg_order_value,
+               buyers AS unique_buyers
+        FROM {_totals_by("struct(category, sub_category)", "category", "sub_category")}
     """,
     "mart_customer_segments": f"""
-        SELECT customer_id, city, tier, tier_rank, age_group, count(DISTINCT order_id) AS total_orders,
-               {_NET_REVENUE} AS lifetime_value, {_MEAN_AMOUNT} AS avg_order_value,
-               min(order_date) AS first_order, max(order_date) AS last_order,
-               datediff(max(order_date), min(order_date)) AS tenure_days
-        FROM {{namespace}}.mart_sales_enriched
-        GROUP BY customer_id, city, tier, tier_rank, age_group
+        SELECT /*+ MERGE(customers) */ customer_id, city, tier, tier_rank, age_group, total_orders,
+               double(net_amount * coalesce(customer_copies, 1)) AS lifetime_value, avg_order_value,
+               first_order, last_order, datediff(last_order, first_order) AS tenure_days
+        FROM (
+            SELECT customer_id, count(DISTINCT order_id) AS total_orders, {_NET_AMOUNT} AS net_amount,
+                   {_MEAN_AMOUNT} AS avg_order_value, min(order_date) AS first_order, max(order_date) AS last_order
+            FROM (
+                SELECT /*+ MERGE(orders) */ *, coalesce(product_copies, 1) AS copies
+                FROM {_VALID_LINES}
+                LEFT JOIN {_ORDER_COPIES} USING (order_id)
+                LEFT JOIN {_product_copies()} USING (product_id)
+            )
+            GROUP BY customer_id
+        ) LEFT JOIN (
+            SELECT customer_id, city, tier, tier_rank, age_group, count(*) AS customer_copies
+            FROM {{namespace}}.stg_dim_customers
+            GROUP BY customer_id, city, tier, tier_rank, age_group
+        ) AS customers USING (customer_id)
     """,
 }
 
@@ -86,8 +142,11 @@ def publish_views(spark: SparkSession, landing: str, namespace: str) -> None:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({SCHEMAS[name].toDDL()}) USING parquet LOCATION {location}")
         spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
         spark.catalog.refreshTable(table)
+    tasks = task_count(spark.table(f"{namespace}.raw_{SALES}"))
+    by_order = f"/*+ REPARTITION({tasks}, order_id) */" if tasks else ""
     for name, definition in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {definition.format(namespace=namespace)}")
+        query = definition.format(namespace=namespace, by_order=by_order)
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {query}")
 
 
 def _location(spark: SparkSession, path: str) -> str:
