@@ -113,3 +113,10 @@ def test_the_summed_views_carry_no_labels_through_their_join_by_order(spark, awk
         assert carried and not re.search("city|category", "".join(carried))
         assert is_divided(view, "order_id", skew.task_count(spark.table("grown.raw_fact_sales")))
         assert_matches_sql(view, awkward, statement("marts", name))
+
+
+def test_the_time_drill_takes_more_tasks_and_expands_no_customers(spark, awkward, tasks):
+    result = bi.bi_time_drill(spark, awkward)
+    assert is_divided(result, "order_id", tasks) and is_divided(result, "customer_id", tasks)
+    assert not re.search(r"Expand.*\nInput .*customer_id", plan_of(result))
+    assert_matches_sql(result, awkward, statement("bi", "bi_time_drill"))

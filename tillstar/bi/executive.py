@@ -74,12 +74,24 @@ def time_drill(model: Star) -> DataFrame:
     period = GRAINS["month"]
     sums = totals_by_levels(model.joined(ORDERS, CALENDAR).where("year IS NOT NULL"), GRAINS)
     visits = model.joined(CALENDAR, how="inner").select("customer_id", *period).distinct()
-    buyers = by_levels(visits, GRAINS, F.count_distinct("customer_id").alias("customers"))
+    buyers = _buyers_by_grain(model.spread(visits, "customer_id"))
     return side_by_side([sums, buyers], ["level", *period]).select(
         "level", *period, *measure_columns("revenue", "units", "orders", "customers", "aov", "revenue_per_customer")
     )
 
 
+def _buyers_by_grain(visits: DataFrame) -> DataFrame:
+    """Distinct customers as plain sums: of their rows, one per month, only the first in each period counts."""
+    in_order = Window.partitionBy("customer_id").orderBy(*GRAINS["month"])
+    periods = {f"first_in_{grain}": F.struct(*columns) for grain, columns in GRAINS.items()}
+    firsts = {name: ~F.lag(period).over(in_order).eqNullSafe(period) for name, period in periods.items()}
+    months = visits.withColumns(firsts).groupBy(*GRAINS["month"])
+    months = months.agg(*[F.count(F.when(F.col(name), F.col("customer_id"))).alias(name) for name in firsts])
+    levels = by_levels(months, GRAINS, *[F.sum(name).alias(name) for name in firsts])
+    at_own_level = F.coalesce(*[F.when(F.col("level") == grain, F.col(name)) for grain, name in zip(GRAINS, firsts)])
+    return levels.select("level", *GRAINS["month"], at_own_level.alias("customers"))
+
+
 def calendar_measures(model: Star) -> DataFrame:
     """Sales and all comparisons over time for every day, week, weekday and kind of day of each calendar year."""
     dated = model.joined(ORDERS, CALENDAR).where("year IS NOT NULL")
