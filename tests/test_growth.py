@@ -12,6 +12,7 @@ from tillstar.bi.dashboards import dashboard_rows, dataset
 from tillstar.bi.model import build_model
 from tillstar.marts import queries as marts
 from tillstar.marts.catalog import VIEWED_TABLES, publish_views
+from tillstar.models import recommendations
 from tillstar.operators import skew
 from tillstar.plans.full_refresh import run_full_refresh
 from tillstar.sources.csv import read_csv, write_csv_star
@@ -120,3 +121,10 @@ def test_the_time_drill_takes_more_tasks_and_expands_no_customers(spark, awkward
     assert is_divided(result, "order_id", tasks) and is_divided(result, "customer_id", tasks)
     assert not re.search(r"Expand.*\nInput .*customer_id", plan_of(result))
     assert_matches_sql(result, awkward, statement("bi", "bi_time_drill"))
+
+
+def test_recommendations_store_each_basket_in_one_piece(spark, shop, as_if_large, monkeypatch):
+    stored = []
+    monkeypatch.setattr(recommendations, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    recommendations.recommend_products(read_raw_star(spark, shop).sales)
+    assert stored[0].select("customer_id", "_metadata.file_path").distinct().count() == 20

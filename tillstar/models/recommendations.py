@@ -41,8 +41,11 @@ def recommend_products(
     """The best ``k`` products that each customer has not bought, learned from the sales before ``cutoff``."""
     freshness = F.pow(0.5, F.datediff(F.lit(cutoff), F.max("order_date")) / HALF_LIFE_DAYS)
     purchases = sales.where(F.col("order_date") < cutoff).groupBy("customer_id", "product_id")
-    purchases = materialize(purchases.agg(freshness.alias("freshness")))
+    purchases = purchases.agg(freshness.alias("freshness"))
+    # A basket that is stored in one piece is summed before the shuffle, which then moves a vector per customer.
+    purchases = materialize(purchases.repartition("customer_id").sortWithinPartitions("customer_id"))
     products = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"), F.avg("freshness").alias("freshness"))
+    products = materialize(products)
     product_count, purchase_count = products.agg(F.count("*"), F.sum("buyers")).first()
     # Best sellers are damped, or they alone would make up the tastes.
     damping = F.sqrt(F.col("buyers") + (purchase_count or 0) / max(product_count, 1))
