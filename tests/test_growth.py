@@ -14,7 +14,9 @@ from tillstar.marts import queries as marts
 from tillstar.marts.catalog import VIEWED_TABLES, publish_views
 from tillstar.models import recommendations
 from tillstar.operators import skew
+from tillstar.plans.bi_refresh import run_bi_refresh
 from tillstar.plans.full_refresh import run_full_refresh
+from tillstar.sources import lines
 from tillstar.sources.csv import read_csv, write_csv_star
 from tillstar.sources.loads import replace_load
 from tillstar.sources.parquet import read_raw_star
@@ -128,3 +130,12 @@ def test_recommendations_store_each_basket_in_one_piece(spark, shop, as_if_large
     monkeypatch.setattr(recommendations, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
     recommendations.recommend_products(read_raw_star(spark, shop).sales)
     assert stored[0].select("customer_id", "_metadata.file_path").distinct().count() == 20
+
+
+def test_the_model_refresh_stores_no_copy_of_numbered_exports(spark, shop, tmp_path, monkeypatch):
+    write_csv_star(read_raw_star(spark, shop), f"{tmp_path}/exports", compression="gzip")
+    copied = []
+    monkeypatch.setattr(lines, "materialize", lambda rows: copied.extend(rows.inputFiles()) or materialize(rows))
+    checks = run_bi_refresh(spark, f"{tmp_path}/exports", f"{tmp_path}/model")
+    assert [row.matched_facts for row in checks.collect()] == [ORDER_COUNT] * 4
+    assert {file.split("/")[-2] for file in copied} == {"dim_date.csv"}
