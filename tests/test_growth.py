@@ -139,3 +139,9 @@ def test_the_model_refresh_stores_no_copy_of_numbered_exports(spark, shop, tmp_p
     checks = run_bi_refresh(spark, f"{tmp_path}/exports", f"{tmp_path}/model")
     assert [row.matched_facts for row in checks.collect()] == [ORDER_COUNT] * 4
     assert {file.split("/")[-2] for file in copied} == {"dim_date.csv"}
+
+
+def test_the_cards_take_more_tasks_for_a_larger_fact(spark, awkward, tasks):
+    result = bi.bi_executive_cards(spark, awkward)
+    assert is_divided(result, "order_id", tasks)
+    assert_matches_sql(result, awkward, statement("bi", "bi_executive_cards"))
