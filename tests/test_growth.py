@@ -145,3 +145,9 @@ def test_the_cards_take_more_tasks_for_a_larger_fact(spark, awkward, tasks):
     result = bi.bi_executive_cards(spark, awkward)
     assert is_divided(result, "order_id", tasks)
     assert_matches_sql(result, awkward, statement("bi", "bi_executive_cards"))
+
+
+def test_the_customer_table_takes_more_tasks_for_a_larger_fact(spark, awkward, tasks):
+    result = bi.bi_customer_table(spark, awkward)
+    assert is_divided(result, "order_id", tasks)
+    assert_matches_sql(result, awkward, statement("bi", "bi_customer_table"))
