@@ -151,3 +151,47 @@ def test_the_customer_table_takes_more_tasks_for_a_larger_fact(spark, awkward, t
     result = bi.bi_customer_table(spark, awkward)
     assert is_divided(result, "order_id", tasks)
     assert_matches_sql(result, awkward, statement("bi", "bi_customer_table"))
+
+
+@pytest.fixture
+def large_shop(spark, tmp_path, as_if_large, monkeypatch) -> str:
+    """Repeated, shared, unknown and missing orders, none of them hot, in more tasks than the session has cores."""
+    days, numbers = ["2023-03-01", "2024-06-01", "2024-11-02"], range(ORDER_COUNT)
+    sales = [sale(f"O{number % 550}", f"C{number % 20}", day=days[number % 3]) for number in numbers]
+    sales += [sale("O99", "C19", day=days[0]), sale("unknown"), sale(None), sale("O7", None), sale("O8", day=None)]
+    headers = [header(f"O{number}", discount_pct=number % 30) for number in numbers]
+    headers += [header("O1", "Cancelled", 50), header("O2", "Cancelled", 50, line_no=0), header(None)]
+    folder = write_tables(
+        tmp_path / "large_shop",
+        fact_sales=sales,
+        dim_orders=headers,
+        dim_customers=[customer(f"C{number % 18}") for number in range(20)],
+        dim_products=[product("P1", "Pantry")],
+        dim_date=calendar(),
+    )
+    size = skew.estimated_bytes(read_raw_star(spark, folder).sales)
+    monkeypatch.setattr(skew, "TASK_BYTES", size // (spark.sparkContext.defaultParallelism + 9))
+    return folder
+
+
+def shuffled_by(result: DataFrame, key: str) -> list[str]:
+    """The columns that each shuffle by the key carries."""
+    return re.findall(rf"Input .*: (.*)\nArguments: hashpartitioning\({key}", plan_of(result))
+
+
+def header_shuffles(result: DataFrame) -> int:
+    return sum("order_date" not in columns for columns in shuffled_by(result, "order_id"))
+
+
+def groups_every_order(result: DataFrame) -> bool:
+    return bool(re.search(r"Keys \[2\]: .*order_id", plan_of(result)))
+
+
+def test_the_customer_mart_shuffles_headers_once_and_adds_up_lone_orders(spark, large_shop):
+    result = marts.mart_customer_segments(spark, large_shop)
+    assert header_shuffles(result) == 1 and not groups_every_order(result)
+    assert_matches_sql(result, large_shop, statement("marts", "mart_customer_segments"))
+
+
+def test_a_hot_header_is_not_gathered_in_one_task(spark, awkward, tasks):
+    assert not shuffled_by(read_raw_star(spark, awkward).gathered("dim_orders").orders, "order_id")

@@ -15,6 +15,7 @@ from tillstar.functions.numbers import double, ratio
 from tillstar.functions.rules import list_amount
 from tillstar.marts.staging import mart_inputs
 from tillstar.operators.joins import side_by_side
+from tillstar.operators.rollups import distinct_items
 from tillstar.star import CUSTOMERS, DIMENSIONS, ORDERS, PRODUCTS, Star
 
 CUSTOMER_LABELS = ("city", "tier", "tier_rank", "age_group")
@@ -85,8 +86,9 @@ def customer_segments(raw: Star) -> DataFrame:
     """Lifetime figures for each customer, once per distinct set of labels that the customer was exported with."""
     star = with_copy_counts(mart_inputs(raw), customer_labels=CUSTOMER_LABELS)
     lines = _weighed(star.joined(ORDERS, PRODUCTS), copies("product"))
-    buyers = lines.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+    buyers = star.mark_lone_orders(lines).groupBy("customer_id")
+    buyers = buyers.agg(
+        distinct_items().alias("total_orders"),
         F.sum("net_amount").alias("net_amount"),
         _mean_amount().alias("avg_order_value"),
         F.min("order_date").alias("first_order"),
@@ -115,7 +117,7 @@ def with_copy_counts(
     def counted(entity: str, labels: Sequence[str]):
         return lambda rows: rows.groupBy(f"{entity}_id", *labels).agg(F.count("*").alias(f"{entity}_copies"))
 
-    return staged.derive(
+    return staged.gathered(ORDERS).derive(
         DIMENSIONS,
         dim_customers=counted("customer", customer_labels),
         dim_products=counted("product", product_labels),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import Side, fits_broadcast, salted_join
+from tillstar.operators.rollups import mark_lone_items
 from tillstar.operators.skew import hot_keys, task_count
 
 SALES = "fact_sales"
@@ -100,12 +101,30 @@ class Star:
         tasks = task_count(self._stored.sales)
         return rows.repartition(tasks, key) if tasks else rows.repartition(key)
 
+    def gathered(self, dimension: str) -> Star:
+        """The same star with a large dimension already in the partitions of its join.
+
+        Reducing it by key then happens in the join's tasks: it takes no shuffle of its own, and no task holds a whole
+        input split. A dimension with a hot key stays as it is, so that the key is reduced before it is shuffled.
+        """
+        key = FACT_KEYS[dimension]
+
+        def gather(rows: DataFrame) -> DataFrame:
+            tasks = None if self._is_small(dimension) else task_count(self._stored.sales)
+            return rows.repartition(tasks, key) if tasks and not self._stored._hot_keys(dimension, key) else rows
+
+        return self.derive(**{dimension: gather})
+
+    def mark_lone_orders(self, lines: DataFrame) -> DataFrame:
+        """Prepare joined lines for ``distinct_items``, which holds in memory only the orders with several lines."""
+        return mark_lone_items(lines, "order_id", self._hot_keys(SALES, "order_id"), _row_id(lines))
+
     def _join(self, rows: DataFrame, dimension: str, how: str) -> DataFrame:
         key = FACT_KEYS[dimension]
         attributes = self.table(dimension).drop("received_at").withColumnsRenamed({"line_no": "_line", "date": key})
         if self._is_small(dimension):
             return rows.join(F.broadcast(attributes.drop("_line")), key, how)
-        facts = Side(rows, self._hot_keys(SALES, key), "line_no" if "line_no" in rows.columns else "order_id")
+        facts = Side(rows, self._hot_keys(SALES, key), _row_id(rows))
         partners = Side(attributes, self._hot_keys(dimension, key), "_line")
         return salted_join(facts, partners, key, how, task_count(self._stored.sales)).drop("_line")
 
@@ -123,3 +142,7 @@ class Star:
             # A derived fact may take a shuffle to compute, and has much the same hot keys as the stored one.
             return self._stored._hot_keys(table, key)
         return hot_keys(self.table(table), key)
+
+
+def _row_id(sales: DataFrame) -> str:
+    return "line_no" if "line_no" in sales.columns else "order_id"
