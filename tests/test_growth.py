@@ -9,11 +9,11 @@ from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.samples import calendar, customer, header, product, sale, write_tables
 from tillstar.bi import queries as bi
 from tillstar.bi.dashboards import dashboard_rows, dataset
-from tillstar.bi.model import build_model
+from tillstar.bi.model import build_model, rejected_rows
 from tillstar.marts import queries as marts
 from tillstar.marts.catalog import VIEWED_TABLES, publish_views
 from tillstar.models import recommendations
-from tillstar.operators import skew
+from tillstar.operators import joins, skew
 from tillstar.plans.bi_refresh import run_bi_refresh
 from tillstar.plans.full_refresh import run_full_refresh
 from tillstar.sources import lines
@@ -195,3 +195,11 @@ def test_the_customer_mart_shuffles_headers_once_and_adds_up_lone_orders(spark,
 
 def test_a_hot_header_is_not_gathered_in_one_task(spark, awkward, tasks):
     assert not shuffled_by(read_raw_star(spark, awkward).gathered("dim_orders").orders, "order_id")
+
+
+def test_rejected_rows_are_found_without_moving_the_dimension(spark, large_shop, monkeypatch):
+    raw = read_raw_star(spark, large_shop)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", skew.estimated_bytes(raw.orders) - 1)
+    rejected = rejected_rows(raw.orders, materialize(build_model(raw).orders))
+    assert "hashpartitioning" not in plan_of(rejected) and rejected.columns == raw.orders.columns
+    assert_rows(rejected.select("order_id", "discount_pct"), [("O1", 50), ("O2", 2), (None, 0)])

@@ -12,14 +12,15 @@ from tillstar.cleaning.calendar import report_labels
 from tillstar.functions.numbers import or_zero
 from tillstar.functions.rules import tier_rank
 from tillstar.operators.dedup import first_per_key
-from tillstar.operators.joins import stack
+from tillstar.operators.joins import fits_broadcast, stack, with_keys_of
 from tillstar.sources.loads import read_load
-from tillstar.star import CALENDAR, CUSTOMERS, DIMENSIONS, FACT_KEYS, TABLES, Star
+from tillstar.sources.scratch import materialize
+from tillstar.star import CALENDAR, CUSTOMERS, DIMENSIONS, FACT_KEYS, ORDERS, TABLES, Star
 
 
 def build_model(raw: Star) -> Star:
     """Keep the first row of each known key, rank tiers (unknown ones lowest) and label the calendar."""
-    return raw.derive(
+    return raw.gathered(ORDERS).derive(
         DIMENSIONS,
         dim_customers=lambda rows: _one_side(rows, "customer_id").withColumn("tier_rank", tier_rank("tier", 1)),
         dim_products=lambda rows: _one_side(rows, "product_id"),
@@ -38,8 +39,14 @@ def _one_side(dimension: DataFrame, key: str) -> DataFrame:
 
 
 def rejected_rows(exported: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of a dimension that would break many-to-one: those without a key, and later repeats."""
-    return exported.join(kept, "line_no", "left_anti")
+    """The rows of a dimension that would break many-to-one: those without a key, and later repeats.
+
+    Of a large dimension only the line numbers are shuffled, unless the rejected ones are too many to broadcast.
+    """
+    if fits_broadcast(exported):
+        return exported.join(kept, "line_no", "left_anti")
+    missing = exported.select("line_no").join(kept.hint("merge"), "line_no", "left_anti")
+    return with_keys_of(exported, materialize(missing), ["line_no"])
 
 
 def check_relationships(model: Star, rejected: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from tillstar.concurrency import for_each
 from tillstar.sources.csv import read_csv_star
 from tillstar.sources.loads import replace_load
 from tillstar.sources.parquet import replace_table
-from tillstar.sources.scratch import passing_scratch_folder
+from tillstar.sources.scratch import passing_scratch_folder, scratch_scope
 from tillstar.star import CUSTOMERS, ORDERS, PRODUCTS, TABLES, Star
 
 
@@ -27,7 +27,8 @@ def run_bi_refresh(spark: SparkSession, source: str, target: str, missing_tokens
         stored = replace_load(spark, target, {name: model.table(name) for name in TABLES})
 
         def set_aside(name: str) -> DataFrame:
-            return replace_table(rejected_rows(imported[name], stored[name]), f"{target}/rejected/{name}")
+            with scratch_scope(spark):
+                return replace_table(rejected_rows(imported[name], stored[name]), f"{target}/rejected/{name}")
 
         rejected = for_each(spark, (ORDERS, CUSTOMERS, PRODUCTS), set_aside)
     return replace_table(check_relationships(Star.of(**stored), rejected), f"{target}/relationships")
