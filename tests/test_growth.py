@@ -203,3 +203,9 @@ def test_rejected_rows_are_found_without_moving_the_dimension(spark, large_shop,
     rejected = rejected_rows(raw.orders, materialize(build_model(raw).orders))
     assert "hashpartitioning" not in plan_of(rejected) and rejected.columns == raw.orders.columns
     assert_rows(rejected.select("order_id", "discount_pct"), [("O1", 50), ("O2", 2), (None, 0)])
+
+
+def test_the_cards_shuffle_headers_once_and_add_up_lone_orders(spark, large_shop):
+    result = bi.bi_executive_cards(spark, large_shop)
+    assert header_shuffles(result) == 1 and not groups_every_order(result)
+    assert_matches_sql(result, large_shop, statement("bi", "bi_executive_cards"))

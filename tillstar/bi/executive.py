@@ -42,8 +42,8 @@ def executive_cards(
 def yearly_totals(model: Star, product_labels: list[str], *more: Column) -> DataFrame:
     """Revenue and orders for every year of the calendar, with or without sales, per group of labels."""
     rows = model.joined(ORDERS, CALENDAR, *([PRODUCTS] if product_labels else [])).where("year IS NOT NULL")
-    years = rows.groupBy(*product_labels, F.year("order_date").alias("year"))
-    years = years.agg(F.sum(line_revenue()).alias("revenue"), F.count_distinct("order_id").alias("orders"), *more)
+    years = model.mark_lone_orders(rows).groupBy(*product_labels, F.year("order_date").alias("year"))
+    years = years.agg(F.sum(line_revenue()).alias("revenue"), distinct_items().alias("orders"), *more)
     if product_labels:
         years = fill_grid(years, product_labels, "year", ticks_of(model.calendar, F.year("date")))
     else:
