@@ -209,3 +209,9 @@ def test_the_cards_shuffle_headers_once_and_add_up_lone_orders(spark, large_shop
     result = bi.bi_executive_cards(spark, large_shop)
     assert header_shuffles(result) == 1 and not groups_every_order(result)
     assert_matches_sql(result, large_shop, statement("bi", "bi_executive_cards"))
+
+
+def test_the_customer_table_shuffles_headers_once_and_adds_up_lone_orders(spark, large_shop):
+    result = bi.bi_customer_table(spark, large_shop)
+    assert header_shuffles(result) == 1 and not groups_every_order(result)
+    assert_matches_sql(result, large_shop, statement("bi", "bi_customer_table"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.bi.context import Context
-from tillstar.bi.figures import customer_flow, customer_visits, line_revenue, totals_by_levels
+from tillstar.bi.figures import customer_flow, customer_visits, line_revenue, order_count, totals_by_levels
 from tillstar.bi.measures import measure_columns
 from tillstar.functions.numbers import double
 from tillstar.operators.joins import side_by_side
@@ -53,10 +53,13 @@ def customer_breakdowns(model: Star) -> DataFrame:
 
 
 def customer_table(model: Star) -> DataFrame:
-    """Orders, revenue and latest order per customer. Lines without a customer form one row."""
-    customers = model.joined(ORDERS).groupBy("customer_id")
-    return customers.agg(
-        F.count_distinct("order_id").alias("orders"),
+    """Orders, revenue and latest order per customer. Lines without a customer form one row.
+
+    Orders with one line are added up, so a task keeps an entry per customer instead of one per order.
+    """
+    lines = model.mark_lone_orders(model.joined(ORDERS))
+    return lines.groupBy("customer_id").agg(
+        order_count(lines).alias("orders"),
         double(F.sum(line_revenue())).alias("lifetime_value"),
         F.max("order_date").alias("last_order"),
     )
