full_refresh_run: reuse results instead of reading tables again

Symptom: The refresh read tables back only to count them, and its reports each summed the joined sales from scratch.
Evidence: For 2.7 million sales it read 153.2 million rows in 115 scanning stages, 19 of them over the joined sales.
Fix: Take counts and control totals during the writes, compute amount counts, customer-year totals, the product mix and the hot order headers once, and fit the profile's moments into one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4229 -> 3586 s, shuffle 11.96 -> 11.98 GB, spill 0.00 -> 0.00 GB, read 12.74 -> 12.01 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 440 -> 570 MB; at 6 GB of input CPU 19098 -> 12064 s, shuffle 74.16 -> 74.16 GB, spill 16.67 -> 15.58 GB, read 73.12 -> 69.67 GB, longest task 50 -> 29 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 3977 -> 2421 s, shuffle 11.67 -> 11.65 GB, spill 0.00 -> 0.00 GB, read 12.55 -> 11.81 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 440 -> 537 MB.

@@ -93,9 +93,17 @@ def _revenue_matrix(wide: DataFrame, down: str, across: str, columns: Mapping[st
     return lines.agg(*[double(or_zero(revenue)).alias(name) for name, revenue in cells.items()])
 
 
-def amount_histograms(wide: DataFrame, bins: int = 60) -> DataFrame:
-    """Histograms of the amount (scale ``linear``) and of ln(1 + amount) where that exists (``log``)."""
-    counts = materialize(wide.groupBy("total_amount").agg(F.count("*").alias("weight")))
+def amount_counts(wide: DataFrame) -> DataFrame:
+    """Each distinct ``total_amount``, null included, with its number of rows as ``weight``."""
+    return wide.groupBy("total_amount").agg(F.count("*").alias("weight"))
+
+
+def amount_histograms(wide: DataFrame, bins: int = 60, counts: DataFrame | None = None) -> DataFrame:
+    """Histograms of the amount (scale ``linear``) and of ln(1 + amount) where that exists (``log``).
+
+    A caller that has stored the :func:`amount_counts` of ``wide`` passes them as ``counts``.
+    """
+    counts = materialize(amount_counts(wide)) if counts is None else counts
     scales = {"linear": F.col("total_amount"), "log": F.log1p("total_amount")}
     return stack(
         histogram(counts, value, bins).select(F.lit(scale).alias("scale"), "*") for scale, value in scales.items()

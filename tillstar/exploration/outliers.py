@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.exploration.charts import amount_counts
 from tillstar.functions.numbers import decimals_as_doubles, or_zero, percent, ratio
 from tillstar.functions.rules import TIERS
 from tillstar.operators.joins import attach, stack
@@ -31,9 +32,13 @@ def iqr_outliers(wide: DataFrame, reach: float = FENCE_REACH) -> DataFrame:
     return outliers.select(*SALE_COLUMNS, side.alias("side"))
 
 
-def outlier_summary(wide: DataFrame, reach: float = FENCE_REACH) -> DataFrame:
-    """One row: quartiles, fences, and the outliers' number, percentage of all rows and revenue."""
-    counts = materialize(wide.groupBy(F.col("total_amount").alias("value")).agg(F.count("*").alias("weight")))
+def outlier_summary(wide: DataFrame, reach: float = FENCE_REACH, counts: DataFrame | None = None) -> DataFrame:
+    """One row: quartiles, fences, and the outliers' number, percentage of all rows and revenue.
+
+    A caller that has stored the :func:`amount_counts` of ``wide`` passes them as ``counts``.
+    """
+    counts = materialize(amount_counts(wide)) if counts is None else counts
+    counts = counts.withColumnRenamed("total_amount", "value")
     amounts = SortedRuns(counts.where("value IS NOT NULL"), ["value"])
     fences = settle(with_fences(quantiles(amounts, QUARTILES), reach).drop("median"))
     outliers = F.when(~inside_fences(), F.col("weight"))

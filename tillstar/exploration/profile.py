@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, StructField, TimestampType
 
-from tillstar.functions.numbers import double, or_zero, varies
+from tillstar.functions.numbers import double, or_zero, ratio, varies
 from tillstar.operators.joins import stack
 from tillstar.sources.literals import literal_table
 
 CORRELATED_COLUMNS = ("qty", "unit_price", "total_amount", "discount_pct")
-# Spark compiles an aggregation only if it keeps at most 100 running values, and a column needs up to 8.
-_COLUMNS_PER_SCAN = 12
+# Spark compiles an aggregation only if it keeps at most so many running values.
+_VALUES_PER_SCAN = 100
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -22,8 +22,13 @@ def profile_columns(table: DataFrame) -> DataFrame:
     Flags count as 0 and 1, and dates as days since 1970. The table is read a few columns at a time, so
     store it first if it is expensive to compute.
     """
-    moments = [_moments(field) for field in table.schema]
-    portions = [moments[start : start + _COLUMNS_PER_SCAN] for start in range(0, len(moments), _COLUMNS_PER_SCAN)]
+    portions, room = [], 0
+    for moments, running_values in map(_moments, table.schema):
+        if running_values > room:
+            portions.append([])
+            room = _VALUES_PER_SCAN
+        portions[-1].append(moments)
+        room -= running_values
     profile = stack(table.agg(F.array(*portion).alias("columns")) for portion in portions).select(F.inline("columns"))
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     # One shuffle of narrow (column, value) pairs serves all text columns.
@@ -41,21 +46,29 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
-def _moments(field: StructField) -> Column:
-    number = spread = F.lit(None).cast("double")
+def _moments(field: StructField) -> tuple[Column, int]:
+    """A column's figures, and their running values: one each for count, sum, least and greatest, three for spread."""
+    filled, running_values = F.count(field.name), 1
+    mean = spread = least = greatest = double(F.lit(None))
     if isinstance(field.dataType, DateType):
-        number = double(F.unix_date(field.name))
+        day = double(F.unix_date(field.name))
+        mean, least, greatest, running_values = ratio(F.sum(day), filled), F.min(day), F.max(day), 4
     elif isinstance(field.dataType, (NumericType, BooleanType)):
         number = double(field.name)
-        spread = F.stddev_samp(number)
-    return F.struct(
+        mean, spread = ratio(F.sum(number), filled), F.stddev_samp(number)
+        if isinstance(field.dataType, BooleanType):
+            least, greatest, running_values = double(F.floor(mean)), double(F.ceil(mean)), 5
+        else:
+            least, greatest, running_values = F.min(number), F.max(number), 7
+    figures = F.struct(
         F.lit(field.name).alias("column_name"),
-        F.count(field.name).alias("non_null_count"),
-        F.avg(number).alias("mean_value"),
+        filled.alias("non_null_count"),
+        mean.alias("mean_value"),
         spread.alias("std_value"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
+        least.alias("min_value"),
+        greatest.alias("max_value"),
     )
+    return figures, running_values
 
 
 def column_fingerprints(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import decimals_as_doubles, mean, percent
+from tillstar.kpis.revenue import orders_in
 from tillstar.operators.joins import side_by_side
 from tillstar.operators.quantiles import distribution, quantiles
 from tillstar.operators.ranks import tile_scores
@@ -28,7 +29,7 @@ def new_vs_returning(valid: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
 def customer_lifetime(valid: DataFrame) -> DataFrame:
     """Lifetime value (mean, exact median and top-decile threshold) and repeat buying, over all years."""
     customers = valid.groupBy("customer_id")
-    customers = customers.agg(F.sum("total_amount").alias("ltv"), F.count_distinct("order_id").alias("orders"))
+    customers = customers.agg(F.sum("total_amount").alias("ltv"), orders_in(valid).alias("orders"))
     customers = materialize(customers.drop("customer_id"))
     averages = customers.agg(
         F.count("*").alias("customers"),

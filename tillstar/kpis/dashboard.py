@@ -66,19 +66,23 @@ _PRODUCT_METRICS = {
 }
 
 
-def kpi_dashboard(valid: DataFrame, year: int = CURRENT_YEAR, prior_year: int = CURRENT_YEAR - 1) -> DataFrame:
+def kpi_dashboard(
+    valid: DataFrame, year: int = CURRENT_YEAR, prior_year: int = CURRENT_YEAR - 1, buyers: DataFrame | None = None
+) -> DataFrame:
     """A line per metric, or per metric and ``label`` for breakdowns, with the value and its display text.
 
     ``valid`` needs the :data:`INPUT_COLUMNS` and is read once per group of KPIs, so store it first.
+    Given its stored ``buyer_years`` as ``buyers``, the headlines and the customer KPIs read those instead.
     """
+    buyers = valid if buyers is None else buyers
     groups = [
-        lambda: revenue.headlines(valid, year, prior_year),
+        lambda: revenue.headlines(buyers, year, prior_year),
         lambda: _as_lines(revenue.discount_leakage(valid, year)),
         lambda: _as_lines(orders.order_rates(valid, year).drop("total_orders")),
         lambda: _channel_lines(orders.channel_mix(valid, year)),
-        lambda: _as_lines(customers.new_vs_returning(valid, year).drop("active_customers")),
-        lambda: _as_lines(customers.customer_lifetime(valid)),
-        lambda: _product_lines(products.product_mix(valid, year)),
+        lambda: _as_lines(customers.new_vs_returning(buyers, year).drop("active_customers")),
+        lambda: _as_lines(customers.customer_lifetime(buyers)),
+        lambda: _product_lines(settle(products.product_mix(valid, year))),
     ]
     spark = valid.sparkSession
     lines = stack(for_each(spark, groups, lambda group: settle(group())).values())

@@ -22,13 +22,33 @@ def in_year(valid: DataFrame, year: int) -> DataFrame:
     return valid.where(F.col("order_year") == year)
 
 
+def buyer_years(valid: DataFrame) -> DataFrame:
+    """Sales summed per customer and year, which is all that the headlines and the customer KPIs need of them.
+
+    Their orders add up only if each has one customer and one date, as in the warehouse.
+    """
+    return valid.groupBy("customer_id", "order_year").agg(
+        F.sum("total_amount").alias("total_amount"), rows_in(valid).alias("_rows"), orders_in(valid).alias("_orders")
+    )
+
+
+def rows_in(valid: DataFrame) -> Column:
+    """Aggregate over sales or their :func:`buyer_years`: the number of sales rows."""
+    return F.sum("_rows") if "_rows" in valid.columns else F.count("*")
+
+
+def orders_in(valid: DataFrame) -> Column:
+    """Aggregate over sales or their :func:`buyer_years`: the number of distinct orders."""
+    return F.sum("_orders") if "_orders" in valid.columns else F.count_distinct("order_id")
+
+
 def headlines(valid: DataFrame, year: int = CURRENT_YEAR, prior_year: int = CURRENT_YEAR - 1) -> DataFrame:
     """A row per headline metric: both years' values, the change in percent and the text to show."""
     years = valid.where(F.col("order_year").isin(year, prior_year)).groupBy("order_year")
     totals = F.struct(
         F.sum("total_amount").alias("amount"),
-        F.count("*").alias("rows"),
-        F.count_distinct("order_id").alias("orders"),
+        rows_in(valid).alias("rows"),
+        orders_in(valid).alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
     )
     both_years = years.agg(totals.alias("totals")).agg(

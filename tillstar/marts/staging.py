@@ -42,4 +42,4 @@ def stage_customers(raw_customers: DataFrame) -> DataFrame:
 
 def mart_inputs(raw: Star) -> Star:
     """The valid staged lines with the staged dimensions. Products are used as they were exported."""
-    return raw.derive(fact_sales=valid_lines, dim_orders=stage_orders, dim_customers=stage_customers)
+    return raw.derive_keeping_keys(fact_sales=valid_lines, dim_orders=stage_orders, dim_customers=stage_customers)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.concurrency import for_each
@@ -28,10 +28,14 @@ def run_elt(
     Views named in ``summed`` have their ``total_amount`` added up in the same pass, in a further column ``amount``.
     """
     exports = read_csv_star(spark, source, strict=False, missing_tokens=missing_tokens)
-    replace_load(spark, target, {f"raw_{name}": exports.table(name) for name in TABLES})
+    raw = {f"raw_{name}": exports.table(name) for name in TABLES}
+    written = {name: Observation() for name in raw}
+    replace_load(spark, target, {name: raw[name].observe(written[name], F.count("*").alias("rows")) for name in raw})
     layer_of = {name: layer for layer, views in register_views(read_landed(spark, target)).items() for name in views}
 
     def measure(name: str) -> tuple:
+        if name in written and name not in summed:
+            return written[name].get["rows"], None
         amount = F.sum("total_amount") if name in summed else F.lit(None)
         return spark.table(name).agg(F.count("*"), double(amount)).first()
 

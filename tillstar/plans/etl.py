@@ -16,7 +16,7 @@ from tillstar.sources.parquet import COMPRESSION, read_raw_star, replace_table
 from tillstar.sources.schemas import SCHEMAS
 from tillstar.sources.scratch import passing_scratch_folder
 from tillstar.sources.warehouse import store_warehouse
-from tillstar.star import SALES, TABLES
+from tillstar.star import DIMENSIONS, SALES, TABLES, Step
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +33,12 @@ def run_etl(spark: SparkSession, source: str, target: str, missing_tokens: Seque
     Every export is parsed once, and before anything is replaced, so a missing file, a missing column
     or a malformed value fails the job while the old warehouse is still whole.
     """
+    written = {name: Observation() for name in DIMENSIONS}
+    counted = {name: _count_into(written[name]) for name in DIMENSIONS}
     with passing_scratch_folder(spark, "import") as scratch:
         read = for_each(spark, TABLES, lambda name: _import_export(spark, name, source, scratch, missing_tokens))
-        warehouse = store_warehouse(clean_star(read_raw_star(spark, scratch)), target)
-    loaded = for_each(spark, TABLES, lambda name: _inspect_load(name, warehouse.table(name)))
+        warehouse = store_warehouse(clean_star(read_raw_star(spark, scratch)).derive(**counted), target)
+    loaded = for_each(spark, TABLES, lambda name: _inspect_load(name, warehouse.table(name), written.get(name)))
     for_each(spark, QUALITY_REPORTS, lambda name: _report_quality(name, warehouse.sales, target))
 
     controls = []
@@ -66,9 +68,14 @@ def _import_export(
     return counts
 
 
-def _inspect_load(name: str, table: DataFrame) -> dict:
+def _count_into(written: Observation) -> Step:
+    return lambda table: table.observe(written, F.count("*").alias("rows"))
+
+
+def _inspect_load(name: str, table: DataFrame, written: Observation | None) -> dict:
+    """A dimension is counted as it is written. The fact is read back, as sampling its ranges would count it twice."""
     if name != SALES:
-        return {"rows": table.count()}
+        return written.get
     amount = F.col("total_amount")
     rows, total, non_positive = table.agg(F.count("*"), double(or_zero(F.sum(amount))), F.count_if(amount <= 0)).first()
     if non_positive:

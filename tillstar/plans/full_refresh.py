@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import double, or_zero
@@ -15,8 +15,7 @@ from tillstar.plans.elt import run_elt
 from tillstar.plans.etl import run_etl
 from tillstar.plans.reports import joined_warehouse, run_eda_report, run_kpi_report
 from tillstar.sources.literals import literal_table
-from tillstar.sources.scratch import settle
-from tillstar.sources.warehouse import read_warehouse
+from tillstar.star import SALES
 
 log = logging.getLogger(__name__)
 
@@ -43,20 +42,23 @@ def run_full_refresh(
     Every stage replaces its outputs, and no stage reads a table whose write did not finish, so a refresh
     that stopped anywhere is repaired by starting it again.
     """
-    warehouse, scratch = f"{target}/warehouse", ExitStack()
+    warehouse, scratch, written = f"{target}/warehouse", ExitStack(), Observation()
+
+    def tally(sales: DataFrame) -> DataFrame:
+        return sales.observe(written, *_totals("eda", F.lit(True)), *_totals("kpi", F.col("is_valid")))
 
     @cache
     def wide() -> DataFrame:
-        """One join serves both reports and their control totals."""
-        return scratch.enter_context(joined_warehouse(spark, warehouse))
+        """One join serves both reports, and their control totals are taken while it is written."""
+        return scratch.enter_context(joined_warehouse(spark, warehouse, tally))
 
-    @cache
-    def reported() -> DataFrame:
-        return settle(_totals(wide(), "is_valid"))
+    def reported(stage: str) -> DataFrame:
+        totals = [written.get[f"{stage}_{figure}"] for figure in ("rows", "amount")]
+        return literal_table(spark, [totals], "rows bigint, amount double")
 
     def etl() -> DataFrame:
-        run_etl(spark, source, warehouse, missing_tokens)
-        return _totals(read_warehouse(spark, warehouse).sales)
+        loaded = run_etl(spark, source, warehouse, missing_tokens).where(F.col("table_name") == SALES)
+        return loaded.selectExpr("rows_loaded AS rows", "amount_loaded AS amount")
 
     def elt() -> DataFrame:
         views = run_elt(spark, source, f"{target}/landing", missing_tokens, [_CONTROLLED_VIEW])
@@ -64,11 +66,11 @@ def run_full_refresh(
 
     def eda() -> DataFrame:
         run_eda_report(spark, warehouse, f"{target}/eda", wide())
-        return reported()
+        return reported("eda")
 
     def kpi() -> DataFrame:
         run_kpi_report(spark, warehouse, f"{target}/kpi", year, wide=wide())
-        return reported().where("is_valid")
+        return reported("kpi")
 
     with scratch:
         return _run_stages(spark, {"etl": etl, "elt": elt, "eda": eda, "kpi": kpi})
@@ -88,5 +90,6 @@ def _run_stages(spark: SparkSession, stages: Mapping[str, Callable[[], DataFrame
     return literal_table(spark, outcomes, _OUTCOMES)
 
 
-def _totals(sales: DataFrame, *by: str) -> DataFrame:
-    return sales.groupBy(*by).agg(F.count("*").alias("rows"), F.sum("total_amount").alias("amount"))
+def _totals(stage: str, covered: Column) -> list[Column]:
+    amount = double(F.sum(F.when(covered, F.col("total_amount"))))
+    return [F.count_if(covered).alias(f"{stage}_rows"), amount.alias(f"{stage}_amount")]

@@ -16,12 +16,12 @@ from tillstar.cleaning.tables import valid_only, wide_sales
 from tillstar.concurrency import for_each
 from tillstar.exploration import charts, outliers, profile
 from tillstar.kpis.dashboard import INPUT_COLUMNS, kpi_dashboard
-from tillstar.kpis.revenue import HEADLINES
+from tillstar.kpis.revenue import HEADLINES, buyer_years
 from tillstar.periods import CURRENT_YEAR
 from tillstar.sources.parquet import COMPRESSION, replace_table
 from tillstar.sources.scratch import materialized
 from tillstar.sources.warehouse import read_warehouse
-from tillstar.star import CUSTOMERS, ORDERS, PRODUCTS, SALES
+from tillstar.star import CUSTOMERS, ORDERS, PRODUCTS, SALES, Step
 
 log = logging.getLogger(__name__)
 
@@ -75,9 +75,12 @@ def run_analysis_export(spark: SparkSession, warehouse: str, output: str, year:
     return row_count_audit(results).withColumnRenamed("object_name", "query_name")
 
 
-def joined_warehouse(spark: SparkSession, warehouse: str) -> AbstractContextManager[DataFrame]:
-    """The wide sales of a warehouse, stored for the length of a ``with`` block."""
-    return materialized(wide_sales(read_warehouse(spark, warehouse, REPORTED_TABLES)), compression=COMPRESSION)
+def joined_warehouse(
+    spark: SparkSession, warehouse: str, tally: Step | None = None
+) -> AbstractContextManager[DataFrame]:
+    """The wide sales of a warehouse, stored for the length of a ``with`` block. ``tally`` may observe the write."""
+    wide = wide_sales(read_warehouse(spark, warehouse, REPORTED_TABLES))
+    return materialized(tally(wide) if tally else wide, compression=COMPRESSION)
 
 
 def run_eda_report(spark: SparkSession, warehouse: str, output: str, wide: DataFrame | None = None) -> DataFrame:
@@ -86,7 +89,9 @@ def run_eda_report(spark: SparkSession, warehouse: str, output: str, wide: DataF
     A caller that runs several reports passes the :func:`joined_warehouse` as ``wide``, so that they share it.
     """
     with joined_warehouse(spark, warehouse) if wide is None else nullcontext(wide) as stored:
-        return _write_all(spark, EXPLORATIONS, stored, output)["charts"]
+        with materialized(charts.amount_counts(stored)) as counts:
+            sharing = {name: partial(EXPLORATIONS[name], counts=counts) for name in ("outlier_summary", "histograms")}
+            return _write_all(spark, EXPLORATIONS | sharing, stored, output)["charts"]
 
 
 def run_kpi_report(
@@ -101,8 +106,8 @@ def run_kpi_report(
 
     ``wide`` is as for :func:`run_eda_report`.
     """
-    with _valid_sales(spark, warehouse, wide) as stored:
-        report = replace_table(kpi_dashboard(stored, year, prior_year or year - 1), f"{output}/{KPI_REPORT}")
+    with _valid_sales(spark, warehouse, wide) as stored, materialized(buyer_years(stored)) as buyers:
+        report = replace_table(kpi_dashboard(stored, year, prior_year or year - 1, buyers), f"{output}/{KPI_REPORT}")
     return report.where(F.col("metric").isin(*HEADLINES)).select("metric", "value", "prior_value", "yoy_pct", "display")
 
 

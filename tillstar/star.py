@@ -82,6 +82,12 @@ class Star:
 
         return Star(open_table, self._deduplicated.union(deduplicated), self._stored)
 
+    def derive_keeping_keys(self, **steps: Step) -> Star:
+        """Like :meth:`derive`, for steps that keep every dimension row and its key. Hot keys are not sought again."""
+        derived = self.derive(**steps)
+        derived._hot_keys = self._hot_keys
+        return derived
+
     def joined(self, *dimensions: str, how: str = "left") -> DataFrame:
         """Fact rows with the attributes of the given dimensions, one row per combination of matches.
 
