@@ -7,19 +7,22 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, run_sql
 from tests.samples import calendar, customer, header, product, sale, write_tables
 from tillstar import star
 from tillstar.cleaning.tables import read_clean_star, wide_sales
 from tillstar.exploration.profile import profile_columns
 from tillstar.kpis.dashboard import kpi_dashboard
 from tillstar.kpis.revenue import buyer_years
+from tillstar.marts.catalog import VIEWS
 from tillstar.marts.views import register_views
 from tillstar.operators import skew
 from tillstar.plans.full_refresh import run_full_refresh
+from tillstar.plans.queries import warehouse_catalog_publish
 from tillstar.sources.csv import write_csv_star
 from tillstar.sources.parquet import read_raw_star
 from tillstar.sources.scratch import materialize
+from tillstar.statements import statement
 
 ORDER_COUNT = 600
 
@@ -94,3 +97,19 @@ def test_the_views_of_a_large_fact_probe_the_headers_once(spark, shop, as_if_lar
     monkeypatch.setattr(star, "hot_keys", lambda table, key: probes.append((*table.inputFiles(), key)) or [])
     register_views(read_raw_star(spark, shop))
     assert probes and len(probes) == len(set(probes))
+
+
+def test_the_checks_of_the_summed_views_share_one_pass_over_the_headers(spark, awkward, tmp_path, computed):
+    report = warehouse_catalog_publish(spark, awkward, str(tmp_path), "shared_passes")
+    plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in computed]
+    ran = "".join(plan.partition("== Initial Plan ==")[0] for plan in plans)
+    # One scan each for the staging view and the enriched mart, and one for the three summed marts together.
+    assert len(re.findall(r"FileScan parquet \S*raw_dim_orders", ran)) == 3
+    sizes = [(name, len(run_sql(awkward, statement("marts", name)))) for name in VIEWS]
+    assert list(dict.fromkeys(rows_of(report.select("view_name", "row_count")))) == sizes
+
+
+def test_empty_views_still_have_a_check_for_each_column(spark, tmp_path):
+    report = warehouse_catalog_publish(spark, write_tables(tmp_path / "empty"), f"{tmp_path}/landing", "empty_views")
+    expected = [(name, column, 0, 0) for name in VIEWS for column in spark.table(f"empty_views.{name}").columns]
+    assert rows_of(report.drop("value_total")) == expected

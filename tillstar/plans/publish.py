@@ -11,6 +11,7 @@ from tillstar.bi.model import read_model
 from tillstar.concurrency import for_each
 from tillstar.functions.numbers import double, or_zero
 from tillstar.marts.catalog import VIEWED_TABLES, VIEWS, publish_views
+from tillstar.operators.joins import stack
 from tillstar.periods import REPORT_YEARS
 from tillstar.sources.literals import literal_table
 from tillstar.sources.loads import read_load, replace_load
@@ -27,21 +28,22 @@ def run_catalog_publish(spark: SparkSession, landing: str, namespace: str = NAME
     """Store the seven views over the raw tables in ``landing`` in the session's catalog, and check them by name.
 
     The check runs in a second session that defines nothing. It gives, for each column of each view, the number
-    of rows and of nulls and, for a number, its total.
+    of rows and of nulls and, for a number, its total. One query covers all views, so they share their common shuffles.
     """
     read_load(spark, landing, [f"raw_{name}" for name in VIEWED_TABLES])
     publish_views(spark, landing, namespace)
     visitor = spark.newSession()
-    checks = for_each(spark, VIEWS, lambda name: _check_columns(visitor.table(f"{namespace}.{name}")))
-    return literal_table(spark, [(name, *check) for name in VIEWS for check in checks[name]], _COLUMN_CHECKS)
+    checks = for_each(spark, VIEWS, lambda name: _check_columns(name, visitor.table(f"{namespace}.{name}")))
+    return literal_table(spark, stack(checks.values()).collect(), _COLUMN_CHECKS)
 
 
-def _check_columns(view: DataFrame) -> list[tuple]:
+def _check_columns(name: str, view: DataFrame) -> DataFrame:
     def check(field: StructField) -> Column:
         total = or_zero(F.sum(field.name)) if isinstance(field.dataType, NumericType) else F.lit(None)
         return F.struct(F.lit(field.name), F.count("*"), F.count_if(F.isnull(field.name)), double(total))
 
-    return list(view.agg(*map(check, view.schema)).first())
+    checks = view.agg(F.array(*map(check, view.schema)).alias("columns"))
+    return checks.select(F.lit(name).alias("view_name"), F.inline("columns"))
 
 
 def run_dashboard_publish(
