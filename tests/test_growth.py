@@ -14,6 +14,7 @@ from tillstar.marts import queries as marts
 from tillstar.marts.catalog import VIEWED_TABLES, publish_views
 from tillstar.models import recommendations
 from tillstar.operators import joins, skew
+from tillstar.operators.rollups import SHORT_ITEM_ROWS
 from tillstar.plans.bi_refresh import run_bi_refresh
 from tillstar.plans.full_refresh import run_full_refresh
 from tillstar.sources import lines
@@ -215,3 +216,38 @@ def test_the_customer_table_shuffles_headers_once_and_adds_up_lone_orders(spark,
     result = bi.bi_customer_table(spark, large_shop)
     assert header_shuffles(result) == 1 and not groups_every_order(result)
     assert_matches_sql(result, large_shop, statement("bi", "bi_customer_table"))
+
+
+def baskets(folder, sizes: list[tuple[str | None, int]]) -> str:
+    """Orders of the given sizes, whose lines agree in some slicers and differ, or are null, in others."""
+    days = ["2023-03-01", "2024-03-01", "2024-11-02", None, "2024-11-02"]
+    orders = [order_id for order_id, size in sizes for _ in range(size)]
+    return write_tables(
+        folder,
+        fact_sales=[sale(order, f"C{line % 4}", f"P{line % 3}", days[line % 5]) for line, order in enumerate(orders)],
+        dim_orders=[header(order_id, discount_pct=10) for order_id, _ in sizes],
+        dim_customers=[customer("C0"), customer("C1", tier=None), customer("C2", "Agra"), customer("C2")],
+        dim_products=[product("P0", "Pantry"), product("P1", "Clothing")],
+        dim_date=calendar(),
+    )
+
+
+def test_the_cube_expands_no_ids_of_orders_that_straddle_cells(spark, tmp_path):
+    folder = baskets(tmp_path, [(f"O{number}", 3) for number in range(ORDER_COUNT)])
+    result = bi.bi_slicer_cube(spark, folder)
+    assert_matches_sql(result, folder, statement("bi", "bi_slicer_cube"))
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(result))
+    assert 0 < max(map(float, shuffled)) <= 3 * ORDER_COUNT
+
+
+def test_the_cube_counts_short_long_hot_and_missing_orders_exactly(spark, tmp_path, as_if_large):
+    sizes = [(f"O{size}", size) for size in range(1, SHORT_ITEM_ROWS + 3)] + [("hot", 150), (None, 3)]
+    folder = baskets(tmp_path, sizes)
+    assert_matches_sql(bi.bi_slicer_cube(spark, folder), folder, statement("bi", "bi_slicer_cube"))
+
+
+def test_the_cube_sorts_visits_in_more_tasks_for_a_larger_fact(spark, awkward, tasks):
+    result = bi.bi_slicer_cube(spark, awkward)
+    divided = rf"Input .*: (.*)\nArguments: hashpartitioning\(customer_id#\d+, {tasks}\), REPARTITION_BY_NUM"
+    assert any("category" in columns and "city" not in columns for columns in re.findall(divided, plan_of(result)))
+    assert_matches_sql(result, awkward, statement("bi", "bi_slicer_cube"))

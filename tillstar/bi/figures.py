bi_slicer_cube: hold less per task when counting distinct ids

Symptom: The cube spilled to disk as sales grew.
Evidence: Ids of orders spanning several cells were expanded to all 32 levels, turning 0.7 million rows into 7.3 million for 2.7 million sales, and customer visits were sorted in a fixed number of tasks.
Fix: Settle among an order's own lines at which levels each counts, so only long and hot orders keep their id. Sort visits without customer labels, in tasks that grow with the fact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2450 -> 1436 s, shuffle 7.61 -> 5.89 GB, spill 1.58 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 75 -> 15 s, peak JVM execution memory of a task 1187 -> 302 MB; at 6 GB of input CPU 8299 -> 4490 s, shuffle 43.85 -> 33.83 GB, spill 15.24 -> 0.00 GB, read 5.54 -> 5.54 GB, longest task 71 -> 22 s, peak JVM execution memory of a task 2240 -> 839 MB; with hot keys, at 1 GB of input CPU 1947 -> 997 s, shuffle 7.61 -> 5.30 GB, spill 1.95 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 58 -> 7 s, peak JVM execution memory of a task 1120 -> 302 MB.

@@ -15,7 +15,15 @@ from tillstar.functions.dates import month_index
 from tillstar.functions.numbers import or_zero
 from tillstar.functions.rules import CANCELLED, DELIVERED, RETURNED, discounted_amount, list_amount
 from tillstar.operators.joins import attach
-from tillstar.operators.rollups import ITEM_MARKS, Levels, by_levels, collapse_to_cells, distinct_items, level_columns
+from tillstar.operators.rollups import (
+    ITEM_MARKS,
+    Levels,
+    by_levels,
+    collapse_to_cells,
+    distinct_items,
+    level_columns,
+    repeated_items,
+)
 
 # Each count of orders with the status that it covers.
 STATUS_COUNTS = {"delivered": DELIVERED, "cancelled": CANCELLED, "returned": RETURNED}
@@ -46,10 +54,14 @@ def totals(rows: DataFrame, context: Context) -> DataFrame:
 
 
 def totals_by_levels(rows: DataFrame, levels: Levels) -> DataFrame:
-    """Revenue, units and distinct orders at several levels, from one pass over the rows."""
+    """Revenue, units and distinct orders at several levels, from one pass over the rows.
+
+    With many levels, pass rows that ``Star.mark_short_orders`` has prepared for them.
+    """
     sums = {"revenue": line_revenue(), "units": F.col("qty")}
     cells = collapse_to_cells(rows, level_columns(levels), "order_id", sums)
-    return by_levels(cells, levels, *[F.sum(name).alias(name) for name in sums], distinct_items().alias("orders"))
+    orders = distinct_items() - repeated_items() if "_repeats_at" in cells.columns else distinct_items()
+    return by_levels(cells, levels, *[F.sum(name).alias(name) for name in sums], orders.alias("orders"))
 
 
 def orders_by_status(rows: DataFrame, context: Context) -> DataFrame:

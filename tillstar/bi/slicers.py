@@ -22,7 +22,8 @@ def slicer_cube(model: Star) -> DataFrame:
     ``sliced_by`` names the subset. A plain cube with two distinct counts would expand every fact row
     96 times; here the fact is reduced before it is expanded, in the way that suits each count.
     """
-    sums = totals_by_levels(model.joined(PRODUCTS, CALENDAR, CUSTOMERS, ORDERS), LEVELS)
+    lines = model.joined(PRODUCTS, CALENDAR, CUSTOMERS, ORDERS)
+    sums = totals_by_levels(model.mark_short_orders(lines, LEVELS), LEVELS)
     total_without_sales = sums.limit(0).agg(F.lit("").alias("level"))
     cube = side_by_side([sums, _customer_counts(model), total_without_sales], ["level", *SLICERS])
     shown = measure_columns("revenue", "units", "orders", "customers")
@@ -33,11 +34,13 @@ def _customer_counts(model: Star) -> DataFrame:
     """Distinct customers as plain sums, by counting each only at their first visit to a group.
 
     A customer has one city and one tier, so only the :data:`SALE_SLICERS` can tell their visits apart.
+    The visits are therefore sorted without those labels, and in more tasks the larger the fact is.
     """
     visits = model.joined(PRODUCTS, CALENDAR).select("customer_id", *SALE_SLICERS).distinct()
-    visits = visits.where("customer_id IS NOT NULL").join(model.customers, "customer_id", "left")
     flags = _first_visit_flags()
-    cells = visits.withColumns(flags).groupBy(*SLICERS).agg(*[F.count_if(flag).alias(flag) for flag in flags])
+    visits = model.spread(visits.where("customer_id IS NOT NULL"), "customer_id").withColumns(flags)
+    visits = visits.join(model.spread(model.customers, "customer_id"), "customer_id", "left")
+    cells = visits.groupBy(*SLICERS).agg(*[F.count_if(flag).alias(flag) for flag in flags])
     cube = by_levels(cells, LEVELS, *[F.sum(flag).alias(flag) for flag in flags])
     cases = " ".join(f"WHEN '{level}' THEN {_flag_name(slicers)}" for level, slicers in LEVELS.items())
     return cube.selectExpr("level", *SLICERS, f"CASE level {cases} END AS customers")

@@ -1,7 +1,9 @@
 """Aggregates at several levels at once."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,21 +16,24 @@ Levels = Mapping[str, Sequence[str]]
 
 # The columns that stand for an item's id once it has been prepared for counting.
 ITEM_MARKS = ("_contained", "_straddler")
+# The rows of an item are compared pairwise up to this many. A longer item is counted by its id.
+SHORT_ITEM_ROWS = 16
 
 
 def by_levels(rows: DataFrame, levels: Levels, *figures: Column) -> DataFrame:
     """Aggregate by the columns of each named level. ``level`` names it; columns outside it are null."""
     columns = level_columns(levels)
-    names = {
-        sum(1 << place for place, column in enumerate(reversed(columns)) if column not in grouped): name
-        for name, grouped in levels.items()
-    }
+    names = {_grouping_id(columns, grouped): name for name, grouped in levels.items()}
     name_of = F.map_from_arrays(F.lit(list(names)).cast("array<bigint>"), F.lit(list(names.values())))
     groups = rows.groupingSets([list(grouped) for grouped in levels.values()], *columns)
     report = groups.agg(F.element_at(name_of, F.grouping_id()).alias("level"), *figures)
     return report.select("level", *[name for name in report.columns if name != "level"])
 
 
+def _grouping_id(columns: Sequence[str], grouped: Sequence[str]) -> int:
+    return sum(1 << place for place, column in enumerate(reversed(columns)) if column not in grouped)
+
+
 def with_subtotals(rows: DataFrame, levels: Levels, *figures: Column) -> DataFrame:
     """Like :func:`by_levels`, but the level without columns has its row even if there is no input."""
     (total,) = [name for name, grouped in levels.items() if not grouped]
@@ -51,7 +56,11 @@ def collapse_to_cells(rows: DataFrame, cell: Sequence[str], item: str, sums: Map
 
     An item that occurs in one cell only can simply be added up, so just the few that straddle cells keep
     their id. Without this, a distinct count shuffles every row once for each level.
+    Rows from :func:`mark_short_items` know how they count already, so they need no entry per item.
     """
+    if "_repeats_at" in rows.columns:
+        totals = [F.sum(term).alias(name) for name, term in {"_contained": "_contained", **sums}.items()]
+        return rows.groupBy(*cell, "_straddler", "_repeats_at").agg(*totals)
     per_item = rows.groupBy(item, *cell).agg(*[F.sum(term).alias(name) for name, term in sums.items()])
     # An item has at most one row per cell here, however many rows it had before.
     per_item = per_item.withColumn("_straddles", F.count("*").over(Window.partitionBy(item)) > 1)
@@ -73,6 +82,41 @@ def mark_lone_items(rows: DataFrame, item: str, hot: Sequence, row_id: str) -> D
     return marked.withColumn("_straddler", F.when(F.col("_contained") == 0, F.col(item)))
 
 
+def mark_short_items(rows: DataFrame, item: str, hot: Sequence, row_id: str, levels: Levels) -> DataFrame:
+    """Like :func:`mark_lone_items`, but an item of up to :data:`SHORT_ITEM_ROWS` rows gives up its id too.
+
+    Each of its rows counts as one, except at the levels in ``_repeats_at``, where an earlier row is in the same group.
+    What :func:`by_levels` has to hold then grows with the groups instead of with the items.
+    """
+    columns, is_hot = level_columns(levels), is_among(item, hot)
+    apart = [F.when(is_hot, F.col(row_id))] if hot else []
+    in_order = Window.partitionBy(item, *apart).orderBy(row_id)
+    size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    earlier = F.collect_list(F.struct(*columns)).over(in_order.rowsBetween(1 - SHORT_ITEM_ROWS, -1))
+    marked = rows.withColumns({"_size": size, "_earlier": earlier})
+    is_short = (F.col("_size") <= SHORT_ITEM_ROWS) & F.col(item).isNotNull() & ~is_hot
+
+    def if_repeated(grouped: Sequence[str]) -> Column:
+        def in_same_group(other: Column) -> Column:
+            return reduce(and_, [other[column].eqNullSafe(F.col(column)) for column in grouped], F.lit(True))
+
+        return F.when(F.exists("_earlier", in_same_group), _grouping_id(columns, grouped))
+
+    repeats_at = F.array_compact(F.array(*map(if_repeated, levels.values())))
+    return marked.select(
+        *rows.columns,
+        is_short.cast("int").alias("_contained"),
+        F.when(~is_short, F.col(item)).alias("_straddler"),
+        F.when(is_short & (F.size("_earlier") > 0), repeats_at).alias("_repeats_at"),
+    )
+
+
 def distinct_items() -> Column:
     """Aggregate over rows with the :data:`ITEM_MARKS`: the exact number of distinct non-null items."""
     return F.coalesce(F.sum("_contained"), F.lit(0)) + F.count_distinct("_straddler")
+
+
+def repeated_items() -> Column:
+    """Aggregate for :func:`by_levels` after :func:`mark_short_items`: what :func:`distinct_items` counts too often."""
+    is_repeat = F.array_contains("_repeats_at", F.grouping_id().cast("int"))
+    return F.sum(F.when(is_repeat, F.col("_contained")).otherwise(0))

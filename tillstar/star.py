@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import Side, fits_broadcast, salted_join
-from tillstar.operators.rollups import mark_lone_items
+from tillstar.operators.rollups import Levels, mark_lone_items, mark_short_items
 from tillstar.operators.skew import hot_keys, task_count
 
 SALES = "fact_sales"
@@ -125,6 +125,10 @@ class Star:
         """Prepare joined lines for ``distinct_items``, which holds in memory only the orders with several lines."""
         return mark_lone_items(lines, "order_id", self._hot_keys(SALES, "order_id"), _row_id(lines))
 
+    def mark_short_orders(self, lines: DataFrame, levels: Levels) -> DataFrame:
+        """Prepare joined lines for counting orders at many levels, so that only long and hot orders keep their id."""
+        return mark_short_items(lines, "order_id", self._hot_keys(SALES, "order_id"), _row_id(lines), levels)
+
     def _join(self, rows: DataFrame, dimension: str, how: str) -> DataFrame:
         key = FACT_KEYS[dimension]
         attributes = self.table(dimension).drop("received_at").withColumnsRenamed({"line_no": "_line", "date": key})
